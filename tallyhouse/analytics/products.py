@@ -7,7 +7,7 @@ from tallyhouse.functions.money import ratio, total
 from tallyhouse.functions.stock import LOW_STOCK, OUT_OF_STOCK, WATCH_OUT, stock_status
 from tallyhouse.model import star
 from tallyhouse.model.table import TOTAL
-from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import splittable, sum_by
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.plans.warehouse import Warehouse
@@ -59,17 +59,15 @@ def revenue_concentration(warehouse: Warehouse) -> DataFrame:
 
 def bought_together(warehouse: Warehouse, min_orders: int = 5) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders, with their lift over chance."""
-    lines = warehouse.lines().select("order_number", "product_key")
-    items = materialize(lines.distinct().toDF("basket", "item"))
-    all_orders = items.select(F.count_distinct("basket")).scalar()
-    orders_of = splittable(items.groupBy("item").count())
+    orders = Baskets(warehouse.lines().select("order_number", "product_key").toDF("basket", "item"))
+    orders_of = splittable(orders.item_counts())
     pairs = (
-        frequent_pairs(items, min_orders)
+        orders.frequent_pairs(min_orders)
         .toDF("product_a", "product_b", "orders_together")
         .join(orders_of.toDF("product_b", "orders_b"), "product_b")
         .join(orders_of.toDF("product_a", "orders_a"), "product_a")
     )
-    observed = F.col("orders_together").cast("double") * all_orders
+    observed = F.col("orders_together").cast("double") * orders.count()
     lift = observed / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import QUARTERLY, period_label, period_labels, quarter_start
-from tallyhouse.functions.money import line_revenue, ratio, total
+from tallyhouse.functions.money import highest_first, line_revenue, ratio, total
 from tallyhouse.model import star
 from tallyhouse.model.table import TOTAL
 from tallyhouse.operators.joins import sum_by_attributes
@@ -48,7 +48,7 @@ def best_products(warehouse: Warehouse, limit: int = 8) -> DataFrame:
         warehouse.products(),
         ["country", "quarter", "product_name", "product_line"],
     )
-    order = [F.desc("total_revenue"), "product_name", "product_line"]
+    order = [*highest_first("total_revenue"), "product_name", "product_line"]
     return top_rows(totals, limit, order, per=["country", "quarter"]).select(
         "country",
         period_label("quarter", QUARTERLY).alias("period"),

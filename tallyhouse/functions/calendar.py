@@ -58,12 +58,14 @@ def quarter_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "quarter")
 
 
-def period_start(day: ColumnOrName, view: str | None) -> Column:
-    """The first day of the period of ``day``. Cheaper to group by than the period's label."""
-    if view == QUARTERLY:
-        return quarter_start(day)
-    year_start = F.trunc(day, "year")
-    return F.add_months(year_start, (half_year(day) - 1) * 6) if view == SEMI else year_start
+def period_start(day: ColumnOrName, view: Column | str | None) -> Column:
+    """The first day of the period that ``period_label`` names, and cheaper to group by."""
+    view, year_start = F.lit(view), F.trunc(day, "year")
+    return (
+        F.when(view == QUARTERLY, quarter_start(day))
+        .when((view == SEMI) & (half_year(day) == 2), F.add_months(year_start, 6))
+        .otherwise(year_start)
+    )
 
 
 def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:

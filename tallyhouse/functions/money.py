@@ -27,3 +27,12 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     Dividing two wide decimals directly would keep only six decimal places.
     """
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def highest_first(amount: str) -> list[Column]:
+    """Sort keys for a total, descending.
+
+    Wide decimals are slow to compare. Their doubles are in the same order and settle nearly every
+    comparison, and the exact amount decides the rest.
+    """
+    return [F.col(amount).cast("double").desc(), F.desc(amount)]

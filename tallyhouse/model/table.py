@@ -43,14 +43,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Splits a stored table into folders by an integer SQL ``expression`` over one ``column``."""
+    """Splits a stored table into folders, numbered from 0 by an ``expression`` over ``column``."""
 
     column: str
     expression: str
 
     @classmethod
     def by_year(cls, column: str) -> Partitioning:
-        return cls(column, f"year({column})")
+        return cls(column, f"greatest(year({column}), 0)")
 
     @classmethod
     def by_number_block(cls, column: str) -> Partitioning:

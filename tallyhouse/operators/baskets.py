@@ -9,7 +9,7 @@ only probed for pairs found elsewhere. A basket that holds the whole catalogue c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import splittable, sum_by
+from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -19,59 +19,69 @@ BLOCK_SIZE = 32
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Pairs ``item_a`` < ``item_b`` that are ``together`` in at least ``min_baskets`` baskets.
-
-    ``items`` holds distinct (``basket``, ``item``) rows and is read several times.
-    """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
-    in_large = materialize(items.join(large, "basket"))
-    held_out = top_rows(in_large, min_baskets - 1, [F.desc("size"), "basket"], per=["item"])
-    held_out = held_out.groupBy("item").agg(F.collect_list("basket").alias("held_out"))
-    held_out = materialize(held_out)
-
-    remaining = in_large.join(held_out, "item", "left")
-    remaining = remaining.where(~F.array_contains("held_out", F.col("basket")).eqNullSafe(True))
-    listed = _pairs_of_small(items.join(large, "basket", "left_anti"))
-    listed = listed.union(_pairs_by_tile(remaining.select("basket", "item"), block_size))
-    counted = materialize(listed.groupBy(*_PAIR).agg(F.count("*").alias("together")))
-
-    probed = _probe(counted, held_out, in_large, min_baskets)
-    totals = sum_by(counted.union(probed), _PAIR, ["together"])
-    return totals.where(F.col("together") >= min_baskets)
-
-
-def _pairs_of_small(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("items", F.posexplode("items").alias("index", "item_a"))
-    later = F.slice("items", F.col("index") + 2, F.size("items"))
-    return firsts.select("item_a", F.explode(later).alias("item_b"))
-
-
-def _pairs_by_tile(items: DataFrame, block_size: int) -> DataFrame:
-    """Hashes each basket into blocks and lists every two blocks' pairs in a group of their own."""
-    block_counts = items.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = (
-        items.join(splittable(block_counts), "basket")
-        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    placed = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = placed.groupBy("basket", F.least("block", "other"), F.greatest("block", "other")).agg(
-        F.collect_list("items").alias("sides")
-    )
-    pairs = tiles.withColumn("x", F.explode(F.element_at("sides", 1)))
-    pairs = pairs.withColumn("y", F.explode(F.element_at("sides", -1)))
-    once = (F.size("sides") == 2) | (F.col("x") < F.col("y"))
-    return pairs.where(once).select(F.least("x", "y"), F.greatest("x", "y")).toDF(*_PAIR)
-
-
-def _probe(counted: DataFrame, held_out: DataFrame, in_large: DataFrame, minimum: int) -> DataFrame:
-    """One more ``together`` per held-out basket of a pair that could still reach ``minimum``."""
-    ends = counted.withColumn("item", F.explode(F.array(*_PAIR))).join(held_out, "item")
-    hopeful = ends.where(F.col("together") + F.size("held_out") >= minimum)
-    partner = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    wanted = hopeful.select(*_PAIR, partner.alias("item"), F.explode("held_out").alias("basket"))
-    found = wanted.join(in_large, ["basket", "item"], "left_semi")
-    return found.select(*_PAIR, "basket").distinct().select(*_PAIR, F.lit(1).alias("together"))
+class Baskets:
+    """Rows of (``basket``, ``item``), which may repeat, sorted into small and large baskets."""
+
+    def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
+        self._block_size = block_size
+        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
+        self._large = materialize(sizes.where(F.col("size") > block_size))
+        self._in_large = materialize(rows.join(self._large, "basket").distinct())
+        small = rows.join(self._large, "basket", "left_anti").groupBy("basket")
+        self._small = materialize(small.agg(F.sort_array(F.collect_set("item")).alias("items")))
+
+    def count(self) -> int:
+        return self._small.select("basket").union(self._large.select("basket")).count()
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the ``count`` of baskets that hold it."""
+        items = self._in_large.select("item").union(self._small.select(F.explode("items")))
+        return items.groupBy("item").count()
+
+    def frequent_pairs(self, minimum: int) -> DataFrame:
+        """Pairs ``item_a`` < ``item_b`` that are ``together`` in at least ``minimum`` baskets."""
+        largest = top_rows(self._in_large, minimum - 1, [F.desc("size"), "basket"], per=["item"])
+        held_out = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("held")))
+        remaining = self._in_large.join(held_out, "item", "left")
+        remaining = remaining.where(~F.array_contains("held", F.col("basket")).eqNullSafe(True))
+
+        listed = self._pairs_of_small().union(self._pairs_by_tile(remaining))
+        counted = materialize(listed.groupBy(*_PAIR).agg(F.count("*").alias("together")))
+        completed = self._add_held_out(counted, held_out, minimum)
+        frequent = counted.union(completed).where(F.col("together") >= minimum)
+        return frequent.groupBy(*_PAIR).agg(F.max("together").alias("together"))
+
+    def _pairs_of_small(self) -> DataFrame:
+        firsts = self._small.select("items", F.posexplode("items").alias("index", "item_a"))
+        later = F.slice("items", F.col("index") + 2, F.size("items"))
+        return firsts.select("item_a", F.explode(later).alias("item_b"))
+
+    def _pairs_by_tile(self, rows: DataFrame) -> DataFrame:
+        """Hashes each basket into blocks, and pairs every two blocks in a group of their own."""
+        needed = F.ceil(F.count("*") / self._block_size).alias("blocks")
+        blocks = (
+            rows.join(splittable(rows.groupBy("basket").agg(needed)), "basket")
+            .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+            .agg(F.collect_list("item").alias("items"))
+        )
+        tiles = (
+            blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .groupBy("basket", F.least("block", "other"), F.greatest("block", "other"))
+            .agg(F.collect_list("items").alias("sides"))
+        )
+        pairs = tiles.withColumn("x", F.explode(F.element_at("sides", 1)))
+        pairs = pairs.withColumn("y", F.explode(F.element_at("sides", -1)))
+        once = (F.size("sides") == 2) | (F.col("x") < F.col("y"))
+        return pairs.where(once).select(F.least("x", "y"), F.greatest("x", "y")).toDF(*_PAIR)
+
+    def _add_held_out(self, counted: DataFrame, held_out: DataFrame, minimum: int) -> DataFrame:
+        """The full count of each pair that shares held-out baskets and could reach ``minimum``."""
+        hopeful = counted
+        for side in "ab":
+            hopeful = hopeful.join(held_out.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
+            hopeful = hopeful.where(F.col("together") + F.size(f"held_{side}") >= minimum)
+        probes = hopeful.withColumn("basket", F.explode(F.array_union("held_a", "held_b")))
+        holds_a = F.array_contains("held_a", F.col("basket"))
+        sought = F.when(holds_a, F.col("item_b")).otherwise(F.col("item_a"))
+        found = probes.withColumn("item", sought).join(self._in_large, ["basket", "item"])
+        return found.groupBy(*_PAIR).agg((F.max("together") + F.count("*")).alias("together"))

@@ -1,8 +1,8 @@
 """NOT NULL and FOREIGN KEY, applied to rows on their way into a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,13 @@ def rejection_kind() -> Column:
     return F.substring_index(REJECTION, ":", 1)
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
 def complete(rows: DataFrame) -> DataFrame:
     """The rows without any null. Unlike ``dropna``, this filter is pushed into the scans."""
-    return rows.where(reduce(and_, map(F.isnotnull, rows.columns)))
+    return rows.where(~any_null(rows.columns))
 
 
 def null_rejection(columns: Sequence[str]) -> Column:

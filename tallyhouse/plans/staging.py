@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import parse_value
 from tallyhouse.model.table import Table
+from tallyhouse.operators.constraints import any_null
 
 # What can be wrong with a staged row before any other table is looked at, in order of precedence.
 SHAPE = "shape"
@@ -42,6 +43,6 @@ def typed_rows(staged: DataFrame, table: Table) -> DataFrame:
     fault = (
         F.when(~F.col("well_shaped"), SHAPE)
         .when(reduce(or_, unreadable), VALUE)
-        .when(reduce(or_, map(F.isnull, table.key)), NULL_KEY)
+        .when(any_null(table.key), NULL_KEY)
     )
     return typed.select("row_id", *table.columns, fault.alias("fault"))

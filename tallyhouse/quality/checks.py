@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import too_long
 from tallyhouse.model.operational import OPERATIONAL_TABLES
 from tallyhouse.model.table import TEXT, Table
+from tallyhouse.operators.constraints import any_null
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.tables import Tables
 
@@ -19,13 +21,13 @@ def key_counts(read: Reader, tables: Iterable[Table]) -> DataFrame:
 
     def check(table: Table) -> DataFrame:
         keys = read(table).groupBy(*table.key).agg(F.count("*").alias("copies"))
-        has_null = F.array_contains(F.array(*map(F.isnull, table.key)), True)
+        has_null = any_null(table.key)
         counts = {
             "row_count": F.col("copies"),
             "null_keys": F.when(has_null, F.col("copies")),
             "repeated_keys": F.when(~has_null, F.col("copies") - 1),
         }
-        sums = (F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in counts.items())
+        sums = (or_zero(F.sum(value)).alias(name) for name, value in counts.items())
         return keys.select(F.lit(table.name).alias("table_name"), *sums)
 
     return union_all(check(table) for table in tables if table.key)

@@ -1,7 +1,5 @@
 """Checks on staged text rows, to run before loading them."""
 
-from itertools import zip_longest
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,11 +7,12 @@ from pyspark.sql import types as T
 from tallyhouse.functions.text import out_of_range, too_long, whole_part
 from tallyhouse.model.operational import STAGING_TARGETS
 from tallyhouse.model.table import TEXT, Table
+from tallyhouse.operators.constraints import any_null
 from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.plans.staging import staged_for, staged_text
 from tallyhouse.sources.tables import Tables
 
-_KEY_COLUMNS = ("key_1", "key_2")
+_KEY_PARTS = ("key_1", "key_2")
 
 
 def key_conflicts(staged: DataFrame, source: Tables) -> DataFrame:
@@ -23,16 +22,18 @@ def key_conflicts(staged: DataFrame, source: Tables) -> DataFrame:
     """
 
     def check(table: Table) -> DataFrame:
-        key = list(table.key)
-        sent = staged_for(staged, table).select(*(staged_text(name).alias(name) for name in key))
-        stored = source.read(table).select(*(F.col(name).cast(TEXT) for name in key))
-        stored = narrowed(stored, sent).withColumn("found", F.lit(True))
-        keys = sent.groupBy(*key).count().join(stored, key, "left")
-        has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
-        parts = zip_longest(map(F.col, key), _KEY_COLUMNS, fillvalue=F.lit(None).cast(TEXT))
-        return keys.where(has_null | (F.col("count") > 1) | F.col("found")).select(
+        parts = dict(zip(_KEY_PARTS, table.key, strict=False))
+        texts = {part: F.lit(None).cast(TEXT) for part in _KEY_PARTS}
+        texts |= {part: staged_text(name) for part, name in parts.items()}
+        sent = staged_for(staged, table).withColumns(texts).groupBy(*_KEY_PARTS).count()
+        sent = sent.withColumns(
+            {name: _written_as(part, table.schema[name].dataType) for part, name in parts.items()}
+        )
+        stored = narrowed(source.read(table).select(*table.key), sent.select(*table.key))
+        keys = sent.join(stored.withColumn("found", F.lit(True)), list(table.key), "left")
+        return keys.where(any_null(parts) | (F.col("count") > 1) | F.col("found")).select(
             F.lit(table.name).alias("table_name"),
-            *(part.alias(name) for part, name in parts),
+            *_KEY_PARTS,
             F.col("count").alias("staged_count"),
             F.isnotnull("found").alias("already_stored"),
         )
@@ -57,6 +58,12 @@ def values_over_limits(staged: DataFrame) -> DataFrame:
     return union_all(map(check, STAGING_TARGETS)).where(F.isnotnull("problem"))
 
 
+def _written_as(text: str, kind: T.DataType) -> Column:
+    """The value whose plain form is exactly the column ``text``: 7 for "7", null for "007"."""
+    value = F.col(text).try_cast(kind)
+    return F.when(value.cast(TEXT) == F.col(text), value)
+
+
 def _problem(table: Table, name: Column, text: Column) -> Column:
     problems = [
         F.when((name == f.name) & out_of_range(whole_part(text), f), "out_of_range")

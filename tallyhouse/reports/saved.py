@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import ANNUAL, VIEWS, period_label, quarter_start
+from tallyhouse.functions.calendar import ANNUAL, VIEWS, period_label, period_start, quarter_start
+from tallyhouse.functions.money import highest_first
 from tallyhouse.functions.text import parse_date
 from tallyhouse.model import star
 from tallyhouse.operators.joins import sum_by
@@ -26,7 +27,7 @@ _EVERYWHERE = ""
 # Up to this many (setting, stretch) pairs are broadcast; more are joined by shuffle.
 _BROADCAST_PAIRS = 100_000
 
-_SETTING = ["view", "first_day", "end_day", "scope"]
+_SETTING = ["first_day", "end_day", "view", "scope"]
 
 
 def answer_requests(warehouse: Warehouse, report: SalesReport, requests: DataFrame) -> DataFrame:
@@ -54,12 +55,16 @@ def answer_requests(warehouse: Warehouse, report: SalesReport, requests: DataFra
         quarter=quarter_start("date_key"),
     )
     scopes = [F.lit(_EVERYWHERE), *(F.col(key) for key in report.keys if key == "country")]
+    # With all of one city's or product's totals in one task, the copies that the join makes for
+    # each request are summed where they arise instead of being shuffled.
+    totals = totals.repartition(*report.keys)
     totals = totals.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
 
     matched = totals.join(covered, ["stretch", "scope"])
-    matched = matched.withColumn("period", period_label("quarter", F.col("view")))
-    rows = sum_by(matched, [*_SETTING, *report.keys, "period"], star.measures_of(report.fact))
-    ranked = _rank(rows.withColumns(report.measures), report).join(asked, _SETTING)
+    matched = matched.withColumn("start", period_start("quarter", F.col("view")))
+    rows = sum_by(matched, [*_SETTING, *report.keys, "start"], star.measures_of(report.fact))
+    rows = rows.withColumns({"period": period_label("start", F.col("view")), **report.measures})
+    ranked = _rank(rows, report).join(asked, _SETTING)
     return ranked.select("request_id", "place", *report.keys, "period", *report.measures)
 
 
@@ -90,7 +95,7 @@ def _stretch(day: str, cuts: Sequence[int]) -> Column:
 
 
 def _rank(rows: DataFrame, report: SalesReport) -> DataFrame:
-    order = [F.desc("revenue"), *report.keys, "period"]
+    order = [*highest_first("revenue"), *report.keys, "period"]
     if report.limit:
         return top_rows(rows, report.limit, order, per=_SETTING)
     # One answer has a row per office or product line and period, whatever the volume of sales.

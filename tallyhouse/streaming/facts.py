@@ -13,7 +13,7 @@ from tallyhouse.jobs.writes import accumulate, partitions_of
 from tallyhouse.model import star
 from tallyhouse.model.operational import ORDER_HEADERS, ORDERDETAILS
 from tallyhouse.model.table import BIGINT, DATE, INT, TEXT, TOTAL, Field, Partitioning, Table
-from tallyhouse.operators.joins import narrowed, sum_by, sum_by_attributes
+from tallyhouse.operators.joins import narrowed, sum_by, sum_by_attributes, union_all
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans import facts
 from tallyhouse.plans.warehouse import LiveWarehouse
@@ -23,11 +23,10 @@ from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Overlay, Tables
 from tallyhouse.streaming.runner import StreamJob
 
-# The orders behind the office fact's counts.
+# The orders behind the office fact's counts, once for each batch that brought lines of them.
 COUNTED_ORDERS = Table(
     "counted_orders",
     (Field("order_number", BIGINT), Field("customer_key", BIGINT), Field("date_key", DATE)),
-    key=("order_number",),
     partitioning=Partitioning.by_year("date_key"),
 )
 
@@ -81,14 +80,12 @@ def office_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
         arrived = LiveWarehouse(Overlay(at_rest, {ORDERDETAILS: batch}))
         orders = materialize(arrived.orders())
         counted = draft.read(COUNTED_ORDERS, partitions_of(COUNTED_ORDERS, orders))
-        orders = _one_if_new(orders, counted, ["order_number"], "order_count")
-        days = facts.customer_days(orders)
-        days = _one_if_new(days, counted, ["date_key", "customer_key"], "customer_count")
+        days = _new_per_customer_day(orders, counted)
         additions = sum_by_attributes(
             days, arrived.serving_offices(), "customer_key", star.attributes_of(fact), measures
         )
         accumulate(draft, fact, additions, measures)
-        draft.append(COUNTED_ORDERS, orders.where(F.col("order_count") == 1))
+        draft.append(COUNTED_ORDERS, orders)
 
     def prepare(draft: Draft) -> None:
         draft.create_missing(fact, COUNTED_ORDERS)
@@ -141,8 +138,16 @@ def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
     return StreamJob("top_cities", orders, prepare, apply)
 
 
-def _one_if_new(rows: DataFrame, seen: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Sets the column ``name`` to 1 where ``seen`` lacks the row's ``key``, and to 0 elsewhere."""
-    known = narrowed(seen.select(*key), rows.select(*key)).distinct()
-    marked = rows.drop(name).join(known.withColumn(name, F.lit(0)), key, "left")
-    return marked.fillna({name: 1})
+def _new_per_customer_day(orders: DataFrame, counted: DataFrame) -> DataFrame:
+    """What ``orders`` add to each customer's day: revenue, uncounted orders, and the day itself."""
+    day = ["date_key", "customer_key"]
+    counted = narrowed(counted, orders.select(*day)).withColumn("is_new", F.lit(False))
+    both = union_all([counted, orders.withColumn("is_new", F.lit(True))])
+    revenue = F.sum("total_revenue").alias("total_revenue")
+    per_order = both.groupBy(*day, "order_number").agg(revenue, F.every("is_new").alias("is_new"))
+    per_day = per_order.groupBy(*day).agg(
+        revenue,
+        F.count_if("is_new").alias("order_count"),
+        F.every("is_new").cast("int").alias("customer_count"),
+    )
+    return per_day.where(F.isnotnull("total_revenue"))
