@@ -12,7 +12,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def cohorts(warehouse: Warehouse) -> DataFrame:
-    """Customers by the quarter of their first purchase: who buys in each later one, for how much."""
+    """Customers by the quarter of their first purchase: who buys in later ones, for how much."""
     orders = warehouse.orders().withColumn("quarter", quarter_start("date_key"))
     active = sum_by(orders, ["customer_key", "quarter"], ["total_revenue"])
     active = active.withColumn("first", F.min("quarter").over(Window.partitionBy("customer_key")))
@@ -54,7 +54,7 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
 
 
 def _shared_values(customers: DataFrame, columns: list[str]) -> DataFrame:
-    """The non-empty values of ``columns`` that several accounts hold, with the ``least`` of those."""
+    """Non-empty values of ``columns`` that several accounts hold, with the ``least`` account."""
     for column in columns:
         customers = customers.where(F.col(column) != "")
     groups = customers.groupBy(*columns).agg(

@@ -1,4 +1,4 @@
-"""Each analysis as one call on a folder of Parquet extracts."""
+"""Each analysis as one call on the source at a location."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,124 +6,124 @@ from tallyhouse.analytics import customers, offices, products, receivables, sale
 from tallyhouse.model.operational import CUSTOMER_CHANGES, CUSTOMERS, EMPLOYEES, PAYMENTS
 from tallyhouse.plans.changes import after_customer_changes
 from tallyhouse.plans.warehouse import LiveWarehouse
+from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import ParquetExtract
 
 
-def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     """Revenue, units and orders for every period, country and product line, with all totals."""
-    return sales.cube(LiveWarehouse.at(spark, folder))
+    return sales.cube(LiveWarehouse.at(spark, location))
 
 
-def top_products_per_period(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_per_period(spark: SparkSession, location: str) -> DataFrame:
     """The best 8 products within each country and quarter."""
-    return sales.best_products(LiveWarehouse.at(spark, folder))
+    return sales.best_products(LiveWarehouse.at(spark, location))
 
 
-def productline_share_and_growth(spark: SparkSession, folder: str) -> DataFrame:
+def productline_share_and_growth(spark: SparkSession, location: str) -> DataFrame:
     """Each product line's share of a quarter and its growth on the year before."""
-    return sales.line_share_and_growth(LiveWarehouse.at(spark, folder))
+    return sales.line_share_and_growth(LiveWarehouse.at(spark, location))
 
 
-def productline_margin(spark: SparkSession, folder: str) -> DataFrame:
+def productline_margin(spark: SparkSession, location: str) -> DataFrame:
     """Each product line's yearly margin and discount."""
-    return sales.line_margins(LiveWarehouse.at(spark, folder))
+    return sales.line_margins(LiveWarehouse.at(spark, location))
 
 
-def rolling_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_city_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Each city's daily, trailing 28-day and year-to-date revenue."""
-    return sales.rolling_revenue(LiveWarehouse.at(spark, folder))
+    return sales.rolling_revenue(LiveWarehouse.at(spark, location))
 
 
-def office_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+def office_distinct_customers(spark: SparkSession, location: str) -> DataFrame:
     """Each office's exact customers per period, beside the dashboard's customer-days."""
-    return offices.distinct_customers(LiveWarehouse.at(spark, folder))
+    return offices.distinct_customers(LiveWarehouse.at(spark, location))
 
 
-def cross_border_sales(spark: SparkSession, folder: str) -> DataFrame:
+def cross_border_sales(spark: SparkSession, location: str) -> DataFrame:
     """Yearly sales by customer country and office country."""
-    return offices.cross_border(LiveWarehouse.at(spark, folder))
+    return offices.cross_border(LiveWarehouse.at(spark, location))
 
 
-def recredit_office_sales(spark: SparkSession, folder: str) -> DataFrame:
+def recredit_office_sales(spark: SparkSession, location: str) -> DataFrame:
     """How past revenue would move between offices if the customer log took effect."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     changed = after_customer_changes(source, source.read(CUSTOMER_CHANGES))
     return offices.recredited_revenue(LiveWarehouse(source), LiveWarehouse(changed))
 
 
-def office_shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
+def office_shipping_performance(spark: SparkSession, location: str) -> DataFrame:
     """Shipped and late orders and the median days to ship, per office and quarter."""
-    return offices.shipping_performance(ParquetExtract(spark, folder))
+    return offices.shipping_performance(open_source(spark, location))
 
 
-def stock_value_by_line(spark: SparkSession, folder: str) -> DataFrame:
+def stock_value_by_line(spark: SparkSession, location: str) -> DataFrame:
     """Products, units and value at cost per product line and stock status."""
-    return products.stock_by_line(LiveWarehouse.at(spark, folder))
+    return products.stock_by_line(LiveWarehouse.at(spark, location))
 
 
-def stock_threshold_dates(spark: SparkSession, folder: str) -> DataFrame:
+def stock_threshold_dates(spark: SparkSession, location: str) -> DataFrame:
     """When each product's stock first fell below half, below a fifth, and to nothing."""
-    return products.stock_milestones(LiveWarehouse.at(spark, folder))
+    return products.stock_milestones(LiveWarehouse.at(spark, location))
 
 
-def product_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def product_revenue_concentration(spark: SparkSession, location: str) -> DataFrame:
     """All sold products ranked by revenue, with a running total and share."""
-    return products.revenue_concentration(LiveWarehouse.at(spark, folder))
+    return products.revenue_concentration(LiveWarehouse.at(spark, location))
 
 
-def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of products that share at least five orders, with their lift."""
-    return products.bought_together(LiveWarehouse.at(spark, folder))
+    return products.bought_together(LiveWarehouse.at(spark, location))
 
 
-def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
     """Retention and revenue by the quarter of the first purchase."""
-    return customers.cohorts(LiveWarehouse.at(spark, folder))
+    return customers.cohorts(LiveWarehouse.at(spark, location))
 
 
-def link_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+def link_duplicate_customers(spark: SparkSession, location: str) -> DataFrame:
     """Each account with the group of accounts that belong to the same firm."""
-    return customers.duplicate_groups(ParquetExtract(spark, folder).read(CUSTOMERS))
+    return customers.duplicate_groups(open_source(spark, location).read(CUSTOMERS))
 
 
-def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
+def customer_balances(spark: SparkSession, location: str) -> DataFrame:
     """What each customer owes, against their credit limit."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     accounts, payments = source.read(CUSTOMERS), source.read(PAYMENTS)
     return receivables.balances(LiveWarehouse(source), accounts, payments)
 
 
-def settle_orders_oldest_first(spark: SparkSession, folder: str) -> DataFrame:
+def settle_orders_oldest_first(spark: SparkSession, location: str) -> DataFrame:
     """What stays open of each order when payments go to the oldest orders first."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return receivables.settle_oldest_first(LiveWarehouse(source), source.read(PAYMENTS))
 
 
-def reporting_chains(spark: SparkSession, folder: str) -> DataFrame:
+def reporting_chains(spark: SparkSession, location: str) -> DataFrame:
     """Where each employee's chain of managers ends, if it does."""
-    return staff.management_chains(ParquetExtract(spark, folder).read(EMPLOYEES))
+    return staff.management_chains(open_source(spark, location).read(EMPLOYEES))
 
 
-def team_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def team_revenue_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Each employee's own revenue and that of their whole team."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return staff.team_revenue(LiveWarehouse(source), source.read(CUSTOMERS), source.read(EMPLOYEES))
 
 
-def approx_office_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_office_customers(spark: SparkSession, location: str) -> DataFrame:
     """Stores a customer sketch per office and day, and estimates every period from those."""
     store, table = Store.in_scratch(spark), sketches.OFFICE_CUSTOMER_SKETCHES
     with store.change() as draft:
-        draft.replace(table, sketches.sketch_office_customers(LiveWarehouse.at(spark, folder)))
+        draft.replace(table, sketches.sketch_office_customers(LiveWarehouse.at(spark, location)))
     return sketches.estimate_office_customers(store.current().read(table))
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimated percentiles of order value per country and year."""
-    return sketches.order_value_quantiles(LiveWarehouse.at(spark, folder))
+    return sketches.order_value_quantiles(LiveWarehouse.at(spark, location))
 
 
-def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, location: str) -> DataFrame:
     """Each year's most often ordered products, with estimated counts."""
-    return sketches.frequent_products(LiveWarehouse.at(spark, folder))
+    return sketches.frequent_products(LiveWarehouse.at(spark, location))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import period_labels, quarter_start
 from tallyhouse.model.table import BINARY, DATE, TEXT, TOTAL, Field, Table
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.scratch import materialize
 
 OFFICE_CUSTOMER_SKETCHES = Table(
     "office_customer_sketches",
@@ -20,6 +21,7 @@ _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_EXACT_AS_DOUBLE = 10**13
 # With this many counters a product's count is off by less than 0.03% of all sales.
 _PRODUCTS_TRACKED = 10_000
 
@@ -44,13 +46,23 @@ def estimate_office_customers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(warehouse: Warehouse) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per customer country and year."""
+    """The median, 90th and 99th percentile of order value per customer country and year.
+
+    Each is the value of an actual order whose rank is close to the percentile.
+    """
+    group = ["country", "year"]
     orders = warehouse.orders().join(warehouse.customers(), "customer_key")
+    orders = orders.withColumn("year", F.year("date_key"))
     values = F.percentile_approx("total_revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return orders.groupBy("country", F.year("date_key").alias("year")).agg(
-        F.count("*").alias("orders"),
-        *(values[index].cast(TOTAL).alias(name) for index, name in enumerate(_QUANTILES)),
-    )
+    quantiles = [values[index].cast(TOTAL).alias(name) for index, name in enumerate(_QUANTILES)]
+    estimates = materialize(orders.groupBy(*group).agg(F.count("*").alias("orders"), *quantiles))
+    if estimates.where(F.greatest(*map(F.abs, _QUANTILES)) >= _EXACT_AS_DOUBLE).isEmpty():
+        return estimates
+
+    # The sketch holds doubles, which lose the cents of enormous values: look those orders up.
+    value = F.col("total_revenue").cast(TOTAL)
+    nearest = (F.min_by(value, F.abs(value - F.col(name))).alias(name) for name in _QUANTILES)
+    return orders.join(estimates, group).groupBy(*group, "orders").agg(*nearest)
 
 
 def frequent_products(warehouse: Warehouse, min_share: float = 0.004) -> DataFrame:

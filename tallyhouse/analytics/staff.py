@@ -12,7 +12,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def management_chains(employees: DataFrame) -> DataFrame:
-    """Where each employee's chain of managers ends: at the ``top``, ``broken``, or in a ``loop``."""
+    """How each employee's chain of managers ends: at the ``top``, ``broken``, or in a ``loop``."""
     return chain_ends(_hierarchy(employees)).select(
         F.col("node").alias("employee_number"),
         "outcome",

@@ -1,4 +1,4 @@
-"""Each batch job as one call: run it on a folder of Parquet extracts and return its outcome.
+"""Each batch job as one call: run it on the source at a location and return its outcome.
 
 The jobs write to a new store in the session's scratch folder.
 """
@@ -18,14 +18,15 @@ from tallyhouse.plans.changes import after_order_changes
 from tallyhouse.plans.warehouse import LiveWarehouse, StoredWarehouse
 from tallyhouse.quality.reconciliation import yearly_fact_totals
 from tallyhouse.reports.dashboard import dashboard_rows
+from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.scratch import scratch_location
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import ParquetExtract
+from tallyhouse.sources.tables import Tables
 
 
-def setup_source_database(spark: SparkSession, folder: str) -> DataFrame:
+def setup_source_database(spark: SparkSession, location: str) -> DataFrame:
     """Loads the operational database; returns rows read, loaded and rejected per table."""
-    extract = ParquetExtract(spark, folder)
+    extract = open_source(spark, location)
     stored = provision.create_source_database(Store.in_scratch(spark), extract)
     return row_counts(
         operational.OPERATIONAL_TABLES,
@@ -35,9 +36,9 @@ def setup_source_database(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Runs the full refresh; returns each stored table's rows and, if it holds sales, revenue."""
-    stored = refresh(spark, folder, scratch_location(spark, "warehouse"))
+    stored = refresh(spark, location, scratch_location(spark, "warehouse"))
     revenue = {fact: or_zero(total("total_revenue")) for fact in star.DAILY_FACTS}
     revenue[star.DIM_ORDER_DETAILS] = or_zero(total(line_revenue()))
     return union_all(
@@ -50,9 +51,9 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def refresh_after_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_after_order_changes(spark: SparkSession, location: str) -> DataFrame:
     """Refreshes before and after the order log takes effect; compares the lines of each date."""
-    source, store = ParquetExtract(spark, folder), Store.in_scratch(spark)
+    source, store = open_source(spark, location), Store.in_scratch(spark)
     before = Refresh(source, store).finish()
     changed_source = after_order_changes(source, source.read(operational.ORDER_CHANGES))
     after = Refresh(changed_source, store).finish()
@@ -70,68 +71,68 @@ def refresh_after_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.select("date_key", *(or_zero(name).alias(name) for name in days.columns[1:]))
 
 
-def source_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def source_to_dashboard(spark: SparkSession, location: str) -> DataFrame:
     """Sets up the source, creates and refreshes the warehouse, and lists the default dashboard."""
-    extract = ParquetExtract(spark, folder)
+    extract = open_source(spark, location)
     source = provision.create_source_database(Store.in_scratch(spark), extract)
     warehouse = Store.in_scratch(spark)
     provision.create_warehouse(warehouse)
     return dashboard_rows(StoredWarehouse(Refresh(source, warehouse).finish()))
 
 
-def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_date(spark: SparkSession, location: str) -> DataFrame:
     """Adds every order and payment date to the calendar; returns it as stored."""
-    return _stored_dimension(spark, folder, star.DIM_DATE)
+    return _stored_dimension(spark, location, star.DIM_DATE)
 
 
-def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_product(spark: SparkSession, location: str) -> DataFrame:
     """Reloads the complete products; returns them as stored."""
-    return _stored_dimension(spark, folder, star.DIM_PRODUCT)
+    return _stored_dimension(spark, location, star.DIM_PRODUCT)
 
 
-def load_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_customer(spark: SparkSession, location: str) -> DataFrame:
     """Reloads the complete customers, each with their rep's office; returns them as stored."""
-    return _stored_dimension(spark, folder, star.DIM_CUSTOMER)
+    return _stored_dimension(spark, location, star.DIM_CUSTOMER)
 
 
-def load_dim_office(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_office(spark: SparkSession, location: str) -> DataFrame:
     """Reloads the offices that have a city and country; returns them as stored."""
-    return _stored_dimension(spark, folder, star.DIM_OFFICE)
+    return _stored_dimension(spark, location, star.DIM_OFFICE)
 
 
-def load_dim_order_details(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_order_details(spark: SparkSession, location: str) -> DataFrame:
     """Reloads the order lines, stamped with customer and date; returns them as stored."""
-    return _stored_dimension(spark, folder, star.DIM_ORDER_DETAILS)
+    return _stored_dimension(spark, location, star.DIM_ORDER_DETAILS)
 
 
-def load_fact_stock_health(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_stock_health(spark: SparkSession, location: str) -> DataFrame:
     """Rebuilds every product's stock position; returns it as stored."""
-    return _stored_fact(spark, folder, star.FACT_STOCK_HEALTH)
+    return _stored_fact(spark, location, star.FACT_STOCK_HEALTH)
 
 
-def load_fact_city_sales(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_city_sales(spark: SparkSession, location: str) -> DataFrame:
     """Rebuilds revenue and orders per day and customer; returns them as stored."""
-    return _stored_fact(spark, folder, star.FACT_CITY_SALES)
+    return _stored_fact(spark, location, star.FACT_CITY_SALES)
 
 
-def load_fact_productline_sales(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_productline_sales(spark: SparkSession, location: str) -> DataFrame:
     """Rebuilds revenue and units per day and product line; returns them as stored."""
-    return _stored_fact(spark, folder, star.FACT_PRODUCTLINE_SALES)
+    return _stored_fact(spark, location, star.FACT_PRODUCTLINE_SALES)
 
 
-def load_fact_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_product_sales(spark: SparkSession, location: str) -> DataFrame:
     """Rebuilds revenue and units per day and product; returns them as stored."""
-    return _stored_fact(spark, folder, star.FACT_PRODUCT_SALES)
+    return _stored_fact(spark, location, star.FACT_PRODUCT_SALES)
 
 
-def load_fact_office_sales(spark: SparkSession, folder: str) -> DataFrame:
+def load_fact_office_sales(spark: SparkSession, location: str) -> DataFrame:
     """Rebuilds revenue, orders and customers per day and office; returns them as stored."""
-    return _stored_fact(spark, folder, star.FACT_OFFICE_SALES)
+    return _stored_fact(spark, location, star.FACT_OFFICE_SALES)
 
 
-def insert_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
+def insert_with_defaults(spark: SparkSession, location: str) -> DataFrame:
     """Lists the products in the stock fact by name, line and cost; defaults fill in the rest."""
-    products = ParquetExtract(spark, folder).read(operational.PRODUCTS)
+    products = open_source(spark, location).read(operational.PRODUCTS)
     key = F.col("product_code").alias("product_key")
     store = Store.in_scratch(spark)
     with store.change() as draft:
@@ -140,9 +141,9 @@ def insert_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return store.current().read(star.FACT_STOCK_HEALTH)
 
 
-def bulk_load_customers(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_customers(spark: SparkSession, location: str) -> DataFrame:
     """Inserts the staged customers; returns each row's outcome and main values."""
-    return _bulk_load(spark, folder, operational.CUSTOMERS).select(
+    return _bulk_load(spark, location, operational.CUSTOMERS).select(
         "row_id",
         "outcome",
         "customer_number",
@@ -154,33 +155,34 @@ def bulk_load_customers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def bulk_load_orders(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_orders(spark: SparkSession, location: str) -> DataFrame:
     """Inserts the staged orders; returns each row's outcome and values."""
-    return _bulk_load(spark, folder, operational.ORDER_HEADERS)
+    return _bulk_load(spark, location, operational.ORDER_HEADERS)
 
 
-def bulk_load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_order_lines(spark: SparkSession, location: str) -> DataFrame:
     """Inserts the staged order lines; returns each row's outcome and values."""
-    return _bulk_load(spark, folder, operational.ORDERDETAILS)
+    return _bulk_load(spark, location, operational.ORDERDETAILS)
 
 
-def bulk_load_payments(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_payments(spark: SparkSession, location: str) -> DataFrame:
     """Inserts the staged payments; returns each row's outcome and values."""
-    return _bulk_load(spark, folder, operational.PAYMENTS)
+    return _bulk_load(spark, location, operational.PAYMENTS)
 
 
-def bulk_load_staged_batch(spark: SparkSession, folder: str) -> DataFrame:
+def bulk_load_staged_batch(spark: SparkSession, location: str) -> DataFrame:
     """Inserts all staged rows, parents first; returns each row's target and outcome."""
-    extract = ParquetExtract(spark, folder)
-    draft = ingest(Store.in_scratch(spark), extract, *operational.STAGING_TARGETS).store.draft()
+    extract, store = open_source(spark, location), Store.in_scratch(spark)
+    ingest(store, extract, *operational.STAGING_TARGETS)
+    draft = store.draft()
     outcomes = bulk_load.load_batch(draft, extract.read(operational.STAGED_ROWS), extract)
     draft.publish()
     return outcomes
 
 
-def merge_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+def merge_customer_changes(spark: SparkSession, location: str) -> DataFrame:
     """Loads the customers and merges their log; returns each with the change that shaped it."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     store = _store_with(source, star.DIM_CUSTOMER)
     log = source.read(operational.CUSTOMER_CHANGES)
     merge.merge_customers(store, log, source.read(operational.EMPLOYEES))
@@ -190,25 +192,25 @@ def merge_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read(star.DIM_CUSTOMER).join(winners, "customer_key", "left")
 
 
-def merge_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+def merge_order_changes(spark: SparkSession, location: str) -> DataFrame:
     """Loads the order lines and merges the order log; returns the lines as stored."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     store = _store_with(source, star.DIM_ORDER_DETAILS)
     merge.merge_orders(store, source.read(operational.ORDER_CHANGES))
     return store.current().read(star.DIM_ORDER_DETAILS)
 
 
-def update_product_sales_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+def update_product_sales_incrementally(spark: SparkSession, location: str) -> DataFrame:
     """Loads the product fact and merges the order log; returns the fact rows that changed."""
-    source, fact = ParquetExtract(spark, folder), star.FACT_PRODUCT_SALES
+    source, fact = open_source(spark, location), star.FACT_PRODUCT_SALES
     store = _store_with(source, star.DIM_PRODUCT, star.DIM_ORDER_DETAILS, fact)
     changes = merge.merge_orders(store, source.read(operational.ORDER_CHANGES))[fact]
     return changes.select(*fact.key, "action", *star.measures_of(fact))
 
 
-def update_warehouse_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+def update_warehouse_incrementally(spark: SparkSession, location: str) -> DataFrame:
     """Refreshes, then merges both logs into all tables; returns each daily fact's yearly totals."""
-    source, store = ParquetExtract(spark, folder), Store.in_scratch(spark)
+    source, store = open_source(spark, location), Store.in_scratch(spark)
     Refresh(source, store).finish()
     merge.merge_orders(store, source.read(operational.ORDER_CHANGES))
     log = source.read(operational.CUSTOMER_CHANGES)
@@ -216,7 +218,7 @@ def update_warehouse_incrementally(spark: SparkSession, folder: str) -> DataFram
     return yearly_fact_totals(StoredWarehouse(store.current()))
 
 
-def _store_with(source: ParquetExtract, *tables: Table) -> Store:
+def _store_with(source: Tables, *tables: Table) -> Store:
     store = Store.in_scratch(source.spark)
     partial = Refresh(source, store)
     partial.load(*tables)
@@ -224,23 +226,24 @@ def _store_with(source: ParquetExtract, *tables: Table) -> Store:
     return store
 
 
-def _stored_dimension(spark: SparkSession, folder: str, dimension: Table) -> DataFrame:
+def _stored_dimension(spark: SparkSession, location: str, dimension: Table) -> DataFrame:
     store = Store.in_scratch(spark)
     with store.change() as draft:
-        load_dimension(draft, ParquetExtract(spark, folder), dimension)
+        load_dimension(draft, open_source(spark, location), dimension)
     return store.current().read(dimension)
 
 
-def _stored_fact(spark: SparkSession, folder: str, fact: Table) -> DataFrame:
+def _stored_fact(spark: SparkSession, location: str, fact: Table) -> DataFrame:
     store = Store.in_scratch(spark)
     with store.change() as draft:
-        writes.replace_fact(draft, fact, LiveWarehouse(ParquetExtract(spark, folder)).read(fact))
+        writes.replace_fact(draft, fact, LiveWarehouse.at(spark, location).read(fact))
     return store.current().read(fact)
 
 
-def _bulk_load(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    extract = ParquetExtract(spark, folder)
-    draft = ingest(Store.in_scratch(spark), extract, table).store.draft()
+def _bulk_load(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    extract, store = open_source(spark, location), Store.in_scratch(spark)
+    ingest(store, extract, table)
+    draft = store.draft()
     outcomes = bulk_load.load_table(draft, extract.read(operational.STAGED_ROWS), table, extract)
     draft.publish()
     return outcomes

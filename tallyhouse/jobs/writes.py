@@ -49,16 +49,24 @@ def replace_matching(draft: Draft, table: Table, keys: DataFrame, rows: DataFram
     draft.create_missing(table)
     doomed = keys
     if table.partitioning and table.partitioning.column not in keys.columns:
-        doomed = draft.read(table).join(keys, keys.columns, "left_semi")
+        places = draft.read(table).select(*keys.columns, table.partitioning.column).distinct()
+        doomed = places.join(keys, keys.columns, "left_semi")
     partitions = partitions_of(table, doomed)
     survivors = draft.read(table, partitions).join(keys, keys.columns, "left_anti")
     draft.replace_partitions(table, union_all([survivors, rows]), partitions)
 
 
-def accumulate(draft: Draft, table: Table, additions: DataFrame, measures: Sequence[str]) -> None:
-    """Adds the ``measures`` of ``additions`` to the stored rows with the same key, or inserts.
+def accumulate(
+    draft: Draft,
+    table: Table,
+    additions: DataFrame,
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
+) -> None:
+    """Folds ``additions`` into the stored rows with the same key, or inserts them.
 
-    An updated row keeps its ``fact_id`` and takes its other columns from the addition.
+    An updated row keeps its ``fact_id``. Columns that are neither ``sums`` nor ``maxima`` take the
+    addition's value.
     """
     draft.create_missing(table)
     numbered = FACT_ID in table.columns
@@ -68,7 +76,7 @@ def accumulate(draft: Draft, table: Table, additions: DataFrame, measures: Seque
     both = stored.unionByName(table.conform(additions).withColumn("is_new", F.lit(True)))
 
     merged = {name: F.max_by(name, "is_new") for name in table.columns if name not in table.key}
-    merged |= {name: F.sum(name) for name in measures}
+    merged |= {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
     merged |= {FACT_ID: F.min(FACT_ID)} if numbered else {}
     rows = both.groupBy(*table.key).agg(*(value.alias(name) for name, value in merged.items()))
     draft.replace_partitions(table, rows, partitions)

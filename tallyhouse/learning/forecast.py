@@ -28,7 +28,7 @@ class Pattern(NamedTuple):
 
 
 def forecast_demand(warehouse: Warehouse, cutoff: date, months: int = 6) -> DataFrame:
-    """Forecasts ``months`` months from ``cutoff``, a first of the month, for every line sold before.
+    """Forecasts ``months`` months from ``cutoff`` for every product line sold before that day.
 
     Beside ``forecast_units`` stand ``actual_units``, so far as they are known, and a
     ``baseline_units`` to beat: the monthly mean of the last year.

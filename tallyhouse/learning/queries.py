@@ -1,4 +1,4 @@
-"""Each model as one call on a folder of Parquet extracts.
+"""Each model as one call on the source at a location.
 
 The cutoffs lie in the past, so that every prediction can be compared with what then happened.
 """
@@ -14,30 +14,30 @@ from tallyhouse.learning.segments import customer_segments
 from tallyhouse.learning.shipping import late_probabilities
 from tallyhouse.model.operational import CUSTOMERS, ORDER_HEADERS, PRODUCTS
 from tallyhouse.plans.warehouse import LiveWarehouse
-from tallyhouse.sources.tables import ParquetExtract
+from tallyhouse.sources.locations import open_source
 
 SALES_CUTOFF = date(2025, 7, 1)
 SHIPPING_CUTOFF = date(2025, 1, 1)
 
 
-def forecast_productline_demand(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_productline_demand(spark: SparkSession, location: str) -> DataFrame:
     """Each product line's monthly units for the second half of 2025."""
-    return forecast_demand(LiveWarehouse.at(spark, folder), SALES_CUTOFF)
+    return forecast_demand(LiveWarehouse.at(spark, location), SALES_CUTOFF)
 
 
-def predict_late_shipments(spark: SparkSession, folder: str) -> DataFrame:
+def predict_late_shipments(spark: SparkSession, location: str) -> DataFrame:
     """For each shipped order from 2025 on, the chance of being late as seen when it was placed."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     scored = late_probabilities(source.read(ORDER_HEADERS), source.read(CUSTOMERS), SHIPPING_CUTOFF)
     return scored.where(F.isnotnull("was_late"))
 
 
-def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+def segment_customers(spark: SparkSession, location: str) -> DataFrame:
     """Every buying customer in one of five segments."""
-    return customer_segments(LiveWarehouse.at(spark, folder))
+    return customer_segments(LiveWarehouse.at(spark, location))
 
 
-def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_products(spark: SparkSession, location: str) -> DataFrame:
     """Five new products for each customer, as of the middle of 2025."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return recommendations(LiveWarehouse(source), source.read(PRODUCTS), SALES_CUTOFF)

@@ -50,7 +50,7 @@ def recommendations(
 
 
 def _tastes(bought: DataFrame, sold: DataFrame) -> DataFrame:
-    """Per customer and chart: how many of its products they ``own``, and their ``liking`` for it."""
+    """Per customer and chart: how many of its products they ``own``, and their ``liking``."""
     purchases = bought.withColumn("own", F.lit(1))
     per_line = sum_by_attributes(purchases, sold, "product_key", ["customer_key", "chart"], ["own"])
     share = F.sum("buyers") / sold.select(F.sum("buyers")).scalar()

@@ -36,7 +36,8 @@ def customer_segments(warehouse: Warehouse, segments: int = 5, seed: int = 1) ->
     scaled = ((log - mean) / (sd or 1.0) for log, (mean, sd) in zip(logs, spreads, strict=True))
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row").fit(points)
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
     segment = F.array_position(F.lit(by_revenue), F.col("prediction")) - 1

@@ -92,9 +92,12 @@ class Table:
 
         An omitted column takes its default. A null that was given stays null.
         """
-        given = set(rows.columns)
-        values = [
-            (F.col(f.name) if f.name in given else F.lit(f.default)).cast(f.type).alias(f.name)
-            for f in self.fields
-        ]
-        return rows.select(*values, *extra)
+        given = {column.name: column.dataType for column in rows.schema}
+
+        def value(f: Field) -> Column | str:
+            if given.get(f.name) == f.type:
+                return f.name
+            column = F.col(f.name) if f.name in given else F.lit(f.default)
+            return column.cast(f.type).alias(f.name)
+
+        return rows.select(*map(value, self.fields), *extra)

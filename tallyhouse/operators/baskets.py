@@ -24,6 +24,7 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
         self._block_size = block_size
+        rows = materialize(rows)
         sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
         self._large = materialize(sizes.where(F.col("size") > block_size))
         self._in_large = materialize(rows.join(self._large, "basket").distinct())
@@ -64,14 +65,16 @@ class Baskets:
             .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
             .agg(F.collect_list("item").alias("items"))
         )
+        row, column = F.least("block", "other"), F.greatest("block", "other")
         tiles = (
             blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .groupBy("basket", F.least("block", "other"), F.greatest("block", "other"))
+            .groupBy(row, column, (row != column).alias("two_blocks"))
             .agg(F.collect_list("items").alias("sides"))
+            .where(F.col("two_blocks") == (F.size("sides") == 2))  # a block may have come out empty
         )
         pairs = tiles.withColumn("x", F.explode(F.element_at("sides", 1)))
         pairs = pairs.withColumn("y", F.explode(F.element_at("sides", -1)))
-        once = (F.size("sides") == 2) | (F.col("x") < F.col("y"))
+        once = F.col("two_blocks") | (F.col("x") < F.col("y"))
         return pairs.where(once).select(F.least("x", "y"), F.greatest("x", "y")).toDF(*_PAIR)
 
     def _add_held_out(self, counted: DataFrame, held_out: DataFrame, minimum: int) -> DataFrame:

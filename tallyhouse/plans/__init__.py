@@ -1 +1 @@
-"""The warehouse as lazy DataFrame plans: what each dimension and fact holds. Nothing here writes."""
+"""The warehouse as lazy plans: what each dimension and fact holds. Nothing here writes."""

@@ -13,8 +13,9 @@ from tallyhouse.model.table import Table
 from tallyhouse.operators.constraints import complete
 from tallyhouse.operators.joins import sum_by
 from tallyhouse.plans import dimensions, facts
+from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.store import Snapshot, Store
-from tallyhouse.sources.tables import ParquetExtract, Tables
+from tallyhouse.sources.tables import Tables
 
 
 class Warehouse(ABC):
@@ -87,13 +88,19 @@ class LiveWarehouse(Warehouse):
     def __init__(self, source: Tables):
         self.spark = source.spark
         self.source = source
+        self._plans: dict[Table, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> LiveWarehouse:
-        """The warehouse over a folder of Parquet extracts."""
-        return cls(ParquetExtract(spark, folder))
+    def at(cls, spark: SparkSession, location: str) -> LiveWarehouse:
+        """The warehouse over the operational tables at ``location``."""
+        return cls(open_source(spark, location))
 
     def read(self, table: Table) -> DataFrame:
+        if table not in self._plans:
+            self._plans[table] = self._plan(table)
+        return self._plans[table]
+
+    def _plan(self, table: Table) -> DataFrame:
         if table is star.FACT_STOCK_HEALTH:
             return facts.stock_health(self.products(), facts.units_ordered(self.lines()))
         if table in star.DAILY_FACTS:

@@ -1,4 +1,4 @@
-"""Each check and audit as one call on a folder of Parquet extracts."""
+"""Each check and audit as one call on the source at a location."""
 
 from functools import partial
 
@@ -16,64 +16,64 @@ from tallyhouse.model.star import RELOADED_DIMENSIONS
 from tallyhouse.plans.dimensions import candidates
 from tallyhouse.plans.warehouse import LiveWarehouse
 from tallyhouse.quality import audits, checks, reconciliation, staged
-from tallyhouse.sources.tables import ParquetExtract
+from tallyhouse.sources.locations import open_source
 
 
-def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, location: str) -> DataFrame:
     """Staged keys that are null, repeated in the batch or stored already."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return staged.key_conflicts(source.read(STAGED_ROWS), source)
 
 
-def check_value_limits(spark: SparkSession, folder: str) -> DataFrame:
+def check_value_limits(spark: SparkSession, location: str) -> DataFrame:
     """Staged values that are too long or too large for their column."""
-    return staged.values_over_limits(ParquetExtract(spark, folder).read(STAGED_ROWS))
+    return staged.values_over_limits(open_source(spark, location).read(STAGED_ROWS))
 
 
-def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     """Values that break one of the seven foreign keys."""
-    return checks.broken_foreign_keys(ParquetExtract(spark, folder))
+    return checks.broken_foreign_keys(open_source(spark, location))
 
 
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     """The nulls that a refresh would try to store, per dimension column."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return checks.null_counts(partial(candidates, source), RELOADED_DIMENSIONS)
 
 
-def check_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_table_keys(spark: SparkSession, location: str) -> DataFrame:
     """Null and repeated primary keys in each operational table."""
-    return checks.key_counts(ParquetExtract(spark, folder).read, OPERATIONAL_TABLES)
+    return checks.key_counts(open_source(spark, location).read, OPERATIONAL_TABLES)
 
 
-def check_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+def check_text_lengths(spark: SparkSession, location: str) -> DataFrame:
     """The longest value of each operational text column, against its limit."""
-    return checks.text_lengths(ParquetExtract(spark, folder).read, OPERATIONAL_TABLES)
+    return checks.text_lengths(open_source(spark, location).read, OPERATIONAL_TABLES)
 
 
-def audit_payment_dates(spark: SparkSession, folder: str) -> DataFrame:
+def audit_payment_dates(spark: SparkSession, location: str) -> DataFrame:
     """Payments not made on their order's date, and unmatched rows on both sides."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return audits.payment_dates(source.read(ORDER_HEADERS), source.read(PAYMENTS))
 
 
-def audit_payment_amounts(spark: SparkSession, folder: str) -> DataFrame:
+def audit_payment_amounts(spark: SparkSession, location: str) -> DataFrame:
     """Orders whose payments differ from their lines."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return audits.payment_amounts(source.read(ORDERDETAILS), source.read(PAYMENTS))
 
 
-def audit_price_band(spark: SparkSession, folder: str) -> DataFrame:
+def audit_price_band(spark: SparkSession, location: str) -> DataFrame:
     """Lines priced below cost or above list."""
-    source = ParquetExtract(spark, folder)
+    source = open_source(spark, location)
     return audits.price_band(source.read(ORDERDETAILS), source.read(PRODUCTS))
 
 
-def audit_uniform_price(spark: SparkSession, folder: str) -> DataFrame:
+def audit_uniform_price(spark: SparkSession, location: str) -> DataFrame:
     """Products sold at more than one price."""
-    return audits.uniform_price(ParquetExtract(spark, folder).read(ORDERDETAILS))
+    return audits.uniform_price(open_source(spark, location).read(ORDERDETAILS))
 
 
-def reconcile_fact_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_fact_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Each day's revenue in the order lines beside that in the four daily facts."""
-    return reconciliation.daily_revenues(LiveWarehouse.at(spark, folder))
+    return reconciliation.daily_revenues(LiveWarehouse.at(spark, location))

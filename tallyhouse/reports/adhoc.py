@@ -1,12 +1,16 @@
 """A user's own SQL over the warehouse."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.model.star import WAREHOUSE_TABLES
 from tallyhouse.plans.warehouse import Warehouse
 
+# Views belong to the whole session, so each statement is resolved before they can be replaced.
+_VIEWS = Lock()
+
 
 def register_views(warehouse: Warehouse) -> None:
     """Offers the ten warehouse tables to the session as temporary views under their names."""
@@ -21,5 +25,6 @@ def query_warehouse(
 
     Spark binds the values as typed literals, so no value can alter the statement.
     """
-    register_views(warehouse)
-    return warehouse.spark.sql(statement, args=dict(parameters or {}))
+    with _VIEWS:
+        register_views(warehouse)
+        return warehouse.spark.sql(statement, args=dict(parameters or {}))

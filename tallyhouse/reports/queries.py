@@ -1,4 +1,4 @@
-"""Standing report requests, each answered straight from a folder of Parquet extracts."""
+"""Standing report requests, each answered straight from the source at a location."""
 
 from datetime import date
 
@@ -29,65 +29,66 @@ MONTHLY_LINE_SALES = """
 """
 
 
-def report_stock_health(spark: SparkSession, folder: str) -> DataFrame:
+def report_stock_health(spark: SparkSession, location: str) -> DataFrame:
     """Every product in order of remaining stock."""
-    return sections.stock_health(LiveWarehouse.at(spark, folder))
+    return sections.stock_health(LiveWarehouse.at(spark, location))
 
 
-def report_city_sales(spark: SparkSession, folder: str) -> DataFrame:
+def report_city_sales(spark: SparkSession, location: str) -> DataFrame:
     """The 15 city-years that earned the most."""
-    return sections.CITY_SALES.run(LiveWarehouse.at(spark, folder))
+    return sections.CITY_SALES.run(LiveWarehouse.at(spark, location))
 
 
-def report_productline_sales(spark: SparkSession, folder: str) -> DataFrame:
+def report_productline_sales(spark: SparkSession, location: str) -> DataFrame:
     """All product lines by quarter over a date range. The request's country has no effect here."""
     request = Request(QUARTERLY, "2023-02-15", "2025-05-15", "Velmarra")
-    return sections.PRODUCTLINE_SALES.run(LiveWarehouse.at(spark, folder), request)
+    return sections.PRODUCTLINE_SALES.run(LiveWarehouse.at(spark, location), request)
 
 
-def report_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+def report_product_sales(spark: SparkSession, location: str) -> DataFrame:
     """The 8 best product half-years from January 2024 to September 2025."""
     request = Request(SEMI, "2024-01-01", "2025-09-30")
-    return sections.PRODUCT_SALES.run(LiveWarehouse.at(spark, folder), request)
+    return sections.PRODUCT_SALES.run(LiveWarehouse.at(spark, location), request)
 
 
-def report_office_sales(spark: SparkSession, folder: str) -> DataFrame:
+def report_office_sales(spark: SparkSession, location: str) -> DataFrame:
     """The offices of one country by quarter, from February 2024 to November 2025."""
     request = Request(QUARTERLY, "2024-02-01", "2025-11-30", "Velmarra")
-    return sections.OFFICE_SALES.run(LiveWarehouse.at(spark, folder), request)
+    return sections.OFFICE_SALES.run(LiveWarehouse.at(spark, location), request)
 
 
-def report_office_sales_named_period(spark: SparkSession, folder: str) -> DataFrame:
+def report_office_sales_named_period(spark: SparkSession, location: str) -> DataFrame:
     """All offices by quarter, for a period picked by name: the second half of 2024."""
     request = Request.for_period(2024, "H2", view=QUARTERLY)
-    return sections.OFFICE_SALES.run(LiveWarehouse.at(spark, folder), request)
+    return sections.OFFICE_SALES.run(LiveWarehouse.at(spark, location), request)
 
 
-def report_city_sales_loose_text(spark: SparkSession, folder: str) -> DataFrame:
+def report_city_sales_loose_text(spark: SparkSession, location: str) -> DataFrame:
     """One country's best city-years, however its name and its cities' names were typed."""
     request = Request(country="BREVANNE", loose_text=True)
-    return sections.CITY_SALES.run(LiveWarehouse.at(spark, folder), request)
+    return sections.CITY_SALES.run(LiveWarehouse.at(spark, location), request)
 
 
-def report_filter_options(spark: SparkSession, folder: str) -> DataFrame:
+def report_filter_options(spark: SparkSession, location: str) -> DataFrame:
     """The countries and the span of dates that the dashboard's filters offer."""
-    return sections.filter_options(LiveWarehouse.at(spark, folder))
+    return sections.filter_options(LiveWarehouse.at(spark, location))
 
 
-def report_named_periods(spark: SparkSession, folder: str) -> DataFrame:
+def report_named_periods(spark: SparkSession, location: str) -> DataFrame:
     """Sales per country for every period that can be picked by name."""
-    return sections.sales_by_named_period(LiveWarehouse.at(spark, folder))
+    return sections.sales_by_named_period(LiveWarehouse.at(spark, location))
 
 
-def query_warehouse_bound(spark: SparkSession, folder: str) -> DataFrame:
+def query_warehouse_bound(spark: SparkSession, location: str) -> DataFrame:
     """One country's monthly sales per product line in 2024, asked in SQL with bound values."""
     values = {"country": "Tal'Moresh", "date_from": date(2024, 1, 1), "date_to": date(2024, 12, 31)}
-    return query_warehouse(LiveWarehouse.at(spark, folder), MONTHLY_LINE_SALES, values)
+    return query_warehouse(LiveWarehouse.at(spark, location), MONTHLY_LINE_SALES, values)
 
 
-def dashboard_document(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_document(spark: SparkSession, location: str) -> DataFrame:
     """Writes the default dashboard as JSON; returns the length and revenue of each written list."""
-    pages = write_dashboard(LiveWarehouse.at(spark, folder), scratch_location(spark, "dashboard"))
+    warehouse = LiveWarehouse.at(spark, location)
+    pages = write_dashboard(warehouse, scratch_location(spark, "dashboard"))
     revenue = {
         report.name: F.aggregate(f"{report.name}.revenue", F.lit(0).cast(TOTAL), lambda a, b: a + b)
         for report in sections.SALES_REPORTS
@@ -106,26 +107,26 @@ def dashboard_document(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def requests_city_sales(spark: SparkSession, folder: str) -> DataFrame:
+def requests_city_sales(spark: SparkSession, location: str) -> DataFrame:
     """The city report for every saved request."""
-    return _saved_requests(spark, folder, sections.CITY_SALES)
+    return _saved_requests(spark, location, sections.CITY_SALES)
 
 
-def requests_productline_sales(spark: SparkSession, folder: str) -> DataFrame:
+def requests_productline_sales(spark: SparkSession, location: str) -> DataFrame:
     """The product-line report for every saved request."""
-    return _saved_requests(spark, folder, sections.PRODUCTLINE_SALES)
+    return _saved_requests(spark, location, sections.PRODUCTLINE_SALES)
 
 
-def requests_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+def requests_product_sales(spark: SparkSession, location: str) -> DataFrame:
     """The product report for every saved request."""
-    return _saved_requests(spark, folder, sections.PRODUCT_SALES)
+    return _saved_requests(spark, location, sections.PRODUCT_SALES)
 
 
-def requests_office_sales(spark: SparkSession, folder: str) -> DataFrame:
+def requests_office_sales(spark: SparkSession, location: str) -> DataFrame:
     """The office report for every saved request, unranked."""
-    return _saved_requests(spark, folder, sections.OFFICE_SALES).drop("place")
+    return _saved_requests(spark, location, sections.OFFICE_SALES).drop("place")
 
 
-def _saved_requests(spark: SparkSession, folder: str, report: sections.SalesReport) -> DataFrame:
-    warehouse = LiveWarehouse.at(spark, folder)
+def _saved_requests(spark: SparkSession, location: str, report: sections.SalesReport) -> DataFrame:
+    warehouse = LiveWarehouse.at(spark, location)
     return answer_requests(warehouse, report, warehouse.source.read(REPORT_REQUESTS))

@@ -41,7 +41,7 @@ def answer_requests(warehouse: Warehouse, report: SalesReport, requests: DataFra
     # There are no more cuts than days in the calendar, however many requests there are.
     bounds = settings.select(F.explode(F.array("first_day", "end_day")).alias("cut"))
     uses = dict(bounds.groupBy("cut").count().collect())
-    cuts = sorted(uses)
+    cuts = sorted({_EARLIEST, *uses, _LATEST})
 
     stretches = F.sequence(_stretch("first_day", cuts), _stretch("end_day", cuts) - 1)
     covered = settings.withColumn("stretch", F.explode(stretches))

@@ -47,7 +47,8 @@ class CsvExtract:
     def write(self, table: Table, rows: DataFrame) -> None:
         """Exports ``rows``. An existing export of the table is an error, not overwritten."""
         encoded = rows.select(*(_encoded(f).alias(f.name) for f in table.fields))
-        encoded.write.csv(self._location(table), **_DIALECT)
+        # Unquoted, a byte order mark at the start of a line would be dropped on reading.
+        encoded.write.csv(self._location(table), quoteAll=True, **_DIALECT)
 
     def _location(self, table: Table) -> str:
         return f"{self.folder}/{table.name}"

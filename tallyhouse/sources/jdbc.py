@@ -1,28 +1,21 @@
 """Parallel extracts from a SQL database."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.model.table import Table
 
 
-def camel_case(name: str) -> str:
-    """``sales_rep_employee_number`` as ``salesRepEmployeeNumber``."""
-    first, *rest = name.split("_")
-    return first + "".join(word.capitalize() for word in rest)
-
-
 @dataclass(frozen=True)
 class JdbcDatabase:
     """The operational tables in the database at ``url``.
 
-    ``options`` go to Spark's JDBC source (user, password and so on). ``table_names`` and
-    ``column_name`` translate declared names into the database's own. Spark requests only the
-    columns and rows that a job goes on to use.
+    ``options`` go to Spark's JDBC source (user, password and so on), and ``table_names`` maps
+    declared table names to the database's own. Columns match whatever their case and underscores,
+    so ``orderDate`` serves as ``order_date``. Spark requests only the columns that a job uses.
     """
 
     spark: SparkSession
@@ -30,7 +23,6 @@ class JdbcDatabase:
     slices: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
-    column_name: Callable[[str], str] = str
 
     def read(self, table: Table) -> DataFrame:
         """Reads ``table`` over ``slices`` connections, by ranges of its first integer column.
@@ -41,13 +33,12 @@ class JdbcDatabase:
         name = self.table_names.get(table.name, table.name)
         reader = self._reader().option("dbtable", name)
         rows = reader.load()
+        spelling = {_letters(column): column for column in rows.columns}
+        found = {column: spelling.get(_letters(column), column) for column in table.columns}
         integers = [f.name for f in table.fields if isinstance(f.type, T.IntegralType)]
         if integers and self.slices > 1:
-            spelling = {column.lower(): column for column in rows.columns}
-            column = spelling[self.column_name(integers[0]).lower()]
-            rows = reader.options(**self._slicing(name, column)).load()
-        columns = (F.col(self.column_name(f.name)).cast(f.type).alias(f.name) for f in table.fields)
-        return rows.select(*columns)
+            rows = reader.options(**self._slicing(name, found[integers[0]])).load()
+        return table.conform(rows.select(*found.values()).toDF(*found))
 
     def _slicing(self, table_name: str, column: str) -> dict[str, object]:
         """Spark's partitioning options. The database finds the bounds, usually from an index."""
@@ -67,3 +58,7 @@ class JdbcDatabase:
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": "10000", **self.options}
         return self.spark.read.format("jdbc").options(**options)
+
+
+def _letters(column: str) -> str:
+    return column.replace("_", "").lower()

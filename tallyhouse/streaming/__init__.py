@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows arrive months late and must still count, so no job has a watermark. Most therefore keep their
-running state in the stored tables themselves, which can grow without limit, and treat each
-micro-batch as an ordinary batch job. That also lets them sum a hot key before joining it and use
-adaptive execution, which Spark turns off in stateful streams.
+Rows arrive months late and must still count, so there is no watermark, and Spark's state store
+could never forget a key. The jobs keep their running state in stored tables instead, and treat
+each micro-batch as an ordinary batch job. That also lets them sum a hot key before joining it and
+use adaptive execution, which Spark turns off in stateful streams.
 """

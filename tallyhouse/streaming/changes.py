@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.jobs.writes import partitions_of, replace_matching
+from tallyhouse.jobs.writes import accumulate, partitions_of
 from tallyhouse.model.table import (
     BIGINT,
     BOOLEAN,
@@ -50,14 +50,15 @@ CHANGE_HOURS = Table(
     key=("hour_start",),
 )
 
-LATE_AFTER_SECONDS = 3600
+# A copy of a change may come at any time, so every id that has been counted is kept.
+COUNTED_CHANGES = Table(
+    "counted_changes",
+    (Field("change_id", BIGINT),),
+    key=("change_id",),
+    partitioning=Partitioning.by_number_block("change_id"),
+)
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+LATE_AFTER_SECONDS = 3600
 
 
 def order_states(log: DataFrame) -> StreamJob:
@@ -68,37 +69,28 @@ def order_states(log: DataFrame) -> StreamJob:
         versions = draft.read(ORDER_STATES, partitions).union(_as_states(batch))
         draft.replace_partitions(ORDER_STATES, latest_changes(versions, "order_number"), partitions)
 
-    return StreamJob("order_states", log, lambda draft: draft.create_missing(ORDER_STATES), apply)
+    return StreamJob("order_states", log, (ORDER_STATES,), apply)
 
 
 def change_hours(log: DataFrame) -> StreamJob:
-    """Counts changes, deletions and late arrivals per hour in which the changes happened.
-
-    A copy may come at any time, so every change id stays in the stream's state, which is
-    therefore kept in RocksDB rather than on the heap.
-    """
+    """Counts distinct changes, deletions and late arrivals per hour in which they happened."""
     delay = (F.col("logged_at") - F.col("changed_at")).cast("decimal(20,6)")
     changes = log.select("change_id", "changed_at", "is_deleted", delay.alias("delay"))
-    hours = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy(F.window("changed_at", "1 hour"))
-        .agg(
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        counted = draft.read(COUNTED_CHANGES, partitions_of(COUNTED_CHANGES, batch))
+        fresh = materialize(batch.distinct().join(counted, "change_id", "left_anti"))
+        hours = fresh.groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start")).agg(
             F.count("*").alias("change_count"),
             F.count_if("is_deleted").alias("deletions"),
             F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_changes"),
-            F.max(F.floor("delay").cast(BIGINT)).alias("max_delay_seconds"),
+            F.floor(F.max("delay")).alias("max_delay_seconds"),
         )
-        .withColumn("hour_start", F.col("window.start"))
-    )
-
-    def apply(draft: Draft, updated: DataFrame) -> None:
-        updated = materialize(CHANGE_HOURS.conform(updated))
-        replace_matching(draft, CHANGE_HOURS, updated.select("hour_start"), updated)
-
-    def prepare(draft: Draft) -> None:
-        draft.create_missing(CHANGE_HOURS)
+        counts = ["change_count", "deletions", "late_changes"]
+        accumulate(draft, CHANGE_HOURS, hours, counts, maxima=["max_delay_seconds"])
+        draft.append(COUNTED_CHANGES, fresh)
 
-    return StreamJob("change_hours", hours, prepare, apply, _STATE_ON_DISK)
+    return StreamJob("change_hours", changes, (CHANGE_HOURS, COUNTED_CHANGES), apply)
 
 
 def _as_states(changes: DataFrame) -> DataFrame:

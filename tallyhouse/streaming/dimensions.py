@@ -21,7 +21,7 @@ def calendar(orders: DataFrame, payments: DataFrame) -> StreamJob:
         insert_absent(draft, DIM_DATE, dimensions.calendar(dates))
 
     dates = dimensions.business_dates(orders, payments)
-    return StreamJob("calendar", dates, lambda draft: draft.create_missing(DIM_DATE), apply)
+    return StreamJob("calendar", dates, (DIM_DATE,), apply)
 
 
 def order_lines(lines: DataFrame, at_rest: Tables) -> StreamJob:
@@ -31,7 +31,7 @@ def order_lines(lines: DataFrame, at_rest: Tables) -> StreamJob:
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.append(table, dimensions.screened(Overlay(at_rest, {ORDERDETAILS: batch}), table))
 
-    return StreamJob("order_lines", lines, lambda draft: draft.create_missing(table), apply)
+    return StreamJob("order_lines", lines, (table,), apply)
 
 
 def line_outcomes(stored: Snapshot) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.model.table import BIGINT, DATE, INT, TEXT, TOTAL, Field, Partit
 from tallyhouse.operators.joins import narrowed, sum_by, sum_by_attributes, union_all
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans import facts
-from tallyhouse.plans.warehouse import LiveWarehouse
+from tallyhouse.plans.warehouse import LiveWarehouse, StoredWarehouse, Warehouse
 from tallyhouse.reports.sections import CITY_SALES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft
@@ -64,7 +64,7 @@ def productline_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
         additions = LiveWarehouse(Overlay(at_rest, {ORDERDETAILS: batch})).read(fact)
         accumulate(draft, fact, additions, star.measures_of(fact))
 
-    return StreamJob("productline_sales", lines, lambda draft: draft.create_missing(fact), apply)
+    return StreamJob("productline_sales", lines, (fact,), apply)
 
 
 def office_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
@@ -87,13 +87,12 @@ def office_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
         accumulate(draft, fact, additions, measures)
         draft.append(COUNTED_ORDERS, orders)
 
-    def prepare(draft: Draft) -> None:
-        draft.create_missing(fact, COUNTED_ORDERS)
+    def seed(draft: Draft) -> None:
         if star.DIM_ORDER_DETAILS in draft:
             loaded = draft.read(star.DIM_ORDER_DETAILS).select(*COUNTED_ORDERS.columns)
             draft.replace(COUNTED_ORDERS, loaded.distinct())
 
-    return StreamJob("office_sales", lines, prepare, apply)
+    return StreamJob("office_sales", lines, (fact, COUNTED_ORDERS), apply, seed)
 
 
 def stock_health(lines: DataFrame, at_rest: Tables) -> StreamJob:
@@ -107,8 +106,7 @@ def stock_health(lines: DataFrame, at_rest: Tables) -> StreamJob:
     def ordered_so_far(draft: Draft) -> DataFrame:
         return draft.read(fact).select("product_key", "total_ordered")
 
-    def prepare(draft: Draft) -> None:
-        draft.create_missing(fact)
+    def seed(draft: Draft) -> None:
         restate(draft, ordered_so_far(draft))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -116,26 +114,29 @@ def stock_health(lines: DataFrame, at_rest: Tables) -> StreamJob:
         both = ordered_so_far(draft).union(sales.select("product_key", "quantity_ordered"))
         restate(draft, sum_by(both, ["product_key"], ["total_ordered"]))
 
-    return StreamJob("stock_health", lines, prepare, apply)
+    return StreamJob("stock_health", lines, (fact, STOCK_ALERTS), apply, seed)
 
 
 def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
     """Publishes the dashboard's best city-quarters after each batch of new orders."""
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = narrowed(at_rest.read(ORDERDETAILS), batch.select("order_number"))
-        arrived = LiveWarehouse(Overlay(at_rest, {ORDER_HEADERS: batch, ORDERDETAILS: lines}))
+    def add(draft: Draft, sales: Warehouse) -> None:
         period = period_label("date_key", QUARTERLY)
-        totals = arrived.totals(CITY_SALES.fact, CITY_SALES.keys, period=period)
+        totals = sales.totals(CITY_SALES.fact, CITY_SALES.keys, period=period)
         measures = CITY_SALES.measures
         accumulate(draft, CITY_QUARTERS, totals.withColumns(measures), list(measures))
         order = [F.desc("revenue"), *CITY_QUARTERS.key]
         draft.replace(TOP_CITIES, top_rows(draft.read(CITY_QUARTERS), CITY_SALES.limit, order))
 
-    def prepare(draft: Draft) -> None:
-        draft.create_missing(CITY_QUARTERS, TOP_CITIES)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        lines = narrowed(at_rest.read(ORDERDETAILS), batch.select("order_number"))
+        add(draft, LiveWarehouse(Overlay(at_rest, {ORDER_HEADERS: batch, ORDERDETAILS: lines})))
+
+    def seed(draft: Draft) -> None:
+        if CITY_SALES.fact in draft:
+            add(draft, StoredWarehouse(draft))
 
-    return StreamJob("top_cities", orders, prepare, apply)
+    return StreamJob("top_cities", orders, (CITY_QUARTERS, TOP_CITIES), apply, seed)
 
 
 def _new_per_customer_day(orders: DataFrame, counted: DataFrame) -> DataFrame:

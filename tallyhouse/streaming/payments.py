@@ -66,7 +66,4 @@ def payment_matching(orders: DataFrame, payments: DataFrame, days_allowed: int =
         draft.replace_partitions(ORDER_PAYMENTS, totals, blocks)
         draft.replace_partitions(WAITING_PAYMENTS, pending.where(~is_order), blocks)
 
-    def prepare(draft: Draft) -> None:
-        draft.create_missing(ORDER_PAYMENTS, WAITING_PAYMENTS)
-
-    return StreamJob("payment_matching", events, prepare, apply)
+    return StreamJob("payment_matching", events, (ORDER_PAYMENTS, WAITING_PAYMENTS), apply)

@@ -1,8 +1,7 @@
 """Reading an inbox as a stream, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,15 +27,15 @@ def read_inbox(
 class StreamJob:
     """A stream of ``rows``, and how to ``apply`` a batch of them to a draft of the store.
 
-    ``prepare`` runs once, before the first batch, so that the job's tables exist even while
-    nothing has arrived. ``settings`` are Spark settings for this stream alone.
+    The job's ``tables`` exist from its first start, even while nothing has arrived. ``seed`` runs
+    at that point too, to bring them in line with what the store already holds.
     """
 
     name: str
     rows: DataFrame
-    prepare: Callable[[Draft], None]
+    tables: Sequence[Table]
     apply: Callable[[Draft, DataFrame], None]
-    settings: Mapping[str, str] = field(default_factory=dict)
+    seed: Callable[[Draft], None] | None = None
 
     def start(self, store: Store, interval: str | None = None) -> StreamingQuery:
         """Resumes where the job last stopped. Without an ``interval`` it ends once caught up.
@@ -48,7 +47,9 @@ class StreamJob:
         began, applied = f"{self.name}.began", f"{self.name}.batch"
         if began not in store.current().marks:
             with store.change() as draft:
-                self.prepare(draft)
+                draft.create_missing(*self.tables)
+                if self.seed:
+                    self.seed(draft)
                 draft.marks.update({began: draft.version, applied: -1})
 
         def publish(batch: DataFrame, number: int) -> None:
@@ -60,23 +61,9 @@ class StreamJob:
 
         checkpoint = store.folder.url(f"streams/{self.name}-{store.current().marks[began]}")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-        with _session_settings(store.spark, self.settings):
-            return writer.start(checkpointLocation=checkpoint)
+        writer = self.rows.writeStream.foreachBatch(publish).trigger(**trigger)
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, store: Store) -> None:
         """Applies everything that has arrived, and returns."""
         self.start(store).awaitTermination()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Sets those of ``settings`` that the user hasn't, while a starting stream copies the session."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

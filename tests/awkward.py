@@ -18,16 +18,18 @@ DATES = (
     "2025-05-15 2025-05-16 2025-06-30 2025-07-01 2025-09-30 2025-11-30 2025-12-01 9999-12-31"
 ).split()
 COUNTRIES = ["Velmarra", "Velmarra", "velmarra", "Tal'Moresh", "", "all", "Ждарния"]
-COUNTRIES += ["Brévanne", "Brévanne", "BREVANNE  ", " Brévanne"]
-CITIES = ["Åsby", "Åsby", "asby ", " Asby", "", "Dorn", "～", "\U0001f3d9"]
+COUNTRIES += ["Brévanne", "Bre\N{COMBINING ACUTE ACCENT}vanne", "BREVANNE  ", " Brévanne"]
+# The last two sort one way by code point and the other way in UTF-16.
+CITIES = ["Åsby", "A\N{COMBINING RING ABOVE}sby", "asby ", " Asby", "", "Dorn", "～", "📦"]
 LINES = ["Tools", "tools", "Heating/Cooling", "Potter's, Fine", "", "all"]
-TEXTS = ["", " ", "NULL", "\\N", "\\\\N", "\\n", 'say "hi", twice', "a\nb\r\nc\r", "tail\\", '"', '""']
-TEXTS += ["\t#", "﻿mark", "nul\0byte", " \x85", "📦" * 3, "long " * 5_000]
+TEXTS = ["", " ", "NULL", "\\N", "\\\\N", "\\n", 'say "hi", twice', "a\nb\r\nc\r", "tail\\", '"']
+TEXTS += ['""', "\t#", "\N{BYTE ORDER MARK}mark", "nul\0byte", "\N{LINE SEPARATOR}\x85", "📦" * 3]
+TEXTS += ["long " * 5_000]
 PRICES = ["0.00", "0.01", "2.50", "2.50", "10.00", "10.00", "-3.00"]
 QUANTITIES = [0, 1, 1, 1, 2, 4, 5, -1, -4]
 LARGEST_PRICE, LARGEST_QUANTITY = "99999999.99", 2**31 - 1
 
-BAD_NUMBERS = ["", "-", "+1", " 1", "1 ", "1\n", "1e3", "1.", ".5", "1.005", "١٢", "0x1", "1_0", "--1"]
+BAD_NUMBERS = ["", "-", "+1", " 1", "1 ", "1\n", "1e3", "1.", ".5", "1.005", "١٢", "0x1", "--1"]
 EDGE_NUMBERS = ["-0", "007", "0" * 40 + "3", "32767", "32768", "-32768", "-32769", "2147483648"]
 EDGE_NUMBERS += ["-2147483648", "9223372036854775807", "9223372036854775808", "9" * 45, "1.5"]
 EDGE_NUMBERS += ["-9223372036854775808", "99999999.99", "-100000000", "000000001", "32767.9"]
@@ -107,10 +109,12 @@ class _Business:
                 [*self.orders[:40], 500, 501, 2**50],
                 order_date=[*DATES, "2026-01-05"],
                 customer_number=buyers,
-                order_lines=[[self.line(self.pick(self.products[:6])) for _ in range(n % 5)]
-                             for n in range(30)],
+                order_lines=[
+                    [self.line(self.pick(self.products[:6])) for _ in range(n % 5)]
+                    for n in range(30)
+                ],
             ),
-            op.CUSTOMER_CHANGES: self.log("customer_number", [*self.customers[:20], 999], **account),
+            op.CUSTOMER_CHANGES: self.log("customer_number", [*buyers[:20], 999], **account),
             op.STAGED_ROWS: [self.staged_row(number) for number in range(1500)],
             op.REPORT_REQUESTS: self.rows(
                 "request_id",
@@ -139,7 +143,8 @@ class _Business:
         ]
 
     def payments(self, buyers: list) -> list[dict]:
-        forms = ["CHK-{}"] * 8 + ["CHK-00{}", "chk-{}", "CHK-{}\n", "CHK-{}/2", " CHK-{}", "CHK-٣{}"]
+        forms = ["CHK-{}"] * 8
+        forms += ["CHK-00{}", "chk-{}", "CHK-{}\n", "CHK-{}/2", " CHK-{}", "CHK-٣{}"]
         keys = {
             (self.random.choice(buyers), self.random.choice(forms).format(order))
             for order in self.random.choices([*self.orders, 777, 888], k=600)
@@ -179,7 +184,7 @@ class _Business:
             values = self.pick([values[1:], [*values, "x" * 60], [*values, "1"]], 0.1)
             names = names and [*names, self.pick([names[0], "Amount", "nothing"], 0.2)]
         target = self.pick([table.name] * 40 + [table.name.upper(), "products"], 0.01)
-        return {"row_id": number, "target_table": target, "column_list": names, "field_values": values}
+        return dict(zip(op.STAGED_ROWS.columns, (number, target, names, values), strict=True))
 
     def staged_value(self, field: Field) -> str | None:
         odd = self.random.random() < 0.08

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.model import operational
+from tallyhouse.model import operational, star
 from tallyhouse.model.table import Table
+from tallyhouse.sources.store import Snapshot
+
+# Makes Spark plan as it would for tables that are all too large to broadcast.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 INPUT_TABLES = (
     *operational.OPERATIONAL_TABLES,
@@ -74,6 +79,28 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert not unexpected and not missing, f"unexpected {unexpected}, missing {missing}"
 
 
+def assert_same_warehouse(actual: Snapshot, expected: Snapshot, tables=star.WAREHOUSE_TABLES):
+    """Equal rows in every table, apart from ``fact_id``, which need only be unique."""
+    for table in tables:
+        found, wanted = (version.read(table).toArrow() for version in (actual, expected))
+        if table in star.DAILY_FACTS:
+            assert len(set(found[star.FACT_ID].to_pylist()) - {None}) == found.num_rows
+            found, wanted = found.drop_columns(star.FACT_ID), wanted.drop_columns(star.FACT_ID)
+        assert_same_rows(found, wanted)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]):
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on ``rows``, the one that adaptive execution chose."""
     return rows._jdf.queryExecution().executedPlan().toString()
