@@ -68,7 +68,7 @@ class Baskets:
         row, column = F.least("block", "other"), F.greatest("block", "other")
         tiles = (
             blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .groupBy(row, column, (row != column).alias("two_blocks"))
+            .groupBy("basket", row, column, (row != column).alias("two_blocks"))
             .agg(F.collect_list("items").alias("sides"))
             .where(F.col("two_blocks") == (F.size("sides") == 2))  # a block may have come out empty
         )
