@@ -77,7 +77,8 @@ def merge_customers(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Apply the files that arrive under INBOX/<table> to the warehouse."""
-    job = stream_job(options.name, options.inbox, open_source(spark, options.source))
+    at_rest = open_source(spark, options.source)
+    job = stream_job(options.name, options.inbox, at_rest, options.bytes_per_batch)
     job.start(Store(spark, options.warehouse), options.interval).awaitTermination()
 
 
@@ -145,6 +146,7 @@ def _parser() -> ArgumentParser:
     sub = command(stream, "inbox", "source", "warehouse")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--interval", help="keep running, such as '1 minute'; default: catch up, stop")
+    sub.add_argument("--bytes-per-batch", type=int, help="work off a backlog in steps of this size")
 
     sub = command(dashboard, "warehouse", "output")
     sub.add_argument("--view", choices=VIEWS, default=ANNUAL)

@@ -35,8 +35,9 @@ def create_source_database(store: Store, extract: Tables | None = None) -> Snaps
 
     with store.change() as draft:
         _recreate(draft, OPERATIONAL_TABLES)
-        for tier in LOAD_TIERS if extract else ():
-            side_by_side(store.spark, load, tier)
+        if extract:
+            for tier in LOAD_TIERS:
+                side_by_side(store.spark, load, tier)
     store.tidy()
     return store.current()
 

@@ -18,6 +18,9 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import Tables
 
+# The store's mark for the version of its last full refresh.
+REFRESHED = "refreshed"
+
 
 def load_dimension(draft: Draft, source: Tables, dimension: Table) -> None:
     """Adds absent dates to the calendar, or reloads another dimension and its quarantine."""
@@ -49,6 +52,7 @@ class Refresh:
     def finish(self) -> Snapshot:
         self.load(*star.WAREHOUSE_TABLES)
         self.draft.drop(star.APPLIED_ORDER_CHANGES, star.APPLIED_CUSTOMER_CHANGES)
+        self.draft.marks[REFRESHED] = self.draft.version
         return self.draft.publish()
 
     def _load_in_turn(self, tables: Iterable[Table]) -> None:

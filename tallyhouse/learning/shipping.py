@@ -40,10 +40,10 @@ def late_probabilities(orders: DataFrame, customers: DataFrame, cutoff: date) ->
     )
     cases = materialize(cases.withColumn("label", F.col("was_late").cast("double")))
 
-    never, always = cases.select(F.every(~F.col("was_late")), F.every("was_late")).first()
-    if never is not False or always:
+    outcomes = [label for (label,) in cases.select("label").distinct().collect()]
+    if len(outcomes) < 2:
         # With no history, or only one outcome in it, there is nothing to tell orders apart by.
-        constant = 0.5 if never is None else float(always)
+        constant = outcomes[0] if outcomes else 0.5
         return new.withColumn("late_probability", F.lit(constant)).select(*_COLUMNS)
     scored = _classifier().fit(cases).transform(new)
     probability = vector_to_array(F.col("probability"))[1]

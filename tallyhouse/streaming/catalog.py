@@ -1,32 +1,43 @@
 """The streaming jobs by name, wired to an inbox with one folder per table."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from tallyhouse.model.operational import ORDER_CHANGES, ORDER_HEADERS, ORDERDETAILS, PAYMENTS
+from tallyhouse.model.table import Table
 from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming import changes, dimensions, facts, payments
 from tallyhouse.streaming.runner import StreamJob, read_inbox
 
-_AT_REST = None
 
-# Each job and its arguments: a table to stream, or the tables at rest.
+class Wiring(NamedTuple):
+    """A job's factory, the tables it takes as streams, and whether it also reads tables at rest."""
+
+    build: Callable[..., StreamJob]
+    streamed: Sequence[Table]
+    looks_up: bool = False
+
+
 STREAMS = {
-    "calendar": (dimensions.calendar, ORDER_HEADERS, PAYMENTS),
-    "order_lines": (dimensions.order_lines, ORDERDETAILS, _AT_REST),
-    "productline_sales": (facts.productline_sales, ORDERDETAILS, _AT_REST),
-    "office_sales": (facts.office_sales, ORDERDETAILS, _AT_REST),
-    "stock_health": (facts.stock_health, ORDERDETAILS, _AT_REST),
-    "top_cities": (facts.top_cities, ORDER_HEADERS, _AT_REST),
-    "order_states": (changes.order_states, ORDER_CHANGES),
-    "change_hours": (changes.change_hours, ORDER_CHANGES),
-    "payment_matching": (payments.payment_matching, ORDER_HEADERS, PAYMENTS),
+    "calendar": Wiring(dimensions.calendar, [ORDER_HEADERS, PAYMENTS]),
+    "order_lines": Wiring(dimensions.order_lines, [ORDERDETAILS], looks_up=True),
+    "productline_sales": Wiring(facts.productline_sales, [ORDERDETAILS], looks_up=True),
+    "office_sales": Wiring(facts.office_sales, [ORDERDETAILS], looks_up=True),
+    "stock_health": Wiring(facts.stock_health, [ORDERDETAILS], looks_up=True),
+    "top_cities": Wiring(facts.top_cities, [ORDER_HEADERS], looks_up=True),
+    "order_states": Wiring(changes.order_states, [ORDER_CHANGES]),
+    "change_hours": Wiring(changes.change_hours, [ORDER_CHANGES]),
+    "payment_matching": Wiring(payments.payment_matching, [ORDER_HEADERS, PAYMENTS]),
 }
 
 
-def stream_job(name: str, inbox: str, at_rest: Tables) -> StreamJob:
+def stream_job(
+    name: str, inbox: str, at_rest: Tables, bytes_per_batch: int | None = None
+) -> StreamJob:
     """The job ``name``, reading each streamed table from ``<inbox>/<table>``."""
-    build, *inputs = STREAMS[name]
-    return build(
-        *(
-            at_rest if each is _AT_REST else read_inbox(at_rest.spark, each, f"{inbox}/{each.name}")
-            for each in inputs
-        )
-    )
+    build, streamed, looks_up = STREAMS[name]
+    streams = [
+        read_inbox(at_rest.spark, table, f"{inbox}/{table.name}", bytes_per_batch)
+        for table in streamed
+    ]
+    return build(*streams, at_rest) if looks_up else build(*streams)

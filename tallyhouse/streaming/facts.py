@@ -134,6 +134,7 @@ def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
 
     def seed(draft: Draft) -> None:
         if CITY_SALES.fact in draft:
+            draft.drop(CITY_QUARTERS)
             add(draft, StoredWarehouse(draft))
 
     return StreamJob("top_cities", orders, (CITY_QUARTERS, TOP_CITIES), apply, seed)

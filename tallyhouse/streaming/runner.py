@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.jobs.refresh import REFRESHED
 from tallyhouse.model.table import Table
 from tallyhouse.sources.store import Draft, Store
 
@@ -28,7 +29,7 @@ class StreamJob:
     """A stream of ``rows``, and how to ``apply`` a batch of them to a draft of the store.
 
     The job's ``tables`` exist from its first start, even while nothing has arrived. ``seed`` runs
-    at that point too, to bring them in line with what the store already holds.
+    then, and again after every full refresh, to bring them in line with the warehouse.
     """
 
     name: str
@@ -48,13 +49,13 @@ class StreamJob:
         if began not in store.current().marks:
             with store.change() as draft:
                 draft.create_missing(*self.tables)
-                if self.seed:
-                    self.seed(draft)
+                self._seed_if_stale(draft)
                 draft.marks.update({began: draft.version, applied: -1})
 
         def publish(batch: DataFrame, number: int) -> None:
             if number > store.current().marks[applied]:
                 with store.change() as draft:
+                    self._seed_if_stale(draft)
                     self.apply(draft, batch)
                     draft.marks[applied] = number
                 store.tidy(VERSIONS_KEPT)
@@ -67,3 +68,9 @@ class StreamJob:
     def catch_up(self, store: Store) -> None:
         """Applies everything that has arrived, and returns."""
         self.start(store).awaitTermination()
+
+    def _seed_if_stale(self, draft: Draft) -> None:
+        seeded, last_refresh = f"{self.name}.seeded", draft.marks.get(REFRESHED, 0)
+        if self.seed and draft.marks.get(seeded) != last_refresh:
+            self.seed(draft)
+            draft.marks[seeded] = last_refresh

@@ -101,6 +101,15 @@ def test_jobs_on_the_same_table_conflict(spark, store):
     assert tuples(store.current().read(DIM_OFFICE), "office_key") == [("fast",)]
 
 
+def test_a_job_whose_input_has_changed_does_not_publish(spark, store):
+    publish_offices(store, "old")
+    slow = store.draft()
+    slow.replace(DIM_ORDER_DETAILS, slow.read(DIM_OFFICE))
+    publish_offices(store, "new")
+    with pytest.raises(ConcurrentChange, match="dim_office"):
+        slow.publish()
+
+
 def test_tidying_removes_only_what_this_run_wrote(spark, store):
     earlier_run = files_of(publish_offices(store, "first").read(DIM_OFFICE))
     this_run = Store(spark, store.folder.location)
