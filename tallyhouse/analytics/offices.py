@@ -8,7 +8,7 @@ from tallyhouse.functions.money import or_zero, total
 from tallyhouse.model import operational, star
 from tallyhouse.operators.constraints import complete
 from tallyhouse.operators.joins import sum_by, sum_by_attributes, union_all
-from tallyhouse.plans import dimensions, facts
+from tallyhouse.plans import dimensions
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.tables import Tables
 
@@ -18,7 +18,7 @@ def distinct_customers(warehouse: Warehouse) -> DataFrame:
 
     A customer belongs to one office, so one row per customer and period can simply be counted.
     """
-    days = facts.customer_days(warehouse.orders()).select(
+    days = warehouse.customer_days().select(
         "customer_key",
         F.explode(period_labels("date_key")).alias("period"),
         F.lit(1).alias("customer_days"),

@@ -7,7 +7,7 @@ from tallyhouse.functions.calendar import QUARTERLY, period_label, period_labels
 from tallyhouse.functions.money import highest_first, line_revenue, ratio, total
 from tallyhouse.model import star
 from tallyhouse.model.table import TOTAL
-from tallyhouse.operators.joins import sum_by_attributes
+from tallyhouse.operators.joins import sum_by
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans import facts
 from tallyhouse.plans.warehouse import Warehouse
@@ -21,16 +21,15 @@ def cube(warehouse: Warehouse) -> DataFrame:
     instead of from sixteen copies of each order line.
     """
     product_lines = warehouse.products().select("product_key", "product_line")
-    sales = warehouse.lines().join(product_lines, "product_key")
+    sales = warehouse.lines_with_customer().join(product_lines, "product_key")
     sales = sales.withColumns({"quarter": quarter_start("date_key"), "revenue": line_revenue()})
+    cell = ["quarter", "country", "product_line"]
     orders = (
         sales.withColumn("product_line", _and_all("product_line"))
-        .groupBy("order_number", "customer_key", "quarter", "product_line")
+        .groupBy("order_number", *cell)
         .agg(F.sum("revenue").alias("revenue"), F.sum("quantity_ordered").alias("units"))
-        .withColumn("orders", F.lit(1))
     )
-    keys, measures = ["quarter", "country", "product_line"], ["revenue", "units", "orders"]
-    quarters = sum_by_attributes(orders, warehouse.customers(), "customer_key", keys, measures)
+    quarters = sum_by(orders.withColumn("orders", F.lit(1)), cell, ["revenue", "units", "orders"])
     return (
         quarters.withColumn("period", F.explode(F.array_append(period_labels("quarter"), None)))
         .withColumn("country", _and_all("country"))
@@ -41,8 +40,7 @@ def cube(warehouse: Warehouse) -> DataFrame:
 
 def best_products(warehouse: Warehouse, limit: int = 8) -> DataFrame:
     """The best products of each customer country and quarter. Equal names in a line merge."""
-    countries = warehouse.customers().select("customer_key", "country")
-    sales = warehouse.lines().join(countries, "customer_key")
+    sales = facts.line_sales(warehouse.lines_with_customer())
     totals = facts.product_totals(
         sales.withColumn("quarter", quarter_start("date_key")),
         warehouse.products(),
@@ -81,7 +79,7 @@ def line_share_and_growth(warehouse: Warehouse) -> DataFrame:
 def line_margins(warehouse: Warehouse) -> DataFrame:
     """Each product line's yearly margin over buy price and discount off list price."""
     products = facts.product_totals(
-        warehouse.lines().withColumn("year", F.year("date_key")),
+        facts.line_sales(warehouse.lines()).withColumn("year", F.year("date_key")),
         warehouse.products(),
         ["product_key", "year", "product_line", "buy_price", "msrp"],
     )

@@ -28,9 +28,9 @@ _PRODUCTS_TRACKED = 10_000
 
 def sketch_office_customers(warehouse: Warehouse) -> DataFrame:
     """A HyperLogLog sketch of the customers of each office and day."""
-    orders = warehouse.orders().join(warehouse.serving_offices(), "customer_key")
+    days = warehouse.customer_days().join(warehouse.serving_offices(), "customer_key")
     sketch = F.hll_sketch_agg("customer_key", _REGISTER_BITS)
-    return orders.groupBy("date_key", "office_key").agg(sketch.alias("customers"))
+    return days.groupBy("date_key", "office_key").agg(sketch.alias("customers"))
 
 
 def estimate_office_customers(sketches: DataFrame) -> DataFrame:

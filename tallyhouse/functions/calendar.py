@@ -45,9 +45,11 @@ class DateRange(NamedTuple):
     def years(self) -> range:
         return range(self.first.year, self.last.year + 1)
 
+    def bounds(self) -> list[Column]:
+        return [F.lit(bound.isoformat()).cast("date") for bound in self]
+
     def holds(self, day: ColumnOrName) -> Column:
-        first, last = (F.lit(bound.isoformat()).cast("date") for bound in self)
-        return as_column(day).between(first, last)
+        return as_column(day).between(*self.bounds())
 
 
 def half_year(day: ColumnOrName) -> Column:
@@ -68,6 +70,15 @@ def period_start(day: ColumnOrName, view: Column | str | None) -> Column:
     )
 
 
+def coarse_date(day: ColumnOrName, dates: DateRange | None) -> Column:
+    """The earliest day in the quarter of ``day`` that lies on the same side of both ``dates``."""
+    if not dates:
+        return quarter_start(day)
+    first, last = dates.bounds()
+    passed = (F.when(as_column(day) >= cut, cut) for cut in (first, F.date_add(last, 1)))
+    return F.greatest(quarter_start(day), *passed)
+
+
 def calendar_attributes(day: ColumnOrName) -> dict[str, Column]:
     """The calendar dimension's columns. Its labels put the year last, as in ``Q1 2024``."""
     year = F.year(day)

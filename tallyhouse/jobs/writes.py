@@ -82,6 +82,13 @@ def accumulate(
     draft.replace_partitions(table, rows, partitions)
 
 
+def compact(draft: Draft, table: Table, max_folders: int) -> None:
+    """Rewrites the partitions that appends have split into more than ``max_folders`` folders."""
+    crowded = {part for part, count in draft.folder_counts(table).items() if count > max_folders}
+    if crowded:
+        draft.replace_partitions(table, draft.read(table, crowded), crowded)
+
+
 def with_new_ids(draft: Draft, fact: Table, rows: DataFrame) -> DataFrame:
     """Materializes ``rows`` with a ``fact_id`` each, above all that ``fact`` holds."""
     highest = draft.read(fact).agg(F.max(FACT_ID)).first()[0] or 0

@@ -38,6 +38,12 @@ _CUSTOMER_MEASURES = star.measures_of(star.FACT_CITY_SALES)
 _OFFICE_MEASURES = star.measures_of(star.FACT_OFFICE_SALES)
 
 
+def line_sales(lines: DataFrame) -> DataFrame:
+    """Order lines with the two measures that the product facts sum."""
+    measures = {"total_revenue": line_revenue(), "units_sold": F.col("quantity_ordered")}
+    return lines.withColumns(measures)
+
+
 def order_totals(lines: DataFrame, *stamps: str) -> DataFrame:
     """One row per order, with its ``stamps``, ``total_revenue`` and an ``order_count`` of one.
 
@@ -59,11 +65,8 @@ def serving_offices(customers: DataFrame, offices: DataFrame) -> DataFrame:
     return customers.select("customer_key", "office_key").join(offices, "office_key")
 
 
-def product_totals(lines: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Revenue and units of known products."""
-    sales = lines.withColumns(
-        {"total_revenue": line_revenue(), "units_sold": F.col("quantity_ordered")}
-    )
+def product_totals(sales: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Revenue and units of known products, from ``line_sales`` or sums of them."""
     return sum_by_attributes(sales, products, "product_key", keys, _PRODUCT_MEASURES)
 
 
@@ -82,18 +85,14 @@ def office_totals(days: DataFrame, offices: DataFrame, keys: Sequence[str]) -> D
     return sum_by_attributes(sales, offices, "customer_key", keys, _OFFICE_MEASURES)
 
 
-def units_ordered(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("product_key").agg(F.sum("quantity_ordered").alias("total_ordered"))
-
-
-def stock_health(products: DataFrame, ordered: DataFrame) -> DataFrame:
-    """The stock position of every product, sold or not, given the ``units_ordered``."""
-    position = products.join(ordered, "product_key", "left")
-    remaining = F.col("quantity_in_stock") - or_zero("total_ordered")
+def stock_health(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """The stock position of every product, sold or not, after the ``units_sold`` in ``sales``."""
+    position = products.join(sum_by(sales, ["product_key"], ["units_sold"]), "product_key", "left")
+    remaining = F.col("quantity_in_stock") - or_zero("units_sold")
     return star.FACT_STOCK_HEALTH.conform(
         position.withColumns(
             {
-                "total_ordered": or_zero("total_ordered"),
+                "total_ordered": or_zero("units_sold"),
                 "remaining_stock": remaining,
                 "remaining_value": remaining * F.col("buy_price"),
                 "status": stock_status(remaining, "quantity_in_stock"),
@@ -107,12 +106,12 @@ def from_stored(stored: Tables, fact: Table) -> DataFrame:
     rows, keys = stored.read(BUILT_FROM[fact]), star.attributes_of(fact)
     match fact:
         case star.FACT_STOCK_HEALTH:
-            return stock_health(stored.read(star.DIM_PRODUCT), units_ordered(rows))
+            return stock_health(stored.read(star.DIM_PRODUCT), line_sales(rows))
         case star.FACT_CITY_SALES:
             orders = order_totals(rows, "customer_key", "date_key")
             return customer_totals(orders, stored.read(star.DIM_CUSTOMER), keys)
         case star.FACT_PRODUCT_SALES:
-            return product_totals(rows, stored.read(star.DIM_PRODUCT), keys)
+            return product_totals(line_sales(rows), stored.read(star.DIM_PRODUCT), keys)
         case star.FACT_OFFICE_SALES:
             offices = serving_offices(stored.read(star.DIM_CUSTOMER), stored.read(star.DIM_OFFICE))
             return office_totals(rows.drop("city", "country"), offices, keys)

@@ -7,19 +7,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.functions.calendar import DateRange
+from tallyhouse.functions.calendar import DateRange, coarse_date
 from tallyhouse.model import operational, star
 from tallyhouse.model.table import Table
 from tallyhouse.operators.constraints import complete
 from tallyhouse.operators.joins import sum_by
 from tallyhouse.plans import dimensions, facts
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.locations import open_source
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import Tables
 
 
 class Warehouse(ABC):
-    """Read access to the star schema. Both kinds of warehouse give the same answers."""
+    """Read access to the star schema. A stored and a live warehouse give the same answers."""
 
     spark: SparkSession
 
@@ -27,10 +29,6 @@ class Warehouse(ABC):
     def read(self, table: Table) -> DataFrame:
         """The rows of a dimension or fact."""
 
-    @abstractmethod
-    def orders(self) -> DataFrame:
-        """One row per order with sales: its number, customer, date, revenue and a count of one."""
-
     @abstractmethod
     def totals(
         self, fact: Table, keys: Sequence[str], dates: DateRange | None = None, **periods: Column
@@ -41,9 +39,24 @@ class Warehouse(ABC):
         expressions over ``date_key``.
         """
 
+    def for_reports(self, dates: DateRange | None) -> Warehouse:
+        """The warehouse to use for several dashboard reports within the same ``dates``."""
+        return self
+
     def lines(self) -> DataFrame:
         return self.read(star.DIM_ORDER_DETAILS)
 
+    def lines_with_customer(self) -> DataFrame:
+        """The order lines of known customers, with the customer's columns."""
+        return self.lines().join(self.customers(), "customer_key")
+
+    def orders(self) -> DataFrame:
+        """One row per order with sales: its number, customer, date, revenue and a count of one."""
+        return facts.order_totals(self.lines(), "customer_key", "date_key")
+
+    def customer_days(self) -> DataFrame:
+        return facts.customer_days(self.orders())
+
     def products(self) -> DataFrame:
         return self.read(star.DIM_PRODUCT)
 
@@ -69,9 +82,6 @@ class StoredWarehouse(Warehouse):
     def read(self, table: Table) -> DataFrame:
         return self.snapshot.read(table)
 
-    def orders(self) -> DataFrame:
-        return facts.order_totals(self.lines(), "customer_key", "date_key")
-
     def totals(
         self, fact: Table, keys: Sequence[str], dates: DateRange | None = None, **periods: Column
     ) -> DataFrame:
@@ -100,34 +110,80 @@ class LiveWarehouse(Warehouse):
             self._plans[table] = self._plan(table)
         return self._plans[table]
 
-    def _plan(self, table: Table) -> DataFrame:
-        if table is star.FACT_STOCK_HEALTH:
-            return facts.stock_health(self.products(), facts.units_ordered(self.lines()))
-        if table in star.DAILY_FACTS:
-            return table.conform(self.totals(table, star.attributes_of(table))).drop(star.FACT_ID)
-        return complete(dimensions.candidates(self.source, table))
-
-    def orders(self) -> DataFrame:
-        # Summing first sends one row per order, not one per line, into the join with the orders.
-        lines = complete(self.source.read(operational.ORDERDETAILS).drop("order_line_number"))
-        stamps = complete(dimensions.order_stamps(self.source))
-        orders = facts.order_totals(lines).join(stamps, "order_number")
-        return orders.withColumnsRenamed(dimensions.WAREHOUSE_NAMES)
-
     def totals(
         self, fact: Table, keys: Sequence[str], dates: DateRange | None = None, **periods: Column
     ) -> DataFrame:
+        def dated(sales: DataFrame) -> DataFrame:
+            return _in_periods(sales, dates, periods)
+
+        groups = [*keys, *periods]
         match fact:
             case star.FACT_CITY_SALES:
-                add_up, sales, dimension = facts.customer_totals, self.orders(), self.customers()
+                customers = self.customers()
+                return facts.customer_totals(dated(self._customer_sales()), customers, groups)
             case star.FACT_OFFICE_SALES:
-                days = facts.customer_days(self.orders())
-                add_up, sales, dimension = facts.office_totals, days, self.serving_offices()
+                offices = self.serving_offices()
+                return facts.office_totals(dated(self.customer_days()), offices, groups)
             case star.FACT_PRODUCT_SALES | star.FACT_PRODUCTLINE_SALES:
-                add_up, sales, dimension = facts.product_totals, self.lines(), self.products()
-            case _:
-                raise ValueError(f"{fact.name} is not a daily fact")
-        return add_up(_in_periods(sales, dates, periods), dimension, [*keys, *periods])
+                products = self.products()
+                return facts.product_totals(dated(self._product_sales()), products, groups)
+        raise ValueError(f"{fact.name} is not a daily fact")
+
+    def for_reports(self, dates: DateRange | None) -> Warehouse:
+        return _SummedOnce(self, dates)
+
+    def lines_with_customer(self) -> DataFrame:
+        # Customers are looked up once per order rather than once per line.
+        orders = self._stamps().join(self.customers(), "customer_key")
+        return self._bare_lines().join(orders, "order_number")
+
+    def orders(self) -> DataFrame:
+        # Summing first sends one row per order, not one per line, into the join.
+        return facts.order_totals(self._bare_lines()).join(self._stamps(), "order_number")
+
+    def _plan(self, table: Table) -> DataFrame:
+        if table is star.FACT_STOCK_HEALTH:
+            return facts.stock_health(self.products(), self._product_sales())
+        if table in star.DAILY_FACTS:
+            return table.conform(self.totals(table, star.attributes_of(table))).drop(star.FACT_ID)
+        return complete(dimensions.candidates(self.source, table))
+
+    def _product_sales(self) -> DataFrame:
+        return facts.line_sales(self.lines())
+
+    def _customer_sales(self) -> DataFrame:
+        return self.orders()
+
+    def _bare_lines(self) -> DataFrame:
+        lines = self.source.read(operational.ORDERDETAILS).drop("order_line_number")
+        return complete(lines).withColumnsRenamed(dimensions.WAREHOUSE_NAMES)
+
+    def _stamps(self) -> DataFrame:
+        stamps = dimensions.order_stamps(self.source)
+        return complete(stamps).withColumnsRenamed(dimensions.WAREHOUSE_NAMES)
+
+
+class _SummedOnce(LiveWarehouse):
+    """Lets all reports of a dashboard share two passes over the source's order lines.
+
+    Product sales are kept only as finely as a report within ``dates`` can tell days apart.
+    """
+
+    def __init__(self, live: LiveWarehouse, dates: DateRange | None):
+        super().__init__(live.source)
+        sales = live._product_sales().withColumn("date_key", coarse_date("date_key", dates))
+        fact = star.FACT_PRODUCT_SALES
+        sums = sum_by(sales, fact.key, star.measures_of(fact)), live.customer_days()
+        self._by_product, self._by_customer = side_by_side(self.spark, materialize, sums)
+
+    def customer_days(self) -> DataFrame:
+        return self._by_customer
+
+    def _customer_sales(self) -> DataFrame:
+        return self._by_customer
+
+    def _product_sales(self) -> DataFrame:
+        return self._by_product
 
 
 def _in_periods(rows: DataFrame, dates: DateRange | None, periods: dict[str, Column]) -> DataFrame:

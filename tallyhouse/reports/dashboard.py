@@ -22,7 +22,8 @@ def dashboard(warehouse: Warehouse, request: Request = DEFAULT_REQUEST) -> dict[
         **{report.name: partial(report.run, request=request) for report in SALES_REPORTS},
         META: filter_options,
     }
-    built = side_by_side(warehouse.spark, lambda build: build(warehouse), sections.values())
+    shared = warehouse.for_reports(request.dates)
+    built = side_by_side(warehouse.spark, lambda build: build(shared), sections.values())
     return dict(zip(sections, built, strict=True))
 
 

@@ -99,7 +99,8 @@ def stock_health(warehouse: Warehouse) -> DataFrame:
 def filter_options(warehouse: Warehouse) -> DataFrame:
     """One row: the sorted customer countries, and the first and last sales date or empty text."""
     countries = warehouse.customers().select("country").distinct()
-    span = warehouse.orders().agg(F.min("date_key").alias("first"), F.max("date_key").alias("last"))
+    days = warehouse.customer_days()
+    span = days.agg(F.min("date_key").alias("first"), F.max("date_key").alias("last"))
     return union_all([countries, span]).agg(
         F.sort_array(F.collect_list("country")).alias("countries"),
         F.coalesce(F.min("first").cast("string"), F.lit("")).alias("date_min"),

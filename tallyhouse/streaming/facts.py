@@ -13,7 +13,7 @@ from tallyhouse.jobs.writes import accumulate, partitions_of
 from tallyhouse.model import star
 from tallyhouse.model.operational import ORDER_HEADERS, ORDERDETAILS
 from tallyhouse.model.table import BIGINT, DATE, INT, TEXT, TOTAL, Field, Partitioning, Table
-from tallyhouse.operators.joins import narrowed, sum_by, sum_by_attributes, union_all
+from tallyhouse.operators.joins import narrowed, sum_by_attributes, union_all
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans import facts
 from tallyhouse.plans.warehouse import LiveWarehouse, StoredWarehouse, Warehouse
@@ -61,7 +61,7 @@ def productline_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
     fact = star.FACT_PRODUCTLINE_SALES
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        additions = LiveWarehouse(Overlay(at_rest, {ORDERDETAILS: batch})).read(fact)
+        additions = _with_lines(at_rest, batch).read(fact)
         accumulate(draft, fact, additions, star.measures_of(fact))
 
     return StreamJob("productline_sales", lines, (fact,), apply)
@@ -77,7 +77,7 @@ def office_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
     measures = star.measures_of(fact)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = LiveWarehouse(Overlay(at_rest, {ORDERDETAILS: batch}))
+        arrived = _with_lines(at_rest, batch)
         orders = materialize(arrived.orders())
         counted = draft.read(COUNTED_ORDERS, partitions_of(COUNTED_ORDERS, orders))
         days = _new_per_customer_day(orders, counted)
@@ -99,22 +99,16 @@ def stock_health(lines: DataFrame, at_rest: Tables) -> StreamJob:
     """Takes arriving lines and returns off the stock fact, and lists what is no longer healthy."""
     fact = star.FACT_STOCK_HEALTH
 
-    def restate(draft: Draft, ordered: DataFrame) -> None:
-        draft.replace(fact, facts.stock_health(LiveWarehouse(at_rest).products(), ordered))
+    def restate(draft: Draft, *new_sales: DataFrame) -> None:
+        so_far = draft.read(fact).select("product_key", F.col("total_ordered").alias("units_sold"))
+        products = LiveWarehouse(at_rest).products()
+        draft.replace(fact, facts.stock_health(products, union_all([so_far, *new_sales])))
         draft.replace(STOCK_ALERTS, draft.read(fact).where(F.col("status") != HEALTHY))
 
-    def ordered_so_far(draft: Draft) -> DataFrame:
-        return draft.read(fact).select("product_key", "total_ordered")
-
-    def seed(draft: Draft) -> None:
-        restate(draft, ordered_so_far(draft))
-
     def apply(draft: Draft, batch: DataFrame) -> None:
-        sales = LiveWarehouse(Overlay(at_rest, {ORDERDETAILS: batch})).lines()
-        both = ordered_so_far(draft).union(sales.select("product_key", "quantity_ordered"))
-        restate(draft, sum_by(both, ["product_key"], ["total_ordered"]))
+        restate(draft, facts.line_sales(_with_lines(at_rest, batch).lines()))
 
-    return StreamJob("stock_health", lines, (fact, STOCK_ALERTS), apply, seed)
+    return StreamJob("stock_health", lines, (fact, STOCK_ALERTS), apply, seed=restate)
 
 
 def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
@@ -140,6 +134,10 @@ def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
     return StreamJob("top_cities", orders, (CITY_QUARTERS, TOP_CITIES), apply, seed)
 
 
+def _with_lines(at_rest: Tables, lines: DataFrame) -> Warehouse:
+    return LiveWarehouse(Overlay(at_rest, {ORDERDETAILS: lines}))
+
+
 def _new_per_customer_day(orders: DataFrame, counted: DataFrame) -> DataFrame:
     """What ``orders`` add to each customer's day: revenue, uncounted orders, and the day itself."""
     day = ["date_key", "customer_key"]

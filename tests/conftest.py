@@ -52,6 +52,12 @@ def shop_warehouse(spark, shop):
     return StoredWarehouse(Refresh(shop, Store.in_scratch(spark)).finish())
 
 
+@pytest.fixture(scope="session")
+def awkward_warehouse(spark, extracts):
+    source = open_source(spark, extracts["awkward"])
+    return StoredWarehouse(Refresh(source, Store.in_scratch(spark)).finish())
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -17,6 +17,7 @@ from tallyhouse.jobs.queries import source_to_dashboard
 from tallyhouse.model import operational as op
 from tallyhouse.plain_sql import sql_for
 from tallyhouse.reports import queries, saved
+from tallyhouse.reports.dashboard import dashboard_rows
 from tallyhouse.reports.sections import (
     CITY_SALES,
     OFFICE_SALES,
@@ -148,6 +149,19 @@ def test_filter_options_ignore_offices_and_orders_without_lines(shop_warehouse):
     ]
 
 
+@pytest.mark.parametrize(
+    "asked",
+    [
+        Request("quarterly", "2024-01-28", "2024-02-01", "Velmarra"),
+        Request("semi", "2023-02-15", "9999-12-31", loose_text=True),
+    ],
+    ids=["inside one quarter", "to the last day"],
+)
+def test_live_and_stored_dashboards_agree(spark, extracts, awkward_warehouse, asked):
+    live = LiveWarehouse.at(spark, extracts["awkward"])
+    assert_same_rows(*(dashboard_rows(each, asked).toArrow() for each in (live, awkward_warehouse)))
+
+
 def test_a_small_dashboard_is_one_document(shop_warehouse, tmp_path):
     write_dashboard(shop_warehouse, str(tmp_path / "out"), Request("semi", country="Spain"))
     (document,) = documents(tmp_path / "out")
