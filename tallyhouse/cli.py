@@ -22,7 +22,8 @@ from tallyhouse.sources.scratch import temporary_tables
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.streaming.catalog import STREAMS, stream_job
 
-REFUSED = 1
+# The exit status of a strict refresh that found nulls; 1 is a crash and 2 a usage error.
+REFUSED = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

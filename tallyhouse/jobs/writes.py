@@ -44,14 +44,16 @@ def insert_absent(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.append(table, rows.join(draft.read(table), list(table.key), "left_anti"))
 
 
-def replace_matching(draft: Draft, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Deletes the stored rows that match one of ``keys``, and adds ``rows``."""
+def replace_matching(
+    draft: Draft, table: Table, keys: DataFrame, rows: DataFrame, partitions: set[int] | None = None
+) -> None:
+    """Deletes the stored rows that match one of ``keys``, and adds ``rows``.
+
+    Only ``partitions`` are rewritten. If they aren't given, they are found from the keys.
+    """
     draft.create_missing(table)
-    doomed = keys
-    if table.partitioning and table.partitioning.column not in keys.columns:
-        places = draft.read(table).select(*keys.columns, table.partitioning.column).distinct()
-        doomed = places.join(keys, keys.columns, "left_semi")
-    partitions = partitions_of(table, doomed)
+    if partitions is None:
+        partitions = partitions_of(table, keys)
     survivors = draft.read(table, partitions).join(keys, keys.columns, "left_anti")
     draft.replace_partitions(table, union_all([survivors, rows]), partitions)
 
