@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import QUARTERLY, period_label
 from tallyhouse.functions.stock import HEALTHY
+from tallyhouse.jobs.refresh import REFRESHED
 from tallyhouse.jobs.writes import accumulate, partitions_of
 from tallyhouse.model import star
 from tallyhouse.model.operational import ORDER_HEADERS, ORDERDETAILS
@@ -88,8 +89,10 @@ def office_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
         draft.append(COUNTED_ORDERS, orders)
 
     def seed(draft: Draft) -> None:
-        if star.DIM_ORDER_DETAILS in draft:
-            loaded = draft.read(star.DIM_ORDER_DETAILS).select(*COUNTED_ORDERS.columns)
+        # Lines that another stream has appended since the refresh are not in the fact yet.
+        refreshed = draft.store.as_of(draft.marks.get(REFRESHED, 0))
+        if star.DIM_ORDER_DETAILS in refreshed:
+            loaded = refreshed.read(star.DIM_ORDER_DETAILS).select(*COUNTED_ORDERS.columns)
             draft.replace(COUNTED_ORDERS, loaded.distinct())
 
     return StreamJob("office_sales", lines, (fact, COUNTED_ORDERS), apply, seed)
