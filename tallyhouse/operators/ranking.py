@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions.lookup import integer_array
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import sum_by
 from tallyhouse.sources.scratch import materialize
@@ -29,7 +30,7 @@ def number_rows(
     task = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(tagged.groupBy(task).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    task_start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), task)
+    task_start = F.get(integer_array(starts), task)
     within_task = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
     return tagged.select((task_start + within_task).alias(name), *rows.columns)
 

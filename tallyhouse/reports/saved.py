@@ -5,12 +5,11 @@ every request's bounds into stretches, so that a request covers a stretch wholly
 The fact is summed once per stretch and quarter, and requests find their stretches by equi-join.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ANNUAL, VIEWS, period_label, period_start, quarter_start
+from tallyhouse.functions.lookup import rank_among
 from tallyhouse.functions.money import highest_first
 from tallyhouse.functions.text import parse_date
 from tallyhouse.model import star
@@ -41,17 +40,18 @@ def answer_requests(warehouse: Warehouse, report: SalesReport, requests: DataFra
     # There are no more cuts than days in the calendar, however many requests there are.
     bounds = settings.select(F.explode(F.array("first_day", "end_day")).alias("cut"))
     uses = dict(bounds.groupBy("cut").count().collect())
-    cuts = sorted({_EARLIEST, *uses, _LATEST})
+    cuts = uses.keys() - {_EARLIEST, _LATEST} or {0}
+    stretch = rank_among(cuts)
 
-    stretches = F.sequence(_stretch("first_day", cuts), _stretch("end_day", cuts) - 1)
+    stretches = F.sequence(stretch(F.col("first_day")), stretch(F.col("end_day") - 1))
     covered = settings.withColumn("stretch", F.explode(stretches))
-    few = sum(uses.values()) // 2 * len(cuts) <= _BROADCAST_PAIRS
+    few = sum(uses.values()) // 2 * (len(cuts) + 1) <= _BROADCAST_PAIRS
     covered = covered.hint("broadcast" if few else "merge")
 
     totals = warehouse.totals(
         report.fact,
         report.keys,
-        stretch=_stretch("unix_date(date_key)", cuts),
+        stretch=stretch(F.unix_date("date_key")),
         quarter=quarter_start("date_key"),
     )
     scopes = [F.lit(_EVERYWHERE), *(F.col(key) for key in report.keys if key == "country")]
@@ -82,18 +82,6 @@ def _settings(requests: DataFrame, by_country: bool) -> DataFrame:
     ).where(F.col("first_day") < F.col("end_day"))
 
 
-def _stretch(day: str, cuts: Sequence[int]) -> Column:
-    """How many of the sorted ``cuts`` lie at or before the SQL expression ``day``, by bisection."""
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if({day} < {cuts[middle]}, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return F.expr(search(0, len(cuts)))
-
-
 def _rank(rows: DataFrame, report: SalesReport) -> DataFrame:
     order = [*highest_first("revenue"), *report.keys, "period"]
     if report.limit:

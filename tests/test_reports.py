@@ -1,5 +1,5 @@
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,6 @@ from tallyhouse import (
     Request,
     StoredWarehouse,
     create_warehouse,
-    open_source,
     query_warehouse,
     write_dashboard,
 )
@@ -27,8 +26,8 @@ from tallyhouse.reports.sections import (
     filter_options,
     stock_health,
 )
-from tests.shop import only_where, with_rows
-from tests.support import NO_BROADCAST, assert_same_rows, frame, records, run_sql, settings, tuples
+from tests.shop import SHOP, only_where, with_rows
+from tests.support import assert_same_rows, frame, plan_of, records, run_sql, tuples, write_extract
 
 
 def revenue(report, warehouse, **request) -> float:
@@ -210,12 +209,16 @@ def test_saved_requests_get_the_answers_of_single_requests(spark, shop_warehouse
     ]
 
 
-def test_too_many_requests_to_broadcast_get_the_same_answers(spark, extracts, monkeypatch):
-    monkeypatch.setattr(saved, "_BROADCAST_PAIRS", 0)
-    source = open_source(spark, extracts["awkward"])
-    with settings(spark, NO_BROADCAST):
-        answers = queries.requests_city_sales(spark, source.folder).toArrow()
-    assert_same_rows(answers, run_sql(source.folder, sql_for(queries.requests_city_sales)))
+def test_thousands_of_requests_with_different_dates(spark, tmp_path):
+    middle = date(2025, 5, 1)
+    requests = records(
+        "request_id date_from date_to",
+        *((n, str(middle - timedelta(n)), str(middle + timedelta(2500 - n))) for n in range(2500)),
+    )
+    folder = write_extract(tmp_path, SHOP | {op.REPORT_REQUESTS: requests})
+    answers = queries.requests_city_sales(spark, folder)
+    assert_same_rows(answers.toArrow(), run_sql(folder, sql_for(queries.requests_city_sales)))
+    assert "SortMergeJoin [stretch" in plan_of(answers)
 
 
 def test_a_parameter_is_only_ever_a_value(shop_warehouse):
