@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import QUARTERLY, period_label, quarter_start
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import splittable, sum_by
+from tallyhouse.operators.joins import look_up, splittable, sum_by
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.scratch import materialize
 
@@ -38,19 +38,23 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     and an account that shares both kinds of value is an edge between two such stand-ins. Only
     those few edges go through the component search, however common a placeholder phone may be.
     """
-    accounts = customers
-    for name, values in (("by_phone", ["phone"]), ("by_name", ["customer_name", "postal_code"])):
-        shared = _shared_values(customers, values).withColumnRenamed("least", name)
-        accounts = accounts.join(splittable(shared), values, "left")
-    accounts = materialize(accounts.select("customer_number", "by_phone", "by_name"))
 
+    def attach(rows: DataFrame, per_value: DataFrame, on: str) -> DataFrame:
+        return look_up(rows, splittable(per_value), on, ["customer_number"], "left")
+
+    name = ["customer_name", "postal_code"]
+    phones = _shared_values(customers, ["phone"]).withColumnRenamed("least", "by_phone")
+    names = _shared_values(customers, name).withColumnRenamed("least", "by_name")
+    accounts = attach(customers, phones, "phone").join(splittable(names), name, "left")
+    accounts = materialize(accounts.select("customer_number", "by_phone", "by_name"))
     components = connected_components(accounts.select("by_phone", "by_name"))
+
     placed = accounts.withColumn("node", F.coalesce("by_phone", "by_name", "customer_number"))
-    members = placed.join(components, "node", "left").select(
-        "customer_number", F.coalesce("component", "node").alias("group_number")
-    )
-    sizes = members.groupBy("group_number").agg(F.count("*").alias("group_size"))
-    return members.join(splittable(sizes), "group_number").select(*members.columns, "group_size")
+    nodes = placed.groupBy("node").count().join(components, "node", "left")
+    nodes = nodes.withColumn("group_number", F.coalesce("component", "node"))
+    sizes = nodes.groupBy("group_number").agg(F.sum("count").alias("group_size"))
+    grouped = attach(placed, nodes.join(splittable(sizes), "group_number"), "node")
+    return grouped.select("customer_number", "group_number", "group_size")
 
 
 def _shared_values(customers: DataFrame, columns: list[str]) -> DataFrame:

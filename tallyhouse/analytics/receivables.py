@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.model.table import TOTAL
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import look_up, splittable
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -64,7 +64,8 @@ def settle_oldest_first(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
         & (F.col("paid_before") < F.col("owed"))
         & (F.col("owed") <= F.col("paid_by"))
     )
-    matched = debts.join(accounts, "customer_number", "left").join(intervals, settles, "left")
+    debts = look_up(debts, accounts, "customer_number", ["order_number"], "left")
+    matched = debts.join(intervals, settles, "left")
     uncovered = F.greatest(F.col("owed") - or_zero("paid_in_all"), F.lit(0))
     return matched.select(
         "order_number",

@@ -20,8 +20,7 @@ def cube(warehouse: Warehouse) -> DataFrame:
     once for all lines, every total is a plain sum, so the cube is formed from quarterly totals
     instead of from sixteen copies of each order line.
     """
-    product_lines = warehouse.products().select("product_key", "product_line")
-    sales = warehouse.lines_with_customer().join(product_lines, "product_key")
+    sales = warehouse.with_product_line(warehouse.lines_with_customer())
     sales = sales.withColumns({"quarter": quarter_start("date_key"), "revenue": line_revenue()})
     cell = ["quarter", "country", "product_line"]
     orders = (

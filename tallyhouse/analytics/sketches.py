@@ -51,8 +51,7 @@ def order_value_quantiles(warehouse: Warehouse) -> DataFrame:
     Each is the value of an actual order whose rank is close to the percentile.
     """
     group = ["country", "year"]
-    orders = warehouse.orders().join(warehouse.customers(), "customer_key")
-    orders = orders.withColumn("year", F.year("date_key"))
+    orders = warehouse.with_customer(warehouse.orders()).withColumn("year", F.year("date_key"))
     values = F.percentile_approx("total_revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     quantiles = [values[index].cast(TOTAL).alias(name) for index, name in enumerate(_QUANTILES)]
     estimates = materialize(orders.groupBy(*group).agg(F.count("*").alias("orders"), *quantiles))

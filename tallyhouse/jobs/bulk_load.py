@@ -71,7 +71,7 @@ def load_batch(draft: Draft, staged: DataFrame, elsewhere: Tables | None = None)
 def _insert(draft: Draft, staged: DataFrame, table: Table, elsewhere: Tables | None) -> DataFrame:
     """Appends the acceptable rows to ``table``; returns all its rows, typed, with ``outcome``."""
     parents = _held_or_elsewhere(draft, table.foreign_keys.values(), elsewhere)
-    checked = screen_orphans(typed_rows(staged, table), table, parents)
+    checked = screen_orphans(typed_rows(staged, table), table, parents, identity=["row_id"])
     checked = materialize(
         checked.withColumn("fault", F.coalesce("fault", rejection_kind())).drop(REJECTION)
     )

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import sum_by_attributes
+from tallyhouse.operators.joins import look_up, sum_by_attributes
 from tallyhouse.sources.scratch import materialize
 
 _COLUMNS = ("order_number", "was_late", "late_probability")
@@ -31,7 +31,8 @@ def late_probabilities(orders: DataFrame, customers: DataFrame, cutoff: date) ->
         (F.col("shipped_date") > F.col("required_date")).alias("was_late"),
     )
     countries = customers.select("customer_number", F.lower(F.trim("country")).alias("country"))
-    new = orders.where(F.col("order_date") >= cutoff).join(countries, "customer_number", "left")
+    new = orders.where(F.col("order_date") >= cutoff)
+    new = look_up(new, countries, "customer_number", ["order_number"], "left")
 
     past = orders.where((F.col("order_date") < cutoff) & F.isnotnull("was_late"))
     keys = ["country", "month", "leeway", "was_late"]

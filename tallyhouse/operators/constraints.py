@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.table import REJECTION, Table
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.joins import look_up, narrowed
 from tallyhouse.sources.tables import Tables
 
 # A rejection is one of these kinds, and may name the columns at fault: "null_value: city, country".
@@ -41,17 +41,18 @@ def screen_nulls(rows: DataFrame) -> DataFrame:
     return rows.withColumn(REJECTION, null_rejection(rows.columns))
 
 
-def screen_orphans(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+def screen_orphans(
+    rows: DataFrame, table: Table, parents: Tables, identity: Sequence[str] = ()
+) -> DataFrame:
     """Adds the rejection column, set where a non-null foreign key matches no parent row.
 
-    Parent keys are unique, so they are joined as they are. Making them distinct first would keep
-    Spark from splitting the join at a key that many rows share.
+    ``identity`` names the columns that tell rows apart, if the table's key doesn't.
     """
     joined, faults = rows, {}
     for column, parent in table.foreign_keys.items():
         keys = parents.read(parent).select(F.col(parent.key[0]).alias(column))
         keys = narrowed(keys, rows.select(column)).withColumn(f"has_{column}", F.lit(True))
-        joined = joined.join(keys, column, "left")
+        joined = look_up(joined, keys, column, identity or table.key, "left", usage=rows)
         faults[column] = F.isnotnull(column) & F.isnull(f"has_{column}")
     return joined.select(*rows.columns, _rejection(ORPHAN, faults).alias(REJECTION))
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds at least one in this many rows of a sample.
+_MOST_HOT_KEYS = 50
+_SAMPLE_SHARE = 0.01
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
@@ -41,6 +45,32 @@ def sum_by_attributes(
     return totals.select(*keys, *measures) if on in keys else sum_by(totals, keys, measures)
 
 
+def look_up(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    usage: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join to ``dimension``, for rows that can't be summed first.
+
+    Unless a side is small, hot keys are salted: their rows are dealt over all tasks by a hash of
+    ``spread_by``, and their dimension rows are copied to each. Hot keys are found by sampling
+    ``usage``, a cheaper table in which ``on`` is spread as it is in ``rows``. The sample decides
+    only where rows are joined, never which. Milder skew is left to adaptive execution.
+    """
+    keys = (rows if usage is None else usage).select(on)
+    if fits_broadcast(dimension) or fits_broadcast(keys):
+        return rows.join(dimension, on, how)
+    is_hot = F.col(on).isin(_hot_keys(keys))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(is_hot | F.isnull(on), F.pmod(F.hash(*spread_by), F.lit(tasks))).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    copies = dimension.withColumn("salt", salts)
+    return rows.withColumn("salt", salt).join(copies, [on, "salt"], how).drop("salt")
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """``table``, less rows that match none of ``keys`` if they can be dropped without a shuffle.
 
@@ -59,3 +89,9 @@ def splittable(per_key: DataFrame) -> DataFrame:
     already partitioned by its key and gets none, so this gives the small side one.
     """
     return per_key.hint("rebalance")
+
+
+def _hot_keys(keys: DataFrame) -> list:
+    sample = keys.toDF("key").sample(_SAMPLE_SHARE, seed=0)
+    size, top = sample.select(F.count("*"), F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS})")).first()
+    return [key for key, count in top if key is not None and count * _MOST_HOT_KEYS >= size]

@@ -11,7 +11,7 @@ from tallyhouse.functions.calendar import calendar_attributes
 from tallyhouse.model import operational, star
 from tallyhouse.model.table import REJECTION, Table
 from tallyhouse.operators.constraints import NO_ORDER, complete, null_rejection, screen_nulls
-from tallyhouse.operators.joins import narrowed
+from tallyhouse.operators.joins import look_up, narrowed
 from tallyhouse.sources.tables import Tables
 
 # Operational column names and what the warehouse calls them.
@@ -36,8 +36,9 @@ def calendar(dates: DataFrame) -> DataFrame:
 
 def with_rep_office(customers: DataFrame, employees: DataFrame) -> DataFrame:
     """Adds the ``office_code`` of each customer's sales rep; null without a known rep."""
-    rep = F.col("employee_number").alias("sales_rep_employee_number")
-    return customers.join(employees.select(rep, "office_code"), "sales_rep_employee_number", "left")
+    rep = "sales_rep_employee_number"
+    offices = employees.select(F.col("employee_number").alias(rep), "office_code")
+    return look_up(customers, offices, rep, ["customer_number"], "left")
 
 
 def as_dimension(rows: DataFrame, dimension: Table, *extra: str) -> DataFrame:

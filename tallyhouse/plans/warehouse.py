@@ -11,7 +11,7 @@ from tallyhouse.functions.calendar import DateRange, coarse_date
 from tallyhouse.model import operational, star
 from tallyhouse.model.table import Table
 from tallyhouse.operators.constraints import complete
-from tallyhouse.operators.joins import sum_by
+from tallyhouse.operators.joins import look_up, sum_by
 from tallyhouse.plans import dimensions, facts
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.locations import open_source
@@ -48,7 +48,16 @@ class Warehouse(ABC):
 
     def lines_with_customer(self) -> DataFrame:
         """The order lines of known customers, with the customer's columns."""
-        return self.lines().join(self.customers(), "customer_key")
+        return self.with_customer(self.lines())
+
+    def with_customer(self, sales: DataFrame) -> DataFrame:
+        """Adds the customer's columns to orders or lines, and drops those of unknown customers."""
+        return self._look_up(sales, self.customers(), "customer_key")
+
+    def with_product_line(self, lines: DataFrame) -> DataFrame:
+        """Adds the product line to order lines, and drops those of unknown products."""
+        product_lines = self.products().select("product_key", "product_line")
+        return self._look_up(lines, product_lines, "product_key")
 
     def orders(self) -> DataFrame:
         """One row per order with sales: its number, customer, date, revenue and a count of one."""
@@ -66,6 +75,13 @@ class Warehouse(ABC):
     def serving_offices(self) -> DataFrame:
         return facts.serving_offices(self.customers(), self.read(star.DIM_OFFICE))
 
+    def _look_up(self, sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        return look_up(sales, dimension, key, ["order_number"], usage=self._uses_of(key))
+
+    def _uses_of(self, key: str) -> DataFrame:
+        """A table that shows which values of ``key`` are hot, and takes no shuffle to read."""
+        return self.lines()
+
 
 class StoredWarehouse(Warehouse):
     """One version of a refreshed warehouse. Reports read only its pre-aggregated facts."""
@@ -134,8 +150,7 @@ class LiveWarehouse(Warehouse):
 
     def lines_with_customer(self) -> DataFrame:
         # Customers are looked up once per order rather than once per line.
-        orders = self._stamps().join(self.customers(), "customer_key")
-        return self._bare_lines().join(orders, "order_number")
+        return self._bare_lines().join(self.with_customer(self._stamps()), "order_number")
 
     def orders(self) -> DataFrame:
         # Summing first sends one row per order, not one per line, into the join.
@@ -154,6 +169,9 @@ class LiveWarehouse(Warehouse):
     def _customer_sales(self) -> DataFrame:
         return self.orders()
 
+    def _uses_of(self, key: str) -> DataFrame:
+        return self._stamps() if key == "customer_key" else self._bare_lines()
+
     def _bare_lines(self) -> DataFrame:
         lines = self.source.read(operational.ORDERDETAILS).drop("order_line_number")
         return complete(lines).withColumnsRenamed(dimensions.WAREHOUSE_NAMES)

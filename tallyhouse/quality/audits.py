@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_revenue, or_zero, total
 from tallyhouse.functions.text import order_named_by
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import look_up, union_all
 
 
 def payment_dates(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def price_band(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     price = F.col("price_each")
     finding = F.when(price < F.col("buy_price"), "below_cost")
     finding = finding.when(price > F.col("msrp"), "above_list")
-    judged = order_lines.join(products, "product_code").select(
+    bands = products.select("product_code", "buy_price", "msrp")
+    judged = look_up(order_lines, bands, "product_code", ["order_number"]).select(
         "order_number", "product_code", price, "buy_price", "msrp", finding.alias("finding")
     )
     return judged.where(F.isnotnull("finding"))

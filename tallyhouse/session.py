@@ -16,6 +16,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A task that holds a third of a join costs more than the shuffle that splitting it may add.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
