@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, total
+from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.model.table import TOTAL
-from tallyhouse.operators.joins import look_up, splittable
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -44,30 +44,31 @@ def settle_oldest_first(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
         F.col("customer_key").alias("customer_number"),
         F.col("total_revenue").cast(TOTAL).alias("order_total"),
     )
-    debts = running_totals(
-        orders, ["date_key", "order_number"], per=["customer_number"], owed="order_total"
-    )
+    received = payments.where((F.col("amount") > 0) & F.isnotnull("payment_date"))
+    days = received.groupBy("customer_number", "payment_date").agg(total("amount").alias("paid"))
 
-    days = _payment_days(payments)
-    accounts = days.where(F.col("paid_by") == F.col("paid_in_all"))
-    accounts = splittable(accounts.select("customer_number", "paid_in_all", "width"))
-    intervals = days.select(
-        F.col("customer_number").alias("payer"),
-        "payment_date",
-        "paid_before",
-        "paid_by",
-        F.explode(F.sequence(_bucket("paid_before"), _bucket("paid_by"))).alias("bucket"),
+    # An account's row has no date and so comes first. The running totals hand its figures on to
+    # all the customer's orders, which saves a join on a key that may be very hot.
+    accounts = days.groupBy("customer_number").agg(
+        total("paid").alias("paid"), F.count("*").alias("days")
     )
+    debts = running_totals(
+        union_all([orders, accounts]),
+        ["date_key", "order_number"],
+        per=["customer_number"],
+        owed="order_total",
+        paid_in_all="paid",
+        payment_days="days",
+    ).where(F.isnotnull("order_number"))
+
     settles = (
         (F.col("payer") == F.col("customer_number"))
         & (F.col("bucket") == _bucket("owed"))
         & (F.col("paid_before") < F.col("owed"))
         & (F.col("owed") <= F.col("paid_by"))
     )
-    debts = look_up(debts, accounts, "customer_number", ["order_number"], "left")
-    matched = debts.join(intervals, settles, "left")
-    uncovered = F.greatest(F.col("owed") - or_zero("paid_in_all"), F.lit(0))
-    return matched.select(
+    uncovered = F.greatest(F.col("owed") - F.col("paid_in_all"), F.lit(0))
+    return debts.join(_intervals(days), settles, "left").select(
         "order_number",
         "customer_number",
         "order_total",
@@ -76,23 +77,26 @@ def settle_oldest_first(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     )
 
 
-def _payment_days(payments: DataFrame) -> DataFrame:
-    """Per customer and day: what was paid before it, by its end and in all, and a bucket width."""
-    received = payments.where((F.col("amount") > 0) & F.isnotnull("payment_date"))
-    days = received.groupBy("customer_number", "payment_date").agg(total("amount").alias("paid"))
+def _intervals(days: DataFrame) -> DataFrame:
+    """What a payer had paid before and by the end of each day, once per bucket that this spans."""
     so_far = Window.partitionBy("customer_number").orderBy("payment_date")
     ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summed = days.withColumns(
         {
             "paid_by": F.sum("paid").over(so_far),
             "paid_in_all": F.sum("paid").over(ever),
-            "days": F.count("*").over(ever),
+            "payment_days": F.count("*").over(ever),
         }
     )
-    width = F.ceil(F.col("paid_in_all").cast("double") / F.col("days"))
-    return summed.withColumns({"paid_before": F.col("paid_by") - F.col("paid"), "width": width})
+    return summed.withColumn("paid_before", F.col("paid_by") - F.col("paid")).select(
+        F.col("customer_number").alias("payer"),
+        "payment_date",
+        "paid_before",
+        "paid_by",
+        F.explode(F.sequence(_bucket("paid_before"), _bucket("paid_by"))).alias("bucket"),
+    )
 
 
 def _bucket(amount: str) -> Column:
     """Need not be exact: it is enough that a greater amount never gets a lower bucket."""
-    return F.floor(F.col(amount).cast("double") / F.col("width"))
+    return F.floor(ratio(amount, "paid_in_all") * F.col("payment_days"))

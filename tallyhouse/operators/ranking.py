@@ -56,9 +56,9 @@ def running_totals(
 ) -> DataFrame:
     """Adds each of ``totals``: the sum of a value over this and all earlier rows of the group.
 
-    ``order_by`` must leave no ties within a group, and ``per`` columns must not be null. The rows
-    are cut into equal ranges, so a dominant group spreads over many tasks. Each range is summed
-    on its own and then raised by what the earlier ranges hold of the same group.
+    Null values count as zero. ``order_by`` must leave no ties within a group, and ``per`` columns
+    must not be null. The rows are cut into equal ranges, so a dominant group spreads over many
+    tasks. Each range is summed on its own and then raised by what earlier ranges hold of its group.
     """
     ranged = rows.withColumns({name: as_column(value) for name, value in totals.items()})
     ranged = ranged.repartitionByRange(*per, *order_by).withColumn("range", F.spark_partition_id())
@@ -76,7 +76,6 @@ def running_totals(
 
     so_far = Window.partitionBy(*per, "range").orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(carried, [*per, "range"], "left").select(
-        *rows.columns,
-        *((F.sum(name).over(so_far) + or_zero(f"carried_{name}")).alias(name) for name in totals),
-    )
+    sums = {name: or_zero(F.sum(name).over(so_far)) + or_zero(f"carried_{name}") for name in totals}
+    summed = ranged.join(carried, [*per, "range"], "left").withColumns(sums)
+    return summed.select(*rows.columns, *totals)

@@ -1,5 +1,6 @@
 """Every ready-made query runs on three businesses and must agree with its plain SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,9 +8,11 @@ import pytest
 from tallyhouse.catalog import all_queries
 from tallyhouse.model.star import FACT_ID
 from tallyhouse.plain_sql import sql_file, sql_for
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
+# Plan nodes that pair every row with every other, or send rows through Python.
+UNSCALABLE = "Cartesian|NestedLoop|Python|Pandas|ExistingRDD"
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +20,9 @@ def results(request, spark, extracts):
     """Runs the selected cases a few at a time; on tables this small, one leaves most cores idle."""
 
     def run(name, business):
-        return QUERIES[name](spark, extracts[business]).toArrow()
+        rows = QUERIES[name](spark, extracts[business])
+        assert not re.search(UNSCALABLE, plan_of(rows))
+        return rows.toArrow()
 
     selected = (item.callspec.params for item in request.session.items if item.path == request.path)
     cases = [(params["name"], params["business"]) for params in selected]
