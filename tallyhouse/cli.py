@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.functions.calendar import ANNUAL, VIEWS
-from tallyhouse.jobs import bulk_load, merge, provision
+from tallyhouse.jobs import bulk_load, merge, provision, transfer
 from tallyhouse.jobs.refresh import Refresh, refresh_strictly
 from tallyhouse.model import operational
+from tallyhouse.model.star import WAREHOUSE_TABLES
 from tallyhouse.operators.counting import row_counts
 from tallyhouse.plans.warehouse import StoredWarehouse
 from tallyhouse.reports.adhoc import query_warehouse
 from tallyhouse.reports.dashboard import write_dashboard
 from tallyhouse.reports.request import ALL_COUNTRIES, Request
 from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import JdbcDatabase
 from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.scratch import temporary_tables
 from tallyhouse.sources.store import Snapshot, Store
@@ -104,6 +106,13 @@ def query(spark: SparkSession, options: Namespace) -> None:
     _deliver(catalog.all_queries()[options.name](spark, options.source), options.output)
 
 
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Copy warehouse tables into the SQL database at a JDBC address."""
+    tables = [table for table in WAREHOUSE_TABLES if table.name in options.table]
+    stored = Store(spark, options.warehouse).current()
+    transfer.export(stored, JdbcDatabase(spark, options.database), *tables)
+
+
 def unused_folders(spark: SparkSession, options: Namespace) -> None:
     """List the folders of a database or warehouse that its current version doesn't use."""
     sys.stdout.writelines(f"{url}\n" for url in Store(spark, options.store).unused_folders())
@@ -117,6 +126,8 @@ def _summarize(stored: Snapshot) -> None:
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
+    elif "place" in rows.columns:
+        rows.orderBy(rows.columns[: rows.columns.index("place") + 1]).show(truncate=False)
     else:
         rows.show(truncate=False)
 
@@ -167,5 +178,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("name", choices=catalog.all_queries(), metavar="name", help="%(choices)s")
     sub.add_argument("--output", help=to_parquet)
 
+    sub = command(export, "warehouse", "database")
+    names = [table.name for table in WAREHOUSE_TABLES]
+    sub.add_argument("--table", choices=names, action="append", default=[], help="default: all")
+
     command(unused_folders, "store")
     return parser

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_revenue, or_zero, total
 from tallyhouse.jobs import bulk_load, merge, provision, writes
-from tallyhouse.jobs.ingest import ingest
 from tallyhouse.jobs.refresh import Refresh, load_dimension, refresh
+from tallyhouse.jobs.transfer import ingest
 from tallyhouse.model import operational, star
 from tallyhouse.model.table import TOTAL, Table
 from tallyhouse.operators.counting import row_counts

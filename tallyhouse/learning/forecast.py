@@ -4,6 +4,7 @@ Each line has its own growth and season, drawn towards those of the whole busine
 worth a fixed number of units, so it steadies a small line and hardly moves a large one.
 """
 
+from collections import Counter
 from datetime import date
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from tallyhouse.sources.scratch import materialize
 
 HISTORY_YEARS = 3
 PRIOR_UNITS = 20_000
+_MONTHS_OF_A_FULL_YEAR = 10
 
 
 class Pattern(NamedTuple):
@@ -64,7 +66,12 @@ def _fit_business(history: DataFrame) -> Pattern:
     """Fits the pattern of all lines together, from at most 12 x HISTORY_YEARS monthly totals."""
     recent = history.where(F.col("years_back") <= HISTORY_YEARS)
     demand = dict(recent.groupBy("offset").agg(F.sum("demand")).collect())
-    years = max(-min(demand, default=0) // 12, 1)
+    # A year with sales in only a few months is a start-up year or a mistyped date. Measured
+    # against it, growth would be enormous.
+    active_months = Counter(-(offset // 12) for offset in demand)
+    years = 1
+    while active_months[years + 1] >= _MONTHS_OF_A_FULL_YEAR:
+        years += 1
     series = [demand.get(offset, 0) for offset in range(-12 * years, 0)]
     earlier, later, overall = sum(series[:-12]), sum(series[12:]), sum(series)
     season = [sum(series[month::12]) / overall if overall else 1 / 12 for month in range(12)]

@@ -1,4 +1,4 @@
-"""Parallel extracts from a SQL database."""
+"""Reading and writing the tables of a SQL database over several connections."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,12 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
-from tallyhouse.model.table import Table
+from tallyhouse.model.table import TOTAL, Table
 
 
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """The operational tables in the database at ``url``.
+    """The tables in the database at ``url``.
 
     ``options`` go to Spark's JDBC source (user, password and so on), and ``table_names`` maps
     declared table names to the database's own. Columns match whatever their case and underscores,
@@ -30,7 +30,7 @@ class JdbcDatabase:
         The outer ranges are open and take in nulls, so every row is read exactly once. The two
         short lists without an integer column, offices and product lines, use one connection.
         """
-        name = self.table_names.get(table.name, table.name)
+        name = self._name_of(table)
         reader = self._reader().option("dbtable", name)
         rows = reader.load()
         spelling = {_letters(column): column for column in rows.columns}
@@ -40,6 +40,27 @@ class JdbcDatabase:
             rows = reader.options(**self._slicing(name, found[integers[0]])).load()
         return table.conform(rows.select(*found.values()).toDF(*found))
 
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Empties and refills ``table``, keeping its indexes, or creates it if it is missing.
+
+        JDBC's calendar lacks 5 to 14 October 1582; such a date arrives as the 15th.
+        """
+        types = [f"{f.name} VARCHAR({f.max_length})" for f in table.fields if f.max_length]
+        # 31 digits is the most that all common databases accept.
+        types += [f"{f.name} DECIMAL(31, 2)" for f in table.fields if f.type == TOTAL]
+        writer = table.conform(rows).write.options(truncate=True, numPartitions=self.slices)
+        if types:
+            writer = writer.option("createTableColumnTypes", ", ".join(types))
+        writer.jdbc(self.url, self._name_of(table), "overwrite", dict(self.options))
+
+    def count(self, table: Table) -> int:
+        """The rows of ``table``, counted by the database."""
+        statement = f"SELECT COUNT(*) AS row_count FROM {self._name_of(table)}"
+        return self._reader().option("query", statement).load().first()[0]
+
+    def _name_of(self, table: Table) -> str:
+        return self.table_names.get(table.name, table.name)
+
     def _slicing(self, table_name: str, column: str) -> dict[str, object]:
         """Spark's partitioning options. The database finds the bounds, usually from an index."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

@@ -1,4 +1,5 @@
 import json
+from uuid import uuid4
 
 import pytest
 
@@ -52,6 +53,13 @@ def test_a_query_is_shown(run, shop, capsys):
     assert "above_list" in capsys.readouterr().out
 
 
+def test_chosen_tables_are_exported(spark, run, shop_warehouse):
+    database = f"jdbc:derby:memory:test{uuid4().hex};create=true"
+    warehouse = shop_warehouse.snapshot.store.folder.location
+    assert run("export", table="dim_office", warehouse=warehouse, database=database) == 0
+    assert spark.read.jdbc(database, "dim_office").count() == 3
+
+
 def test_a_stream_catches_up_and_stops(spark, run, shop, store, tmp_path):
     frame(spark, op.ORDERDETAILS, SHOP[op.ORDERDETAILS]).write.parquet(f"{tmp_path}/orderdetails")
     warehouse = store.folder.location

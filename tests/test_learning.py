@@ -15,6 +15,7 @@ from tallyhouse.learning.segments import customer_segments
 from tallyhouse.learning.shipping import late_probabilities
 from tallyhouse.model import operational as op
 from tallyhouse.plain_sql import over_warehouse
+from tallyhouse.sources.tables import Overlay
 from tests.shop import only_where
 from tests.support import assert_same_rows, frame, records, run_sql, tuples
 
@@ -49,6 +50,16 @@ def test_the_forecast_lists_actuals_and_baselines(shop_warehouse):
         forecast_demand(shop_warehouse, date(2025, 12, 2))
 
 
+def test_a_steady_line_stays_steady_despite_a_mistyped_old_order(spark, shop):
+    days = [*(f"2025-{month:02d}-15" for month in range(1, 13)), "2023-01-15"]
+    orders = records("order_number order_date customer_number", *((*o, 1) for o in enumerate(days)))
+    line = {"product_code": "A", "quantity_ordered": 10, "price_each": 1}
+    tables = {op.ORDER_HEADERS: orders, op.ORDERDETAILS: [order | line for order in orders]}
+    source = Overlay(shop, {table: frame(spark, table, rows) for table, rows in tables.items()})
+    forecast = forecast_demand(LiveWarehouse(source), date(2026, 1, 1), months=14)
+    assert [row.forecast_units for row in forecast.collect()] == pytest.approx([10] * 14)
+
+
 def test_later_sales_do_not_affect_the_forecast(spark, extracts):
     source = open_source(spark, extracts["awkward"])
     past = only_where(source, op.ORDER_HEADERS, f"order_date < '{SALES_CUTOFF}'")

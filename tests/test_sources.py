@@ -2,15 +2,18 @@ from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallyhouse import open_source
-from tallyhouse.jobs.ingest import (
+from tallyhouse.jobs.transfer import (
     CUSTOMER_OFFICES,
     NEEDED_COLUMNS,
+    export,
     extract_customer_offices,
     ingest,
 )
 from tallyhouse.model import operational as op
+from tallyhouse.model import star
 from tallyhouse.sources.csv import CsvExtract
 from tallyhouse.sources.jdbc import JdbcDatabase
 from tests.awkward import TEXTS
@@ -87,6 +90,19 @@ def test_customer_extract_keeps_customers_without_a_known_rep(spark, shop, store
     assert offices == {1: "O1", 2: "O2", 3: "O1", 4: "O2", 5: "O2", 6: None, 7: None}
 
 
+def test_an_exported_warehouse_reads_back(spark, awkward_warehouse, database_url):
+    database = JdbcDatabase(spark, database_url, slices=2)
+    export(awkward_warehouse.snapshot, database, star.DIM_OFFICE)
+    export(awkward_warehouse.snapshot, database)
+    for table in star.WAREHOUSE_TABLES:
+        expected = awkward_warehouse.read(table)
+        if "date_key" in table.columns:
+            # The one value that JDBC can't carry: a day that the Gregorian reform skipped.
+            moved = "if(date_key = DATE '1582-10-10', DATE '1582-10-15', date_key)"
+            expected = expected.withColumn("date_key", F.expr(moved))
+        assert_same_rows(database.read(table).toArrow(), expected.toArrow())
+
+
 def test_a_store_can_serve_as_a_source(spark, shop, store):
     ingest(store, shop, op.OFFICES)
     reopened = open_source(spark, store.folder.location)
