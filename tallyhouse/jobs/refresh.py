@@ -52,8 +52,7 @@ class Refresh:
     def finish(self) -> Snapshot:
         self.load(*star.WAREHOUSE_TABLES)
         self.draft.drop(star.APPLIED_ORDER_CHANGES, star.APPLIED_CUSTOMER_CHANGES)
-        self.draft.marks[REFRESHED] = self.draft.version
-        return self.draft.publish()
+        return self.draft.publish(mark=REFRESHED)
 
     def _load_in_turn(self, tables: Iterable[Table]) -> None:
         for table in tables:

@@ -88,7 +88,7 @@ def test_jobs_on_different_tables_both_publish(spark, store):
     one.replace(DIM_OFFICE, offices(spark, "a"))
     other.replace(DIM_ORDER_DETAILS, lines(spark, "2024-01-01"))
     one.publish()
-    other.publish()
+    assert other.publish(mark="last").marks == {"last": 2}
     assert [table.name for table in store.current().tables()] == ["dim_office", "dim_order_details"]
 
 
