@@ -4,9 +4,11 @@ from pyspark.sql import functions as F
 from tallyhouse import create_source_database, open_source
 from tallyhouse.functions.text import order_named_by, parse_value
 from tallyhouse.jobs.bulk_load import REFUSED_ROWS, load_batch
+from tallyhouse.jobs.queries import bulk_load_staged_batch
 from tallyhouse.model import operational as op
 from tallyhouse.model.table import DATE, PRICE, SMALLINT, TEXT, Field
 from tallyhouse.quality.checks import broken_foreign_keys, key_counts, text_lengths
+from tests.row_by_row import RowByRowDatabase
 from tests.support import frame, tuples
 
 # Malformed values in this module are made up for the tests.
@@ -77,6 +79,20 @@ def test_rows_of_a_batch_may_depend_on_each_other(spark, shop, store):
     assert tuples(new_lines) == [(8, "A", 1, "2.50", 1)]
 
 
+@pytest.mark.parametrize("business", ["sample", "awkward"])
+def test_a_batch_ends_as_if_inserted_row_by_row(spark, extracts, business):
+    source = open_source(spark, extracts[business])
+    database = RowByRowDatabase(source)
+    staged = sorted(source.read(op.STAGED_ROWS).collect())
+    expected = {row.row_id: "target" for row in staged}
+    for table in op.STAGING_TARGETS:
+        for row in staged:
+            if row.target_table == table.name:
+                expected[row.row_id] = database.insert(table, row.column_list, row.field_values)
+    outcomes = bulk_load_staged_batch(spark, extracts[business])
+    assert tuples(outcomes, "row_id", "outcome") == list(expected.items())
+
+
 def test_no_batch_breaks_a_constraint_or_loads_twice(spark, extracts, store):
     source = open_source(spark, extracts["awkward"])
     staged = source.read(op.STAGED_ROWS)
