@@ -9,7 +9,8 @@ only probed for pairs found elsewhere. A basket that holds the whole catalogue c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import splittable
+from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.joins import splittable, sum_by
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -47,10 +48,15 @@ class Baskets:
         remaining = remaining.where(~F.array_contains("held", F.col("basket")).eqNullSafe(True))
 
         listed = self._pairs_of_small().union(self._pairs_by_tile(remaining))
-        counted = materialize(listed.groupBy(*_PAIR).agg(F.count("*").alias("together")))
-        completed = self._add_held_out(counted, held_out, minimum)
-        frequent = counted.union(completed).where(F.col("together") >= minimum)
-        return frequent.groupBy(*_PAIR).agg(F.max("together").alias("together"))
+        hopeful = listed.groupBy(*_PAIR).agg(F.count("*").alias("together"))
+        for side in "ab":
+            item, held = f"item_{side}", f"held_{side}"
+            hopeful = hopeful.join(held_out.toDF(item, held), item, "left")
+            hopeful = hopeful.where(F.col("together") + or_zero(F.array_size(held)) >= minimum)
+        hopeful = materialize(hopeful)
+
+        counts = hopeful.select(*_PAIR, "together").union(self._shared_held_out(hopeful))
+        return sum_by(counts, _PAIR, ["together"]).where(F.col("together") >= minimum)
 
     def _pairs_of_small(self) -> DataFrame:
         firsts = self._small.select("items", F.posexplode("items").alias("index", "item_a"))
@@ -77,14 +83,10 @@ class Baskets:
         once = F.col("two_blocks") | (F.col("x") < F.col("y"))
         return pairs.where(once).select(F.least("x", "y"), F.greatest("x", "y")).toDF(*_PAIR)
 
-    def _add_held_out(self, counted: DataFrame, held_out: DataFrame, minimum: int) -> DataFrame:
-        """The full count of each pair that shares held-out baskets and could reach ``minimum``."""
-        hopeful = counted
-        for side in "ab":
-            hopeful = hopeful.join(held_out.toDF(f"item_{side}", f"held_{side}"), f"item_{side}")
-            hopeful = hopeful.where(F.col("together") + F.size(f"held_{side}") >= minimum)
-        probes = hopeful.withColumn("basket", F.explode(F.array_union("held_a", "held_b")))
+    def _shared_held_out(self, pairs: DataFrame) -> DataFrame:
+        """A count of one for each basket that one item held out and that holds the other too."""
+        probes = pairs.withColumn("basket", F.explode(F.array_union("held_a", "held_b")))
         holds_a = F.array_contains("held_a", F.col("basket"))
         sought = F.when(holds_a, F.col("item_b")).otherwise(F.col("item_a"))
         found = probes.withColumn("item", sought).join(self._in_large, ["basket", "item"])
-        return found.groupBy(*_PAIR).agg((F.max("together") + F.count("*")).alias("together"))
+        return found.select(*_PAIR, F.lit(1))
