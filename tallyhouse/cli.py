@@ -1,7 +1,7 @@
 """Run the warehouse's jobs from a shell or a scheduler."""
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,15 @@ from tallyhouse.streaming.catalog import STREAMS, stream_job
 # The exit status of a strict refresh that found nulls; 1 is a crash and 2 a usage error.
 REFUSED = 3
 
+_LOCATIONS = {
+    "source": "a folder of Parquet tables, csv:FOLDER, a jdbc: address, or a stored database",
+    "database": "where the database is",
+    "warehouse": "the warehouse's folder",
+    "store": "the folder of a database or warehouse",
+    "inbox": "a folder with a subfolder of arriving Parquet files per table",
+    "output": "a new folder for the result",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Runs one command and returns its exit status."""
@@ -141,7 +150,7 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for location in locations:
-            sub.add_argument(f"--{location}", required=True)
+            sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return sub
 
     command(setup_source, "source", "database")
@@ -175,7 +184,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--output", help=to_parquet)
 
     sub = command(query, "source")
-    sub.add_argument("name", choices=catalog.all_queries(), metavar="name", help="%(choices)s")
+    queries = catalog.all_queries()
+    sub.epilog = "queries:\n" + "\n".join(f"  {n}\n      {q.__doc__}" for n, q in queries.items())
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     sub.add_argument("--output", help=to_parquet)
 
     sub = command(export, "warehouse", "database")
