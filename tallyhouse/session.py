@@ -19,6 +19,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A task that holds a third of a join costs more than the shuffle that splitting it may add.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Order lines compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A merge or micro-batch runs more distinct plans than the default of 100 would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
