@@ -4,14 +4,20 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tallyhouse.analytics import queries
+from tallyhouse import LiveWarehouse
+from tallyhouse.analytics import queries, sketches
+from tallyhouse.model import operational as op
 from tallyhouse.plain_sql import over_warehouse
-from tests.support import run_sql
+from tallyhouse.sources.tables import Overlay
+from tests.support import run_sql, tuples
+
+# Columns that must not be null for a sale to count, whatever they hold.
+FILLER_COLUMNS = ["quantity_ordered", "price_each", "customer_name", "city", "country"]
+FILLER_COLUMNS += ["sales_rep_employee_number"]
 
 
 @pytest.fixture(params=["large", "awkward"])
 def folder(request, data_dir, extracts):
-    """The large business fills the sketches beyond the size up to which they are exact."""
     return str(data_dir / "sf0.1") if request.param == "large" else extracts["awkward"]
 
 
@@ -69,3 +75,22 @@ def test_frequent_products(spark, folder):
         sales, count = truth[key]
         assert count >= 0.003 * sales
         assert estimate == (sales, pytest.approx(count, abs=0.001 * sales))
+
+
+def test_estimates_hold_with_more_products_and_customers_than_a_sketch_can_list(spark, shop):
+    sales = spark.range(200_000, numPartitions=4).selectExpr(
+        "id AS order_number",
+        "id % 70000 AS customer_number",
+        "date_add(DATE '2025-01-01', int(id % 90)) AS order_date",
+        "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 400 = 1 THEN 'less' ELSE string(id) END"
+        " AS product_code",
+        *(f"1 AS {name}" for name in FILLER_COLUMNS),
+    )
+    tables = {table: table.conform(sales) for table in (op.ORDER_HEADERS, op.ORDERDETAILS)}
+    tables[op.CUSTOMERS] = op.CUSTOMERS.conform(sales).distinct()
+    warehouse = LiveWarehouse(Overlay(shop, tables))
+
+    frequent = tuples(sketches.frequent_products(warehouse))
+    assert frequent == [(2025, "often", 200_000, pytest.approx(1000, abs=200))]
+    estimates = sketches.estimate_office_customers(sketches.sketch_office_customers(warehouse))
+    assert tuples(estimates)[0] == ("O1", "2025", 90, pytest.approx(70_000, rel=0.05))
