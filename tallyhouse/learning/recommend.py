@@ -9,9 +9,10 @@ is exactly that of scoring everything.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import splittable, sum_by, sum_by_attributes, union_all
 from tallyhouse.operators.ranking import running_totals, top_rows
 from tallyhouse.plans.warehouse import Warehouse
@@ -40,8 +41,9 @@ def recommendations(
     order = [F.desc("buyers"), "product_key"]
     charts = running_totals(entries, order, per=["chart"], position=F.lit(1))
 
-    read = _positions_to_read(_tastes(bought, sold), count).join(charts, ["chart", "position"])
-    scored = read.select(*bought.columns, (F.col("liking") * F.col("buyers")).alias("score"))
+    tastes = _with_floor(_tastes(bought, sold).withColumn("depth", F.col("own") + count), charts)
+    read = _positions_to_read(tastes).join(charts, ["chart", "position"])
+    scored = read.where(_score() >= F.col("floor")).select(*bought.columns, _score().alias("score"))
     # A product can come from two charts; the one of its own line carries the true liking.
     judged = union_all([scored, bought]).groupBy(*bought.columns)
     judged = judged.agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("new"))
@@ -62,10 +64,24 @@ def _tastes(bought: DataFrame, sold: DataFrame) -> DataFrame:
     return union_all([per_line.join(shares, "chart").withColumn("liking", liking), overall])
 
 
-def _positions_to_read(tastes: DataFrame, count: int) -> DataFrame:
-    """A chart's first ``own + count`` positions hold at least ``count`` products not yet bought."""
-    depth = F.col("own") + count
-    pieces = tastes.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
-    end = F.least(F.col("start") + (_PIECE - 1), depth)
+def _score() -> Column:
+    return F.col("liking") * F.col("buyers")
+
+
+def _with_floor(tastes: DataFrame, charts: DataFrame) -> DataFrame:
+    """Adds a ``floor`` that all of a customer's recommendations are sure to reach.
+
+    A chart's first ``depth`` positions hold enough products that the customer lacks, and each of
+    them scores at least what the last does. Anything below the best such score needn't be kept.
+    """
+    last = tastes.withColumn("position", F.col("depth")).join(charts, ["chart", "position"], "left")
+    floor = or_zero(F.max(_score()).over(Window.partitionBy("customer_key")))
+    return last.select(*tastes.columns, floor.alias("floor"))
+
+
+def _positions_to_read(tastes: DataFrame) -> DataFrame:
+    """One row for each ``position`` from 1 to ``depth``."""
+    pieces = tastes.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PIECE))))
+    end = F.least(F.col("start") + (_PIECE - 1), "depth")
     spread = pieces.repartition("customer_key", "start")
     return spread.withColumn("position", F.explode(F.sequence("start", end)))
