@@ -39,13 +39,13 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     those few edges go through the component search, however common a placeholder phone may be.
     """
 
-    def attach(rows: DataFrame, per_value: DataFrame, on: str) -> DataFrame:
-        return look_up(rows, splittable(per_value), on, ["customer_number"], "left")
+    def attach(rows: DataFrame, per_value: DataFrame, on: str, usage: DataFrame) -> DataFrame:
+        return look_up(rows, splittable(per_value), on, ["customer_number"], "left", usage)
 
-    name = ["customer_name", "postal_code"]
-    phones = _shared_values(customers, ["phone"]).withColumnRenamed("least", "by_phone")
-    names = _shared_values(customers, name).withColumnRenamed("least", "by_name")
-    accounts = attach(customers, phones, "phone").join(splittable(names), name, "left")
+    links = {"phone": _link("phone"), "name": _link("customer_name", "postal_code")}
+    accounts = linked = customers.withColumns(links)
+    for link in links:
+        accounts = attach(accounts, _shared_values(linked, link), link, usage=linked)
     accounts = materialize(accounts.select("customer_number", "by_phone", "by_name"))
     components = connected_components(accounts.select("by_phone", "by_name"))
 
@@ -53,16 +53,21 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     nodes = placed.groupBy("node").count().join(components, "node", "left")
     nodes = nodes.withColumn("group_number", F.coalesce("component", "node"))
     sizes = nodes.groupBy("group_number").agg(F.sum("count").alias("group_size"))
-    grouped = attach(placed, nodes.join(splittable(sizes), "group_number"), "node")
+    grouped = attach(placed, nodes.join(splittable(sizes), "group_number"), "node", usage=placed)
     return grouped.select("customer_number", "group_number", "group_size")
 
 
-def _shared_values(customers: DataFrame, columns: list[str]) -> DataFrame:
-    """Non-empty values of ``columns`` that several accounts hold, with the ``least`` account."""
-    for column in columns:
-        customers = customers.where(F.col(column) != "")
-    groups = customers.groupBy(*columns).agg(
-        F.min("customer_number").alias("least"), F.count("*").alias("accounts")
+def _link(*columns: str) -> Column:
+    """One text that is equal just when all ``columns`` are; null if any is null or empty."""
+    values = F.array(*columns)
+    return F.when(F.forall(values, lambda value: value != ""), F.to_json(values))
+
+
+def _shared_values(customers: DataFrame, link: str) -> DataFrame:
+    """The values of ``link`` that several accounts hold, with the least one as ``by_<link>``."""
+    groups = customers.where(F.isnotnull(link)).groupBy(link)
+    groups = groups.agg(
+        F.min("customer_number").alias(f"by_{link}"), F.count("*").alias("accounts")
     )
     return groups.where(F.col("accounts") > 1).drop("accounts")
 

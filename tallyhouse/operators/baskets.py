@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import splittable, sum_by
+from tallyhouse.operators.joins import look_up, splittable, sum_by
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -28,8 +28,9 @@ class Baskets:
         rows = materialize(rows)
         sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
         self._large = materialize(sizes.where(F.col("size") > block_size))
-        self._in_large = materialize(rows.join(self._large, "basket").distinct())
-        small = rows.join(self._large, "basket", "left_anti").groupBy("basket")
+        sized = look_up(rows, self._large, "basket", ["item"], "left")
+        self._in_large = materialize(sized.where(F.isnotnull("size")).distinct())
+        small = sized.where(F.isnull("size")).groupBy("basket")
         self._small = materialize(small.agg(F.sort_array(F.collect_set("item")).alias("items")))
 
     def count(self) -> int:

@@ -8,7 +8,7 @@ size rather than with its diameter.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import look_up, splittable
 from tallyhouse.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges), usage=edges))
     return edges.toDF("node", "component")
 
 
@@ -31,13 +31,16 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Moves the lower end of each edge to that end's least neighbour."""
-    moved = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    moved = look_up(edges, _least_neighbours(edges).toDF("low", "least"), "low", ["high"], "left")
+    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connects each node and all its lower neighbours to the least of those."""
-    joined = edges.join(_least_neighbours(edges), "high")
+def _small_star(edges: DataFrame, usage: DataFrame) -> DataFrame:
+    """Connects each node and all its lower neighbours to the least of those.
+
+    ``usage`` is a stored edge list with the same higher ends, in which hubs are cheaper to find.
+    """
+    joined = look_up(edges, _least_neighbours(edges), "high", ["low"], usage=usage)
     other_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(other_end.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -2,7 +2,7 @@
 
 Both operators use pointer doubling: every pass makes each node look twice as far ahead. A chain
 of depth d takes about log2(d) passes over one row per node, and no (ancestor, descendant) pairs
-are ever listed.
+are ever listed. The nodes soon all look at the same few tops, so every such lookup is salted.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import splittable, sum_by
+from tallyhouse.operators.joins import look_up, splittable, sum_by
 from tallyhouse.sources.scratch import materialize
 
 TOP, BROKEN, LOOP = "top", "broken", "loop"
@@ -24,7 +24,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     one whose parent is unknown, and ``loop``, with no end or depth, if it never ends.
     """
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("goes_on"))
-    state = nodes.join(known, "parent", "left").select(
+    state = look_up(nodes, known, "parent", ["node"], "left").select(
         "node",
         F.when(F.isnull("parent"), TOP).when(F.isnull("goes_on"), BROKEN).alias("outcome"),
         F.when(F.col("goes_on"), F.col("parent")).otherwise(F.col("node")).alias("end"),
@@ -40,7 +40,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
             break
         unsettled_before = count
         ahead = state.toDF("end", "outcome", "next_end", "further")
-        advanced = unsettled.drop("outcome").join(ahead, "end")
+        advanced = look_up(unsettled.drop("outcome"), ahead, "end", ["node"])
         state = state.where(F.isnotnull("outcome")).union(
             advanced.select("node", "outcome", "next_end", F.col("depth") + F.col("further"))
         )
@@ -68,9 +68,10 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         reached_before = reached
 
     on_loop = state.where("reached").select("node", F.col("least").alias("loop"))
-    entering = state.select("node", "ahead").join(on_loop.toDF("ahead", "loop"), "ahead")
+    loops = on_loop.toDF("ahead", "loop")
+    entering = look_up(state.select("node", "ahead"), loops, "ahead", ["node"])
     loop_totals = sum_by(entering.join(nodes, "node"), ["loop"], measures)
-    shared = on_loop.join(splittable(loop_totals), "loop").select("node", *measures)
+    shared = look_up(on_loop, splittable(loop_totals), "loop", ["node"]).select("node", *measures)
     return state.where(~F.col("reached")).select("node", *measures).union(shared)
 
 
@@ -84,7 +85,7 @@ def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     pushed = sum_by(state, ["ahead"], measures).toDF("node", *(f"gained_{m}" for m in measures))
     pushed = pushed.withColumn("gained", F.lit(True))
     return (
-        state.join(beyond, "ahead", "left")
+        look_up(state, beyond, "ahead", ["node"], "left")
         .join(pushed, "node", "left")
         .select(
             "node",

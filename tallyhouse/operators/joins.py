@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # A key is hot if it holds at least one in this many rows of a sample.
 _MOST_HOT_KEYS = 50
 _SAMPLE_SHARE = 0.01
+# Salts reach tasks by hash. With just one per task, some tasks would get several and others none.
+_SALTS_PER_TASK = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -58,15 +60,17 @@ def look_up(
     Unless a side is small, hot keys are salted: their rows are dealt over all tasks by a hash of
     ``spread_by``, and their dimension rows are copied to each. Hot keys are found by sampling
     ``usage``, a cheaper table in which ``on`` is spread as it is in ``rows``. The sample decides
-    only where rows are joined, never which. Milder skew is left to adaptive execution.
+    only where rows are joined, never which. Without a hot key the join stays plain, so later steps
+    can reuse its partitioning, and milder skew is left to adaptive execution.
     """
     keys = (rows if usage is None else usage).select(on)
-    if fits_broadcast(dimension) or fits_broadcast(keys):
+    hot_keys = [] if fits_broadcast(dimension) or fits_broadcast(keys) else _hot_keys(keys)
+    if not hot_keys:
         return rows.join(dimension, on, how)
-    is_hot = F.col(on).isin(_hot_keys(keys))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot | F.isnull(on), F.pmod(F.hash(*spread_by), F.lit(tasks))).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    is_hot = F.col(on).isin([key for key in hot_keys if key is not None])
+    ways = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(is_hot | F.isnull(on), F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
     copies = dimension.withColumn("salt", salts)
     return rows.withColumn("salt", salt).join(copies, [on, "salt"], how).drop("salt")
 
@@ -92,6 +96,7 @@ def splittable(per_key: DataFrame) -> DataFrame:
 
 
 def _hot_keys(keys: DataFrame) -> list:
+    """The few values, null among them, that fill a large share of the one column of ``keys``."""
     sample = keys.toDF("key").sample(_SAMPLE_SHARE, seed=0)
     size, top = sample.select(F.count("*"), F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS})")).first()
-    return [key for key, count in top if key is not None and count * _MOST_HOT_KEYS >= size]
+    return [key for key, count in top if count * _MOST_HOT_KEYS >= size]

@@ -41,6 +41,11 @@ def with_rep_office(customers: DataFrame, employees: DataFrame) -> DataFrame:
     return look_up(customers, offices, rep, ["customer_number"], "left")
 
 
+def with_order(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Adds its order's columns to each line. A giant order's lines are spread over all tasks."""
+    return look_up(lines, orders, "order_number", ["product_code"], how)
+
+
 def as_dimension(rows: DataFrame, dimension: Table, *extra: str) -> DataFrame:
     """Renames, picks and types operational columns for ``dimension``."""
     return dimension.conform(rows.withColumnsRenamed(WAREHOUSE_NAMES), *extra)
@@ -60,7 +65,7 @@ def candidates(source: Tables, dimension: Table) -> DataFrame:
         case star.DIM_OFFICE:
             rows = read(operational.OFFICES)
         case star.DIM_ORDER_DETAILS:
-            rows = read(operational.ORDERDETAILS).join(order_stamps(source), "order_number")
+            rows = with_order(read(operational.ORDERDETAILS), order_stamps(source))
         case _:
             raise ValueError(f"{dimension.name} is not a dimension")
     return as_dimension(rows, dimension)
@@ -75,7 +80,7 @@ def screened(source: Tables, dimension: Table) -> DataFrame:
         return screen_nulls(candidates(source, dimension))
     lines = source.read(operational.ORDERDETAILS)
     orders = narrowed(order_stamps(source), lines.select("order_number"))
-    stamped = lines.join(orders.withColumn("has_order", F.lit(True)), "order_number", "left")
+    stamped = with_order(lines, orders.withColumn("has_order", F.lit(True)), "left")
     rejection = F.when(F.isnull("has_order"), NO_ORDER).otherwise(null_rejection(dimension.columns))
     return as_dimension(stamped, dimension, "has_order").select(
         *dimension.columns, rejection.alias(REJECTION)

@@ -150,7 +150,9 @@ class LiveWarehouse(Warehouse):
 
     def lines_with_customer(self) -> DataFrame:
         # Customers are looked up once per order rather than once per line.
-        return self._bare_lines().join(self.with_customer(self._stamps()), "order_number")
+        orders = self.with_customer(self._stamps())
+        usage = self.source.read(operational.ORDERDETAILS)
+        return look_up(self._bare_lines(), orders, "order_number", ["product_key"], usage=usage)
 
     def orders(self) -> DataFrame:
         # Summing first sends one row per order, not one per line, into the join.

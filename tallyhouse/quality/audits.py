@@ -22,7 +22,7 @@ def payment_dates(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """
     named = payments.withColumn("named", order_named_by("check_number"))
     dated = orders.select("order_number", "order_date")
-    same_order = F.col("named") == F.col("order_number")
+    dated = dated.withColumn("named", F.col("order_number"))
 
     days_off = F.datediff("payment_date", "order_date")
     finding = (
@@ -31,14 +31,14 @@ def payment_dates(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .when(days_off < 0, "early")
         .when(days_off > 0, "late")
     )
-    judged = named.join(dated, same_order, "left").select(
+    judged = look_up(named, dated, "named", ["customer_number", "check_number"], "left").select(
         "order_number",
         F.col("customer_number").alias("payer_number"),
         "check_number",
         finding.alias("finding"),
         days_off.alias("days_off"),
     )
-    unpaid = dated.join(named.select("named").distinct(), same_order, "left_anti")
+    unpaid = dated.join(named.select("named").distinct(), "named", "left_anti")
     unpaid = unpaid.select("order_number", F.lit("unpaid").alias("finding"))
     return union_all([judged.where(F.isnotnull("finding")), unpaid])
 
