@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio, total
+from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.functions.stock import LOW_STOCK, OUT_OF_STOCK, WATCH_OUT, stock_status
 from tallyhouse.model import star
 from tallyhouse.model.table import TOTAL
@@ -46,6 +46,31 @@ def stock_milestones(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stock_cover(warehouse: Warehouse, horizon_days: int = 90) -> DataFrame:
+    """How long each product's stock lasts at its recent pace, and how much to reorder.
+
+    The pace is that of the ``horizon_days`` up to the newest sale, net of returns, and
+    ``reorder_units`` makes up what is oversold and covers as many days again. ``days_of_cover`` is
+    null without recent demand. A status can't tell this: a healthy best seller may last a week.
+    """
+    days = materialize(sum_by(warehouse.lines(), ["product_key", "date_key"], ["quantity_ordered"]))
+    days = days.withColumn("age", F.datediff(days.select(F.max("date_key")).scalar(), "date_key"))
+    demand = days.groupBy("product_key").agg(
+        F.sum("quantity_ordered").alias("sold"),
+        F.sum(F.when(F.col("age") < horizon_days, F.col("quantity_ordered"))).alias("recent"),
+    )
+    remaining, recent = F.col("quantity_in_stock") - or_zero("sold"), or_zero("recent")
+    on_hand, expected = F.greatest(remaining, F.lit(0)), F.greatest(recent, F.lit(0))
+    position = warehouse.products().join(demand, "product_key", "left")
+    return position.select(
+        "product_key",
+        remaining.alias("remaining_stock"),
+        recent.alias("recent_units"),
+        ratio(on_hand * horizon_days, expected).alias("days_of_cover"),
+        F.greatest(expected - remaining, F.lit(0)).alias("reorder_units"),
+    )
+
+
 def revenue_concentration(warehouse: Warehouse) -> DataFrame:
     """All sold products by revenue, with the revenue and share that they and their betters hold."""
     totals = warehouse.totals(star.FACT_PRODUCT_SALES, ["product_key"])

@@ -67,6 +67,11 @@ def stock_threshold_dates(spark: SparkSession, location: str) -> DataFrame:
     return products.stock_milestones(LiveWarehouse.at(spark, location))
 
 
+def stock_days_of_cover(spark: SparkSession, location: str) -> DataFrame:
+    """How long each product's stock lasts at the pace of the last 90 days, and what to reorder."""
+    return products.stock_cover(LiveWarehouse.at(spark, location))
+
+
 def product_revenue_concentration(spark: SparkSession, location: str) -> DataFrame:
     """All sold products ranked by revenue, with a running total and share."""
     return products.revenue_concentration(LiveWarehouse.at(spark, location))
@@ -100,6 +105,12 @@ def settle_orders_oldest_first(spark: SparkSession, location: str) -> DataFrame:
     return receivables.settle_oldest_first(LiveWarehouse(source), source.read(PAYMENTS))
 
 
+def receivables_ageing(spark: SparkSession, location: str) -> DataFrame:
+    """What each debtor owes on orders up to 30, 60 and 90 days old, and on older ones."""
+    source = open_source(spark, location)
+    return receivables.ageing(LiveWarehouse(source), source.read(PAYMENTS))
+
+
 def reporting_chains(spark: SparkSession, location: str) -> DataFrame:
     """Where each employee's chain of managers ends, if it does."""
     return staff.management_chains(open_source(spark, location).read(EMPLOYEES))

@@ -8,6 +8,15 @@ from tallyhouse.model.table import TOTAL
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.scratch import materialize
+
+# Each ageing column with the first and last age in days that it holds; the oldest has no end.
+_AGE_BANDS = {
+    "days_0_30": (0, 30),
+    "days_31_60": (31, 60),
+    "days_61_90": (61, 90),
+    "days_over_90": (91, None),
+}
 
 
 def balances(warehouse: Warehouse, customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -37,6 +46,52 @@ def settle_oldest_first(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     by the interval that holds its own running total. To find it without pairing all orders with
     all payments, the debt is cut into as many equal buckets as the customer has payment days.
     """
+    days = _payment_days(payments)
+    settles = (
+        (F.col("payer") == F.col("customer_number"))
+        & (F.col("bucket") == _bucket("owed"))
+        & (F.col("paid_before") < F.col("owed"))
+        & (F.col("owed") <= F.col("paid_by"))
+    )
+    settled = _debts(warehouse, days).join(_intervals(days), settles, "left")
+    return settled.select(
+        "order_number",
+        "customer_number",
+        "order_total",
+        "open_amount",
+        F.col("payment_date").alias("settled_date"),
+    )
+
+
+def ageing(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    """Each debtor's open amount by the age of its orders, once payments went to the oldest first.
+
+    Ages are counted to the day of the newest order with a positive total.
+    """
+    debts = _debts(warehouse, _payment_days(payments))
+    debts = materialize(debts.select("customer_number", "date_key", "open_amount"))
+    age = F.datediff(debts.select(F.max("date_key")).scalar(), "date_key")
+
+    def open_within(first: int, last: int | None) -> Column:
+        in_band = F.col("age") >= first if last is None else F.col("age").between(first, last)
+        return or_zero(total(F.when(in_band, F.col("open_amount"))))
+
+    debtors = debts.where(F.col("open_amount") > 0).withColumn("age", age)
+    return debtors.groupBy("customer_number").agg(
+        F.count("*").alias("open_orders"),
+        F.min("date_key").alias("oldest_open_date"),
+        total("open_amount").alias("open_total"),
+        *(open_within(*ages).alias(name) for name, ages in _AGE_BANDS.items()),
+    )
+
+
+def _payment_days(payments: DataFrame) -> DataFrame:
+    received = payments.where((F.col("amount") > 0) & F.isnotnull("payment_date"))
+    return received.groupBy("customer_number", "payment_date").agg(total("amount").alias("paid"))
+
+
+def _debts(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """Each positive order, with what was ``owed`` up to and with it, and its ``open_amount``."""
     orders = warehouse.orders().where(F.col("total_revenue") > 0)
     orders = orders.select(
         "order_number",
@@ -44,8 +99,6 @@ def settle_oldest_first(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
         F.col("customer_key").alias("customer_number"),
         F.col("total_revenue").cast(TOTAL).alias("order_total"),
     )
-    received = payments.where((F.col("amount") > 0) & F.isnotnull("payment_date"))
-    days = received.groupBy("customer_number", "payment_date").agg(total("amount").alias("paid"))
 
     # An account's row has no date and so comes first. The running totals hand its figures on to
     # all the customer's orders, which saves a join on a key that may be very hot.
@@ -60,21 +113,8 @@ def settle_oldest_first(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
         paid_in_all="paid",
         payment_days="days",
     ).where(F.isnotnull("order_number"))
-
-    settles = (
-        (F.col("payer") == F.col("customer_number"))
-        & (F.col("bucket") == _bucket("owed"))
-        & (F.col("paid_before") < F.col("owed"))
-        & (F.col("owed") <= F.col("paid_by"))
-    )
     uncovered = F.greatest(F.col("owed") - F.col("paid_in_all"), F.lit(0))
-    return debts.join(_intervals(days), settles, "left").select(
-        "order_number",
-        "customer_number",
-        "order_total",
-        F.least(uncovered, "order_total").alias("open_amount"),
-        F.col("payment_date").alias("settled_date"),
-    )
+    return debts.withColumn("open_amount", F.least(uncovered, "order_total"))
 
 
 def _intervals(days: DataFrame) -> DataFrame:

@@ -77,3 +77,8 @@ def audit_uniform_price(spark: SparkSession, location: str) -> DataFrame:
 def reconcile_fact_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Each day's revenue in the order lines beside that in the four daily facts."""
     return reconciliation.daily_revenues(LiveWarehouse.at(spark, location))
+
+
+def explain_missing_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """The missing products, customers and offices that keep revenue out of the reports."""
+    return reconciliation.missing_dimension_rows(LiveWarehouse.at(spark, location))
