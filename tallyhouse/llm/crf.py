@@ -29,8 +29,8 @@ class Chain:
             best_false, best_true = max(stay_false, best_true), max(stay_true, best_false) + score
         label, labels = best_true >= best_false, []
         for choices in reversed(came_from_true):
-            labels.append(label)
-            label = choices[label]
+            labels.append(bool(label))
+            label = choices[labels[-1]]
         return labels[::-1]
 
 
@@ -49,7 +49,9 @@ def fit_chain(
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def log_loss(features: np.ndarray, labels: np.ndarray, lengths: Sequence[int], penalty: float) -> Loss:
+def log_loss(
+    features: np.ndarray, labels: np.ndarray, lengths: Sequence[int], penalty: float
+) -> Loss:
     """Negative log-likelihood and its gradient, as a function of weights and then stickiness."""
     lengths = np.asarray(lengths, np.int64)
     starts = np.cumsum(lengths) - lengths

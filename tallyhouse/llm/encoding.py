@@ -23,8 +23,8 @@ _SEPARATOR = "~"
 class Encoder:
     """Gives the same ids as the tokenizer, without added special tokens, truncation or padding.
 
-    A tokenizer that drops white space treats every word on its own. It is then called only for words
-    that this process hasn't seen lately, which is a small share of a corpus.
+    A tokenizer that drops white space treats every word on its own. It is then called only for
+    words that this process hasn't seen lately, which is a small share of a corpus.
     """
 
     def __init__(self, tokenizer_json: str):

@@ -50,8 +50,8 @@ def similarity_components(
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches.
 
-    Rows link by their texts alone, so repeated rows get equal results, and rows that merely share an
-    id stay apart. The component's id is null only if all its ids are.
+    Rows link by their texts alone, so repeated rows get equal results, and rows that merely share
+    an id stay apart. The component's id is null only if all its ids are.
     """
     labelled = _Corpus(docs, words, threshold, task_bytes).labelled_rows()
     return labelled.select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"))
@@ -60,7 +60,7 @@ def similarity_components(
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
-    """Keeps exactly one row of each component: that of the least doc_id, ties by a hash of the text.
+    """Keeps exactly one row of each component: that of the least doc_id, ties by text hash.
 
     Documents without words all stay, except that rows with the same id and text stay once.
     """
@@ -101,7 +101,7 @@ class _Corpus:
         self.tiling = Tiling(self.sets, exact, task_bytes // 16 + 1)
 
     def labelled_rows(self) -> DataFrame:
-        """``rows`` with ``n_shingles``, and the doc_id and text_key of their component's ``head``."""
+        """``rows`` with ``n_shingles``, and their component's ``head`` (doc_id, text_key)."""
         linked = self.tiling.components(neighbourhoods(self.sets))
         texts = self.texts.join(self.sets.select("node", "size"), "node")
         texts = materialize(

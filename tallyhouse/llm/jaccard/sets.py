@@ -47,7 +47,7 @@ def shingle_sets(texts: DataFrame, blocks: int, words: int, threshold: Fraction)
     """The ``size`` of each ``node``'s set, for rows of block, node and text.
 
     A set that may have a partner also gets its sorted ``shingles``, and ``rarest``: shared marks,
-    of which any partner has one. If that partner is no smaller, it is among the first ``n_leading``.
+    of which any partner has one. One that is no smaller has one of the first ``n_leading``.
     """
     ship_library(texts.sparkSession)
     shift = 64 - _MARK_BITS - (blocks - 1).bit_length()
@@ -79,7 +79,7 @@ def hashed_shingles(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending. A shorter text is one shingle."""
     split = split_words(pc.ascii_lower(texts))
     spellings = split.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    of_words = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[split.codes]
+    of_words = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[split.codes]
     sets = []
     for start, end in pairwise(split.offsets.tolist()):
         width = max(min(words, end - start), 1)

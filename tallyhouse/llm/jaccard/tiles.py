@@ -39,7 +39,7 @@ class Tiling:
     slice_shingles: int
 
     def links(self, members: DataFrame) -> DataFrame:
-        """Every similar pair once: nodes ``left`` and ``right``, ``overlap`` and ``combined`` size."""
+        """Each link once: nodes ``left`` and ``right``, ``overlap`` and ``combined`` size."""
         seats = self._seats(members).withColumns({"open": F.lit(True), "component": F.col("node")})
         return self._compare(seats, spanning=False)
 

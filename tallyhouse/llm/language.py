@@ -104,8 +104,8 @@ def fit_language_model(
     idf = _inverse_document_frequencies(rows)
 
     def cluster(texts: pa.Table) -> pa.Table:
-        vectors = [_unit_vector(_ngram_counts(t.as_py()), idf) for t in texts.sort_by("place")["text"]]
-        found = _spherical_k_means(vectors, centroids_per_language)
+        counts = (_ngram_counts(text.as_py()) for text in texts.sort_by("place")["text"])
+        found = _spherical_k_means([_unit_vector(c, idf) for c in counts], centroids_per_language)
         return pa.table({"lang": [texts["lang"][0].as_py()], "centroids": [found.tobytes()]})
 
     sample = _sample(rows, sizes, sample_per_language).groupBy("lang")
@@ -166,8 +166,8 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
 
 def _sample(rows: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
     """The ``limit`` texts of least hash per language. Only about twice as many are shuffled."""
-    rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([(2 * limit + 20) / n for n in sizes.values()]))
-    drawn = rows.withColumn("draw", uniform("text")).where(F.col("draw") < rates[F.col("lang")])
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    drawn = rows.withColumn("draw", uniform("text")).where(F.col("draw") * size < 2 * limit + 20)
     return top_rows(drawn.dropDuplicates(["lang", "draw"]), limit, ["draw"], per=["lang"])
 
 
@@ -220,7 +220,8 @@ def _ngram_counts(text: str) -> _Vector:
     if len(points) <= _CHUNK_CHARACTERS:
         features, counts = np.unique(_hashed_ngrams(points), return_counts=True)
         return _Vector(features.astype(np.intp), counts)
-    chunks = (points[i : i + _CHUNK_CHARACTERS + 2] for i in range(0, len(points), _CHUNK_CHARACTERS))
+    starts = range(0, len(points), _CHUNK_CHARACTERS)
+    chunks = (points[start : start + _CHUNK_CHARACTERS + 2] for start in starts)
     counts = sum(np.bincount(_hashed_ngrams(chunk), minlength=_FEATURES) for chunk in chunks)
     return _Vector(np.flatnonzero(counts), counts[counts > 0])
 

@@ -37,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
-    """As ``remove_repeated_lines``, but adds no column, and drops texts that lost all their words."""
+    """As ``remove_repeated_lines``, but adds no column and drops texts that lost every word."""
     rows = _with_cuts(docs, window)
     emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(WORD)
     rows = rows.where(~F.coalesce(emptied, F.lit(False)))

@@ -25,7 +25,7 @@ Weights = Callable[[DataFrame], DataFrame]
 
 
 def listed_weights(weights: Mapping[str, float], otherwise: float = 0.0) -> Weights:
-    """Weights by source name. Sources that aren't listed, and the null source, get ``otherwise``."""
+    """Weights by source name. Unlisted sources, and the null source, get ``otherwise``."""
     if min([otherwise, *weights.values()]) < 0:
         raise ValueError("weights must not be negative")
 
@@ -123,9 +123,9 @@ def plan_mix(
 def _targets(sources: DataFrame, share: float, max_copies: int) -> tuple[DataFrame, int]:
     """Each source's ``target`` in words, and the budget that they share.
 
-    A target is ``level * weight``, or the source's whole supply if that is less. Supposing that just
-    the k best supplied sources stay open gives a level that is too low unless the guess is right,
-    so the true level is the highest over all k.
+    A target is ``level * weight``, or the source's whole supply if that is less. Supposing that
+    just the k best supplied sources stay open gives a level that is too low unless the guess is
+    right, so the true level is the highest over all k.
     """
     supply = F.when(F.col("weight") > 0, F.col("source_size") * max_copies).otherwise(0)
     sources = materialize(sources.withColumn("supply", supply))

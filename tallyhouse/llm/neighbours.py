@@ -152,7 +152,7 @@ def _search_tile(
         return (vectors[rows] * queries[query]).sum(axis=1) / (norms[rows] * query_norms[query])
 
     asked, found, scores = [], [], []
-    for query, upper in enumerate(_upper_bounds(queries, stored, codec, confidence)):
+    for query, upper in enumerate(upper_bounds(queries, stored, codec, confidence)):
         others = np.flatnonzero(ids != query_ids[query])
         upper = upper[others]
         if len(others) > 4 * k:
@@ -169,7 +169,7 @@ def _search_tile(
     return pa.table(columns, names=["query_id", "query_hash", "vec_id", "score"])
 
 
-def _upper_bounds(
+def upper_bounds(
     queries: np.ndarray, stored: pa.Table, codec: Codec, confidence: float
 ) -> Iterator[np.ndarray]:
     """For each query in turn, the most that its cosine with each stored code is likely to be."""

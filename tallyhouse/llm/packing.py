@@ -78,7 +78,7 @@ def pack_documents(
     offset (in the window). Sequence ids are unique but not consecutive.
 
     Documents are cut where they exceed a window. A few more are cut at the end of a stream, until
-    at most ``max_padding`` of its room is unused or only one window is not full.
+    at most ``max_padding`` of its room is unused or no fewer windows could hold it.
 
     Each partition is first sorted by a hash, so a retried task builds the same windows whatever
     order its rows arrive in. A different partitioning gives different windows.
@@ -184,7 +184,9 @@ def _pack_partition(
         yield pa.RecordBatch.from_pylist(batch, _WINDOWS)
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[Piece]:
+def _tokenized(
+    batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int
+) -> Iterator[Piece]:
     end = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
         for rows in text_slices(batch["text"]):

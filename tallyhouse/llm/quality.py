@@ -9,6 +9,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,7 @@ _LINE_FEATURES = (
     "is_last",
 )
 _IS_REPEAT, _IS_STOCK = _LINE_FEATURES.index("is_repeat"), _LINE_FEATURES.index("is_stock")
+_IS_FIRST, _IS_LAST = _LINE_FEATURES.index("is_first"), _LINE_FEATURES.index("is_last")
 
 # A stock line is a short first or last line of at least this many, and this share of, distinct
 # texts. So there are at most 2 / share of them, which bounds the model.
@@ -105,7 +107,8 @@ def fit_line_model(
     sample = found.orderBy(F.xxhash64("features", "labels")).limit(sample_documents).toArrow()
     features, _ = from_binary(sample["features"], np.float64)
     labels, offsets = from_binary(sample["labels"], np.bool_)
-    chain = fit_chain(features.reshape(-1, len(_LINE_FEATURES)), labels, np.diff(offsets))
+    features = features.reshape(-1, len(_LINE_FEATURES))
+    chain = fit_chain(*_spliced(features, labels, offsets))
     return LineModel(chain, stock_lines)
 
 
@@ -154,6 +157,28 @@ def without_boilerplate() -> Column:
     return F.array_join(lines, "\n")
 
 
+def _spliced(
+    features: np.ndarray, labels: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The examples' features, labels and lengths, with a bad line set into every other good one.
+
+    Whole documents alone would teach the field that a line is always what its neighbours are.
+    """
+    chance = np.random.default_rng(0)
+    examples = [np.arange(start, end) for start, end in pairwise(offsets)]
+    bad_lines = [line for lines in examples if not labels[lines].any() for line in lines]
+    for number, lines in enumerate(examples):
+        if bad_lines and number % 2 and labels[lines].any():
+            bad_line = bad_lines[chance.integers(len(bad_lines))]
+            examples[number] = np.insert(lines, chance.integers(len(lines) + 1), bad_line)
+    lengths = np.array([len(lines) for lines in examples], np.int64)
+    order = np.concatenate([lengths[:0], *examples])
+    features, ends = features[order], np.cumsum(lengths)
+    features[:, [_IS_FIRST, _IS_LAST]] = 0
+    features[ends - lengths, _IS_FIRST] = features[ends - 1, _IS_LAST] = 1
+    return features, labels[order], lengths
+
+
 def _stock_lines(docs: DataFrame) -> frozenset[bytes]:
     edges = F.array(*(F.substring_index("text", "\n", side) for side in (1, -1)))
     lines = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(edges).alias("line"))
@@ -194,7 +219,7 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     """Whether each word lies in a three-word window that occurs again in its text."""
     covered = np.zeros(len(words.codes), bool)
     base = len(words.vocabulary)
-    for start, end in zip(words.offsets.tolist(), words.offsets[1:].tolist()):
+    for start, end in pairwise(words.offsets.tolist()):
         codes = words.codes[start:end].astype(np.int64)
         pairs = codes[:-2] * base + codes[1:-1]
         if base**3 >= 2**63:

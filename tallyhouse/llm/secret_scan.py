@@ -1,6 +1,6 @@
 """Finds credentials in texts, and weeds out false alarms with a random forest.
 
-Loose patterns propose candidates: long runs of key-like characters, and values after ``=`` or ``:``.
+Loose patterns propose candidates: long runs of key-like characters, and assigned values.
 A forest trained on labelled findings then judges each by its length, its character transitions, how
 much of it is dictionary words, the path it was found under, and its neighbouring words.
 
@@ -78,7 +78,7 @@ class SecretModel:
 
 
 def common_words(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
-    """A dictionary of the ``size`` most frequent short ASCII words in all ``text``, ties by name."""
+    """The ``size`` most frequent short ASCII words in all ``text``, ties by name."""
     ship_library(docs.sparkSession)
     counts = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word string, n long")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n"))

@@ -74,7 +74,7 @@ class TokenCounter(dict):
 
     def _count_merges(self, symbols: list[int | None]) -> int:
         merge_of = self._merges.get
-        heap = [(merge, at) for at, pair in enumerate(pairwise(symbols)) if (merge := merge_of(pair))]
+        heap = [(merge, at) for at, merge in enumerate(map(merge_of, pairwise(symbols))) if merge]
         heapify(heap)
         # One extra node closes the list at both ends, since position -1 is also the last.
         symbols = [*symbols, None]
@@ -125,7 +125,7 @@ def _tokenizer_splitter() -> pre_tokenizers.Split:
 
 
 def _byte_letters() -> list[str]:
-    """How vocabularies spell each byte: as itself if visible, else as the next letter from U+0100."""
+    """How vocabularies spell each byte: as itself if visible, else as a letter from U+0100 on."""
     spare = map(chr, range(256, 512))
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
