@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Runs all stages on the documents in ``sf_dir``. Each is stored before the next one reads it."""
+    """Runs all stages on the documents in ``sf_dir``. Each is stored before the next reads it."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
