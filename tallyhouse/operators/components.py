@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up, splittable
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), usage=edges))
+        edges = supersede(edges, _small_star(_large_star(edges), usage=edges))
     return edges.toDF("node", "component")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import look_up, splittable, sum_by
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, supersede
 
 TOP, BROKEN, LOOP = "top", "broken", "loop"
 
@@ -32,18 +32,16 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     )
     # A chain that ends settles at least one more node in every pass, so a pass that settles none
     # leaves only loops.
-    unsettled_before = None
+    state, unsettled_before = materialize(state), None
     while True:
-        state = materialize(state)
         unsettled = state.where(F.isnull("outcome"))
         if (count := unsettled.count()) in (0, unsettled_before):
             break
         unsettled_before = count
         ahead = state.toDF("end", "outcome", "next_end", "further")
         advanced = look_up(unsettled.drop("outcome"), ahead, "end", ["node"])
-        state = state.where(F.isnotnull("outcome")).union(
-            advanced.select("node", "outcome", "next_end", F.col("depth") + F.col("further"))
-        )
+        advanced = advanced.select("node", "outcome", "next_end", F.col("depth") + F.col("further"))
+        state = supersede(state, state.where(F.isnotnull("outcome")).union(advanced))
     ended = (F.when(F.isnotnull("outcome"), F.col(name)).alias(name) for name in ("end", "depth"))
     return state.select("node", F.coalesce("outcome", F.lit(LOOP)).alias("outcome"), *ended)
 
@@ -59,7 +57,7 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     # all their descendants. Once no label on a loop falls, each loop is labelled by its least node.
     reached_before = None
     while True:
-        state = materialize(_double(state, measures))
+        state = supersede(state, _double(state, measures))
         reached, relabelled = state.select(F.count_if("reached"), F.count_if("relabelled")).first()
         if reached == 0:
             return state.select("node", *measures)

@@ -7,18 +7,21 @@ true sizes for the joins that follow.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+# How to remove each table that this process made, and those of the innermost temporary block.
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_tables", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -42,18 +45,50 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, scratch_root(spark))
     name = folder.reserve("intermediate")
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(folder.remove, name)
-    rows.write.parquet(folder.url(name))
-    return spark.read.schema(rows.schema).parquet(folder.url(name))
+    try:
+        rows.write.parquet(folder.url(name))
+    except Exception:
+        folder.remove(name)
+        raise
+    table = spark.read.schema(rows.schema).parquet(folder.url(name))
+    _removers[table] = partial(folder.remove, name)
+    _note_temporary([table])
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Removes tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materializes the next pass of an iteration, and releases the ``table`` it was made from."""
+    following = materialize(rows)
+    release(table)
+    return following
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Removes the tables materialized inside the block when it ends."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+def temporary_tables() -> Iterator[list[DataFrame]]:
+    """Removes the tables materialized inside the block when it ends.
+
+    Tables that the block adds to the yielded list are spared, and pass to any enclosing block.
+    """
+    made, spared = [], []
+    token = _temporary.set(made)
+    try:
+        yield spared
+    finally:
+        _temporary.reset(token)
+        release(*set(made).difference(spared))
+        _note_temporary(spared)
+
+
+def _note_temporary(tables: list[DataFrame]) -> None:
+    if (made := _temporary.get()) is not None:
+        made.extend(tables)
 
 
 @cache
