@@ -51,9 +51,10 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
 
     placed = accounts.withColumn("node", F.coalesce("by_phone", "by_name", "customer_number"))
     nodes = placed.groupBy("node").count().join(components, "node", "left")
-    nodes = nodes.withColumn("group_number", F.coalesce("component", "node"))
+    nodes = materialize(nodes.withColumn("group_number", F.coalesce("component", "node")))
     sizes = nodes.groupBy("group_number").agg(F.sum("count").alias("group_size"))
-    grouped = attach(placed, nodes.join(splittable(sizes), "group_number"), "node", usage=placed)
+    nodes = materialize(look_up(nodes, splittable(sizes), "group_number", ["node"]))
+    grouped = look_up(placed, nodes, "node", ["customer_number"], "left")
     return grouped.select("customer_number", "group_number", "group_size")
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions.stock import LOW_STOCK, OUT_OF_STOCK, WATCH_OUT, stock
 from tallyhouse.model import star
 from tallyhouse.model.table import TOTAL
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.joins import splittable, sum_by
+from tallyhouse.operators.joins import look_up, sum_by
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.scratch import materialize
@@ -85,13 +85,11 @@ def revenue_concentration(warehouse: Warehouse) -> DataFrame:
 def bought_together(warehouse: Warehouse, min_orders: int = 5) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders, with their lift over chance."""
     orders = Baskets(warehouse.lines().select("order_number", "product_key").toDF("basket", "item"))
-    orders_of = splittable(orders.item_counts())
-    pairs = (
-        orders.frequent_pairs(min_orders)
-        .toDF("product_a", "product_b", "orders_together")
-        .join(orders_of.toDF("product_b", "orders_b"), "product_b")
-        .join(orders_of.toDF("product_a", "orders_a"), "product_a")
-    )
+    names = ["product_a", "product_b"]
+    found = pairs = orders.frequent_pairs(min_orders).toDF(*names, "orders_together")
+    for side in "ab":
+        orders_of = orders.item_counts().toDF(f"product_{side}", f"orders_{side}")
+        pairs = look_up(pairs, orders_of, f"product_{side}", names, usage=found)
     observed = F.col("orders_together").cast("double") * orders.count()
     lift = observed / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import splittable, sum_by, sum_by_attributes, union_all
+from tallyhouse.operators.joins import look_up, sum_by, sum_by_attributes, union_all
 from tallyhouse.operators.ranking import running_totals, top_rows
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.scratch import materialize
@@ -40,9 +40,14 @@ def recommendations(
     entries = sold.withColumn("chart", F.explode(F.array("chart", F.lit(_WHOLE_RANGE))))
     order = [F.desc("buyers"), "product_key"]
     charts = running_totals(entries, order, per=["chart"], position=F.lit(1))
-
-    tastes = _with_floor(_tastes(bought, sold).withColumn("depth", F.col("own") + count), charts)
-    read = _positions_to_read(tastes).join(charts, ["chart", "position"])
+    charts = materialize(charts.select(_entry("position"), "product_key", "buyers"))
+
+    # Every customer reads the head of the same few charts, so those entries are salted by customer.
+    tastes = _tastes(bought, sold).withColumn("depth", F.col("own") + count)
+    tastes = materialize(_with_floor(materialize(tastes), charts))
+    usage = _entries_to_read(_pieces(tastes))
+    wanted = _entries_to_read(_pieces(tastes).repartition("customer_key", "start"))
+    read = look_up(wanted, charts, "entry", ["customer_key"], usage=usage)
     scored = read.where(_score() >= F.col("floor")).select(*bought.columns, _score().alias("score"))
     # A product can come from two charts; the one of its own line carries the true liking.
     judged = union_all([scored, bought]).groupBy(*bought.columns)
@@ -56,12 +61,13 @@ def _tastes(bought: DataFrame, sold: DataFrame) -> DataFrame:
     purchases = bought.withColumn("own", F.lit(1))
     per_line = sum_by_attributes(purchases, sold, "product_key", ["customer_key", "chart"], ["own"])
     share = F.sum("buyers") / sold.select(F.sum("buyers")).scalar()
-    shares = splittable(sold.groupBy("chart").agg(share.alias("share")))
+    shares = materialize(sold.groupBy("chart").agg(share.alias("share")))
+    per_line = look_up(per_line, shares, "chart", ["customer_key"])
     liking = F.col("own") / F.col("share") + PRIOR_PURCHASES
     overall = sum_by(purchases, ["customer_key"], ["own"]).withColumns(
         {"chart": F.lit(_WHOLE_RANGE), "liking": F.lit(float(PRIOR_PURCHASES))}
     )
-    return union_all([per_line.join(shares, "chart").withColumn("liking", liking), overall])
+    return union_all([per_line.withColumn("liking", liking), overall])
 
 
 def _score() -> Column:
@@ -74,14 +80,22 @@ def _with_floor(tastes: DataFrame, charts: DataFrame) -> DataFrame:
     A chart's first ``depth`` positions hold enough products that the customer lacks, and each of
     them scores at least what the last does. Anything below the best such score needn't be kept.
     """
-    last = tastes.withColumn("position", F.col("depth")).join(charts, ["chart", "position"], "left")
+    last = look_up(tastes.select("*", _entry("depth")), charts, "entry", ["customer_key"], "left")
     floor = or_zero(F.max(_score()).over(Window.partitionBy("customer_key")))
     return last.select(*tastes.columns, floor.alias("floor"))
 
 
-def _positions_to_read(tastes: DataFrame) -> DataFrame:
-    """One row for each ``position`` from 1 to ``depth``."""
-    pieces = tastes.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PIECE))))
+def _entry(position: str) -> Column:
+    """One key for a position in a chart."""
+    return F.concat_ws(" ", position, "chart").alias("entry")
+
+
+def _pieces(tastes: DataFrame) -> DataFrame:
+    return tastes.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PIECE))))
+
+
+def _entries_to_read(pieces: DataFrame) -> DataFrame:
+    """One row for each chart ``entry`` of each piece, down to ``depth``."""
     end = F.least(F.col("start") + (_PIECE - 1), "depth")
-    spread = pieces.repartition("customer_key", "start")
-    return spread.withColumn("position", F.explode(F.sequence("start", end)))
+    positions = pieces.withColumn("position", F.explode(F.sequence("start", end)))
+    return positions.select("customer_key", "liking", "floor", _entry("position"))

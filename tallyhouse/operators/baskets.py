@@ -1,5 +1,7 @@
 """Exact counts of item pairs that share many baskets, whatever the size of a basket.
 
+Items in too few baskets to be in any frequent pair are dropped first.
+
 Listing the pairs of a basket is cheap only while it is small. Large baskets go through a prefix
 filter (Chaudhuri et al., ICDE 2006): a pair that shares k baskets must share one outside the k - 1
 largest of both items. Each item's k - 1 largest baskets therefore produce no pairs at all, and are
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import look_up, splittable, sum_by
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_tables
 
 # The most items whose pairs are listed in one step.
 BLOCK_SIZE = 32
@@ -21,46 +23,57 @@ _PAIR = ["item_a", "item_b"]
 
 
 class Baskets:
-    """Rows of (``basket``, ``item``), which may repeat, sorted into small and large baskets."""
+    """Rows of (``basket``, ``item``), which may repeat."""
 
     def __init__(self, rows: DataFrame, block_size: int = BLOCK_SIZE):
         self._block_size = block_size
-        rows = materialize(rows)
-        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
-        self._large = materialize(sizes.where(F.col("size") > block_size))
-        sized = look_up(rows, self._large, "basket", ["item"], "left")
-        self._in_large = materialize(sized.where(F.isnotnull("size")).distinct())
-        small = sized.where(F.isnull("size")).groupBy("basket")
-        self._small = materialize(small.agg(F.sort_array(F.collect_set("item")).alias("items")))
+        self._rows = materialize(rows.distinct())
+        self._item_counts = materialize(self._rows.groupBy("item").count())
 
     def count(self) -> int:
-        return self._small.select("basket").union(self._large.select("basket")).count()
+        return self._rows.select("basket").distinct().count()
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the ``count`` of baskets that hold it."""
-        items = self._in_large.select("item").union(self._small.select(F.explode("items")))
-        return items.groupBy("item").count()
+        return self._item_counts
 
     def frequent_pairs(self, minimum: int) -> DataFrame:
         """Pairs ``item_a`` < ``item_b`` that are ``together`` in at least ``minimum`` baskets."""
-        largest = top_rows(self._in_large, minimum - 1, [F.desc("size"), "basket"], per=["item"])
-        held_out = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("held")))
-        remaining = self._in_large.join(held_out, "item", "left")
-        remaining = remaining.where(~F.array_contains("held", F.col("basket")).eqNullSafe(True))
-
-        listed = self._pairs_of_small().union(self._pairs_by_tile(remaining))
-        hopeful = listed.groupBy(*_PAIR).agg(F.count("*").alias("together"))
-        for side in "ab":
-            item, held = f"item_{side}", f"held_{side}"
-            hopeful = hopeful.join(held_out.toDF(item, held), item, "left")
-            hopeful = hopeful.where(F.col("together") + or_zero(F.array_size(held)) >= minimum)
-        hopeful = materialize(hopeful)
-
-        counts = hopeful.select(*_PAIR, "together").union(self._shared_held_out(hopeful))
-        return sum_by(counts, _PAIR, ["together"]).where(F.col("together") >= minimum)
-
-    def _pairs_of_small(self) -> DataFrame:
-        firsts = self._small.select("items", F.posexplode("items").alias("index", "item_a"))
+        with temporary_tables() as spared:
+            in_small, in_large = self._by_basket_size(minimum)
+            largest = top_rows(in_large, minimum - 1, [F.desc("size"), "basket"], per=["item"])
+            held_out = largest.groupBy("item").agg(F.collect_list("basket").alias("held"))
+            held_out = materialize(held_out)
+            remaining = look_up(in_large, held_out, "item", ["basket"], "left")
+            remaining = remaining.where(~F.array_contains("held", F.col("basket")).eqNullSafe(True))
+            remaining = materialize(remaining.select("basket", "item"))
+
+            listed = self._pairs_of_small(in_small).union(self._pairs_by_tile(remaining))
+            counted = materialize(listed.groupBy(*_PAIR).agg(F.count("*").alias("together")))
+            hopeful = counted
+            for side in "ab":
+                item, held = f"item_{side}", f"held_{side}"
+                hopeful = look_up(hopeful, held_out.toDF(item, held), item, _PAIR, "left", counted)
+                hopeful = hopeful.where(F.col("together") + or_zero(F.array_size(held)) >= minimum)
+            hopeful = materialize(hopeful)
+
+            probed = self._shared_held_out(hopeful, in_large)
+            totals = sum_by(hopeful.select(*_PAIR, "together").union(probed), _PAIR, ["together"])
+            spared.append(materialize(totals.where(F.col("together") >= minimum)))
+        return spared[0]
+
+    def _by_basket_size(self, minimum: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of items in at least ``minimum`` baskets: in small baskets, and in large."""
+        common = self._item_counts.where(F.col("count") >= minimum).select("item")
+        rows = materialize(look_up(self._rows, common, "item", ["basket"]))
+        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
+        large = materialize(sizes.where(F.col("size") > self._block_size))
+        sized = look_up(rows, large, "basket", ["item"], "left")
+        return sized.where(F.isnull("size")), materialize(sized.where(F.isnotnull("size")))
+
+    def _pairs_of_small(self, rows: DataFrame) -> DataFrame:
+        baskets = rows.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        firsts = baskets.select("items", F.posexplode("items").alias("index", "item_a"))
         later = F.slice("items", F.col("index") + 2, F.size("items"))
         return firsts.select("item_a", F.explode(later).alias("item_b"))
 
@@ -68,7 +81,7 @@ class Baskets:
         """Hashes each basket into blocks, and pairs every two blocks in a group of their own."""
         needed = F.ceil(F.count("*") / self._block_size).alias("blocks")
         blocks = (
-            rows.join(splittable(rows.groupBy("basket").agg(needed)), "basket")
+            look_up(rows, splittable(rows.groupBy("basket").agg(needed)), "basket", ["item"])
             .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
             .agg(F.collect_list("item").alias("items"))
         )
@@ -84,10 +97,11 @@ class Baskets:
         once = F.col("two_blocks") | (F.col("x") < F.col("y"))
         return pairs.where(once).select(F.least("x", "y"), F.greatest("x", "y")).toDF(*_PAIR)
 
-    def _shared_held_out(self, pairs: DataFrame) -> DataFrame:
+    def _shared_held_out(self, pairs: DataFrame, in_large: DataFrame) -> DataFrame:
         """A count of one for each basket that one item held out and that holds the other too."""
         probes = pairs.withColumn("basket", F.explode(F.array_union("held_a", "held_b")))
         holds_a = F.array_contains("held_a", F.col("basket"))
         sought = F.when(holds_a, F.col("item_b")).otherwise(F.col("item_a"))
-        found = probes.withColumn("item", sought).join(self._in_large, ["basket", "item"])
-        return found.select(*_PAIR, F.lit(1))
+        row = F.to_json(F.struct("basket", "item")).alias("row")
+        probes = probes.withColumn("item", sought).select(*_PAIR, row)
+        return look_up(probes, in_large.select(row), "row", _PAIR).select(*_PAIR, F.lit(1))

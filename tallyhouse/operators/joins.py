@@ -1,16 +1,24 @@
 """Joins that look at the size of their sides before choosing a way."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A key is hot if it holds at least one in this many rows of a sample.
-_MOST_HOT_KEYS = 50
+# A key is hot if it holds a task's fair share of a sample, or one row in this many if that is less.
+_LEAST_TASKS = 50
+_LEAST_SAMPLED_ROWS = 4
 _SAMPLE_SHARE = 0.01
 # Salts reach tasks by hash. With just one per task, some tasks would get several and others none.
 _SALTS_PER_TASK = 16
+_MOST_RANGES = 32
+# 5 to 14 October 1582. As the bound of a pushed filter, Spark moves such a date to the 15th.
+_SKIPPED_DAYS = range(-141_437, -141_427)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -30,20 +38,26 @@ def sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
 
 
 def sum_by_attributes(
-    rows: DataFrame, dimension: DataFrame, on: str, keys: Sequence[str], measures: Sequence[str]
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Sums ``measures`` per ``keys``, some of which are columns of ``dimension``.
 
-    ``on`` is unique in ``dimension``, and rows that it lacks are left out. A small dimension is
-    broadcast, so only the final totals are shuffled. Otherwise the rows are first summed per
-    ``on``, and a best seller or key account reaches the join as a few rows instead of millions.
+    ``on`` is unique in ``dimension``, and rows that it lacks are left out unless ``how`` is
+    ``left``. A small dimension is broadcast, so only the final totals are shuffled. Otherwise the
+    rows are first summed per ``on``, and a best seller or key account reaches the join as a few
+    rows instead of millions.
     """
     attributes = [key for key in keys if key != on and key in dimension.columns]
     own_keys = [key for key in keys if key != on and key not in attributes]
     dimension = dimension.select(on, *attributes)
     if on not in keys and fits_broadcast(dimension):
-        return sum_by(rows.join(F.broadcast(dimension), on), keys, measures)
-    totals = sum_by(rows, [on, *own_keys], measures).join(dimension, on)
+        return sum_by(rows.join(F.broadcast(dimension), on, how), keys, measures)
+    totals = sum_by(rows, [on, *own_keys], measures).join(dimension, on, how)
     return totals.select(*keys, *measures) if on in keys else sum_by(totals, keys, measures)
 
 
@@ -57,22 +71,52 @@ def look_up(
 ) -> DataFrame:
     """An inner or left join to ``dimension``, for rows that can't be summed first.
 
-    Unless a side is small, hot keys are salted: their rows are dealt over all tasks by a hash of
-    ``spread_by``, and their dimension rows are copied to each. Hot keys are found by sampling
-    ``usage``, a cheaper table in which ``on`` is spread as it is in ``rows``. The sample decides
-    only where rows are joined, never which. Without a hot key the join stays plain, so later steps
-    can reuse its partitioning, and milder skew is left to adaptive execution.
+    Unless a side is small, hot keys are salted: their rows are dealt by a hash of ``spread_by``
+    over as many tasks as their share calls for, and their dimension rows are copied to each. Hot
+    keys are found by sampling ``usage``, a cheaper table in which ``on`` is spread as it is in
+    ``rows``. The sample decides only where rows are joined, never which. Without a hot key the join
+    stays plain, so later steps can reuse its partitioning.
     """
     keys = (rows if usage is None else usage).select(on)
-    hot_keys = [] if fits_broadcast(dimension) or fits_broadcast(keys) else _hot_keys(keys)
+    hot_keys = {} if fits_broadcast(dimension) or fits_broadcast(keys) else _hot_keys(keys)
     if not hot_keys:
         return rows.join(dimension, on, how)
-    is_hot = F.col(on).isin([key for key in hot_keys if key is not None])
-    ways = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot | F.isnull(on), F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    copies = dimension.withColumn("salt", salts)
-    return rows.withColumn("salt", salt).join(copies, [on, "salt"], how).drop("salt")
+    tiers = (F.when(_is_any(F.col(on), values), ways) for ways, values in hot_keys.items())
+    ways = F.coalesce(*tiers, F.lit(1))
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), ways))
+    return salted.join(copies, [on, "salt"], how).drop("salt")
+
+
+def within_reach(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table``, filtered to a few ranges that hold all values of the first column of ``keys``.
+
+    Unlike a join, ranges of numbers or dates reach the scan, where Parquet's statistics or a
+    database's index skip nearly everything for a small batch. Text keys filter nothing.
+    """
+    name, kind = keys.columns[0], keys.schema[0].dataType
+    if not isinstance(kind, T.IntegralType | T.DateType) or fits_broadcast(table):
+        return table
+    is_date = isinstance(kind, T.DateType)
+    number = F.unix_date(name) if is_date else F.col(name)
+    least, most = keys.agg(F.min(number), F.max(number)).first()
+    if least is None:
+        return table.limit(0)
+    stretch = F.floor(number / float((most - least) // _MOST_RANGES + 1))
+    ranges = keys.where(F.isnotnull(name)).groupBy(stretch).agg(F.min(number), F.max(number))
+
+    def between(low: int, high: int) -> Column:
+        if not is_date:
+            return F.col(name).between(low, high)
+        low -= 10 * (low in _SKIPPED_DAYS)
+        return F.col(name).between(*(F.date_from_unix_date(F.lit(day)) for day in (low, high)))
+
+    return table.where(reduce(or_, (between(low, high) for _, low, high in ranges.collect())))
+
+
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that match one of ``keys``, reading only what is within their reach."""
+    return within_reach(table, keys).join(keys, keys.columns, "left_semi").select(*table.columns)
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -95,8 +139,22 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
-def _hot_keys(keys: DataFrame) -> list:
-    """The few values, null among them, that fill a large share of the one column of ``keys``."""
+def _hot_keys(keys: DataFrame) -> dict[int, list]:
+    """The hot values of the one column of ``keys``, null among them, by number of salts."""
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(tasks, _LEAST_TASKS)
+    # The sketch must track several times as many values as it reports, and allows a million.
+    sketch = f"approx_top_k(key, {min(most, 10**6)}, {min(max(10 * most, 10**4), 10**6)})"
     sample = keys.toDF("key").sample(_SAMPLE_SHARE, seed=0)
-    size, top = sample.select(F.count("*"), F.expr(f"approx_top_k(key, {_MOST_HOT_KEYS})")).first()
-    return [key for key, count in top if count * _MOST_HOT_KEYS >= size]
+    size, top = sample.select(F.count("*"), F.expr(sketch)).first()
+    hot_keys = defaultdict(list)
+    for key, count in top:
+        if count * most >= size and count >= _LEAST_SAMPLED_ROWS:
+            salts = math.ceil(_SALTS_PER_TASK * tasks * count / size)
+            hot_keys[1 << salts.bit_length()].append(key)
+    return hot_keys
+
+
+def _is_any(column: Column, values: list) -> Column:
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed

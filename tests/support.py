@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,7 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -80,8 +82,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_same_warehouse(actual: Snapshot, expected: Snapshot, tables=star.WAREHOUSE_TABLES):
-    """Equal rows in every table, apart from ``fact_id``, which need only be unique."""
+    """Equal rows and rejects in every table, apart from ``fact_id``, which need only be unique."""
     for table in tables:
+        if table in star.RELOADED_DIMENSIONS:
+            assert_same_rows(actual.rejects(table).toArrow(), expected.rejects(table).toArrow())
+        if table is star.DIM_ORDER_DETAILS:
+            assert actual.date_span(table) == expected.date_span(table)
         found, wanted = (version.read(table).toArrow() for version in (actual, expected))
         if table in star.DAILY_FACTS:
             assert len(set(found[star.FACT_ID].to_pylist()) - {None}) == found.num_rows
@@ -106,6 +112,31 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], None]):
+    """Shows ``watch`` every DataFrame that is about to be written as Parquet."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        watch(writer._df)
+        return write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
+
+
+@contextmanager
+def written_scans(spark: SparkSession):
+    """Lists the file scans behind every write, planned as if all tables were large."""
+    scans = []
+    with (
+        settings(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "5000"}),
+        watching_writes(lambda rows: scans.extend(re.findall("FileScan.*", plan_of(rows)))),
+    ):
+        yield scans
+
+
 def _typed(value, kind: T.DataType):
     if value is None:
         return None

@@ -1,23 +1,25 @@
 """With half of all rows on one key, no task may get them all, even without adaptive execution."""
 
 from collections import Counter
+from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import LiveWarehouse
-from tallyhouse.analytics import customers
+from tallyhouse.analytics import customers, products
+from tallyhouse.learning import recommend
 from tallyhouse.model import operational as op
 from tallyhouse.model import star
-from tallyhouse.operators import hierarchy
+from tallyhouse.operators import baskets, hierarchy
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans import dimensions
 from tallyhouse.quality import audits
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Overlay
-from tests.support import NO_BROADCAST, plan_of, settings, tuples
+from tests.support import NO_BROADCAST, plan_of, settings, tuples, watching_writes
 
 ROWS = 20_000
 HALF = ROWS // 2
@@ -33,22 +35,34 @@ def plain_shuffles(spark):
 
 
 @pytest.fixture
-def written_shares(monkeypatch):
-    """The largest task's share of each scratch table that the iterative jobs write."""
+def written_shares():
+    """The largest task's share of each sizeable table that is written."""
     shares = []
+    with watching_writes(lambda rows: shares.append(largest_share(rows, among=HALF))):
+        yield shares
 
-    def measured(rows):
-        shares.append(largest_share(rows))
-        return materialize(rows)
 
-    for module in (hierarchy, customers):
-        monkeypatch.setattr(module, "materialize", measured)
+@pytest.fixture
+def joined_shares(monkeypatch):
+    """The largest task's share of the sizeable lookups, by their key."""
+    shares = {}
+
+    def measured(rows, dimension, on, *arguments, **options):
+        joined = look_up(rows, dimension, on, *arguments, **options)
+        shares[on] = max(shares.get(on, 0), largest_share(joined, among=HALF // 2))
+        return joined
+
+    for module in (baskets, customers, products, recommend):
+        monkeypatch.setattr(module, "look_up", measured)
     return shares
 
 
-def largest_share(rows) -> float:
-    per_task = Counter(tuples(rows.select(F.spark_partition_id())))
-    return max(per_task.values()) / per_task.total()
+def largest_share(rows, among: int = 1) -> float:
+    """Zero if there are fewer rows than ``among``."""
+    # Every column is used, so that no join can be optimized away.
+    located = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*rows.columns))
+    per_task = Counter(located.toArrow()["task"].to_pylist())
+    return max(per_task.values()) / per_task.total() if per_task.total() >= among else 0
 
 
 def generated(spark, **columns: str):
@@ -139,5 +153,40 @@ def test_a_salted_hub_keeps_its_component_whole(spark, hub):
 
 def test_salted_baskets_keep_their_pairs(spark):
     few = spark.range(2).selectExpr("9L AS basket", "id AS item")
-    baskets = Baskets(generated(spark, basket="id % 2", item="id DIV 2").union(few))
-    assert tuples(baskets.frequent_pairs(3)) == [(0, 1, 3)]
+    salted = Baskets(generated(spark, basket="id % 2", item="id DIV 2").union(few))
+    assert tuples(salted.frequent_pairs(3)) == [(0, 1, 3)]
+
+
+def test_with_many_tasks_a_key_of_a_hundredth_is_hot(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 80 = 0, 0, id) AS key", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "250"}):
+        joined = look_up(rows, spark.range(200_000).toDF("key"), "key", ["id"])
+        assert largest_share(joined) < 2 / 250
+
+
+def test_one_long_chain_of_linked_accounts(spark, joined_shares):
+    accounts = generated(
+        spark,
+        customer_number="id",
+        phone="string(id DIV 2)",
+        customer_name=f"string({KEY})",
+        postal_code="'1'",
+    )
+    assert tuples(customers.duplicate_groups(accounts).select("group_size").distinct()) == [(ROWS,)]
+    assert 0 < joined_shares["group_number"] < FAIR_SHARE
+
+
+def test_a_best_seller_in_every_order(spark, joined_shares):
+    lines = generated(spark, order_number="id DIV 2", product_key="if(id % 2 = 0, 0, id % 10000)")
+    pairs = products.bought_together(SimpleNamespace(lines=lambda: lines), min_orders=2)
+    assert tuples(pairs.groupBy("product_a", "orders_together").count()) == [(0, 2, HALF // 2)]
+    assert all(0 < joined_shares[key] < FAIR_SHARE for key in ("item", "item_a", "product_a"))
+
+
+def test_every_customer_reads_the_same_chart(spark, joined_shares):
+    bought = "string(if(id % 3 = 0, id % 7, 0))"
+    lines = generated(spark, customer_key="id", product_key=bought, date_key="DATE '2024-01-01'")
+    catalogue = spark.range(7).selectExpr("string(id) AS product_code", "'Tools' AS product_line")
+    warehouse = SimpleNamespace(lines=lambda: lines)
+    assert recommend.recommendations(warehouse, catalogue, date(2025, 1, 1), 1).count() == ROWS
+    assert all(0 < joined_shares[key] < FAIR_SHARE for key in ("chart", "entry"))
