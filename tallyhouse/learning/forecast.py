@@ -2,29 +2,32 @@
 
 Each line has its own growth and season, drawn towards those of the whole business. The pull is
 worth a fixed number of units, so it steadies a small line and hardly moves a large one.
+
+All history counts, old years less than recent ones. A month in which the business sold nothing at
+all, or that lies before a line's launch, is unobserved rather than a month without demand.
 """
 
-from collections import Counter
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lookup import integer_array
 from tallyhouse.functions.money import or_zero
 from tallyhouse.model import star
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.scratch import materialize
 
-HISTORY_YEARS = 3
 PRIOR_UNITS = 20_000
-_MONTHS_OF_A_FULL_YEAR = 10
+# The weight of a year, relative to the year after it.
+YEARLY_DECAY = 0.7
 
 
 class Pattern(NamedTuple):
-    """The whole business: full years of history, yearly growth, and each month's share."""
+    """The whole business: the months with sales, yearly growth, and each month's share."""
 
-    years: int
+    observed: list[int]
     growth: float
     season: list[float]
 
@@ -41,13 +44,7 @@ def forecast_demand(warehouse: Warehouse, cutoff: date, months: int = 6) -> Data
     totals = warehouse.totals(star.FACT_PRODUCTLINE_SALES, ["product_line"], offset=offset)
     monthly = materialize(totals.select("product_line", "offset", "units_sold"))
 
-    history = monthly.where(F.col("offset") < 0).withColumns(
-        {
-            "years_back": F.ceil(-F.col("offset") / 12),
-            "month": F.pmod("offset", F.lit(12)),
-            "demand": F.greatest("units_sold", F.lit(0)),
-        }
-    )
+    history = monthly.where(F.col("offset") < 0)
     lines = _fit_lines(history, _fit_business(history))
 
     future = lines.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
@@ -63,44 +60,62 @@ def forecast_demand(warehouse: Warehouse, cutoff: date, months: int = 6) -> Data
 
 
 def _fit_business(history: DataFrame) -> Pattern:
-    """Fits the pattern of all lines together, from at most 12 x HISTORY_YEARS monthly totals."""
-    recent = history.where(F.col("years_back") <= HISTORY_YEARS)
-    demand = dict(recent.groupBy("offset").agg(F.sum("demand")).collect())
-    # A year with sales in only a few months is a start-up year or a mistyped date. Measured
-    # against it, growth would be enormous.
-    active_months = Counter(-(offset // 12) for offset in demand)
-    years = 1
-    while active_months[years + 1] >= _MONTHS_OF_A_FULL_YEAR:
-        years += 1
-    series = [demand.get(offset, 0) for offset in range(-12 * years, 0)]
-    earlier, later, overall = sum(series[:-12]), sum(series[12:]), sum(series)
-    season = [sum(series[month::12]) / overall if overall else 1 / 12 for month in range(12)]
-    return Pattern(years, later / earlier if earlier else 1.0, season)
+    """Fits the pattern of all lines together, from one total per month of the calendar."""
+    demand = dict(history.groupBy("offset").agg(F.sum(_demand())).orderBy("offset").collect())
+    comparable = {month: YEARLY_DECAY ** -(month // 12) for month in demand if month - 12 in demand}
+    later = sum(weight * demand[month] for month, weight in comparable.items())
+    earlier = sum(weight * demand[month - 12] for month, weight in comparable.items())
+    growth = later / earlier if earlier else 1.0
+
+    grown, weights = [0.0] * 12, [0.0] * 12
+    for month, units in demand.items():
+        years_back = -(month // 12)
+        grown[month % 12] += units * (YEARLY_DECAY * min(growth, 1)) ** years_back
+        weights[month % 12] += (YEARLY_DECAY / max(growth, 1)) ** years_back
+    known = {month: grown[month] / weights[month] for month in range(12) if weights[month]}
+    mean = sum(known.values()) / max(len(known), 1)
+    season = [known.get(month, mean) / (12 * mean) if mean else 1 / 12 for month in range(12)]
+    return Pattern(list(demand), growth, season)
 
 
 def _fit_lines(history: DataFrame, business: Pattern) -> DataFrame:
     """One row per line: its ``growth``, ``season`` and expected units for the ``next_year``."""
 
-    def demand_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition & (years_back <= business.years), F.col("demand"))))
-
     def steadied(part: Column, whole: Column, usual: float) -> Column:
-        return (part + PRIOR_UNITS * usual) / (whole + PRIOR_UNITS)
-
-    years_back, overall = F.col("years_back"), F.lit(True)
-    growth = steadied(
-        demand_where(years_back < business.years), demand_where(years_back > 1), business.growth
-    )
-    season = (
-        steadied(demand_where(F.col("month") == month), demand_where(overall), share)
-        for month, share in enumerate(business.season)
-    )
-    # Every year since the line's launch, grown to the present, is one estimate of the next.
-    grown = (demand_where(years_back == n) * F.pow(growth, n) for n in range(1, business.years + 1))
-    years_on_sale = F.least(F.max(years_back), F.lit(business.years))
-    return history.groupBy("product_line").agg(
-        growth.alias("growth"),
+        return (or_zero(part) + PRIOR_UNITS * usual) / (or_zero(whole) + PRIOR_UNITS)
+
+    launches = history.groupBy("product_line").agg(F.min("offset").alias("launch"))
+    observed = launches.withColumn("offset", F.explode(integer_array(business.observed)))
+    observed = observed.where("offset >= launch").join(history, ["product_line", "offset"], "left")
+
+    line = Window.partitionBy("product_line")
+    years_back, month = F.ceil(-F.col("offset") / 12), F.pmod("offset", F.lit(12)).cast("int")
+    a_year_before = F.max(_demand()).over(line.orderBy("offset").rangeBetween(-12, -12))
+    decay = F.when(F.isnotnull("a_year_before"), F.pow(YEARLY_DECAY, years_back))
+    later = F.sum(decay * _demand()).over(line)
+    earlier = F.sum(decay * F.col("a_year_before")).over(line)
+    observed = observed.withColumn("a_year_before", a_year_before)
+    observed = observed.withColumn("growth", steadied(later, earlier, business.growth))
+
+    # Each month, grown to the present, is one estimate of its coming value. The more it must be
+    # grown, the less it weighs, so both factors stay below one however long ago it was.
+    grown = _demand() * F.pow(YEARLY_DECAY * F.least("growth", F.lit(1)), years_back)
+    weight = F.pow(YEARLY_DECAY / F.greatest("growth", F.lit(1)), years_back)
+    years_seen = F.sum(weight * F.get(F.lit(business.season), month))
+    next_year = or_zero(F.try_divide(F.sum(grown), years_seen))
+
+    def share_of(number: int, usual: float) -> Column:
+        units, seen = (F.sum(F.when(month == number, value)) for value in (grown, weight))
+        return steadied(units, next_year * seen, usual)
+
+    season = (share_of(number, usual) for number, usual in enumerate(business.season))
+    return observed.groupBy("product_line", "growth").agg(
         F.array(*season).alias("season"),
-        (sum(grown) / years_on_sale).alias("next_year"),
+        next_year.alias("next_year"),
         (or_zero(F.sum(F.when(years_back == 1, F.col("units_sold")))) / 12).alias("baseline_units"),
     )
+
+
+def _demand() -> Column:
+    """Units sold; zero for a month without sales or with more returns than sales."""
+    return F.greatest("units_sold", F.lit(0))

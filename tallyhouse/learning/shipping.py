@@ -22,24 +22,9 @@ def late_probabilities(orders: DataFrame, customers: DataFrame, cutoff: date) ->
     and the customer's country. ``was_late`` is null for an order that hasn't shipped. Orders that
     agree in all of these are one weighted training row, so the optimizer never rereads them.
     """
-    orders = orders.where(F.isnotnull("required_date")).select(
-        "order_number",
-        "customer_number",
-        "order_date",
-        F.month("order_date").alias("month"),
-        F.log1p(F.greatest(F.datediff("required_date", "order_date"), F.lit(0))).alias("leeway"),
-        (F.col("shipped_date") > F.col("required_date")).alias("was_late"),
-    )
-    countries = customers.select("customer_number", F.lower(F.trim("country")).alias("country"))
-    new = orders.where(F.col("order_date") >= cutoff)
-    new = look_up(new, countries, "customer_number", ["order_number"], "left")
-
-    past = orders.where((F.col("order_date") < cutoff) & F.isnotnull("was_late"))
-    keys = ["country", "month", "leeway", "was_late"]
-    cases = sum_by_attributes(
-        past.withColumn("orders", F.lit(1)), countries, "customer_number", keys, ["orders"]
-    )
-    cases = materialize(cases.withColumn("label", F.col("was_late").cast("double")))
+    new = _described(orders).where(F.col("order_date") >= cutoff)
+    new = look_up(new, _countries(customers), "customer_number", ["order_number"], "left")
+    cases = materialize(training_cases(orders, customers, cutoff))
 
     outcomes = [label for (label,) in cases.select("label").distinct().collect()]
     if len(outcomes) < 2:
@@ -51,6 +36,33 @@ def late_probabilities(orders: DataFrame, customers: DataFrame, cutoff: date) ->
     return scored.withColumn("late_probability", probability).select(*_COLUMNS)
 
 
+def training_cases(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+    """How many ``orders`` before ``cutoff`` had each set of features and ``label``.
+
+    An order with a null or unknown customer counts too, with a null country.
+    """
+    past = _described(orders).where((F.col("order_date") < cutoff) & F.isnotnull("was_late"))
+    past = past.withColumns({"orders": F.lit(1), "label": F.col("was_late").cast("double")})
+    keys = ["country", "month", "leeway", "label"]
+    countries = _countries(customers)
+    return sum_by_attributes(past, countries, "customer_number", keys, ["orders"], "left")
+
+
+def _described(orders: DataFrame) -> DataFrame:
+    return orders.where(F.isnotnull("required_date")).select(
+        "order_number",
+        "customer_number",
+        "order_date",
+        F.month("order_date").alias("month"),
+        F.log1p(F.greatest(F.datediff("required_date", "order_date"), F.lit(0))).alias("leeway"),
+        (F.col("shipped_date") > F.col("required_date")).alias("was_late"),
+    )
+
+
+def _countries(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_number", F.lower(F.trim("country")).alias("country"))
+
+
 def _classifier() -> Pipeline:
     """Hashing needs no list of countries, and gives a null or unseen one no effect."""
     categories = ["country", "month"]

@@ -12,7 +12,7 @@ from tallyhouse.learning import queries, recommend
 from tallyhouse.learning.forecast import forecast_demand
 from tallyhouse.learning.queries import SALES_CUTOFF, SHIPPING_CUTOFF
 from tallyhouse.learning.segments import customer_segments
-from tallyhouse.learning.shipping import late_probabilities
+from tallyhouse.learning.shipping import late_probabilities, training_cases
 from tallyhouse.model import operational as op
 from tallyhouse.plain_sql import over_warehouse
 from tallyhouse.sources.tables import Overlay
@@ -50,14 +50,31 @@ def test_the_forecast_lists_actuals_and_baselines(shop_warehouse):
         forecast_demand(shop_warehouse, date(2025, 12, 2))
 
 
-def test_a_steady_line_stays_steady_despite_a_mistyped_old_order(spark, shop):
-    days = [*(f"2025-{month:02d}-15" for month in range(1, 13)), "2023-01-15"]
-    orders = records("order_number order_date customer_number", *((*o, 1) for o in enumerate(days)))
-    line = {"product_code": "A", "quantity_ordered": 10, "price_each": 1}
-    tables = {op.ORDER_HEADERS: orders, op.ORDERDETAILS: [order | line for order in orders]}
-    source = Overlay(shop, {table: frame(spark, table, rows) for table, rows in tables.items()})
+def forecast_from(shop, sales: dict[str, int]) -> list[float]:
+    """Fourteen months from January 2026, for one product that sold these units on these days."""
+    rows = records(
+        "order_number customer_number product_code price_each order_date quantity_ordered",
+        *((number, 1, "A", 1, *sale) for number, sale in enumerate(sales.items())),
+    )
+    tables = (op.ORDER_HEADERS, op.ORDERDETAILS)
+    source = Overlay(shop, {table: frame(shop.spark, table, rows) for table in tables})
     forecast = forecast_demand(LiveWarehouse(source), date(2026, 1, 1), months=14)
-    assert [row.forecast_units for row in forecast.collect()] == pytest.approx([10] * 14)
+    return [units for _, units in tuples(forecast, "month_start", "forecast_units")]
+
+
+def test_a_steady_line_stays_steady_despite_a_mistyped_old_order(shop):
+    days = [*(f"2025-{month:02d}-15" for month in range(1, 13)), "2023-01-15", "1025-03-15"]
+    assert forecast_from(shop, dict.fromkeys(days, 10)) == pytest.approx([10] * 14)
+
+
+def test_half_a_year_of_history_is_enough(shop):
+    days = [f"2025-{month:02d}-15" for month in range(7, 13)]
+    assert forecast_from(shop, dict.fromkeys(days, 10)) == pytest.approx([10] * 14)
+
+
+def test_a_sale_of_five_years_ago_still_counts(shop):
+    sales = {f"2025-{month:02d}-15": 10 for month in range(1, 13)} | {"2021-01-15": 50}
+    assert 15 < forecast_from(shop, sales)[0] < 25
 
 
 def test_later_sales_do_not_affect_the_forecast(spark, extracts):
@@ -79,6 +96,15 @@ def test_late_shipments_are_ranked_and_calibrated(spark, extracts):
     assert rows.late_probability.mean() == pytest.approx(rows.was_late.mean(), abs=0.05)
 
 
+def test_every_labelled_order_is_learned_from(spark, extracts):
+    source = open_source(spark, extracts["awkward"])
+    orders = source.read(op.ORDER_HEADERS)
+    labelled = orders.dropna(subset=["required_date", "shipped_date"])
+    cases = training_cases(orders, source.read(op.CUSTOMERS), SHIPPING_CUTOFF)
+    expected = labelled.where(F.col("order_date") < SHIPPING_CUTOFF).count()
+    assert tuples(cases.agg(F.sum("orders"))) == [(expected,)]
+
+
 def test_an_orders_own_shipping_does_not_affect_its_probability(spark, extracts):
     source = open_source(spark, extracts["awkward"])
     orders, customers = source.read(op.ORDER_HEADERS), source.read(op.CUSTOMERS)
