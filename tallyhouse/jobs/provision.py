@@ -7,17 +7,18 @@ from tallyhouse.model.star import WAREHOUSE_TABLES
 from tallyhouse.model.table import Table
 from tallyhouse.operators.constraints import screen_orphans
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.store import Draft, Snapshot, Store
+from tallyhouse.sources.store import RECREATED, Draft, Snapshot, Store
 from tallyhouse.sources.tables import Tables
 
 
 def create_warehouse(store: Store) -> Snapshot:
     """Drops every table in ``store`` and creates the ten warehouse tables, typed and empty.
 
-    The dropped rows can't be read any more. Their files are removed at once if this run wrote
-    them, and otherwise show up in ``Store.unused_folders``.
+    No earlier version can be opened afterwards. The files of the dropped rows are removed at once
+    if this run wrote them. Otherwise they stay, for readers that were already under way, and show
+    up in ``Store.unused_folders``.
     """
-    with store.change() as draft:
+    with store.change(RECREATED) as draft:
         _recreate(draft, WAREHOUSE_TABLES)
     store.tidy()
     return store.current()
@@ -33,7 +34,7 @@ def create_source_database(store: Store, extract: Tables | None = None) -> Snaps
     def load(table: Table) -> None:
         draft.replace(table, screen_orphans(extract.read(table), table, parents=draft))
 
-    with store.change() as draft:
+    with store.change(RECREATED) as draft:
         _recreate(draft, OPERATIONAL_TABLES)
         if extract:
             for tier in LOAD_TIERS:

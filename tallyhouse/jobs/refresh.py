@@ -1,6 +1,7 @@
 """The full refresh: operational tables into five dimensions, then five facts."""
 
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.writes import insert_absent, replace_fact
 from tallyhouse.model import star
 from tallyhouse.model.table import Table
-from tallyhouse.operators.constraints import NULL_VALUE, rejection_kind
+from tallyhouse.operators.constraints import NO_ORDER, rejection_kind
 from tallyhouse.operators.counting import row_counts
 from tallyhouse.plans import dimensions, facts
 from tallyhouse.session import side_by_side
@@ -50,10 +51,15 @@ class Refresh:
             side_by_side(self.draft.spark, self._load_in_turn, filter(None, sequences))
 
     def finish(self) -> Snapshot:
-        self.load(*star.WAREHOUSE_TABLES)
+        self.load(*star.DIMENSIONS)
+        steps = (partial(self.load, *star.FACTS), self._note_sales_span)
+        side_by_side(self.draft.spark, lambda step: step(), steps)
         self.draft.drop(star.APPLIED_ORDER_CHANGES, star.APPLIED_CUSTOMER_CHANGES)
         return self.draft.publish(mark=REFRESHED)
 
+    def _note_sales_span(self) -> None:
+        self.draft.note_span(star.DIM_ORDER_DETAILS, self.draft.date_span(star.DIM_ORDER_DETAILS))
+
     def _load_in_turn(self, tables: Iterable[Table]) -> None:
         for table in tables:
             if table in star.DIMENSIONS:
@@ -68,8 +74,9 @@ def refresh(
 ) -> Snapshot:
     """Refreshes the warehouse at one location from the source at another.
 
-    Rows with a null in a warehouse column go to their dimension's quarantine. The warehouse keeps
-    current state only, so all history is credited to each customer's present city and office.
+    Rows with a null, too long a text or a repeated key go to their dimension's quarantine. The
+    warehouse keeps current state only, so all history is credited to each customer's present city
+    and office.
     """
     return Refresh(open_source(spark, source), Store(spark, warehouse), run_id).finish()
 
@@ -82,16 +89,16 @@ class StrictOutcome(NamedTuple):
 
 
 def refresh_strictly(source: Tables, store: Store) -> StrictOutcome:
-    """Refreshes only if no dimension row holds a null; otherwise leaves the warehouse as it is.
+    """Refreshes only if no dimension row has a null, too long a text or a repeated key.
 
-    The unpublished dimensions are what gets validated, so the source is read once and can't
-    change between the check and the load.
+    Otherwise the warehouse stays as it is. The unpublished dimensions are what gets validated, so
+    the source is read once and can't change between the check and the load.
     """
     run = Refresh(source, store)
     run.load(*star.RELOADED_DIMENSIONS)
 
     def bad_rows(table: Table) -> DataFrame:
-        return run.draft.rejects(table).where(rejection_kind() == NULL_VALUE)
+        return run.draft.rejects(table).where(rejection_kind() != NO_ORDER)
 
     counts = row_counts(star.RELOADED_DIMENSIONS, good_rows=run.draft.read, bad_rows=bad_rows)
     candidate_rows = (F.col("good_rows") + F.col("bad_rows")).alias("candidate_rows")

@@ -1,4 +1,4 @@
-"""Insert, upsert and accumulate for stored tables. Only the partitions concerned are rewritten."""
+"""Insert, upsert and accumulate for stored tables. Only what is concerned is rewritten."""
 
 from collections.abc import Sequence
 
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.model.star import FACT_ID
 from tallyhouse.model.table import REJECTION, Table
 from tallyhouse.operators.constraints import DUPLICATE, null_rejection
-from tallyhouse.operators.joins import narrowed, union_all
+from tallyhouse.operators.joins import matching, narrowed, union_all
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import materialize, temporary_tables
 from tallyhouse.sources.store import Draft
 
+# Each small write is a folder of small files. A partition with more than this is rewritten.
+MAX_FOLDERS = 200
+
 
 def replace_fact(draft: Draft, fact: Table, rows: DataFrame) -> None:
     """Replaces a fact whole. Daily facts are numbered from 1 without gaps."""
@@ -45,17 +48,33 @@ def insert_absent(draft: Draft, table: Table, rows: DataFrame) -> None:
 
 
 def replace_matching(
-    draft: Draft, table: Table, keys: DataFrame, rows: DataFrame, partitions: set[int] | None = None
+    draft: Draft, table: Table, keys: DataFrame, rows: DataFrame, found: DataFrame | None = None
 ) -> None:
-    """Deletes the stored rows that match one of ``keys``, and adds ``rows``.
+    """Deletes the stored and the quarantined rows that match one of ``keys``, and adds ``rows``.
 
-    Only ``partitions`` are rewritten. If they aren't given, they are found from the keys.
+    Only files that hold such a row are rewritten. ``found`` is the result of ``find_matching``, if
+    the caller has it already.
     """
     draft.create_missing(table)
-    if partitions is None:
-        partitions = partitions_of(table, keys)
-    survivors = draft.read(table, partitions).join(keys, keys.columns, "left_anti")
-    draft.replace_partitions(table, union_all([survivors, rows]), partitions)
+    found = find_matching(draft, table, keys) if found is None else found
+    files = [url for (url,) in found.select("file").distinct().collect()]
+
+    def edit(held: DataFrame) -> DataFrame:
+        return union_all([held.join(keys, keys.columns, "left_anti"), rows])
+
+    draft.edit_files(table, files, edit)
+    compact(draft, table, MAX_FOLDERS)
+
+
+def find_matching(draft: Draft, table: Table, keys: DataFrame) -> DataFrame:
+    """The stored and the quarantined rows that match one of ``keys``, each with its ``file``."""
+
+    def located(rows: DataFrame) -> DataFrame:
+        path = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+        return rows.withColumn("file", path)
+
+    held = (draft.read(table, partitions_of(table, keys)), draft.rejects(table))
+    return matching(union_all(map(located, held)), keys)
 
 
 def accumulate(

@@ -163,7 +163,10 @@ WAREHOUSE_TABLES = (*DIMENSIONS, *FACTS)
 # recognise an older change that arrives late, and exist only between a merge and the next refresh.
 _APPLIED = (Field("changed_at", TIMESTAMP), Field("change_id", BIGINT))
 APPLIED_ORDER_CHANGES = Table(
-    "applied_order_changes", (Field("order_number", BIGINT), *_APPLIED), key=("order_number",)
+    "applied_order_changes",
+    (Field("order_number", BIGINT), *_APPLIED),
+    key=("order_number",),
+    partitioning=Partitioning.by_number_block("order_number"),
 )
 APPLIED_CUSTOMER_CHANGES = Table(
     "applied_customer_changes",

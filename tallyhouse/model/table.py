@@ -85,7 +85,8 @@ class Table:
 
     def only(self, *columns: str) -> Table:
         """The same table for a reader that needs, or may see, just these columns."""
-        return Table(self.name, tuple(f for f in self.fields if f.name in columns))
+        key = self.key if set(self.key) <= set(columns) else ()
+        return Table(self.name, tuple(f for f in self.fields if f.name in columns), key)
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Gives ``rows`` this table's columns and types, followed by the ``extra`` columns.

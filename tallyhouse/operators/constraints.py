@@ -1,18 +1,20 @@
-"""NOT NULL and FOREIGN KEY, applied to rows on their way into a table."""
+"""NOT NULL, text lengths and keys, applied to rows on their way into a table."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import too_long
 from tallyhouse.model.table import REJECTION, Table
 from tallyhouse.operators.joins import look_up, narrowed
 from tallyhouse.sources.tables import Tables
 
 # A rejection is one of these kinds, and may name the columns at fault: "null_value: city, country".
 NULL_VALUE = "null_value"
+TOO_LONG = "too_long"
 ORPHAN = "orphan"
 NO_ORDER = "no_order"
 DUPLICATE = "duplicate"
@@ -36,9 +38,30 @@ def null_rejection(columns: Sequence[str]) -> Column:
     return _rejection(NULL_VALUE, {name: F.isnull(name) for name in columns})
 
 
-def screen_nulls(rows: DataFrame) -> DataFrame:
-    """Adds the rejection column, set on every row that holds a null."""
-    return rows.withColumn(REJECTION, null_rejection(rows.columns))
+def value_rejection(table: Table) -> Column:
+    """Names the columns of ``table`` that are null or else too long; null if none is."""
+    limited = {f.name: too_long(f.name, f) for f in table.fields if f.max_length}
+    return F.coalesce(null_rejection(table.columns), _rejection(TOO_LONG, limited))
+
+
+def screen_values(rows: DataFrame, table: Table) -> DataFrame:
+    """Adds the rejection column, set on every row that holds a null or too long a text."""
+    return rows.withColumn(REJECTION, value_rejection(table))
+
+
+def screen_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Of the screened rows that are still acceptable, rejects all but the least of each key."""
+    # Rows that are rejected already, such as those without a key, needn't meet in one task.
+    apart = F.when(F.isnotnull(REJECTION), F.xxhash64(*table.columns))
+    copy = F.row_number().over(Window.partitionBy(*table.key, apart).orderBy(*table.columns))
+    return rows.withColumn(REJECTION, F.coalesce(REJECTION, F.when(copy > 1, DUPLICATE)))
+
+
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``: the least complete one, or else the least."""
+    values = [name for name in rows.columns if name != key]
+    first = F.min(F.struct(any_null(values), *values)).alias("first")
+    return rows.groupBy(key).agg(first).select(key, *(f"first.{name}" for name in values))
 
 
 def screen_orphans(

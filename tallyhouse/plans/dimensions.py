@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import calendar_attributes
 from tallyhouse.model import operational, star
 from tallyhouse.model.table import REJECTION, Table
-from tallyhouse.operators.constraints import NO_ORDER, complete, null_rejection, screen_nulls
+from tallyhouse.operators.constraints import (
+    NO_ORDER,
+    complete,
+    one_per_key,
+    screen_repeated_keys,
+    screen_values,
+    value_rejection,
+)
 from tallyhouse.operators.joins import look_up, narrowed
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.tables import Overlay, Tables
 
 # Operational column names and what the warehouse calls them.
 WAREHOUSE_NAMES = {
@@ -41,6 +48,11 @@ def with_rep_office(customers: DataFrame, employees: DataFrame) -> DataFrame:
     return look_up(customers, offices, rep, ["customer_number"], "left")
 
 
+def single_employees(employees: DataFrame) -> DataFrame:
+    """Each employee number once, with its least office code."""
+    return one_per_key(employees.select("employee_number", "office_code"), "employee_number")
+
+
 def with_order(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Adds its order's columns to each line. A giant order's lines are spread over all tasks."""
     return look_up(lines, orders, "order_number", ["product_code"], how)
@@ -74,14 +86,21 @@ def candidates(source: Tables, dimension: Table) -> DataFrame:
 def screened(source: Tables, dimension: Table) -> DataFrame:
     """The candidates with the rejection column, ready to be split into table and quarantine.
 
-    Lines whose order is unknown are included as rejects, so that every input row is accounted for.
+    A row is rejected for a null, too long a text, or a key that another row has taken. Lines whose
+    order is unknown are included as rejects, so that every input row is accounted for. An order or
+    employee that the source repeats counts once, so no lookup multiplies rows.
     """
+    if dimension is star.DIM_CUSTOMER:
+        employees = single_employees(source.read(operational.EMPLOYEES))
+        source = Overlay(source, {operational.EMPLOYEES: employees})
     if dimension is not star.DIM_ORDER_DETAILS:
-        return screen_nulls(candidates(source, dimension))
+        rows = screen_values(candidates(source, dimension), dimension)
+        return screen_repeated_keys(rows, dimension)
     lines = source.read(operational.ORDERDETAILS)
     orders = narrowed(order_stamps(source), lines.select("order_number"))
-    stamped = with_order(lines, orders.withColumn("has_order", F.lit(True)), "left")
-    rejection = F.when(F.isnull("has_order"), NO_ORDER).otherwise(null_rejection(dimension.columns))
+    orders = one_per_key(orders, "order_number").withColumn("has_order", F.lit(True))
+    stamped = with_order(lines, orders, "left")
+    rejection = F.when(F.isnull("has_order"), NO_ORDER).otherwise(value_rejection(dimension))
     return as_dimension(stamped, dimension, "has_order").select(
         *dimension.columns, rejection.alias(REJECTION)
     )

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DateRange, coarse_date
 from tallyhouse.model import operational, star
@@ -66,6 +67,11 @@ class Warehouse(ABC):
     def customer_days(self) -> DataFrame:
         return facts.customer_days(self.orders())
 
+    def sales_span(self) -> DataFrame:
+        """One row: the ``first`` and ``last`` date with sales, null if there are none."""
+        days = self.customer_days()
+        return days.agg(F.min("date_key").alias("first"), F.max("date_key").alias("last"))
+
     def products(self) -> DataFrame:
         return self.read(star.DIM_PRODUCT)
 
@@ -104,11 +110,17 @@ class StoredWarehouse(Warehouse):
         days = self.snapshot.read(fact, dates and dates.years)
         return sum_by(_in_periods(days, dates, periods), [*keys, *periods], star.measures_of(fact))
 
+    def sales_span(self) -> DataFrame:
+        span = self.snapshot.date_span(star.DIM_ORDER_DETAILS) or [None, None]
+        ends = (F.date_from_unix_date(F.lit(day).cast("int")) for day in span)
+        return self.spark.range(1, numPartitions=1).select(*ends).toDF("first", "last")
+
 
 class LiveWarehouse(Warehouse):
     """What a refresh of ``source`` would store, computed on demand and without ``fact_id``.
 
     It suits one-off questions, and turns a batch of new source rows into additions to the facts.
+    Unlike a refresh it trusts the source's primary keys and text lengths.
     """
 
     def __init__(self, source: Tables):

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.writes import insert_absent
-from tallyhouse.model.operational import ORDERDETAILS
+from tallyhouse.model.operational import ORDER_HEADERS, ORDERDETAILS
 from tallyhouse.model.star import DIM_DATE, DIM_ORDER_DETAILS
+from tallyhouse.model.table import REJECTION
 from tallyhouse.operators.constraints import rejection_kind
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import union_all, within_reach
 from tallyhouse.plans import dimensions
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft, Snapshot
 from tallyhouse.sources.tables import Overlay, Tables
 from tallyhouse.streaming.runner import StreamJob
@@ -29,11 +31,21 @@ def order_lines(lines: DataFrame, at_rest: Tables) -> StreamJob:
     table = DIM_ORDER_DETAILS
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append(table, dimensions.screened(Overlay(at_rest, {ORDERDETAILS: batch}), table))
+        span = draft.date_span(table)
+        stamped = materialize(dimensions.screened(with_lines(at_rest, batch), table))
+        draft.append(table, stamped)
+        days = stamped.where(F.isnull(REJECTION)).select(F.unix_date("date_key")).distinct()
+        draft.note_span(table, span + [day for (day,) in days.collect()])
 
     return StreamJob("order_lines", lines, (table,), apply)
 
 
+def with_lines(at_rest: Tables, lines: DataFrame) -> Tables:
+    """The source with a batch as its only order lines, and just the orders within their reach."""
+    orders = within_reach(at_rest.read(ORDER_HEADERS), lines.select("order_number"))
+    return Overlay(at_rest, {ORDERDETAILS: lines, ORDER_HEADERS: orders})
+
+
 def line_outcomes(stored: Snapshot) -> DataFrame:
     """Every line received so far, as ``loaded``, ``no_order`` or ``null_value``."""
     lines = union_all([stored.read(DIM_ORDER_DETAILS), stored.rejects(DIM_ORDER_DETAILS)])

@@ -1,7 +1,7 @@
 """Facts and rankings that follow a stream of new order lines or orders.
 
 Each batch is seen as a small warehouse of its own, beside the tables ``at_rest``, and its facts
-are added to the stored ones.
+are added to the stored ones. A batch's order numbers are pushed into every scan of orders or lines.
 """
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import QUARTERLY, period_label
 from tallyhouse.functions.stock import HEALTHY
+from tallyhouse.jobs.merge import DELETE, update_stock
 from tallyhouse.jobs.refresh import REFRESHED
-from tallyhouse.jobs.writes import accumulate, partitions_of
+from tallyhouse.jobs.writes import accumulate, partitions_of, replace_matching
 from tallyhouse.model import star
 from tallyhouse.model.operational import ORDER_HEADERS, ORDERDETAILS
 from tallyhouse.model.table import BIGINT, DATE, INT, TEXT, TOTAL, Field, Partitioning, Table
-from tallyhouse.operators.joins import narrowed, sum_by_attributes, union_all
+from tallyhouse.operators.joins import (
+    matching,
+    narrowed,
+    sum_by_attributes,
+    union_all,
+    within_reach,
+)
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans import facts
 from tallyhouse.plans.warehouse import LiveWarehouse, StoredWarehouse, Warehouse
@@ -22,6 +29,7 @@ from tallyhouse.reports.sections import CITY_SALES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Overlay, Tables
+from tallyhouse.streaming.dimensions import with_lines
 from tallyhouse.streaming.runner import StreamJob
 
 # The orders behind the office fact's counts, once for each batch that brought lines of them.
@@ -99,19 +107,25 @@ def office_sales(lines: DataFrame, at_rest: Tables) -> StreamJob:
 
 
 def stock_health(lines: DataFrame, at_rest: Tables) -> StreamJob:
-    """Takes arriving lines and returns off the stock fact, and lists what is no longer healthy."""
-    fact = star.FACT_STOCK_HEALTH
+    """Takes arriving lines and returns off the stock fact, and lists what is no longer healthy.
 
-    def restate(draft: Draft, *new_sales: DataFrame) -> None:
-        so_far = draft.read(fact).select("product_key", F.col("total_ordered").alias("units_sold"))
-        products = LiveWarehouse(at_rest).products()
-        draft.replace(fact, facts.stock_health(products, union_all([so_far, *new_sales])))
-        draft.replace(STOCK_ALERTS, draft.read(fact).where(F.col("status") != HEALTHY))
+    A batch rewrites only the files that hold its products.
+    """
+    fact = star.FACT_STOCK_HEALTH
+    is_alert = F.col("status") != HEALTHY
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        restate(draft, facts.line_sales(_with_lines(at_rest, batch).lines()))
+        arrived = _with_lines(at_rest, batch)
+        changes = update_stock(draft, arrived.products(), facts.line_sales(arrived.lines()))
+        alerts = changes.where(is_alert & (F.col("action") != DELETE))
+        replace_matching(draft, STOCK_ALERTS, changes.select(*fact.key), alerts)
+
+    def seed(draft: Draft) -> None:
+        so_far = draft.read(fact).select("product_key", F.col("total_ordered").alias("units_sold"))
+        draft.replace(fact, facts.stock_health(LiveWarehouse(at_rest).products(), so_far))
+        draft.replace(STOCK_ALERTS, draft.read(fact).where(is_alert))
 
-    return StreamJob("stock_health", lines, (fact, STOCK_ALERTS), apply, seed=restate)
+    return StreamJob("stock_health", lines, (fact, STOCK_ALERTS), apply, seed)
 
 
 def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
@@ -126,7 +140,8 @@ def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
         draft.replace(TOP_CITIES, top_rows(draft.read(CITY_QUARTERS), CITY_SALES.limit, order))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        lines = narrowed(at_rest.read(ORDERDETAILS), batch.select("order_number"))
+        numbers = batch.select("order_number")
+        lines = narrowed(within_reach(at_rest.read(ORDERDETAILS), numbers), numbers)
         add(draft, LiveWarehouse(Overlay(at_rest, {ORDER_HEADERS: batch, ORDERDETAILS: lines})))
 
     def seed(draft: Draft) -> None:
@@ -138,13 +153,13 @@ def top_cities(orders: DataFrame, at_rest: Tables) -> StreamJob:
 
 
 def _with_lines(at_rest: Tables, lines: DataFrame) -> Warehouse:
-    return LiveWarehouse(Overlay(at_rest, {ORDERDETAILS: lines}))
+    return LiveWarehouse(with_lines(at_rest, lines))
 
 
 def _new_per_customer_day(orders: DataFrame, counted: DataFrame) -> DataFrame:
     """What ``orders`` add to each customer's day: revenue, uncounted orders, and the day itself."""
     day = ["date_key", "customer_key"]
-    counted = narrowed(counted, orders.select(*day)).withColumn("is_new", F.lit(False))
+    counted = matching(counted, orders.select(*day)).withColumn("is_new", F.lit(False))
     both = union_all([counted, orders.withColumn("is_new", F.lit(True))])
     revenue = F.sum("total_revenue").alias("total_revenue")
     per_order = both.groupBy(*day, "order_number").agg(revenue, F.every("is_new").alias("is_new"))

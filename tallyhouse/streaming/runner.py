@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.refresh import REFRESHED
-from tallyhouse.jobs.writes import compact
+from tallyhouse.jobs.writes import MAX_FOLDERS, compact
 from tallyhouse.model.table import Table
 from tallyhouse.sources.store import Draft, Store
 
 # Readers have this many versions' time before the files that a stream superseded are removed.
 VERSIONS_KEPT = 100
-# Each appended batch is a folder of small files. A partition with more than this is rewritten.
-MAX_FOLDERS = 200
 
 
 def read_inbox(

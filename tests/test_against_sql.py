@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.catalog import all_queries
 from tallyhouse.model.star import FACT_ID
 from tallyhouse.plain_sql import sql_file, sql_for
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, watching_writes
 
 QUERIES = all_queries()
 # Plan nodes that pair every row with every other, or send rows through Python.
@@ -19,16 +19,20 @@ UNSCALABLE = "Cartesian|NestedLoop|Python|Pandas|ExistingRDD"
 def results(request, spark, extracts):
     """Runs the selected cases a few at a time; on tables this small, one leaves most cores idle."""
 
+    def assert_scalable(rows):
+        assert not re.search(UNSCALABLE, plan_of(rows))
+
     def run(name, business):
         rows = QUERIES[name](spark, extracts[business])
-        assert not re.search(UNSCALABLE, plan_of(rows))
+        assert_scalable(rows)
         return rows.toArrow()
 
     selected = (item.callspec.params for item in request.session.items if item.path == request.path)
     cases = [(params["name"], params["business"]) for params in selected]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scalable):
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("business", ["sample", "awkward", "empty"])

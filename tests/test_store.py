@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Store
 from tallyhouse.model.star import DIM_OFFICE, DIM_ORDER_DETAILS
-from tallyhouse.operators.constraints import screen_nulls
+from tallyhouse.operators.constraints import screen_values
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import materialize, scratch_root, temporary_tables
 from tallyhouse.sources.store import ConcurrentChange
@@ -78,7 +78,7 @@ def test_only_the_named_partitions_are_read_or_rewritten(spark, store):
 def test_rejected_rows_go_to_quarantine_with_their_reason(spark, store):
     rows = offices(spark, "good").union(frame(spark, DIM_OFFICE, [{"office_key": "bad"}]))
     draft = store.draft()
-    draft.replace(DIM_OFFICE, screen_nulls(rows))
+    draft.replace(DIM_OFFICE, screen_values(rows, DIM_OFFICE))
     assert tuples(draft.read(DIM_OFFICE), "office_key") == [("good",)]
     assert tuples(draft.rejects(DIM_OFFICE)) == [("bad", None, None, "null_value: city, country")]
 
