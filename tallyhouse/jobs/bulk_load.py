@@ -82,9 +82,11 @@ def _insert(draft: Draft, staged: DataFrame, table: Table, elsewhere: Tables | N
     stored_keys = narrowed(draft.read(table).select(*table.key), sound.select(*table.key))
     firsts = sound.groupBy(*table.key).agg(F.min("row_id").alias("row_id"))
     winners = firsts.join(stored_keys, list(table.key), "left_anti")
-    judged = checked.join(winners.select("row_id", F.lit(LOADED).alias("won")), "row_id", "left")
-    outcome = F.coalesce("fault", "won", F.lit(DUPLICATE)).alias("outcome")
-    judged = materialize(judged.select("row_id", outcome, *table.columns))
+    # Losers are usually few, so the typed rows meet them without being shuffled or written again.
+    losers = materialize(sound.select("row_id").join(winners, "row_id", "left_anti"))
+    judged = checked.join(losers.withColumn("lost", F.lit(DUPLICATE)), "row_id", "left")
+    outcome = F.coalesce("fault", "lost", F.lit(LOADED)).alias("outcome")
+    judged = judged.select("row_id", outcome, *table.columns)
 
     draft.append(table, judged.where(F.col("outcome") == LOADED))
     return judged
