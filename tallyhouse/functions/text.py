@@ -4,6 +4,10 @@ Spark's casts trim spaces and accept forms such as ``1e3`` or ``2024-1-5``. Load
 so each conversion first matches the whole text against a pattern and gives null otherwise.
 """
 
+import re
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +18,8 @@ from tallyhouse.model.table import Field
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # The operational database stores no date before this year.
 FIRST_STORABLE_YEAR = 1000
+# The combining accents of the Latin, Greek and Cyrillic scripts.
+_ACCENT = r"[\u0300-\u036f]"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -67,5 +73,19 @@ def order_named_by(check_number: ColumnOrName) -> Column:
 
 
 def loosely(text: ColumnOrName) -> Column:
-    """``text`` under a collation that ignores case, accents and trailing spaces."""
-    return F.collate(as_column(text), "UNICODE_CI_AI_RTRIM")
+    """A key that is equal for texts that differ only in case, accents or trailing spaces.
+
+    Spark's collations would also equate ligatures, widths and superscripts, and skip invisible
+    characters.
+    """
+    bare = F.regexp_replace(F.translate(text, *_accented_letters()), _ACCENT, "")
+    return F.rtrim(F.lower(F.upper(F.lower(bare))))
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """Every letter that is another letter with accents, and those other letters."""
+    letters = filter(str.isalpha, map(chr, range(0x3000)))
+    bases = {c: re.sub(_ACCENT, "", unicodedata.normalize("NFD", c)) for c in letters}
+    bases = {c: base for c, base in bases.items() if base != c and len(base) == 1}
+    return "".join(bases), "".join(bases.values())

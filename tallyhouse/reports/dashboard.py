@@ -1,64 +1,73 @@
-"""All reports under one request, as DataFrames, as tagged rows, or as a JSON document."""
+"""All reports under one request or many, as DataFrames, as tagged rows, or as JSON.
 
+A JSON dashboard is a folder with the same layout at every size::
+
+    meta/            one line: {"countries": [...], "date_min": ..., "date_max": ...}
+    <each report>/   lines of {"page": 1, "entries": [...]}
+
+Pages and entries are in report order, from file to file in the order of their names. Every report
+has a page 1, whose list is empty if the report is. Pages keep a report of every product from
+becoming one huge value in one task.
+"""
+
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import StoredWarehouse, Warehouse
 from tallyhouse.reports.request import DEFAULT_REQUEST, Request
+from tallyhouse.reports.saved import answer_requests
 from tallyhouse.reports.sections import SALES_REPORTS, filter_options, stock_health
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import temporary_tables
 
-META = "meta"
-PAGE_SIZE = 10_000
+STOCK, META = "stock_health", "meta"
+PAGE_SIZE = 1_000
 
+Sections = dict[str, DataFrame]
 
-def dashboard(warehouse: Warehouse, request: Request = DEFAULT_REQUEST) -> dict[str, DataFrame]:
+
+def dashboard(warehouse: Warehouse, request: Request = DEFAULT_REQUEST) -> Sections:
     """The five reports by name, followed by the filter options under ``meta``."""
     sections = {
-        "stock_health": stock_health,
+        STOCK: stock_health,
         **{report.name: partial(report.run, request=request) for report in SALES_REPORTS},
-        META: filter_options,
+        META: partial(filter_options, loose_text=request.loose_text),
     }
     shared = warehouse.for_reports(request.dates)
     built = side_by_side(warehouse.spark, lambda build: build(shared), sections.values())
     return dict(zip(sections, built, strict=True))
 
 
-def dashboard_rows(warehouse: Warehouse, request: Request = DEFAULT_REQUEST) -> DataFrame:
-    """The whole dashboard as one table: ``section``, ``place`` and the columns of all reports.
+def stored_dashboard(spark: SparkSession, location: str, request: Request) -> Sections:
+    """Answers a request from the warehouse at ``location``, which it only reads.
 
-    A column is null in sections that lack it. The filter options become the sections
-    ``countries``, with a row per country, and ``date_range``.
+    Neither the source nor the order lines are scanned.
     """
-    sections = dashboard(warehouse, request)
-    options = sections.pop(META)
-    countries = options.select(F.posexplode("countries").alias("index", "country"))
-    sections["countries"] = countries.select((F.col("index") + 1).alias("place"), "country")
-    sections["date_range"] = options.select(F.lit(1).alias("place"), "date_min", "date_max")
+    return dashboard(StoredWarehouse.at(spark, location), request)
+
+
+def tagged_rows(sections: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all ``sections`` behind a column ``section``; null where one lacks a column."""
     return union_all(
         rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()
     )
 
 
-def dashboard_pages(
-    warehouse: Warehouse, request: Request = DEFAULT_REQUEST, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """The dashboard as documents: ``page``, an ordered list per report, and ``meta``.
+def dashboard_rows(warehouse: Warehouse, request: Request = DEFAULT_REQUEST) -> DataFrame:
+    """The whole dashboard as one table: ``section``, ``place`` and the columns of all reports.
 
-    The stock report lists every product, which is too much for one value at scale. Page 1 holds
-    ``meta`` and the first ``page_size`` entries of each report, so it is the whole dashboard of a
-    small warehouse. Further pages have the same shape and continue the longer lists.
+    The filter options become the sections ``countries`` (a row each) and ``date_range``.
     """
     sections = dashboard(warehouse, request)
-    options = sections.pop(META).select(F.lit(1).alias("page"), F.struct("*").alias(META))
-    page = F.ceil(F.col("place") / page_size).alias("page")
-    entries = [rows.select(page, F.struct("*").alias(name)) for name, rows in sections.items()]
-    pages = union_all([*entries, options]).groupBy("page")
-    lists = (_in_report_order(name).alias(name) for name in sections)
-    return pages.agg(*lists, F.first(META, ignorenulls=True).alias(META))
+    options = sections.pop(META)
+    countries = options.select(F.posexplode("countries").alias("index", "country"))
+    sections["countries"] = countries.select((F.col("index") + 1).alias("place"), "country")
+    sections["date_range"] = options.select(F.lit(1).alias("place"), "date_min", "date_max")
+    return tagged_rows(sections)
 
 
 def write_dashboard(
@@ -66,13 +75,53 @@ def write_dashboard(
     location: str,
     request: Request = DEFAULT_REQUEST,
     page_size: int = PAGE_SIZE,
-) -> DataFrame:
-    """Writes the pages to a new folder, one JSON document per line; returns them as written."""
-    pages = dashboard_pages(warehouse, request, page_size)
-    pages.write.json(location)
-    return warehouse.spark.read.json(location, pages.schema, mode="FAILFAST")
+) -> Sections:
+    """Writes one request's dashboard to a new folder; returns each subfolder's lines as written."""
+    with temporary_tables():
+        reports = dashboard(warehouse, request)
+        options = reports.pop(META)
+        pages = {name: _pages(rows, page_size) for name, rows in reports.items()}
+        return _write_json(pages | {META: options}, location)
+
 
+def write_saved_dashboards(
+    warehouse: Warehouse,
+    location: str,
+    requests: DataFrame,
+    loose_text: bool = False,
+    page_size: int = PAGE_SIZE,
+) -> Sections:
+    """As ``write_dashboard``, for a whole table of saved requests in one pass over each fact.
 
-def _in_report_order(entry: str) -> Column:
-    """A page's entries as a list. They sort by their first field, ``place``, which then goes."""
-    return F.transform(F.sort_array(F.collect_list(entry)), lambda e: e.dropFields("place"))
+    Pages of the sales reports start with their ``request_id``. No filter affects the stock report
+    and ``meta``, so all requests share them.
+    """
+    with temporary_tables():
+        pages = {STOCK: _pages(stock_health(warehouse), page_size)}
+        for report in SALES_REPORTS:
+            answers = answer_requests(warehouse, report, requests, loose_text)
+            pages[report.name] = _pages(answers, page_size, requests.select("request_id"))
+        return _write_json(pages | {META: filter_options(warehouse, loose_text)}, location)
+
+
+def _pages(rows: DataFrame, page_size: int, requests: DataFrame | None = None) -> DataFrame:
+    """A report's ``entries`` by ``page``, in order, per request if ``requests`` are given."""
+    if requests is None:
+        requests = rows.sparkSession.range(1, numPartitions=1).select()
+    keys = [*requests.columns, "page"]
+    entry = F.struct(*(name for name in rows.columns if name not in keys)).alias("entry")
+    paged = rows.withColumn("page", F.ceil(F.col("place") / page_size)).select(*keys, entry)
+    paged = union_all([paged, requests.withColumn("page", F.lit(1))]).repartitionByRange(*keys)
+    # Entries sort by their first field, which is their place.
+    entries = F.transform(F.sort_array(F.collect_list("entry")), lambda e: e.dropFields("place"))
+    return paged.groupBy(*keys).agg(entries.alias("entries")).sortWithinPartitions(*keys)
+
+
+def _write_json(sections: Sections, location: str) -> Sections:
+    spark = sections[META].sparkSession
+
+    def write(name: str) -> DataFrame:
+        sections[name].write.json(f"{location}/{name}")
+        return spark.read.json(f"{location}/{name}", sections[name].schema, mode="FAILFAST")
+
+    return dict(zip(sections, side_by_side(spark, write, sections), strict=True))

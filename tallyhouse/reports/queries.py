@@ -1,4 +1,4 @@
-"""Standing report requests, each answered straight from the source at a location."""
+"""Standing report requests, each answered for the source at a location."""
 
 from datetime import date
 
@@ -7,16 +7,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import QUARTERLY, SEMI
 from tallyhouse.functions.money import total
+from tallyhouse.jobs.refresh import refresh
 from tallyhouse.model.operational import REPORT_REQUESTS
 from tallyhouse.model.table import TOTAL
 from tallyhouse.plans.warehouse import LiveWarehouse
 from tallyhouse.reports import sections
 from tallyhouse.reports.adhoc import query_warehouse
-from tallyhouse.reports.dashboard import write_dashboard
+from tallyhouse.reports.dashboard import (
+    META,
+    STOCK,
+    Sections,
+    stored_dashboard,
+    tagged_rows,
+    write_dashboard,
+    write_saved_dashboards,
+)
 from tallyhouse.reports.request import Request
 from tallyhouse.reports.saved import answer_requests
 from tallyhouse.sources.scratch import scratch_location
 
+EVERYDAY_REQUEST = Request(QUARTERLY, "2024-02-15", "2025-08-20", "Kharunet")
+
 MONTHLY_LINE_SALES = """
     SELECT month(date_key) AS month, date_format(min(date_key), 'MMMM') AS month_name, product_line,
            CAST(sum(quantity_ordered * price_each) AS DECIMAL(38, 2)) AS revenue,
@@ -88,23 +99,31 @@ def query_warehouse_bound(spark: SparkSession, location: str) -> DataFrame:
 def dashboard_document(spark: SparkSession, location: str) -> DataFrame:
     """Writes the default dashboard as JSON; returns the length and revenue of each written list."""
     warehouse = LiveWarehouse.at(spark, location)
-    pages = write_dashboard(warehouse, scratch_location(spark, "dashboard"))
-    revenue = {
-        report.name: F.aggregate(f"{report.name}.revenue", F.lit(0).cast(TOTAL), lambda a, b: a + b)
-        for report in sections.SALES_REPORTS
-    }
-    lists = (
-        F.struct(
-            F.lit(name).alias("section"),
-            F.array_size(name).alias("entries"),
-            revenue.get(name, F.lit(None).cast(TOTAL)).alias("revenue"),
-        )
-        for name in ("stock_health", *revenue, "countries")
-    )
-    per_page = pages.select("*", "meta.countries").select(F.inline(F.array(*lists)))
-    return per_page.groupBy("section").agg(
-        F.sum("entries").alias("entries"), total("revenue").alias("revenue")
-    )
+    written = write_dashboard(warehouse, scratch_location(spark, "dashboard"))
+    countries = written.pop(META).select(F.col("countries").alias("entries"))
+    return _list_totals(written | {"countries": countries})
+
+
+def publish_dashboards_loose_text(spark: SparkSession, location: str) -> DataFrame:
+    """Writes every saved request's dashboard, comparing names loosely; sums the written lists."""
+    warehouse = LiveWarehouse.at(spark, location)
+    requests = warehouse.source.read(REPORT_REQUESTS)
+    folder = scratch_location(spark, "dashboards")
+    written = write_saved_dashboards(warehouse, folder, requests, loose_text=True)
+    del written[STOCK]
+    shared = written.pop(META).select("countries").scalar().alias("entries")
+    written["countries"] = requests.select("request_id", shared)
+    return _list_totals(written, "request_id")
+
+
+def dashboard_from_stored_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Stores the warehouse, then answers one country's quarterly request from its facts alone."""
+    warehouse = scratch_location(spark, "warehouse")
+    refresh(spark, location, warehouse)
+    reports = stored_dashboard(spark, warehouse, EVERYDAY_REQUEST)
+    rows = tagged_rows({report.name: reports[report.name] for report in sections.SALES_REPORTS})
+    keys = ("product_name", "product_line", "office_key", "city", "country", "period")
+    return rows.select("section", "place", *keys, "revenue", "orders", "units", "customers")
 
 
 def requests_city_sales(spark: SparkSession, location: str) -> DataFrame:
@@ -127,6 +146,22 @@ def requests_office_sales(spark: SparkSession, location: str) -> DataFrame:
     return _saved_requests(spark, location, sections.OFFICE_SALES).drop("place")
 
 
+def _list_totals(lists: Sections, *keys: str) -> DataFrame:
+    """Per ``keys`` and section, the number of ``entries`` and their revenue, if they have one."""
+    revenue = F.aggregate("entries.revenue", F.lit(0).cast(TOTAL), lambda a, b: a + b)
+    revenues = {report.name: revenue for report in sections.SALES_REPORTS}
+    pages = {
+        name: rows.select(
+            *keys,
+            F.array_size("entries").alias("entries"),
+            revenues.get(name, F.lit(None).cast(TOTAL)).alias("revenue"),
+        )
+        for name, rows in lists.items()
+    }
+    groups = tagged_rows(pages).groupBy(*keys, "section")
+    return groups.agg(F.sum("entries").alias("entries"), total("revenue").alias("revenue"))
+
+
 def _saved_requests(spark: SparkSession, location: str, report: sections.SalesReport) -> DataFrame:
     warehouse = LiveWarehouse.at(spark, location)
     return answer_requests(warehouse, report, warehouse.source.read(REPORT_REQUESTS))

@@ -5,13 +5,14 @@ every request's bounds into stretches, so that a request covers a stretch wholly
 The fact is summed once per stretch and quarter, and requests find their stretches by equi-join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import as_column
 from tallyhouse.functions.calendar import ANNUAL, VIEWS, period_label, period_start, quarter_start
 from tallyhouse.functions.lookup import rank_among
 from tallyhouse.functions.money import highest_first
-from tallyhouse.functions.text import parse_date
+from tallyhouse.functions.text import loosely, parse_date
 from tallyhouse.model import star
 from tallyhouse.operators.joins import sum_by
 from tallyhouse.operators.ranking import top_rows
@@ -21,7 +22,7 @@ from tallyhouse.reports.sections import SalesReport
 
 # Day numbers before and after every date, for requests without a date filter.
 _EARLIEST, _LATEST = -(2**31), 2**31
-# The country of a request without a country filter. No request can filter by empty text.
+# The scope of a request without a country filter. That of a country is never empty.
 _EVERYWHERE = ""
 # Up to this many (setting, stretch) pairs are broadcast; more are joined by shuffle.
 _BROADCAST_PAIRS = 100_000
@@ -29,13 +30,17 @@ _BROADCAST_PAIRS = 100_000
 _SETTING = ["first_day", "end_day", "view", "scope"]
 
 
-def answer_requests(warehouse: Warehouse, report: SalesReport, requests: DataFrame) -> DataFrame:
+def answer_requests(
+    warehouse: Warehouse, report: SalesReport, requests: DataFrame, loose_text: bool = False
+) -> DataFrame:
     """``report`` for each row of ``requests``, with its ``request_id`` in front.
 
     Settings mean what they do in a ``Request``, except that a request with a malformed date range
     gets no rows rather than failing the others. Equal settings are computed once.
     """
-    asked = _settings(requests, by_country="country" in report.keys)
+    country = (loosely if loose_text else as_column)("country")
+    scope = F.concat(F.lit("in "), country) if "country" in report.keys else F.lit(_EVERYWHERE)
+    asked = _settings(requests, scope)
     settings = asked.select(*_SETTING).distinct()
     # There are no more cuts than days in the calendar, however many requests there are.
     bounds = settings.select(F.explode(F.array("first_day", "end_day")).alias("cut"))
@@ -54,31 +59,36 @@ def answer_requests(warehouse: Warehouse, report: SalesReport, requests: DataFra
         stretch=stretch(F.unix_date("date_key")),
         quarter=quarter_start("date_key"),
     )
-    scopes = [F.lit(_EVERYWHERE), *(F.col(key) for key in report.keys if key == "country")]
+    if loose_text:
+        totals = totals.withColumns(report.loose_keys)
     # With all of one city's or product's totals in one task, the copies that the join makes for
     # each request are summed where they arise instead of being shuffled.
-    totals = totals.repartition(*report.keys)
-    totals = totals.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
+    totals = totals.repartition(*(report.loose_keys if loose_text else report.keys))
+    scopes = F.array_distinct(F.array(F.lit(_EVERYWHERE), scope))
+    totals = totals.withColumn("scope", F.explode(scopes))
 
     matched = totals.join(covered, ["stretch", "scope"])
     matched = matched.withColumn("start", period_start("quarter", F.col("view")))
-    rows = sum_by(matched, [*_SETTING, *report.keys, "start"], star.measures_of(report.fact))
+    if loose_text:
+        rows = report.merge_spellings(matched, [*_SETTING, "start"])
+    else:
+        rows = sum_by(matched, [*_SETTING, *report.keys, "start"], star.measures_of(report.fact))
     rows = rows.withColumns({"period": period_label("start", F.col("view")), **report.measures})
     ranked = _rank(rows, report).join(asked, _SETTING)
     return ranked.select("request_id", "place", *report.keys, "period", *report.measures)
 
 
-def _settings(requests: DataFrame, by_country: bool) -> DataFrame:
+def _settings(requests: DataFrame, country_scope: Column) -> DataFrame:
     """The requests that can match something, with days from first_day to before end_day."""
     dated = (F.col("date_from") != "") & (F.col("date_to") != "")
-    one_country = F.lit(by_country) & (F.col("country") != ALL_COUNTRIES)
+    one_country = ~F.col("country").isin("", ALL_COUNTRIES)
     view = F.col("view_name")
     return requests.select(
         "request_id",
         F.when(view.isin(*VIEWS), view).otherwise(ANNUAL).alias("view"),
         F.when(dated, F.unix_date(parse_date("date_from"))).otherwise(_EARLIEST).alias("first_day"),
         F.when(dated, F.unix_date(parse_date("date_to")) + 1).otherwise(_LATEST).alias("end_day"),
-        F.when(one_country, F.col("country")).otherwise(_EVERYWHERE).alias("scope"),
+        F.when(one_country, country_scope).otherwise(_EVERYWHERE).alias("scope"),
     ).where(F.col("first_day") < F.col("end_day"))
 
 

@@ -1,11 +1,12 @@
 """The five reports and the filter options. Every report's ``place`` column gives its order."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import as_column
 from tallyhouse.functions.calendar import named_periods, period_label, period_start, quarter_start
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import loosely
@@ -50,27 +51,32 @@ class SalesReport:
         totals = warehouse.totals(self.fact, self.keys, request.dates, start=start)
         ties = list(self.keys)
         if "country" in self.keys and request.only_country:
-            country = loosely("country") if request.loose_text else F.col("country")
-            totals = totals.where(country == request.only_country)
+            compared = loosely if request.loose_text else as_column
+            totals = totals.where(compared("country") == compared(F.lit(request.only_country)))
             ties.remove("country")
         if request.loose_text:
-            totals = self._merge_spellings(totals)
+            totals = self.merge_spellings(totals.withColumns(self.loose_keys), ["start"])
 
         rows = totals.withColumns({"period": period_label("start", request.view), **self.measures})
         rows = rows.select(*self.keys, "period", *self.measures)
         order = [F.desc("revenue"), *ties, "period"]
         if self.limit:
             return top_rows(rows, self.limit, order)
-        return number_rows(rows, "place", order).withColumn("place", F.col("place").cast("int"))
+        # There is a row per office or product line and period, whatever the volume of sales.
+        return rows.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
-    def _merge_spellings(self, totals: DataFrame) -> DataFrame:
-        """Merges loosely equal keys under their least spelling.
+    @property
+    def loose_keys(self) -> Mapping[str, Column]:
+        """For each key, a column that is equal for its loosely equal values. Codes stay exact."""
+        return {f"any_{k}": F.col(k) if k == "office_key" else loosely(k) for k in self.keys}
+
+    def merge_spellings(self, totals: DataFrame, per: Sequence[str]) -> DataFrame:
+        """Sums ``totals`` that agree in ``per`` and ``loose_keys``, under their least spelling.
 
-        Collation is costly and hides a column from Parquet statistics, so it is applied to the
+        Loose keys are costly and hide a column from Parquet statistics, so they are added to the
         totals per exact spelling rather than to the fact.
         """
-        groups = totals.groupBy("start", *(loosely(key).alias(f"any_{key}") for key in self.keys))
-        return groups.agg(
+        return totals.groupBy(*per, *self.loose_keys).agg(
             *(F.min(key).alias(key) for key in self.keys),
             *(F.sum(name).alias(name) for name in star.measures_of(self.fact)),
         )
@@ -96,12 +102,16 @@ def stock_health(warehouse: Warehouse) -> DataFrame:
     return number_rows(warehouse.read(star.FACT_STOCK_HEALTH), "place", order)
 
 
-def filter_options(warehouse: Warehouse) -> DataFrame:
-    """One row: the sorted customer countries, and the first and last sales date or empty text."""
+def filter_options(warehouse: Warehouse, loose_text: bool = False) -> DataFrame:
+    """One row: the sorted customer countries, and the first and last sales date or empty text.
+
+    With ``loose_text`` each country is listed once, under its least spelling.
+    """
     countries = warehouse.customers().select("country").distinct()
-    days = warehouse.customer_days()
-    span = days.agg(F.min("date_key").alias("first"), F.max("date_key").alias("last"))
-    return union_all([countries, span]).agg(
+    if loose_text:
+        countries = countries.groupBy(loosely("country").alias("any_country"))
+        countries = countries.agg(F.min("country").alias("country"))
+    return union_all([countries, warehouse.sales_span()]).agg(
         F.sort_array(F.collect_list("country")).alias("countries"),
         F.coalesce(F.min("first").cast("string"), F.lit("")).alias("date_min"),
         F.coalesce(F.max("last").cast("string"), F.lit("")).alias("date_max"),

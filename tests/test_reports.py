@@ -14,9 +14,10 @@ from tallyhouse import (
 )
 from tallyhouse.jobs.queries import source_to_dashboard
 from tallyhouse.model import operational as op
+from tallyhouse.model import star
 from tallyhouse.plain_sql import sql_for
 from tallyhouse.reports import queries, saved
-from tallyhouse.reports.dashboard import dashboard_rows
+from tallyhouse.reports.dashboard import dashboard_rows, stored_dashboard, write_saved_dashboards
 from tallyhouse.reports.sections import (
     CITY_SALES,
     OFFICE_SALES,
@@ -26,8 +27,18 @@ from tallyhouse.reports.sections import (
     filter_options,
     stock_health,
 )
+from tallyhouse.sources.store import Snapshot
 from tests.shop import SHOP, only_where, with_rows
-from tests.support import assert_same_rows, frame, plan_of, records, run_sql, tuples, write_extract
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan_of,
+    records,
+    run_sql,
+    settings,
+    tuples,
+    write_extract,
+)
 
 
 def revenue(report, warehouse, **request) -> float:
@@ -35,9 +46,9 @@ def revenue(report, warehouse, **request) -> float:
 
 
 def documents(folder: Path) -> list[dict]:
-    """The written pages in order, with each amount exactly as it stands in the file."""
-    lines = [line for path in folder.glob("*.json") for line in path.read_text().splitlines()]
-    return sorted((json.loads(line, parse_float=str) for line in lines), key=lambda d: d["page"])
+    """The written lines in file order, with each amount exactly as it stands in the file."""
+    texts = (path.read_text() for path in sorted(folder.glob("*.json")))
+    return [json.loads(line, parse_float=str) for text in texts for line in text.splitlines()]
 
 
 def test_stock_report(shop_warehouse):
@@ -161,31 +172,55 @@ def test_live_and_stored_dashboards_agree(spark, extracts, awkward_warehouse, as
     assert_same_rows(*(dashboard_rows(each, asked).toArrow() for each in (live, awkward_warehouse)))
 
 
-def test_a_small_dashboard_is_one_document(shop_warehouse, tmp_path):
-    write_dashboard(shop_warehouse, str(tmp_path / "out"), Request("semi", country="Spain"))
-    (document,) = documents(tmp_path / "out")
-    assert list(document) == ["page", "stock_health", *(r.name for r in SALES_REPORTS), "meta"]
-    assert [entry["product_key"] for entry in document["stock_health"]] == list("CGEDAFB")
-    assert document["city_sales"] == records(
+def test_each_section_has_a_folder_of_its_own(shop_warehouse, tmp_path):
+    write_dashboard(shop_warehouse, str(tmp_path), Request("semi", country="Spain"))
+    written = {folder.name: documents(folder) for folder in tmp_path.iterdir()}
+    assert set(written) == {"stock_health", *(report.name for report in SALES_REPORTS), "meta"}
+    entries = records(
         "city country period revenue orders", ("Cordoba", "Spain", "2025 H2", "150.00", 1)
     )
-    assert document["office_sales"] == []
-    assert document["meta"]["date_max"] == "2026-01-01"
+    assert written["city_sales"] == [{"page": 1, "entries": entries}]
+    assert written["office_sales"] == [{"page": 1, "entries": []}]
+    assert [meta["date_max"] for meta in written["meta"]] == ["2026-01-01"]
 
 
-def test_long_reports_continue_on_further_pages(shop_warehouse, tmp_path):
-    write_dashboard(shop_warehouse, str(tmp_path / "out"), page_size=3)
-    pages = documents(tmp_path / "out")
-    keys = ["".join(entry["product_key"] for entry in page["stock_health"]) for page in pages]
-    assert keys == ["CGE", "DAF", "B"]
-    assert ["meta" in page for page in pages] == [True, False, False]
+def test_a_long_report_keeps_its_layout_and_order_over_many_files(spark, shop_warehouse, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_dashboard(shop_warehouse, str(tmp_path), page_size=2)
+    pages = documents(tmp_path / "stock_health")
+    keys = [(page["page"], "".join(e["product_key"] for e in page["entries"])) for page in pages]
+    assert keys == [(1, "CG"), (2, "ED"), (3, "AF"), (4, "B")]
+    assert len(list((tmp_path / "stock_health").glob("*.json"))) > 1
+    assert len(documents(tmp_path / "meta")) == 1
 
 
 def test_the_dashboard_of_an_empty_warehouse(store, tmp_path):
-    write_dashboard(StoredWarehouse(create_warehouse(store)), str(tmp_path / "out"))
-    lists = dict.fromkeys(["stock_health", *(report.name for report in SALES_REPORTS)], [])
-    meta = {"countries": [], "date_min": "", "date_max": ""}
-    assert documents(tmp_path / "out") == [{"page": 1, **lists, "meta": meta}]
+    write_dashboard(StoredWarehouse(create_warehouse(store)), str(tmp_path))
+    for name in ("stock_health", *(report.name for report in SALES_REPORTS)):
+        assert documents(tmp_path / name) == [{"page": 1, "entries": []}]
+    assert documents(tmp_path / "meta") == [{"countries": [], "date_min": "", "date_max": ""}]
+
+
+def test_a_stored_dashboard_scans_no_order_line(spark, shop_warehouse, monkeypatch):
+    read, tables = Snapshot.read, set()
+    monkeypatch.setattr(Snapshot, "read", lambda *given: tables.add(given[1]) or read(*given))
+    store = shop_warehouse.snapshot.store
+    sections = stored_dashboard(spark, store.folder.location, Request.for_period(2025, "Q2"))
+    assert tuples(sections["meta"], "date_min", "date_max") == [("2025-03-31", "2026-01-01")]
+    assert tables == {*star.FACTS, star.DIM_CUSTOMER} and store.current().version == 1
+
+
+def test_saved_loose_dashboards_list_each_country_once(spark, awkward_warehouse, tmp_path):
+    asked = records("request_id country", (1, "BRÉVANNE"), (2, "Nowhere"))
+    requests = frame(spark, op.REPORT_REQUESTS, asked)
+    write_saved_dashboards(awkward_warehouse, str(tmp_path), requests, loose_text=True)
+    (meta,) = documents(tmp_path / "meta")
+    assert [name for name in meta["countries"] if name.upper().startswith("BR")] == ["BREVANNE  "]
+    single = CITY_SALES.run(awkward_warehouse, Request(country="brevanne", loose_text=True))
+    found, nothing = documents(tmp_path / "city_sales")
+    expected = [row[1:] for row in tuples(single, "place", "city", "revenue")]
+    assert expected and [(e["city"], e["revenue"]) for e in found["entries"]] == expected
+    assert nothing == {"request_id": 2, "page": 1, "entries": []}
 
 
 def test_the_whole_application_gives_the_rows_of_each_report(spark, shop, shop_warehouse):

@@ -66,3 +66,11 @@ def test_loose_comparison_ignores_only_case_accents_and_trailing_spaces(spark):
     rows = table_of(spark, ONE_COLUMN, [text for group in expected.values() for text in group])
     groups = rows.groupBy(loosely("text")).agg(F.sort_array(F.collect_list("text")).alias("texts"))
     assert tuples(groups, "texts") == sorted((sorted(group),) for group in expected.values())
+
+
+def test_loose_comparison_keeps_other_differences(spark):
+    apart = ["Caen", "Cæn", "Ｃaen", "Zone2", "Zone²", "Ca\x01en", "Caen\t"]
+    apart += ["Ca\N{ZERO WIDTH SPACE}en", "Ca\N{SOFT HYPHEN}en"]
+    alike = [("Straße", "STRASSE"), ("Οδός", "ΟΔΟΣ"), ("İzmir", "izmir"), ("Huế", "HUE")]
+    rows = table_of(spark, ONE_COLUMN, [*apart, *(text for pair in alike for text in pair)])
+    assert rows.select(loosely("text")).distinct().count() == len(apart) + len(alike)
