@@ -18,13 +18,14 @@ from tallyhouse.reports.adhoc import query_warehouse
 from tallyhouse.reports.dashboard import write_dashboard
 from tallyhouse.reports.request import ALL_COUNTRIES, Request
 from tallyhouse.session import build_session
-from tallyhouse.sources.jdbc import JdbcDatabase
+from tallyhouse.sources.jdbc import DEFAULT_SLICES, JdbcDatabase
 from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.scratch import temporary_tables
 from tallyhouse.sources.store import Snapshot, Store
+from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming.catalog import STREAMS, stream_job
 
-# The exit status of a strict refresh that found nulls; 1 is a crash and 2 a usage error.
+# The exit status of a strict refresh that found bad rows; 1 is a crash and 2 a usage error.
 REFUSED = 3
 
 _LOCATIONS = {
@@ -46,13 +47,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def setup_source(spark: SparkSession, options: Namespace) -> None:
     """Recreate the operational database and load an extract into it."""
-    extract = open_source(spark, options.source)
+    extract = _source(spark, options)
     _summarize(provision.create_source_database(Store(spark, options.database), extract))
 
 
 def load_staged(spark: SparkSession, options: Namespace) -> None:
     """Insert the source's staged_rows into the operational database."""
-    staged = open_source(spark, options.source).read(operational.STAGED_ROWS)
+    staged = _source(spark, options).read(operational.STAGED_ROWS)
     with Store(spark, options.database).change() as draft:
         outcomes = bulk_load.load_batch(draft, staged).groupBy("outcome").count()
         outcomes.orderBy("outcome").show()
@@ -65,7 +66,7 @@ def create_warehouse(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> int:
     """Rebuild the warehouse from the source."""
-    source, store = open_source(spark, options.source), Store(spark, options.warehouse)
+    source, store = _source(spark, options), Store(spark, options.warehouse)
     if options.strict:
         published, counts = refresh_strictly(source, store)
         counts.show()
@@ -74,22 +75,28 @@ def refresh(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def refresh_database(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the warehouse, and deliver it to the SQL database at a JDBC address."""
+    source, store = _source(spark, options), Store(spark, options.warehouse)
+    _summarize(transfer.refresh_database(source, _target(spark, options), store))
+
+
 def merge_orders(spark: SparkSession, options: Namespace) -> None:
     """Merge the source's order_changes into the warehouse."""
-    source, store = open_source(spark, options.source), Store(spark, options.warehouse)
+    source, store = _source(spark, options), Store(spark, options.warehouse)
     merge.merge_orders(store, source.read(operational.ORDER_CHANGES))
 
 
 def merge_customers(spark: SparkSession, options: Namespace) -> None:
     """Merge the source's customer_changes into the warehouse."""
-    source, store = open_source(spark, options.source), Store(spark, options.warehouse)
+    source, store = _source(spark, options), Store(spark, options.warehouse)
     log, employees = source.read(operational.CUSTOMER_CHANGES), source.read(operational.EMPLOYEES)
     merge.merge_customers(store, log, employees)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Apply the files that arrive under INBOX/<table> to the warehouse."""
-    at_rest = open_source(spark, options.source)
+    at_rest = _source(spark, options)
     job = stream_job(options.name, options.inbox, at_rest, options.bytes_per_batch)
     job.start(Store(spark, options.warehouse), options.interval).awaitTermination()
 
@@ -119,7 +126,7 @@ def export(spark: SparkSession, options: Namespace) -> None:
     """Copy warehouse tables into the SQL database at a JDBC address."""
     tables = [table for table in WAREHOUSE_TABLES if table.name in options.table]
     stored = Store(spark, options.warehouse).current()
-    transfer.export(stored, JdbcDatabase(spark, options.database), *tables)
+    transfer.export(stored, _target(spark, options), *tables)
 
 
 def unused_folders(spark: SparkSession, options: Namespace) -> None:
@@ -127,6 +134,20 @@ def unused_folders(spark: SparkSession, options: Namespace) -> None:
     sys.stdout.writelines(f"{url}\n" for url in Store(spark, options.store).unused_folders())
 
 
+def _source(spark: SparkSession, options: Namespace) -> Tables:
+    return open_source(
+        spark,
+        options.source,
+        slices=options.slices,
+        options=dict(options.source_option),
+        table_names=dict(options.source_table),
+    )
+
+
+def _target(spark: SparkSession, options: Namespace) -> JdbcDatabase:
+    return JdbcDatabase(spark, options.database, options.slices, dict(options.database_option))
+
+
 def _summarize(stored: Snapshot) -> None:
     counts = row_counts(stored.tables(), rows=stored.read, quarantined=stored.rejects)
     counts.orderBy("table_name").show(len(stored.tables()), truncate=False)
@@ -145,12 +166,26 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
+    def pairs(sub: ArgumentParser, flag: str, purpose: str) -> None:
+        names = ("NAME", "VALUE")
+        sub.add_argument(flag, nargs=2, metavar=names, action="append", default=[], help=purpose)
+
     def command(run: Callable, *locations: str) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for location in locations:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        reads_sql = "source" in locations and run is not query
+        writes_sql = run in (refresh_database, export)
+        if reads_sql:
+            pairs(sub, "--source-table", "a SQL source's name for a table: order_headers orders")
+            pairs(sub, "--source-option", "a JDBC option of a SQL source, such as user")
+        if writes_sql:
+            pairs(sub, "--database-option", "a JDBC option of the database written to")
+        if reads_sql or writes_sql:
+            purpose = "JDBC connections per table"
+            sub.add_argument("--slices", type=int, default=DEFAULT_SLICES, help=purpose)
         return sub
 
     command(setup_source, "source", "database")
@@ -159,8 +194,9 @@ def _parser() -> ArgumentParser:
 
     mode = command(refresh, "source", "warehouse").add_mutually_exclusive_group()
     mode.add_argument("--run-id", help="a restart under the same id keeps the finished tables")
-    mode.add_argument("--strict", action="store_true", help="publish nothing if a row has a null")
+    mode.add_argument("--strict", action="store_true", help="publish nothing if any row is bad")
 
+    command(refresh_database, "source", "warehouse", "database")
     command(merge_orders, "source", "warehouse")
     command(merge_customers, "source", "warehouse")
 
@@ -180,7 +216,7 @@ def _parser() -> ArgumentParser:
     to_parquet = "write all rows to this new Parquet folder instead of showing the first"
     sub = command(sql, "warehouse")
     sub.add_argument("statement")
-    sub.add_argument("--bind", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
+    pairs(sub, "--bind", "a value for the parameter :NAME")
     sub.add_argument("--output", help=to_parquet)
 
     sub = command(query, "source")

@@ -11,12 +11,12 @@ from tallyhouse.jobs import bulk_load, merge, provision, writes
 from tallyhouse.jobs.refresh import Refresh, load_dimension, refresh
 from tallyhouse.jobs.transfer import ingest
 from tallyhouse.model import operational, star
-from tallyhouse.model.table import TOTAL, Table
+from tallyhouse.model.table import Table
 from tallyhouse.operators.counting import row_counts
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.changes import after_order_changes
 from tallyhouse.plans.warehouse import LiveWarehouse, StoredWarehouse
-from tallyhouse.quality.reconciliation import yearly_fact_totals
+from tallyhouse.quality.reconciliation import table_totals, yearly_fact_totals
 from tallyhouse.reports.dashboard import dashboard_rows
 from tallyhouse.sources.locations import open_source
 from tallyhouse.sources.scratch import scratch_location
@@ -38,17 +38,7 @@ def setup_source_database(spark: SparkSession, location: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Runs the full refresh; returns each stored table's rows and, if it holds sales, revenue."""
-    stored = refresh(spark, location, scratch_location(spark, "warehouse"))
-    revenue = {fact: or_zero(total("total_revenue")) for fact in star.DAILY_FACTS}
-    revenue[star.DIM_ORDER_DETAILS] = or_zero(total(line_revenue()))
-    return union_all(
-        stored.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            revenue.get(table, F.lit(None)).cast(TOTAL).alias("revenue"),
-        )
-        for table in star.WAREHOUSE_TABLES
-    )
+    return table_totals(refresh(spark, location, scratch_location(spark, "warehouse")))
 
 
 def refresh_after_order_changes(spark: SparkSession, location: str) -> DataFrame:

@@ -4,9 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.model.table import TOTAL, Table
+from tallyhouse.model.table import DATE, TEXT, TOTAL, Field, Table
+
+DEFAULT_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -20,30 +23,35 @@ class JdbcDatabase:
 
     spark: SparkSession
     url: str = field(repr=False)
-    slices: int = 8
+    slices: int = DEFAULT_SLICES
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
-        """Reads ``table`` over ``slices`` connections, by ranges of its first integer column.
+        """Reads ``table`` over ``slices`` connections, by ranges of its primary key.
 
-        The outer ranges are open and take in nulls, so every row is read exactly once. The two
-        short lists without an integer column, offices and product lines, use one connection.
+        A key doesn't change while the slices are read, and the outer ranges are open and take in
+        nulls, so every row is read exactly once. A table whose key starts with neither a number nor
+        a text is sliced by its first integer column, which identifies its change, order or fact.
         """
         name = self._name_of(table)
         reader = self._reader().option("dbtable", name)
         rows = reader.load()
         spelling = {_letters(column): column for column in rows.columns}
         found = {column: spelling.get(_letters(column), column) for column in table.columns}
-        integers = [f.name for f in table.fields if isinstance(f.type, T.IntegralType)]
-        if integers and self.slices > 1:
-            rows = reader.options(**self._slicing(name, found[integers[0]])).load()
+        if self.slices > 1 and (by := _slicing_field(table)):
+            if by.type == TEXT:
+                conditions = self._text_ranges(table, found[by.name])
+                rows = self._reader().jdbc(self.url, name, predicates=conditions, properties={})
+            else:
+                rows = reader.options(**self._number_ranges(name, found[by.name])).load()
         return table.conform(rows.select(*found.values()).toDF(*found))
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Empties and refills ``table``, keeping its indexes, or creates it if it is missing.
+    def write(self, table: Table, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Empties and refills ``table``, keeping its indexes, or adds to it in mode ``append``.
 
-        JDBC's calendar lacks 5 to 14 October 1582; such a date arrives as the 15th.
+        A missing table is created. JDBC's calendar lacks 5 to 14 October 1582; such a date arrives
+        as the 15th.
         """
         types = [f"{f.name} VARCHAR({f.max_length})" for f in table.fields if f.max_length]
         # 31 digits is the most that all common databases accept.
@@ -51,7 +59,7 @@ class JdbcDatabase:
         writer = table.conform(rows).write.options(truncate=True, numPartitions=self.slices)
         if types:
             writer = writer.option("createTableColumnTypes", ", ".join(types))
-        writer.jdbc(self.url, self._name_of(table), "overwrite", dict(self.options))
+        writer.jdbc(self.url, self._name_of(table), mode, dict(self.options))
 
     def count(self, table: Table) -> int:
         """The rows of ``table``, counted by the database."""
@@ -61,10 +69,29 @@ class JdbcDatabase:
     def _name_of(self, table: Table) -> str:
         return self.table_names.get(table.name, table.name)
 
-    def _slicing(self, table_name: str, column: str) -> dict[str, object]:
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _text_ranges(self, table: Table, column: str) -> list[str]:
+        """One SQL condition per slice, cut at evenly spaced entries of the key's index.
+
+        Each condition excludes all earlier ones, so the slices are disjoint and complete however
+        the database orders text.
+        """
+        quoted = self._dialect().quoteIdentifier(column)
+        index = f"SELECT {quoted} AS entry FROM {self._name_of(table)} ORDER BY {quoted}"
+        entries = self._reader().option("query", index).load()
+        entries = entries.withColumn("position", F.monotonically_increasing_id() + 1)
+        stride = self.count(table) // self.slices + 1
+        cuts = entries.where(F.col("position") % stride == 0).dropna().head(self.slices - 1)
+        up_to = [f"{quoted} <= {self._dialect().compileValue(cut)}" for cut, _ in cuts]
+        beyond = [f"NOT ({condition})" for condition in up_to]
+        ranges = [" AND ".join([*beyond[:n], condition]) for n, condition in enumerate(up_to)]
+        return [*ranges, f"{quoted} IS NULL OR ({' AND '.join(beyond) or '1 = 1'})"]
+
+    def _number_ranges(self, table_name: str, column: str) -> dict[str, object]:
         """Spark's partitioning options. The database finds the bounds, usually from an index."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(column)
+        quoted = self._dialect().quoteIdentifier(column)
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table_name}"
         lowest, highest = self._reader().option("query", bounds).load().first()
         if lowest is None:
@@ -81,5 +108,11 @@ class JdbcDatabase:
         return self.spark.read.format("jdbc").options(**options)
 
 
+def _slicing_field(table: Table) -> Field | None:
+    leading = [f for f in table.fields if f.name in table.key[:1] and f.type != DATE]
+    integers = [f for f in table.fields if isinstance(f.type, T.IntegralType)]
+    return next(iter(leading + integers), None)
+
+
 def _letters(column: str) -> str:
     return column.replace("_", "").lower()

@@ -8,10 +8,13 @@ from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import ParquetExtract, Tables
 
 
-def open_source(spark: SparkSession, location: str) -> Tables:
-    """Opens a ``jdbc:`` address, ``csv:`` and a folder, a store, or a folder of Parquet tables."""
+def open_source(spark: SparkSession, location: str, **connection) -> Tables:
+    """Opens a ``jdbc:`` address, ``csv:`` and a folder, a store, or a folder of Parquet tables.
+
+    ``connection`` holds the settings of ``JdbcDatabase``, which other sources don't need.
+    """
     if location.startswith("jdbc:"):
-        return JdbcDatabase(spark, location)
+        return JdbcDatabase(spark, location, **connection)
     if location.startswith("csv:"):
         return CsvExtract(spark, location.removeprefix("csv:"))
     stored = Store(spark, location).current()

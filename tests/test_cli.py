@@ -4,7 +4,9 @@ from uuid import uuid4
 import pytest
 
 from tallyhouse.cli import REFUSED, main
+from tallyhouse.jobs.transfer import REFRESH_INPUTS
 from tallyhouse.model import operational as op
+from tallyhouse.sources.jdbc import JdbcDatabase
 from tests.shop import SHOP, order_change
 from tests.support import frame, tuples, write_extract
 
@@ -32,8 +34,8 @@ def test_from_extract_to_dashboard(spark, run, tmp_path, capsys):
     assert run("merge-customers", source=extract, warehouse=warehouse) == 0
     assert run("dashboard", "--period", "2026", "Q1", warehouse=warehouse, output=output) == 0
 
-    document = json.loads("".join(path.read_text() for path in output.glob("*.json")))
-    assert [(e["product_name"], e["revenue"]) for e in document["product_sales"]] == [("Glue", 6)]
+    page = json.loads("".join(path.read_text() for path in output.glob("product_sales/*.json")))
+    assert [(entry["product_name"], entry["revenue"]) for entry in page["entries"]] == [("Glue", 6)]
 
     statement = "SELECT status FROM fact_stock_health WHERE product_key = :key"
     run("sql", statement, "--bind", "key", "C", warehouse=warehouse, output=tmp_path / "rows")
@@ -60,6 +62,21 @@ def test_chosen_tables_are_exported(spark, run, shop_warehouse):
     assert spark.read.jdbc(database, "dim_office").count() == 3
 
 
+def test_one_database_is_refreshed_from_another_under_its_own_names(spark, run, shop, tmp_path):
+    source, target = (f"jdbc:derby:memory:test{uuid4().hex};create=true" for _ in range(2))
+    database = JdbcDatabase(spark, source, table_names={"order_headers": "orders"})
+    for table in REFRESH_INPUTS.values():
+        database.write(table, shop.read(table))
+    words = "refresh-database --source-table order_headers orders --source-option fetchsize 5"
+    words = [*words.split(), "--slices", "2"]
+    orders = REFRESH_INPUTS[op.ORDER_HEADERS]
+    for lines in (7, 2):
+        assert run(*words, source=source, warehouse=tmp_path, database=target) == 0
+        assert spark.read.jdbc(target, "dim_order_details").count() == lines
+        assert spark.read.jdbc(target, "dim_date").count() == 8
+        database.write(orders, shop.read(orders).where("order_number = 1"))
+
+
 def test_a_stream_catches_up_and_stops(spark, run, shop, store, tmp_path):
     frame(spark, op.ORDERDETAILS, SHOP[op.ORDERDETAILS]).write.parquet(f"{tmp_path}/orderdetails")
     warehouse = store.folder.location
