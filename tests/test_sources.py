@@ -74,6 +74,18 @@ def test_jdbc_slices_read_every_row_once(spark, database_url):
     assert "comments" not in plan_of(read.select("order_number", "order_date"))
 
 
+def test_jdbc_slices_a_text_key_evenly(spark, database_url):
+    codes = [f"{prefix}{n}" for prefix in ("A", "it's", "z\\", "é") for n in range(50)]
+    products = op.PRODUCTS.only("product_code", "quantity_in_stock")
+    stock = [(code, 30_000 if code == "A0" else 1) for code in codes]
+    rows = spark.createDataFrame(stock, products.schema)
+    database = JdbcDatabase(spark, database_url, slices=4)
+    database.write(products, rows)
+    read = database.read(products)
+    assert tuples(read) == sorted(stock)
+    assert sorted(read.rdd.glom().map(len).collect()) == [47, 51, 51, 51]
+
+
 def test_jdbc_reads_an_empty_table(spark, database_url):
     frame(spark, op.PAYMENTS, []).write.jdbc(database_url, "payments")
     assert open_source(spark, database_url).read(op.PAYMENTS).isEmpty()
