@@ -64,3 +64,13 @@ def keyed_rows(rows: DataFrame, key: Column) -> DataFrame:
 def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
     """As ``keyed_rows``, with any one row of each key. A join on the key needs no new shuffle."""
     return top_rows(keyed_rows(rows, key), 1, ["row_key"], per=["row_key"]).drop("place")
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows, chosen and ordered by hash.
+
+    A plain top list would send ``limit`` rows from every task to one. Here about twice ``limit``
+    rows leave all tasks together.
+    """
+    draw = uniform(*rows.columns)
+    return rows.where(draw * rows.count() < 2 * limit + 20).distinct().orderBy(draw).limit(limit)

@@ -175,7 +175,8 @@ def _usual_scores(rows: DataFrame, model: LanguageModel) -> dict[str, np.ndarray
     """Median scores per language and doubling of length, from a histogram of all rows."""
     scored = rows.select("lang", _guess(rows.sparkSession, model, 0.0).alias("guess"))
     length = F.pow(2.0, F.round(F.log2("guess.n_grams"))).alias("length")
-    right = F.when(F.col("lang") == F.col("guess.lang_pred"), F.round("guess.score", 3))
+    is_right = (F.col("lang") == F.col("guess.lang_pred")) & (F.col("guess.n_grams") > 0)
+    right = F.when(is_right, F.round("guess.score", 3))
     classes = scored.groupBy("lang", length).agg(F.median(right), F.count(right).alias("texts"))
     points = defaultdict(list)
     for lang, *point, _ in classes.where(F.col("texts") >= _TEXTS_PER_LENGTH_CLASS).collect():

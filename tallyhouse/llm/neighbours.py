@@ -72,7 +72,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> BitIn
     def encode(column: pa.Array) -> pa.Array:
         return _encode(_matrix(column, length), codec)
 
-    codes = usable.select("vec_id", "vector", encode("vector").alias("code"))
+    codes = usable.select("vec_id", "vector").distinct().withColumn("code", encode("vector"))
     return BitIndex(codec, size, codes.select("vec_id", "vector", "code.*"))
 
 
@@ -106,7 +106,7 @@ def nearest_neighbours(
     def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return _search_tile(asking, stored, codec, k, confidence)
 
-    asked = asked.select("vec_id", "vector", F.xxhash64("vector").alias("query_hash"))
+    asked = asked.select("vec_id", "vector", F.xxhash64("vector").alias("query_hash")).distinct()
     asking = in_tiles(asked, "query_block", query_blocks, "index_block", index_blocks)
     stored = in_tiles(index.codes, "index_block", index_blocks, "query_block", query_blocks)
     matches = asking.cogroup(stored).applyInArrow(search, _MATCHES)
@@ -115,11 +115,9 @@ def nearest_neighbours(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    rows = rows.distinct().withColumn("norm", norm).where(F.col("vec_id").isNotNull())
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    rows = rows.withColumn("norm", norm).where(F.col("vec_id").isNotNull())
     # A null component makes the norm null, and NaN sorts above infinity.
     return rows.where((F.col("norm") > 0) & (F.col("norm") < math.inf))
 
@@ -192,7 +190,7 @@ def _rotation(length: int, bits: int, seed: int) -> np.ndarray:
 
 
 def _matrix(column: pa.Array, length: int) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(-1, length)
+    return column.flatten().to_numpy().astype(np.float64).reshape(-1, length)
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.columns import WORD, whole_text
+from tallyhouse.llm.columns import WORD, bounded_sample, whole_text
 from tallyhouse.llm.crf import Chain, fit_chain
 from tallyhouse.llm.workers import (
     Words,
@@ -99,12 +99,12 @@ def fit_line_model(
 
     judged = verdicts.select("doc_id", "quality").dropna().groupBy("doc_id")
     judged = judged.agg((F.min("quality") > 0).alias("good"))
-    judged = F.broadcast(judged.orderBy(F.xxhash64("doc_id")).limit(sample_documents))
-    texts = docs.select("doc_id", "text").join(judged, "doc_id")
-    found = texts.select(whole_text().alias("text"), "good")
-    found = found.mapInArrow(examples, "features binary, labels binary")
-    # Ids may repeat among the documents, so the bound is applied once more.
-    sample = found.orderBy(F.xxhash64("features", "labels")).limit(sample_documents).toArrow()
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = texts.join(F.broadcast(bounded_sample(judged, sample_documents)), "doc_id")
+    # Of documents that share an id, one stands for all.
+    texts = texts.groupBy("doc_id", "good").agg(F.max("text").alias("text"))
+    sample = texts.mapInArrow(examples, "features binary, labels binary").toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     features, _ = from_binary(sample["features"], np.float64)
     labels, offsets = from_binary(sample["labels"], np.bool_)
     features = features.reshape(-1, len(_LINE_FEATURES))

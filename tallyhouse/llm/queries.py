@@ -69,7 +69,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Packs the documents into windows of 2048 tokens, and lists where each piece lies."""
-    return recipe.packing_manifest(read_table(spark, folder, "documents"))
+    return recipe.window_pieces(read_table(spark, folder, "documents")).drop("ids")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,8 @@ def weighted_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cycled_weights(1, 2, 3), share=1.0, max_copies=3)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """One row per piece of the packed windows, with a checksum of the ids that lie there."""
+def window_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """One row per piece of the packed windows, with the ``ids`` that lie there and their CRC."""
     tokenizer = read_tokenizer(docs.sparkSession, "word_bpe_49k.json", tokenizer_folder)
     windows = pack_documents(docs, tokenizer, end_id=1, capacity=2048)
     ids = F.substring("ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
@@ -41,4 +41,5 @@ def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
         "doc_tokens",
         "sequence_id",
         "offset",
+        ids.alias("ids"),
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.columns import bounded_sample, whole_text
 from tallyhouse.llm.workers import ship_library, split_words, text_slices
 from tallyhouse.sources.scratch import materialize, temporary_tables
 
@@ -77,12 +77,17 @@ class SecretModel:
     forest: RandomForestClassificationModel | None
 
 
-def common_words(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
-    """The ``size`` most frequent short ASCII words in all ``text``, ties by name."""
+def common_words(docs: DataFrame, one_in: int = 500_000) -> frozenset[str]:
+    """A dictionary of the short ASCII words that are at least ``one_in`` so many in all ``text``.
+
+    It can't hold more than ``one_in`` words, which bounds what every task receives.
+    """
     ship_library(docs.sparkSession)
     counts = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word string, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return frozenset(row.word for row in totals.orderBy(F.desc("n"), "word").limit(size).collect())
+    with temporary_tables():
+        totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
+        least = (totals.agg(F.sum("n")).first()[0] or 0) / one_in
+        return frozenset(totals.where(F.col("n") >= least).toArrow()["word"].to_pylist())
 
 
 def fit_secret_model(
@@ -109,7 +114,7 @@ def fit_secret_model(
         whole_text("path").alias("path"),
         F.col("is_secret").cast("double").alias("label"),
     )
-    sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(sample_findings)
+    sample = bounded_sample(examples, sample_findings)
 
     @F.arrow_udf("array<double>")
     def describe(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:

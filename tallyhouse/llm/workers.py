@@ -3,11 +3,12 @@
 import io
 import zipfile
 from collections.abc import Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +23,23 @@ from tallyhouse.sources.scratch import scratch_root
 # Text that a task expands at once. Its words, hashes and ids take about twenty times as much.
 _SLICE_BYTES = 4 << 20
 
+_shipping = Lock()
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Makes this library importable on every executor, including those that join later."""
-    name = _archive_name(spark.sparkContext)
-    if any(file.endswith(name) for file in spark.sparkContext.listFiles):
-        return
-    package = Path(tallyhouse.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared = Folder(spark, scratch_root(spark))
-    shared.create(name, content.getvalue())
-    spark.sparkContext.addPyFile(shared.url(name))
-
-
-@cache
-def _archive_name(context: SparkContext) -> str:
-    return f"tallyhouse-{context.applicationId}-{uuid4().hex}.zip"
+    with _shipping:
+        if spark.sparkContext in _supplied:
+            return
+        package, content = Path(tallyhouse.__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        shared, name = Folder(spark, scratch_root(spark)), f"tallyhouse-{uuid4().hex}.zip"
+        shared.create(name, content.getvalue())
+        spark.sparkContext.addPyFile(shared.url(name))
+        _supplied.add(spark.sparkContext)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -83,6 +82,10 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def from_binary(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that ``to_binary`` was given."""
-    runs = column.to_pylist()
-    values = np.frombuffer(b"".join(runs), dtype)
-    return values, offsets_of(np.fromiter(map(len, runs), np.int64)) // values.itemsize
+    runs = column.cast(pa.large_binary()).combine_chunks()
+    if not runs.total_values_length:
+        return np.zeros(0, dtype), np.zeros(len(runs) + 1, np.int64)
+    _, positions, content = runs.buffers()
+    offsets = np.frombuffer(positions, np.int64)[runs.offset :][: len(runs) + 1]
+    values = np.frombuffer(content[offsets[0] : offsets[-1]], dtype)
+    return values, (offsets - offsets[0]) // values.itemsize

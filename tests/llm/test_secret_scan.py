@@ -70,7 +70,7 @@ def test_candidates_are_whole_values():
 
 def test_the_dictionary_counts_all_documents(spark, no_documents):
     docs = documents(spark, [(1, "Oak oak elm ash 123 123"), (2, "fir fir\nelm a a"), (3, None)])
-    assert common_words(docs, size=3) == {"oak", "elm", "fir"}
+    assert common_words(docs, one_in=4) == {"oak", "elm", "fir"}
     assert common_words(no_documents) == frozenset()
 
 
