@@ -4,14 +4,17 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. All but the last return rows with the columns of the documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import build_session
 from tallyhouse.llm import recipe
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.language import drop_rejected
 from tallyhouse.llm.line_dedup import without_repeated_lines
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import supersede, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs every row, repeats included, and lists the pieces of each window."""
-    return recipe.packing_manifest(docs)
+    """Packs every row, repeats included, and returns each window's pieces with their token ids."""
+    return recipe.window_pieces(docs)
 
 
 STAGES = [
@@ -55,5 +58,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs all stages on the documents in ``sf_dir``. Each is stored before the next reads it."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_tables() as spared:
+            docs = supersede(docs, stage(spark, docs, sf_dir))
+            spared.append(docs)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Pack a folder's documents into training windows.")
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    with temporary_tables():
+        run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
