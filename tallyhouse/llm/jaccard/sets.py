@@ -39,6 +39,8 @@ _SETS = pa.schema(
         "shingles": pa.binary(),
         "rarest": pa.list_(pa.int64()),
         "n_leading": pa.int64(),
+        "largest_partner": pa.int64(),
+        "commonness": pa.float64(),
     }
 )
 
@@ -48,6 +50,8 @@ def shingle_sets(texts: DataFrame, blocks: int, words: int, threshold: Fraction)
 
     A set that may have a partner also gets its sorted ``shingles``, and ``rarest``: shared marks,
     of which any partner has one. One that is no smaller has one of the first ``n_leading``.
+    Its unique shingles limit a partner's size to ``largest_partner``, and ``commonness`` is the
+    mean logarithm of its shingles' frequencies.
     """
     ship_library(texts.sparkSession)
     shift = 64 - _MARK_BITS - (blocks - 1).bit_length()
@@ -65,14 +69,15 @@ def shingle_sets(texts: DataFrame, blocks: int, words: int, threshold: Fraction)
 
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """``node``, ``size`` and ``neighbourhood`` of the sets that may have a partner."""
+    """The sets that may have a partner, with their ``neighbourhood`` in place of their shingles."""
     marks = sets.select("node", "n_leading", F.posexplode("rarest").alias("place", "mark"))
     leading = marks.where(F.col("place") < F.col("n_leading"))
     anchors = splittable(leading.groupBy("mark").agg(F.min("node").alias("anchor")))
     ties = look_up(marks.select("mark", "node"), anchors, "mark", ["node"])
     grouped = connected_components(ties.select("node", "anchor"))
     members = sets.where(F.col("n_leading").isNotNull()).join(grouped, "node", "left")
-    return members.select("node", "size", F.coalesce("component", "node").alias("neighbourhood"))
+    neighbourhood = F.coalesce("component", "node").alias("neighbourhood")
+    return members.select("node", "size", "largest_partner", "commonness", neighbourhood)
 
 
 def hashed_shingles(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -151,5 +156,7 @@ def _describe_block(
             row["shingles"] = shingles.tobytes()
             row["rarest"] = shared[places[counts[places].argsort(kind="stable")[: spare + 1]]]
             row["n_leading"] = len(places) - math.ceil(among_equals * size) + 1
+            row["largest_partner"] = math.floor(len(places) / threshold) + len(places) - size
+            row["commonness"] = np.log(counts[places]).sum() / size
         rows.append(row)
     return pa.Table.from_pylist(rows, _SETS)

@@ -47,8 +47,9 @@ class Tiling:
         """Maps each linked ``node`` but the least of its ``component`` to that least one.
 
         Sets that are already connected are never compared. A crowded lane is first compared with
-        just one slice of itself, which connects nearly all of a mass of near copies in linear time.
-        Only the sets then still outside its largest component are compared with all the others.
+        its pivots: one slice of it, and the set of the most common shingles, which is the original
+        if the others are its edits. That connects nearly all of a mass of near copies in linear
+        time. Only sets then still outside its largest component are compared with all the others.
         """
         seats = self._seats(members)
         first_pass = seats.withColumns({"open": F.col("pivot"), "component": F.col("node")})
@@ -72,13 +73,16 @@ class Tiling:
         band = F.floor(F.log("size") / (1e-6 - math.log(self.threshold)))
         seats = members.withColumn("home", F.explode(F.lit([True, False])))
         lane = F.concat_ws("/", "neighbourhood", F.when(F.col("home"), band).otherwise(band - 1))
-        seats = materialize(seats.select(lane.alias("lane"), "node", "size", "home"))
+        seats = materialize(seats.withColumn("lane", lane))
         lanes = seats.groupBy("lane").agg(
             self._slices(F.lit(True)).alias("slices"),
+            F.max_by("node", "commonness").alias("hub"),
+            F.min("size").alias("smallest"),
             (F.bool_or("home") & (F.count("*") > 1)).alias("has_pairs"),
         )
         seats = look_up(seats, splittable(lanes.where("has_pairs")), "lane", ["node"])
-        pivot = F.pmod(F.xxhash64("lane", "node"), "slices") == 0
+        seats = seats.where(F.col("largest_partner") >= F.col("smallest"))
+        pivot = (F.pmod(F.xxhash64("lane", "node"), "slices") == 0) | (seats.node == seats.hub)
         return materialize(seats.select("lane", "node", "size", "home", pivot.alias("pivot")))
 
     def _slices(self, among: Column) -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
-from tallyhouse.llm.jaccard.tiles import bitmaps, overlap_bounds
+from tallyhouse.llm.jaccard.tiles import Tiling, bitmaps, overlap_bounds
 from tallyhouse.llm.queries import near_duplicate_components
 from tallyhouse.plain_sql import sql_file
 from tests.llm.corpus import awkward_rows, documents, query_sample, words_of
@@ -77,6 +77,27 @@ def test_pairs_are_exactly_those_of_comparing_everything(spark, width, threshold
     assert tuples(found) == sorted((*pair, float(score)) for pair, score in links.items())
 
 
+def test_a_mass_of_edits_of_one_original_takes_linear_work(spark, monkeypatch):
+    chance = random.Random(0)
+    original = [f"w{n}" for n in range(150)]
+    rows = [(0, " ".join(original))]
+    for doc_id in range(1, 3000):
+        edits = chance.sample(range(150), 3)
+        words = (f"edit{doc_id}" if n in edits else word for n, word in enumerate(original))
+        rows.append((doc_id, " ".join(words)))
+
+    compare, opened = Tiling._compare, []
+
+    def counted(tiling, seats):
+        opened.append(seats.where("open").count())
+        return compare(tiling, seats)
+
+    monkeypatch.setattr(Tiling, "_compare", counted)
+    found = similarity_components(documents(spark, rows), task_bytes=600_000)
+    assert tuples(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert opened[0] < 150 and opened[1] == 0
+
+
 def test_the_threshold_itself_links(spark):
     def run(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(shingles + 4))
