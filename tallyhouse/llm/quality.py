@@ -1,8 +1,8 @@
-"""Judges documents by a few exact counts, and by labelling their lines content or boilerplate.
+"""Assesses documents by a few exact counts, and by labelling their lines content or boilerplate.
 
 A linear-chain conditional random field scores each line from its shape and its neighbours, Viterbi
 decoding picks the best labelling, and a document stays if enough of it is content. The field is
-fitted to a bounded sample. Judging needs no shuffle.
+fitted to a bounded sample. Assessing needs no shuffle.
 """
 
 import math
@@ -72,15 +72,15 @@ class LineModel:
 
 
 def fit_line_model(
-    docs: DataFrame, verdicts: DataFrame, sample_documents: int = 4000, sample_lines: int = 200
+    docs: DataFrame, ratings: DataFrame, sample_documents: int = 4000, sample_lines: int = 200
 ) -> LineModel:
-    """Learns to label lines from ``verdicts`` on whole documents (doc_id, quality 0 or 1).
+    """Learns to label lines from ``ratings`` on whole documents (doc_id, quality 0 or 1).
 
     All lines of a bad document are examples of boilerplate. Those of a good one are content, except
     for repeats of its earlier lines and for headers and footers that are common in all of ``docs``.
 
     The examples are at most ``sample_documents`` documents, chosen by hash, of at most
-    ``sample_lines`` lines each. Verdicts with a null are ignored, and of conflicting ones the worst
+    ``sample_lines`` lines each. Ratings with a null are ignored, and of conflicting ones the worst
     counts. Without examples the model calls every line content.
     """
     ship_library(docs.sparkSession)
@@ -97,10 +97,10 @@ def fit_line_model(
                         {"features": [features.tobytes()], "labels": [labels.tobytes()]}
                     )
 
-    judged = verdicts.select("doc_id", "quality").dropna().groupBy("doc_id")
-    judged = judged.agg((F.min("quality") > 0).alias("good"))
+    rated = ratings.select("doc_id", "quality").dropna().groupBy("doc_id")
+    rated = rated.agg((F.min("quality") > 0).alias("good"))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    texts = texts.join(F.broadcast(bounded_sample(judged, sample_documents)), "doc_id")
+    texts = texts.join(F.broadcast(bounded_sample(rated, sample_documents)), "doc_id")
     # Of documents that share an id, one stands for all.
     texts = texts.groupBy("doc_id", "good").agg(F.max("text").alias("text"))
     sample = texts.mapInArrow(examples, "features binary, labels binary").toArrow()
@@ -112,14 +112,14 @@ def fit_line_model(
     return LineModel(chain, stock_lines)
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame,
     model: LineModel,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     min_content_share: float = 0.5,
 ) -> DataFrame:
-    """Adds these columns, from ``text`` alone, so repeated rows are judged alike:
+    """Adds these columns, from ``text`` alone, so repeated rows are assessed alike:
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (any of ``#*$%&|<>``);
     - ``n_dup_lines``: lines with a word that equal an earlier line;
@@ -148,7 +148,7 @@ def judge_quality(
 
 
 def without_boilerplate() -> Column:
-    """For rows of ``judge_quality``: the text less its boilerplate lines. Null stays null."""
+    """For rows of ``assess_quality``: the text less its boilerplate lines. Null stays null."""
     lines = F.zip_with(
         F.split("text", "\n"),
         "is_content",

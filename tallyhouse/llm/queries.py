@@ -8,7 +8,7 @@ from tallyhouse.llm.jaccard import similarity_components
 from tallyhouse.llm.language import identify_languages
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.neighbours import build_index, nearest_neighbours
-from tallyhouse.llm.quality import fit_line_model, judge_quality
+from tallyhouse.llm.quality import fit_line_model, assess_quality
 from tallyhouse.llm.recipe import read_table
 from tallyhouse.llm.sharding import record_size, write_shards
 from tallyhouse.llm.token_counts import count_tokens
@@ -32,9 +32,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether it is worth keeping."""
     docs = read_table(spark, folder, "documents")
-    judged = judge_quality(docs, fit_line_model(docs, read_table(spark, folder, "labels")))
+    assessed = assess_quality(docs, fit_line_model(docs, read_table(spark, folder, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "content_share")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finds credentials in texts, and weeds out false alarms with a random forest.
 
 Loose patterns propose candidates: long runs of key-like characters, and assigned values.
-A forest trained on labelled findings then judges each by its length, its character transitions, how
+A forest trained on labelled findings then rates each by its length, its character transitions, how
 much of it is dictionary words, the path it was found under, and its neighbouring words.
 
 Scanning needs no shuffle. Findings carry positions and a masked preview, never the value itself.

@@ -16,7 +16,7 @@ covered AS (
            bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS is_covered
     FROM later),
 -- A line without a word goes if the nearest lines with one go on both sides.
-verdicts AS (
+marked AS (
     SELECT doc_id, place, line,
            coalesce(last_value(is_covered IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY place)
                 AND last_value(is_covered IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY place DESC),
@@ -26,7 +26,7 @@ cuts AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_removed_lines,
            count(*) FILTER (goes AND NOT previous_goes) AS n_removed_spans,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '') AS text
-    FROM (SELECT *, lag(goes, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS previous_goes FROM verdicts)
+    FROM (SELECT *, lag(goes, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS previous_goes FROM marked)
     GROUP BY doc_id)
 SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed_lines, 0) AS n_removed_lines,
        coalesce(n_removed_spans, 0) AS n_removed_spans, cuts.text

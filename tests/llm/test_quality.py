@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.crf import Chain, log_loss
-from tallyhouse.llm.quality import fit_line_model, judge_quality, without_boilerplate
+from tallyhouse.llm.quality import fit_line_model, assess_quality, without_boilerplate
 from tallyhouse.llm.queries import document_quality
 from tallyhouse.llm.recipe import read_table
 from tests.llm.corpus import awkward_rows, documents, prose, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-VERDICTS = "doc_id long, quality int"
+RATINGS = "doc_id long, quality int"
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -73,10 +73,10 @@ def test_counts_of_the_sample(spark, sample_dir, sample_rows):
         assert not (row.base_failed and row.kept)
 
 
-def test_held_out_verdicts_of_the_sample(spark, sample_dir):
+def test_held_out_ratings_of_the_sample(spark, sample_dir):
     docs, labels = (read_table(spark, str(sample_dir), name) for name in ("documents", "labels"))
-    judged = judge_quality(docs, fit_line_model(docs, labels.where("doc_id % 2 = 0")))
-    held_out = judged.where(~F.col("base_failed")).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    assessed = assess_quality(docs, fit_line_model(docs, labels.where("doc_id % 2 = 0")))
+    held_out = assessed.where(~F.col("base_failed")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
@@ -86,13 +86,13 @@ def test_lines_are_labelled_and_their_share_decides(spark):
     footer, menu = "Thanks for your visit.", "home | shop | news | about | contact | login"
     rows = [(n, f"{prose(chance, 80)}\n{footer}") for n in range(40)]
     rows += [(n, prose(chance, 80).replace(" ", " | ")) for n in range(40, 60)]
-    verdicts = spark.createDataFrame([(n, int(n < 40)) for n in range(60)], VERDICTS)
-    model = fit_line_model(documents(spark, rows), verdicts)
+    ratings = spark.createDataFrame([(n, int(n < 40)) for n in range(60)], RATINGS)
+    model = fit_line_model(documents(spark, rows), ratings)
 
     body, links = prose(chance, 90), prose(chance, 200).replace(" ", " | ")
     fresh = documents(spark, [(1, f"{menu}\n{body}\n\n{footer}"), (2, f"{body}\n{links}")])
-    judged = judge_quality(fresh, model).withColumn("content", without_boilerplate())
-    article, index = judged.orderBy("doc_id").collect()
+    assessed = assess_quality(fresh, model).withColumn("content", without_boilerplate())
+    article, index = assessed.orderBy("doc_id").collect()
     assert article.kept and article.content == f"{body}\n"
     assert article.is_content[-3:] == [True, None, False]
     assert not index.kept and not index.base_failed and index.content == body
@@ -100,13 +100,13 @@ def test_lines_are_labelled_and_their_share_decides(spark):
 
 def test_odd_rows_and_clashing_columns(spark, awkward):
     odd = [(0, 1), (0, 1), (3, 1), (3, 0), (100, 0), (110, 0), (200, 1), (None, 1), (5, None)]
-    model = fit_line_model(awkward, spark.createDataFrame(odd, VERDICTS))
-    rows = judge_quality(awkward, model).collect()
+    model = fit_line_model(awkward, spark.createDataFrame(odd, RATINGS))
+    rows = assess_quality(awkward, model).collect()
     assert len(rows) == len(awkward_rows())
     assert all(tuple(row[name] for name in COUNTS) == plain_counts(row.text) for row in rows)
 
 
 def test_without_examples_every_line_is_content(spark, no_documents):
-    model = fit_line_model(no_documents, spark.createDataFrame([], VERDICTS))
-    assert judge_quality(no_documents, model).isEmpty()
-    assert judge_quality(documents(spark, [(1, prose(random.Random(0), 60))]), model).first().kept
+    model = fit_line_model(no_documents, spark.createDataFrame([], RATINGS))
+    assert assess_quality(no_documents, model).isEmpty()
+    assert assess_quality(documents(spark, [(1, prose(random.Random(0), 60))]), model).first().kept

@@ -53,7 +53,7 @@ def model(spark):
     return fit_secret_model(findings, DICTIONARY, sample_findings=1200)
 
 
-def test_held_out_findings_are_found_and_judged(spark, model):
+def test_held_out_findings_are_found_and_rated(spark, model):
     truth = made_up_findings(1, 400)
     docs = documents(spark, [(n, row[0], None, row[3]) for n, row in enumerate(truth)])
     found = scan_for_secrets(docs, model).orderBy("doc_id").collect()
