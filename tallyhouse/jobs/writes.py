@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.model.star import FACT_ID
+from tallyhouse.model.star import FACT_ID, FACT_OFFICE_SALES, FACT_PRODUCTLINE_SALES
 from tallyhouse.model.table import REJECTION, Table
 from tallyhouse.operators.constraints import DUPLICATE, null_rejection
 from tallyhouse.operators.joins import matching, narrowed, union_all
@@ -20,7 +20,12 @@ MAX_FOLDERS = 200
 def replace_fact(draft: Draft, fact: Table, rows: DataFrame) -> None:
     """Replaces a fact whole. Daily facts are numbered from 1 without gaps."""
     with temporary_tables():
-        draft.replace(fact, number_rows(rows, FACT_ID) if FACT_ID in fact.columns else rows)
+        if fact in (FACT_OFFICE_SALES, FACT_PRODUCTLINE_SALES):
+            # These have a row per day and office or product line, whatever the volume of sales.
+            rows = rows.withColumn(FACT_ID, F.row_number().over(Window.orderBy(*fact.key)))
+        elif FACT_ID in fact.columns:
+            rows = number_rows(rows, FACT_ID)
+        draft.replace(fact, rows)
 
 
 def insert(draft: Draft, table: Table, rows: DataFrame) -> None:

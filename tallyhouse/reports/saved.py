@@ -14,17 +14,18 @@ from tallyhouse.functions.lookup import rank_among
 from tallyhouse.functions.money import highest_first
 from tallyhouse.functions.text import loosely, parse_date
 from tallyhouse.model import star
-from tallyhouse.operators.joins import sum_by
+from tallyhouse.operators.joins import look_up, sum_by
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.reports.request import ALL_COUNTRIES
 from tallyhouse.reports.sections import SalesReport
+from tallyhouse.sources.scratch import materialize
 
 # Day numbers before and after every date, for requests without a date filter.
 _EARLIEST, _LATEST = -(2**31), 2**31
 # The scope of a request without a country filter. That of a country is never empty.
 _EVERYWHERE = ""
-# Up to this many (setting, stretch) pairs are broadcast; more are joined by shuffle.
+# Up to this many (setting, stretch) pairs are broadcast; more are looked up with salting.
 _BROADCAST_PAIRS = 100_000
 
 _SETTING = ["first_day", "end_day", "view", "scope"]
@@ -51,7 +52,6 @@ def answer_requests(
     stretches = F.sequence(stretch(F.col("first_day")), stretch(F.col("end_day") - 1))
     covered = settings.withColumn("stretch", F.explode(stretches))
     few = sum(uses.values()) // 2 * (len(cuts) + 1) <= _BROADCAST_PAIRS
-    covered = covered.hint("broadcast" if few else "merge")
 
     totals = warehouse.totals(
         report.fact,
@@ -67,7 +67,12 @@ def answer_requests(
     scopes = F.array_distinct(F.array(F.lit(_EVERYWHERE), scope))
     totals = totals.withColumn("scope", F.explode(scopes))
 
-    matched = totals.join(covered, ["stretch", "scope"])
+    if few:
+        matched = totals.join(F.broadcast(covered), ["stretch", "scope"])
+    else:
+        cell = F.concat_ws(" ", "stretch", "scope")
+        totals, covered = (materialize(side.withColumn("cell", cell)) for side in (totals, covered))
+        matched = look_up(totals.drop("scope"), covered.hint("merge"), "cell", report.keys)
     matched = matched.withColumn("start", period_start("quarter", F.col("view")))
     if loose_text:
         rows = report.merge_spellings(matched, [*_SETTING, "start"])

@@ -253,7 +253,7 @@ def test_thousands_of_requests_with_different_dates(spark, tmp_path):
     folder = write_extract(tmp_path, SHOP | {op.REPORT_REQUESTS: requests})
     answers = queries.requests_city_sales(spark, folder)
     assert_same_rows(answers.toArrow(), run_sql(folder, sql_for(queries.requests_city_sales)))
-    assert "SortMergeJoin [stretch" in plan_of(answers)
+    assert "SortMergeJoin [cell" in plan_of(answers)
 
 
 def test_a_parameter_is_only_ever_a_value(shop_warehouse):
