@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.model.table import DATE, TEXT, TOTAL, Field, Table
@@ -73,18 +72,18 @@ class JdbcDatabase:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _text_ranges(self, table: Table, column: str) -> list[str]:
-        """One SQL condition per slice, cut at evenly spaced entries of the key's index.
+        """One SQL condition per slice, cut at evenly spaced keys, which the database picks.
 
         Each condition excludes all earlier ones, so the slices are disjoint and complete however
         the database orders text.
         """
         quoted = self._dialect().quoteIdentifier(column)
-        index = f"SELECT {quoted} AS entry FROM {self._name_of(table)} ORDER BY {quoted}"
-        entries = self._reader().option("query", index).load()
-        entries = entries.withColumn("position", F.monotonically_increasing_id() + 1)
-        stride = self.count(table) // self.slices + 1
-        cuts = entries.where(F.col("position") % stride == 0).dropna().head(self.slices - 1)
-        up_to = [f"{quoted} <= {self._dialect().compileValue(cut)}" for cut, _ in cuts]
+        keys = f"SELECT {quoted} AS cut FROM {self._name_of(table)} ORDER BY {quoted}"
+        numbered = f"SELECT ROW_NUMBER() OVER () AS place, cut FROM ({keys}) sorted"
+        spaced = f"MOD(place, {self.count(table) // self.slices + 1}) = 0 AND cut IS NOT NULL"
+        statement = f"SELECT place, cut FROM ({numbered}) numbered WHERE {spaced}"
+        cuts = sorted(self._reader().option("query", statement).load().collect())
+        up_to = [f"{quoted} <= {self._dialect().compileValue(cut)}" for _, cut in cuts]
         beyond = [f"NOT ({condition})" for condition in up_to]
         ranges = [" AND ".join([*beyond[:n], condition]) for n, condition in enumerate(up_to)]
         return [*ranges, f"{quoted} IS NULL OR ({' AND '.join(beyond) or '1 = 1'})"]
