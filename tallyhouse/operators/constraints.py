@@ -58,10 +58,8 @@ def screen_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """One row for each value of ``key``: the least complete one, or else the least."""
-    values = [name for name in rows.columns if name != key]
-    first = F.min(F.struct(any_null(values), *values)).alias("first")
-    return rows.groupBy(key).agg(first).select(key, *(f"first.{name}" for name in values))
+    """One row per ``key``. Where its copies disagree, each column takes their least given value."""
+    return rows.groupBy(key).agg(*(F.min(name).alias(name) for name in rows.columns if name != key))
 
 
 def screen_orphans(

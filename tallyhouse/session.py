@@ -23,6 +23,9 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A merge or micro-batch runs more distinct plans than the default of 100 would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Short jobs spend much of their time recording each column's call site and formatting plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
