@@ -9,7 +9,7 @@ from tallyhouse.model.star import FACT_ID, FACT_OFFICE_SALES, FACT_PRODUCTLINE_S
 from tallyhouse.model.table import REJECTION, Table
 from tallyhouse.operators.constraints import DUPLICATE, null_rejection
 from tallyhouse.operators.joins import matching, narrowed, union_all
-from tallyhouse.operators.ranking import number_rows
+from tallyhouse.operators.ranking import number_and_count
 from tallyhouse.sources.scratch import materialize, temporary_tables
 from tallyhouse.sources.store import Draft
 
@@ -19,13 +19,17 @@ MAX_FOLDERS = 200
 
 def replace_fact(draft: Draft, fact: Table, rows: DataFrame) -> None:
     """Replaces a fact whole. Daily facts are numbered from 1 without gaps."""
-    with temporary_tables():
-        if fact in (FACT_OFFICE_SALES, FACT_PRODUCTLINE_SALES):
-            # These have a row per day and office or product line, whatever the volume of sales.
-            rows = rows.withColumn(FACT_ID, F.row_number().over(Window.orderBy(*fact.key)))
-        elif FACT_ID in fact.columns:
-            rows = number_rows(rows, FACT_ID)
+    if FACT_ID not in fact.columns:
         draft.replace(fact, rows)
+    elif fact in (FACT_OFFICE_SALES, FACT_PRODUCTLINE_SALES):
+        # These have a row per day and office or product line, whatever the volume of sales.
+        place = F.row_number().over(Window.orderBy(*fact.key))
+        draft.replace(fact, rows.withColumn(FACT_ID, place))
+    else:
+        with temporary_tables():
+            numbered, count = number_and_count(rows, FACT_ID)
+            draft.replace(fact, numbered)
+            draft.note_highest_id(fact, count)
 
 
 def insert(draft: Draft, table: Table, rows: DataFrame) -> None:
@@ -117,8 +121,12 @@ def compact(draft: Draft, table: Table, max_folders: int) -> None:
 
 def with_new_ids(draft: Draft, fact: Table, rows: DataFrame) -> DataFrame:
     """Materializes ``rows`` with a ``fact_id`` each, above all that ``fact`` holds."""
-    highest = draft.read(fact).agg(F.max(FACT_ID)).first()[0] or 0
-    return number_rows(rows.drop(FACT_ID), FACT_ID, start=highest + 1)
+    highest = draft.files[fact.name].highest_id
+    if highest is None:
+        highest = draft.read(fact).agg(F.max(FACT_ID)).first()[0] or 0
+    numbered, count = number_and_count(rows.drop(FACT_ID), FACT_ID, start=highest + 1)
+    draft.note_highest_id(fact, highest + count)
+    return numbered
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[int] | None:

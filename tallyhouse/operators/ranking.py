@@ -25,6 +25,13 @@ def number_rows(
     numbers are written down before they are counted, so a retried task can't change them.
     Without ``order_by`` the order is arbitrary and nothing is shuffled.
     """
+    return number_and_count(rows, name, order_by, start)[0]
+
+
+def number_and_count(
+    rows: DataFrame, name: str, order_by: Sequence[ColumnOrName] = (), start: int = 1
+) -> tuple[DataFrame, int]:
+    """The result of ``number_rows``, and how many rows it has."""
     arranged = rows.orderBy(*order_by) if order_by else rows
     tagged = materialize(arranged.withColumn(name, F.monotonically_increasing_id()))
     task = F.shiftright(name, _ROW_BITS).cast("int")
@@ -32,7 +39,7 @@ def number_rows(
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     task_start = F.get(integer_array(starts), task)
     within_task = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return tagged.select((task_start + within_task).alias(name), *rows.columns)
+    return tagged.select((task_start + within_task).alias(name), *rows.columns), sum(sizes.values())
 
 
 def top_rows(
