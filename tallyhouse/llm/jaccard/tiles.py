@@ -27,6 +27,8 @@ from tallyhouse.sources.scratch import materialize
 _BITS_PER_SHINGLE = 4
 # What a set costs a slice beyond its shingles, which also bounds the number of sets in one.
 _SET_OVERHEAD = 256
+# Pivots fill this share of a slice, and no lane is cut finer than that.
+_THIN_SLICE = 1 / 24
 _LINKS = "left long, right long, overlap long, combined long"
 
 
@@ -47,7 +49,7 @@ class Tiling:
         """Maps each linked ``node`` but the least of its ``component`` to that least one.
 
         Sets that are already connected are never compared. A crowded lane is first compared with
-        its pivots: one slice of it, and the set of the most common shingles, which is the original
+        its pivots: a thin slice, and the set of the most common shingles, which is the original
         if the others are its edits. That connects nearly all of a mass of near copies in linear
         time. Only sets then still outside its largest component are compared with all the others.
         """
@@ -75,7 +77,7 @@ class Tiling:
         lane = F.concat_ws("/", "neighbourhood", F.when(F.col("home"), band).otherwise(band - 1))
         seats = materialize(seats.withColumn("lane", lane))
         lanes = seats.groupBy("lane").agg(
-            self._slices(F.lit(True)).alias("slices"),
+            _slices(F.lit(True), F.lit(self.slice_shingles * _THIN_SLICE)).alias("slices"),
             F.max_by("node", "commonness").alias("hub"),
             F.min("size").alias("smallest"),
             (F.bool_or("home") & (F.count("*") > 1)).alias("has_pairs"),
@@ -85,15 +87,17 @@ class Tiling:
         pivot = (F.pmod(F.xxhash64("lane", "node"), "slices") == 0) | (seats.node == seats.hub)
         return materialize(seats.select("lane", "node", "size", "home", pivot.alias("pivot")))
 
-    def _slices(self, among: Column) -> Column:
-        load = F.sum(F.when(among, F.col("size") + _SET_OVERHEAD).otherwise(0))
-        return F.least(F.ceil(load / self.slice_shingles), F.count_if(among))
-
     def _compare(self, seats: DataFrame, spanning: bool = True) -> DataFrame:
-        """Links within lanes of which at least one end is ``open``."""
+        """Links within lanes of which at least one end is ``open``.
+
+        The other sets are cut as finely as the open ones are few. That spreads a crowded lane over
+        many tasks, and at most doubles what is shuffled.
+        """
         is_open, n_open, n_closed = F.col("open"), F.col("n_open"), F.col("n_closed")
+        full = F.lit(self.slice_shingles)
+        thin = F.least(F.greatest(_load(is_open), full * _THIN_SLICE), full)
         lanes = seats.groupBy("lane").agg(
-            self._slices(is_open).alias("n_open"), self._slices(~is_open).alias("n_closed")
+            _slices(is_open, full).alias("n_open"), _slices(~is_open, thin).alias("n_closed")
         )
         seats = look_up(seats, splittable(lanes.where(n_open > 0)), "lane", ["node"])
         stored = self.sets.where(F.col("shingles").isNotNull()).select("node", "shingles")
@@ -134,6 +138,14 @@ def overlap_bounds(maps: np.ndarray, sizes: np.ndarray, one: int, others: np.nda
     return np.minimum(by_bits, np.minimum(sizes[others], sizes[one]))
 
 
+def _load(among: Column) -> Column:
+    return F.sum(F.when(among, F.col("size") + _SET_OVERHEAD).otherwise(0))
+
+
+def _slices(among: Column, load_of_one: Column) -> Column:
+    return F.least(F.ceil(_load(among) / load_of_one), F.count_if(among))
+
+
 def _compare_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     """All links of a tile or, if ``spanning``, just enough to connect what they would connect."""
     shingles, offsets = from_binary(tile["shingles"], np.uint64)
