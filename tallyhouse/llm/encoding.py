@@ -42,7 +42,8 @@ class Encoder:
         if not self._drops_spaces:
             return (np.array(self._ids(text.as_py()), ID_TYPE).tobytes() for text in texts)
         words = split_words(texts)
-        table = pa.array(self._look_up(words.vocabulary.to_pylist()), pa.large_binary())
+        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        table = pa.array(self._look_up(spellings), pa.large_binary())
         _, starts, ids = table.take(words.codes).buffers()
         bounds = np.frombuffer(starts, np.int64)[words.offsets].tolist()
         return (ids[start:end].to_pybytes() for start, end in pairwise(bounds))
