@@ -13,7 +13,7 @@ from tallyhouse.llm.workers import split_words
 # Ids are little-endian unsigned 32-bit numbers, the layout that training loaders map into memory.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 900_000
+_REMEMBERED_WORDS = 550_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 500
 # Any word would do, as long as it is one token and is rare in real texts.
