@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import WORD, bind, digest, keyed_rows
+from tallyhouse.operators.joins import splittable
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -49,7 +50,8 @@ def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one line")
     rows = keyed_rows(docs, digest("doc_id", F.xxhash64("text")))
-    rows = rows.join(_first_windows(docs, window), "row_key", "left")
+    # Rows that agree in id and text share a key, and hold nothing to salt it by.
+    rows = rows.join(splittable(_first_windows(docs, window)), "row_key", "left")
     firsts = F.coalesce("firsts", F.array())
     cut = bind(F.split("row.text", "\n"), lambda lines: _cut(lines, firsts, window))
     # As a generator the cut is computed once, however many of its fields later steps use.
