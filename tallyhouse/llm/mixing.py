@@ -80,7 +80,8 @@ class Mix:
         """The input's rows in the order of the mix, each as often as the mix takes it."""
         rows = one_row_per_key(self.docs, digest("doc_id", "source", "text"))
         picks = self.picks.select("row_key", "mixed_words")
-        return picks.join(rows, "row_key").orderBy("mixed_words").select("row.*")
+        fetched = look_up(picks, rows, "row_key", ["mixed_words"])
+        return fetched.orderBy("mixed_words").select("row.*")
 
 
 def plan_mix(
