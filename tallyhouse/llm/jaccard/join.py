@@ -19,6 +19,8 @@ from tallyhouse.sources.scratch import materialize
 
 # The text that a task shingles at once. It needs about twenty times as much memory.
 TASK_BYTES = 6 << 20
+# What a row costs a shuffle beyond its text.
+_ROW_BYTES = 64
 
 
 def similar_pairs(
@@ -39,7 +41,7 @@ def similar_pairs(
 
     filled = corpus.texts.join(corpus.sets.where(F.col("size") > 0), "node")
     heads = filled.select("text_key", F.col("doc_id").alias("head"))
-    copies = look_up(corpus.rows, heads, "text_key", ["doc_id"])
+    copies = look_up(corpus.rows, heads, "text_key", ["ticket"])
     copies = copies.where(~F.col("head").eqNullSafe(F.col("doc_id")))
     within = copies.select("head", "doc_id", F.lit(1.0)).distinct()
     return between.union(within).toDF("left_id", "right_id", "similarity")
@@ -68,14 +70,14 @@ def drop_near_duplicates(
     row_key = digest("doc_id", "text_key").alias("row_key")
     heads = labelled.where(row_key == digest("head.doc_id", "head.text_key")).select(row_key)
     rows = one_row_per_key(docs, digest("doc_id", digest("text")))
-    return rows.join(heads, "row_key", "left_semi").select("row.*")
+    return rows.join(heads.distinct(), "row_key", "left_semi").select("row.*")
 
 
 class _Corpus:
     """The stored tables that all results start from.
 
-    ``rows`` has each input row's doc_id and text_key. ``texts`` has each distinct text's least
-    doc_id and a ``node`` number, and ``sets`` has each node's shingles.
+    ``rows`` has each input row's doc_id, text_key and a unique ``ticket``. ``texts`` has each
+    distinct text's least doc_id and a ``node`` number, and ``sets`` has each node's shingles.
     """
 
     def __init__(self, docs: DataFrame, words: int, threshold: float, task_bytes: int):
@@ -83,11 +85,16 @@ class _Corpus:
         if words < 1 or not 0 < exact <= 1:
             raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
         keyed = docs.select("doc_id", digest("text").alias("text_key"), "text")
-        self.rows = materialize(keyed.withColumn("bytes", F.octet_length("text")).drop("text"))
+        noted = {"bytes": F.octet_length("text"), "ticket": F.monotonically_increasing_id()}
+        self.rows = materialize(keyed.withColumns(noted).drop("text"))
         texts = self.rows.groupBy("text_key", "bytes").agg(F.min("doc_id").alias("doc_id"))
         self.texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
         blocks = (self.texts.agg(F.sum("bytes")).first()[0] or 0) // task_bytes + 1
 
+        # Repeats of one row would all reach one block. Dropping them first costs another shuffle.
+        if self._most_repeated_bytes() > task_bytes:
+            keyed = one_row_per_key(keyed, digest("doc_id", "text_key")).select("row.*")
+
         # One shuffle both forms the blocks and tells each text whether it represents its copies.
         # It goes by id as well as text, so a mass of copies spreads over all tasks.
         block = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(blocks))
@@ -115,6 +122,12 @@ class _Corpus:
         itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key")
         heads = splittable(texts.groupBy("component").agg(F.min(itself).alias("head")))
         texts = look_up(texts.drop("doc_id"), heads, "component", ["text_key"])
-        rows = look_up(self.rows, texts, "text_key", ["doc_id"])
+        rows = look_up(self.rows, texts, "text_key", ["ticket"])
         head = F.when(F.col("n_shingles") > 0, F.col("head")).otherwise(itself)
         return rows.select("doc_id", "text_key", "n_shingles", head.alias("head"))
+
+    def _most_repeated_bytes(self) -> int:
+        """The most that the repeats of any one row, equal in id and text, add to a shuffle."""
+        repeated = (F.count("*") - 1) * (F.zeroifnull(F.max("bytes")) + _ROW_BYTES)
+        groups = self.rows.groupBy("doc_id", "text_key").agg(repeated.alias("repeated"))
+        return groups.agg(F.max("repeated")).first()[0] or 0
