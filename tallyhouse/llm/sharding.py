@@ -47,13 +47,13 @@ def assign_shards(docs: DataFrame, shards: int, task_bytes: int = 256 << 20) ->
     tasks of about ``task_bytes`` however large the shards are, and come out in slot order.
 
     Null ids and texts are placed like any others. Repeated rows get a slot each. With fewer rows
-    than shards some shards stay empty. The result depends only on the ids and texts.
+    than shards some shards stay empty. The result depends only on the ids and texts, unless the
+    repeats of one row overfill a task: those are told apart by their place in the input.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    with temporary_tables():
-        keys = materialize(docs.select(_key().alias("key"), record_size().alias("size")))
-        ranges = _balanced_ranges(keys, shards, task_bytes)
+    rows = docs.select(_key().alias("key"), record_size().alias("size"), F.struct("*").alias("row"))
+    rows, ranges = _divided(rows, shards, task_bytes)
     rows_before = list(accumulate((r.rows for r in ranges), initial=0))
     shard_starts = _even_cuts(ranges, shards)
 
@@ -61,8 +61,7 @@ def assign_shards(docs: DataFrame, shards: int, task_bytes: int = 256 << 20) ->
     task_cuts = _even_cuts(ranges, shards * tasks_per_shard)
     leading = sorted({bisect_right(rows_before, cut) - 1 for cut in task_cuts} - {0, len(ranges)})
     task = count_at_most([ranges[i].first_key for i in leading], F.col("key"))
-    rows = docs.select(_key().alias("key"), F.struct("*").alias("row")).withColumn("task", task)
-    rows = rows.repartitionById(len(leading) + 1, "task")
+    rows = rows.withColumn("task", task).repartitionById(len(leading) + 1, "task")
 
     in_task = Window.partitionBy("task").orderBy("key", "row.doc_id", "row.text")
     task_start = _constant_at([0, *(rows_before[i] for i in leading)], F.col("task"))
@@ -82,13 +81,34 @@ def write_shards(docs: DataFrame, location: str, shards: int) -> DataFrame:
 
 def _key() -> Column:
     of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), _ID_BITS + 2), _ID_BITS)
-    return of_text + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))
+    return of_text + _id_bits(F.col("doc_id"))
+
+
+def _id_bits(identity: Column) -> Column:
+    return F.pmod(F.xxhash64(identity), F.lit(1 << _ID_BITS))
 
 
 def _constant_at(values: list[int], position: Column) -> Column:
     return F.get(integer_array(values), position)
 
 
+def _divided(rows: DataFrame, shards: int, task_bytes: int) -> tuple[DataFrame, list[_Range]]:
+    """``rows`` and their ranges. Rows of a key that overfills a task are given new id bits."""
+
+    def ranges_of(keyed: DataFrame) -> list[_Range]:
+        with temporary_tables():
+            return _balanced_ranges(materialize(keyed.select("key", "size")), shards, task_bytes)
+
+    ranges = ranges_of(rows)
+    masses = [r for r in ranges if r.first_key == r.last_key and r.rows > 1 and r.size > task_bytes]
+    if not masses:
+        return rows, ranges
+    salt = F.when(_lies_within(masses), _id_bits(F.monotonically_increasing_id())).otherwise(0)
+    # The new keys are written down, so that a retried task can't move a row once it is counted.
+    salted = materialize(rows.withColumn("key", F.col("key").bitwiseXOR(salt)))
+    return salted, ranges_of(salted)
+
+
 def _balanced_ranges(keys: DataFrame, shards: int, task_bytes: int) -> list[_Range]:
     """The filled ranges in key order. Only a range with a single key can still be overfull."""
     total, largest = keys.agg(F.sum("size"), F.max("size")).first()
@@ -107,12 +127,20 @@ def _balanced_ranges(keys: DataFrame, shards: int, task_bytes: int) -> list[_Ran
         if not overfull:
             return ranges
         attempt += 1
-        edges = [edge for r in overfull for edge in (r.first_key, r.last_key + 1)]
-        sample = _sample(keys.where(count_at_most(edges, F.col("key")) % 2 == 1), fair, attempt)
-        for full, (start, end) in zip(overfull, np.searchsorted(sample[0], edges).reshape(-1, 2)):
+        sample = _sample(keys.where(_lies_within(overfull)), fair, attempt)
+        parts = np.searchsorted(sample[0], _edges(overfull)).reshape(-1, 2)
+        for full, (start, end) in zip(overfull, parts, strict=True):
             splitters |= _subdivide(full, sample[:, start:end], fair)
 
 
+def _edges(ranges: list[_Range]) -> list[int]:
+    return [edge for r in ranges for edge in (r.first_key, r.last_key + 1)]
+
+
+def _lies_within(ranges: list[_Range]) -> Column:
+    return count_at_most(_edges(ranges), F.col("key")) % 2 == 1
+
+
 def _subdivide(full: _Range, sample: np.ndarray, fair: float) -> set[int]:
     """New splitters for a range. Texts are first set apart, and only then cut by id."""
     cuts = _quantiles(sample, int(full.size / fair) + 1)
