@@ -9,8 +9,8 @@ from tallyhouse.model.star import FACT_ID, FACT_OFFICE_SALES, FACT_PRODUCTLINE_S
 from tallyhouse.model.table import REJECTION, Table
 from tallyhouse.operators.constraints import DUPLICATE, null_rejection
 from tallyhouse.operators.joins import matching, narrowed, union_all
-from tallyhouse.operators.ranking import number_and_count
-from tallyhouse.sources.scratch import materialize, temporary_tables
+from tallyhouse.operators.ranking import number_and_count, number_by_key
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Draft
 
 # Each small write is a folder of small files. A partition with more than this is rewritten.
@@ -18,7 +18,7 @@ MAX_FOLDERS = 200
 
 
 def replace_fact(draft: Draft, fact: Table, rows: DataFrame) -> None:
-    """Replaces a fact whole. Daily facts are numbered from 1 without gaps."""
+    """Replaces a fact whole, in one write. Daily facts are numbered from 1 without gaps."""
     if FACT_ID not in fact.columns:
         draft.replace(fact, rows)
     elif fact in (FACT_OFFICE_SALES, FACT_PRODUCTLINE_SALES):
@@ -26,10 +26,8 @@ def replace_fact(draft: Draft, fact: Table, rows: DataFrame) -> None:
         place = F.row_number().over(Window.orderBy(*fact.key))
         draft.replace(fact, rows.withColumn(FACT_ID, place))
     else:
-        with temporary_tables():
-            numbered, count = number_and_count(rows, FACT_ID)
-            draft.replace(fact, numbered)
-            draft.note_highest_id(fact, count)
+        draft.replace(fact, number_by_key(rows, FACT_ID, fact.key))
+        draft.note_highest_id(fact, draft.read(fact).count())
 
 
 def insert(draft: Draft, table: Table, rows: DataFrame) -> None:

@@ -14,6 +14,8 @@ from tallyhouse.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the task's number above this many bits of row count.
 _ROW_BITS = 33
+# Buckets reach tasks by hash. With just one per task, some tasks would get several and others none.
+_BUCKETS_PER_TASK = 16
 
 
 def number_rows(
@@ -42,6 +44,23 @@ def number_and_count(
     return tagged.select((task_start + within_task).alias(name), *rows.columns), sum(sizes.values())
 
 
+def number_by_key(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+    """Adds a first column ``name`` that counts from 1 without gaps, for rows of a unique ``key``.
+
+    Keys are hashed to buckets and numbered in order within each. A pass over the keys alone counts
+    the buckets, which shifts them into place. The numbers follow from the keys and the session's
+    shuffle partitions, so a retried task or a rerun repeats them and nothing need be written down.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(tasks * _BUCKETS_PER_TASK))
+    bucketed = rows.withColumn("bucket", bucket)
+    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    offsets = bucketed.groupBy("bucket").count().select("bucket", before.alias("rows_before"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(*key))
+    placed = bucketed.withColumn(name, place).join(F.broadcast(offsets), "bucket", "left")
+    return placed.select((F.col("rows_before") + F.col(name)).alias(name), *rows.columns)
+
+
 def top_rows(
     rows: DataFrame, limit: int, order_by: Sequence[ColumnOrName], per: Sequence[str] = ()
 ) -> DataFrame:
