@@ -23,6 +23,9 @@ from tallyhouse.sources.scratch import materialize
 # Adds a column ``weight`` to one row per ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
+# A small mix isn't cut into partitions of much fewer words than this.
+_LEAST_TASK_WORDS = 250_000
+
 
 def listed_weights(weights: Mapping[str, float], otherwise: float = 0.0) -> Weights:
     """Weights by source name. Unlisted sources, and the null source, get ``otherwise``."""
@@ -61,6 +64,8 @@ class Mix:
     queued: DataFrame
     # One row per use of a document, with the words of the mix up to its end.
     picks: DataFrame
+    # The most words that the mix may hold.
+    budget: int
 
     def usage(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, target, taken (words), source and copies."""
@@ -77,11 +82,19 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input's rows in the order of the mix, each as often as the mix takes it."""
+        """The input's rows in the order of the mix, each as often as the mix takes it.
+
+        Partitions are equal stretches of the mix. A plain sort would sample its bounds, and then a
+        rerun would cut other partitions, which pack into other windows.
+        """
         rows = one_row_per_key(self.docs, digest("doc_id", "source", "text"))
         picks = self.picks.select("row_key", "mixed_words")
         fetched = look_up(picks, rows, "row_key", ["mixed_words"])
-        return fetched.orderBy("mixed_words").select("row.*")
+        most_tasks = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(most_tasks, self.budget // _LEAST_TASK_WORDS + 1)
+        stretch = F.floor(F.col("mixed_words") / (self.budget // tasks + 1)).cast("int")
+        ordered = fetched.repartitionById(tasks, stretch).sortWithinPartitions("mixed_words")
+        return ordered.select("row.*")
 
 
 def plan_mix(
@@ -118,7 +131,7 @@ def plan_mix(
     finish = (F.col("lap") * F.col("source_size") + F.col("sent")) / F.col("weight")
     turns = turns.select("ticket", "row_key", "size", finish.alias("finish"))
     mixed = running_totals(turns, ["finish", "row_key"], mixed_words="size")
-    return Mix(docs, queued, mixed.where(F.col("mixed_words") <= budget))
+    return Mix(docs, queued, mixed.where(F.col("mixed_words") <= budget), budget)
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> tuple[DataFrame, int]:
@@ -131,7 +144,7 @@ def _targets(sources: DataFrame, share: float, max_copies: int) -> tuple[DataFra
     supply = F.when(F.col("weight") > 0, F.col("source_size") * max_copies).otherwise(0)
     sources = materialize(sources.withColumn("supply", supply))
     words, supplies = (n or 0 for n in sources.agg(F.sum("source_size"), F.sum("supply")).first())
-    budget = round(share * words)
+    budget = min(round(share * words), supplies)
     guesses = running_totals(
         sources.where(F.col("weight") > 0),
         [(F.col("supply") / F.col("weight")).desc(), "queue"],

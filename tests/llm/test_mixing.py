@@ -80,3 +80,18 @@ def test_every_stretch_of_the_mix_has_the_wanted_shares(spark):
 def test_no_rows_give_an_empty_mix(no_documents):
     mix = plan_mix(no_documents, cycled_weights(1, 2, 3))
     assert mix.usage().isEmpty() and mix.documents().isEmpty()
+
+
+def test_a_rerun_cuts_the_mix_into_the_same_even_partitions(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.mixing._LEAST_TASK_WORDS", 100)
+    rows = [(n, "word " * (n % 9 + 1), None, f"src{n % 3}") for n in range(6000)]
+    mix = plan_mix(documents(spark, rows), cycled_weights(1, 2, 3))
+    first, second = (
+        mix.documents().selectExpr("doc_id", "spark_partition_id()").collect() for _ in range(2)
+    )
+    assert first == second
+    words = Counter()
+    for doc_id, task in first:
+        words[task] += doc_id % 9 + 1
+    assert list(words) == list(range(8))
+    assert max(words.values()) < 1.01 * min(words.values())
