@@ -112,6 +112,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """Computes ``rows``, and lists the rows and the partitions of each shuffle that this took."""
+    rows.toArrow()
+    found, nodes = {}, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.nodeName()
+        if kind == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found[node.shuffleId()] = written, node.numPartitions()
+        if kind == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return list(found.values())
+
+
 @contextmanager
 def watching_writes(watch: Callable[[DataFrame], None]):
     """Shows ``watch`` every DataFrame that is about to be written as Parquet."""
