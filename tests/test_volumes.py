@@ -9,6 +9,7 @@ from tallyhouse import Refresh, Store, merge_orders
 from tallyhouse.model import operational as op
 from tallyhouse.model import star
 from tallyhouse.operators import joins
+from tallyhouse.operators.ranking import number_by_key
 from tallyhouse.plans.changes import after_order_changes
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Overlay
@@ -95,3 +96,27 @@ def test_matching_is_exact_for_null_repeated_and_narrower_keys(spark, kind):
     table = spark.range(20_000).selectExpr("nullif(id DIV 2, 3) AS key", "id")
     keys = spark.range(2000).selectExpr(f"CAST(nullif(id DIV 2 * 3, 6) AS {kind}) AS key")
     assert tuples(joins.matching(table, keys)) == tuples(table.join(keys, "key", "left_semi"))
+
+
+def test_the_product_fact_is_summed_named_and_numbered_in_one_shuffle(business, store):
+    run = Refresh(business, store)
+    run.load(star.DIM_PRODUCT, star.DIM_ORDER_DETAILS)
+    with written_shuffles() as shuffles:
+        run.load(star.FACT_PRODUCT_SALES)
+    assert len(large(shuffles)) == 1
+    ids = tuples(run.draft.read(star.FACT_PRODUCT_SALES), star.FACT_ID)
+    assert ids == [(n + 1,) for n in range(LINES)]
+
+
+def test_null_keys_are_numbered_too(spark):
+    rows = spark.range(500).selectExpr("id DIV 50 AS day", "nullif(id % 50, 7) AS product")
+    numbered = number_by_key(rows, "number", ["day", "product"])
+    assert tuples(numbered, "number") == [(n + 1,) for n in range(500)]
+
+
+def test_a_best_seller_is_summed_before_the_shuffle_by_product(spark):
+    product = "if(id % 4 = 0, id, NULL) AS product"
+    sales = spark.range(20_000).selectExpr(product, "id % 3 AS day", "1 AS units")
+    totals = joins.sum_sparse(sales, ["product"], ["day"], ["units"])
+    assert not large(shuffles_of(totals), 5100)
+    assert tuples(totals) == tuples(joins.sum_by(sales, ["product", "day"], ["units"]))
