@@ -14,7 +14,7 @@ from tallyhouse.functions.lookup import rank_among
 from tallyhouse.functions.money import highest_first
 from tallyhouse.functions.text import loosely, parse_date
 from tallyhouse.model import star
-from tallyhouse.operators.joins import look_up, sum_by
+from tallyhouse.operators.joins import look_up, spread, sum_by, tasks_for
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.reports.request import ALL_COUNTRIES
@@ -27,6 +27,8 @@ _EARLIEST, _LATEST = -(2**31), 2**31
 _EVERYWHERE = ""
 # Up to this many (setting, stretch) pairs are broadcast; more are looked up with salting.
 _BROADCAST_PAIRS = 100_000
+# About this many settings together have as many groups as there are sales.
+_SETTINGS_PER_COPY = 8
 
 _SETTING = ["first_day", "end_day", "view", "scope"]
 
@@ -51,11 +53,14 @@ def answer_requests(
 
     stretches = F.sequence(stretch(F.col("first_day")), stretch(F.col("end_day") - 1))
     covered = settings.withColumn("stretch", F.explode(stretches))
-    few = sum(uses.values()) // 2 * (len(cuts) + 1) <= _BROADCAST_PAIRS
+    setting_count = sum(uses.values()) // 2
+    few = setting_count * (len(cuts) + 1) <= _BROADCAST_PAIRS
 
+    # Few products share a name, so merging them isn't worth a shuffle of its own.
+    codes = ["product_key"] if "product_name" in report.keys else []
     totals = warehouse.totals(
         report.fact,
-        report.keys,
+        list(dict.fromkeys([*codes, *report.keys])),
         stretch=stretch(F.unix_date("date_key")),
         quarter=quarter_start("date_key"),
     )
@@ -63,7 +68,10 @@ def answer_requests(
         totals = totals.withColumns(report.loose_keys)
     # With all of one city's or product's totals in one task, the copies that the join makes for
     # each request are summed where they arise instead of being shuffled.
-    totals = totals.repartition(*(report.loose_keys if loose_text else report.keys))
+    # Only reports that need a limit have groups that grow with the sales.
+    growth = setting_count // _SETTINGS_PER_COPY + 1
+    tasks = tasks_for(totals, growth=growth) if few and report.limit else 1
+    totals = spread(totals, list(report.loose_keys if loose_text else report.keys), tasks)
     scopes = F.array_distinct(F.array(F.lit(_EVERYWHERE), scope))
     totals = totals.withColumn("scope", F.explode(scopes))
 

@@ -5,12 +5,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import Refresh, Store, merge_orders
+from tallyhouse import LiveWarehouse, Refresh, Store, merge_orders
 from tallyhouse.model import operational as op
 from tallyhouse.model import star
 from tallyhouse.operators import joins
 from tallyhouse.operators.ranking import number_by_key
 from tallyhouse.plans.changes import after_order_changes
+from tallyhouse.reports.saved import answer_requests
+from tallyhouse.reports.sections import PRODUCT_SALES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Overlay
 from tests.shop import order_change
@@ -57,6 +59,13 @@ def business(spark, shop):
     )
 
 
+@pytest.fixture
+def session_tasks(spark, monkeypatch):
+    """The session's shuffle partitions, with tasks so small that the business needs more."""
+    monkeypatch.setattr(joins, "_TASK_BYTES", 1000, raising=False)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def written_shuffles():
     shuffles = []
@@ -120,3 +129,12 @@ def test_a_best_seller_is_summed_before_the_shuffle_by_product(spark):
     totals = joins.sum_sparse(sales, ["product"], ["day"], ["units"])
     assert not large(shuffles_of(totals), 5100)
     assert tuples(totals) == tuples(joins.sum_by(sales, ["product", "day"], ["units"]))
+
+
+def test_saved_product_reports_take_more_tasks_for_more_sales(spark, business, session_tasks):
+    requests = frame(spark, op.REPORT_REQUESTS, [{"request_id": 1}])
+    answers = answer_requests(LiveWarehouse(business), PRODUCT_SALES, requests)
+    product_years = 2 * 400
+    tasks = [tasks for rows, tasks in shuffles_of(answers) if rows == product_years]
+    assert max(tasks) > session_tasks
+    assert tuples(answers.drop("request_id")) == tuples(PRODUCT_SALES.run(LiveWarehouse(business)))
