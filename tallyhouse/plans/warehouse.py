@@ -42,6 +42,10 @@ class Warehouse(ABC):
 
     def for_reports(self, dates: DateRange | None) -> Warehouse:
         """The warehouse to use for several dashboard reports within the same ``dates``."""
+        return self.for_days(coarse_date("date_key", dates))
+
+    def for_days(self, day: Column) -> Warehouse:
+        """The warehouse to use for several reports that can't tell ``date_key`` from ``day``."""
         return self
 
     def lines(self) -> DataFrame:
@@ -144,21 +148,21 @@ class LiveWarehouse(Warehouse):
         def dated(sales: DataFrame) -> DataFrame:
             return _in_periods(sales, dates, periods)
 
-        groups = [*keys, *periods]
+        groups, usage = [*keys, *periods], self._sparse_usage(fact, keys)
         match fact:
             case star.FACT_CITY_SALES:
-                customers = self.customers()
-                return facts.customer_totals(dated(self._customer_sales()), customers, groups)
+                sales = dated(self._customer_sales())
+                return facts.customer_totals(sales, self.customers(), groups, usage)
             case star.FACT_OFFICE_SALES:
                 offices = self.serving_offices()
-                return facts.office_totals(dated(self.customer_days()), offices, groups)
+                return facts.office_totals(dated(self.customer_days()), offices, groups, usage)
             case star.FACT_PRODUCT_SALES | star.FACT_PRODUCTLINE_SALES:
                 products = self.products()
-                return facts.product_totals(dated(self._product_sales()), products, groups)
+                return facts.product_totals(dated(self._product_sales()), products, groups, usage)
         raise ValueError(f"{fact.name} is not a daily fact")
 
-    def for_reports(self, dates: DateRange | None) -> Warehouse:
-        return _SummedOnce(self, dates)
+    def for_days(self, day: Column) -> Warehouse:
+        return _SummedOnce(self, day)
 
     def lines_with_customer(self) -> DataFrame:
         # Customers are looked up once per order rather than once per line.
@@ -186,6 +190,10 @@ class LiveWarehouse(Warehouse):
     def _uses_of(self, key: str) -> DataFrame:
         return self._stamps() if key == "customer_key" else self._bare_lines()
 
+    def _sparse_usage(self, fact: Table, keys: Sequence[str]) -> DataFrame | None:
+        """Where to find hot keys, if summing per ``keys`` hardly shrinks the other sales."""
+        return None
+
     def _bare_lines(self) -> DataFrame:
         lines = self.source.read(operational.ORDERDETAILS).drop("order_line_number")
         return complete(lines).withColumnsRenamed(dimensions.WAREHOUSE_NAMES)
@@ -198,12 +206,12 @@ class LiveWarehouse(Warehouse):
 class _SummedOnce(LiveWarehouse):
     """Lets all reports of a dashboard share two passes over the source's order lines.
 
-    Product sales are kept only as finely as a report within ``dates`` can tell days apart.
+    Product sales are kept only as finely as ``day`` tells dates apart.
     """
 
-    def __init__(self, live: LiveWarehouse, dates: DateRange | None):
+    def __init__(self, live: LiveWarehouse, day: Column):
         super().__init__(live.source)
-        sales = live._product_sales().withColumn("date_key", coarse_date("date_key", dates))
+        sales = live._product_sales().withColumn("date_key", day)
         fact = star.FACT_PRODUCT_SALES
         sums = sum_by(sales, fact.key, star.measures_of(fact)), live.customer_days()
         self._by_product, self._by_customer = side_by_side(self.spark, materialize, sums)
@@ -217,6 +225,9 @@ class _SummedOnce(LiveWarehouse):
     def _product_sales(self) -> DataFrame:
         return self._by_product
 
+    def _sparse_usage(self, fact: Table, keys: Sequence[str]) -> DataFrame | None:
+        return self._by_product if "product_line" in fact.columns else self._by_customer
+
 
 def _in_periods(rows: DataFrame, dates: DateRange | None, periods: dict[str, Column]) -> DataFrame:
     return (rows.where(dates.holds("date_key")) if dates else rows).withColumns(periods)

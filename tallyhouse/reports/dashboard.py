@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.warehouse import StoredWarehouse, Warehouse
 from tallyhouse.reports.request import DEFAULT_REQUEST, Request
-from tallyhouse.reports.saved import answer_requests
+from tallyhouse.reports.saved import answer_requests, first_alike_day
 from tallyhouse.reports.sections import SALES_REPORTS, filter_options, stock_health
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import temporary_tables
@@ -97,6 +97,7 @@ def write_saved_dashboards(
     and ``meta``, so all requests share them.
     """
     with temporary_tables():
+        warehouse = warehouse.for_days(first_alike_day(requests))
         pages = {STOCK: _pages(stock_health(warehouse), page_size)}
         for report in SALES_REPORTS:
             answers = answer_requests(warehouse, report, requests, loose_text)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column
 from tallyhouse.functions.calendar import ANNUAL, VIEWS, period_label, period_start, quarter_start
-from tallyhouse.functions.lookup import rank_among
+from tallyhouse.functions.lookup import integer_array, rank_among
 from tallyhouse.functions.money import highest_first
 from tallyhouse.functions.text import loosely, parse_date
 from tallyhouse.model import star
@@ -45,15 +45,11 @@ def answer_requests(
     scope = F.concat(F.lit("in "), country) if "country" in report.keys else F.lit(_EVERYWHERE)
     asked = _settings(requests, scope)
     settings = asked.select(*_SETTING).distinct()
-    # There are no more cuts than days in the calendar, however many requests there are.
-    bounds = settings.select(F.explode(F.array("first_day", "end_day")).alias("cut"))
-    uses = dict(bounds.groupBy("cut").count().collect())
-    cuts = uses.keys() - {_EARLIEST, _LATEST} or {0}
+    cuts, setting_count = _cuts(settings)
     stretch = rank_among(cuts)
 
     stretches = F.sequence(stretch(F.col("first_day")), stretch(F.col("end_day") - 1))
     covered = settings.withColumn("stretch", F.explode(stretches))
-    setting_count = sum(uses.values()) // 2
     few = setting_count * (len(cuts) + 1) <= _BROADCAST_PAIRS
 
     # Few products share a name, so merging them isn't worth a shuffle of its own.
@@ -91,6 +87,22 @@ def answer_requests(
     return ranked.select("request_id", "place", *report.keys, "period", *report.measures)
 
 
+def first_alike_day(requests: DataFrame) -> Column:
+    """The first day that none of ``requests`` can tell from ``date_key``."""
+    cuts, _ = _cuts(_settings(requests, F.lit(_EVERYWHERE)))
+    stretch = rank_among(cuts)(F.unix_date("date_key")).cast("int")
+    last_cut = F.get(integer_array(cuts), stretch - 1).cast("int")
+    return F.greatest(quarter_start("date_key"), F.date_from_unix_date(last_cut))
+
+
+def _cuts(settings: DataFrame) -> tuple[list[int], int]:
+    """The days on which a stretch begins, in order, and the number of ``settings``."""
+    # There are no more cuts than days in the calendar, however many requests there are.
+    bounds = settings.select(F.explode(F.array("first_day", "end_day")).alias("cut"))
+    uses = dict(bounds.groupBy("cut").count().collect())
+    return sorted(uses.keys() - {_EARLIEST, _LATEST} or {0}), sum(uses.values()) // 2
+
+
 def _settings(requests: DataFrame, country_scope: Column) -> DataFrame:
     """The requests that can match something, with days from first_day to before end_day."""
     dated = (F.col("date_from") != "") & (F.col("date_to") != "")

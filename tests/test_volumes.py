@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import LiveWarehouse, Refresh, Store, merge_orders
@@ -11,6 +12,7 @@ from tallyhouse.model import star
 from tallyhouse.operators import joins
 from tallyhouse.operators.ranking import number_by_key
 from tallyhouse.plans.changes import after_order_changes
+from tallyhouse.reports.dashboard import write_saved_dashboards
 from tallyhouse.reports.saved import answer_requests
 from tallyhouse.reports.sections import PRODUCT_SALES
 from tallyhouse.sources.scratch import materialize
@@ -138,3 +140,18 @@ def test_saved_product_reports_take_more_tasks_for_more_sales(spark, business, s
     tasks = [tasks for rows, tasks in shuffles_of(answers) if rows == product_years]
     assert max(tasks) > session_tasks
     assert tuples(answers.drop("request_id")) == tuples(PRODUCT_SALES.run(LiveWarehouse(business)))
+
+
+def test_saved_dashboards_share_their_passes_over_the_lines(spark, business, tmp_path, monkeypatch):
+    write, read = DataFrameWriter.json, set()
+
+    def watched(writer, path):
+        read.update(writer._df.inputFiles())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "json", watched)
+    ten_days = {"request_id": 1, "date_from": "2025-01-03", "date_to": "2025-01-12"}
+    requests = frame(spark, op.REPORT_REQUESTS, [ten_days])
+    written = write_saved_dashboards(LiveWarehouse(business), str(tmp_path / "out"), requests)
+    assert read and read.isdisjoint(business.read(op.ORDERDETAILS).inputFiles())
+    assert tuples(written["productline_sales"].select(F.inline("entries")), "units") == [(500,)] * 4
