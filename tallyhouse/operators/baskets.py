@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import look_up, splittable, sum_by
+from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.operators.joins import look_up, splittable, spread, sum_by, sum_sparse, tasks_for
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize, temporary_tables
 
@@ -20,6 +21,10 @@ from tallyhouse.sources.scratch import materialize, temporary_tables
 BLOCK_SIZE = 32
 
 _PAIR = ["item_a", "item_b"]
+# Tasks are sized for about this many pairs per row.
+_PAIRS_PER_ROW = 4
+# Lanes reach tasks by hash. With just one per task, some tasks would get several and others none.
+_LANES_PER_TASK = 16
 
 
 class Baskets:
@@ -48,12 +53,19 @@ class Baskets:
             remaining = remaining.where(~F.array_contains("held", F.col("basket")).eqNullSafe(True))
             remaining = materialize(remaining.select("basket", "item"))
 
-            listed = self._pairs_of_small(in_small).union(self._pairs_by_tile(remaining))
-            counted = materialize(listed.groupBy(*_PAIR).agg(F.count("*").alias("together")))
-            hopeful = counted
+            tasks = tasks_for(self._rows, growth=_PAIRS_PER_ROW)
+            tiled = self._pairs_by_tile(remaining).withColumn("together", F.lit(1))
+            listed = self._pairs_of_small(in_small, tasks).union(tiled)
+            counted = sum_by(spread(listed, _PAIR, tasks), _PAIR, ["together"])
+            # Nearly all pairs are too rare, and can catch up only if both items held out baskets.
+            for item in _PAIR:
+                holders = BloomFilter(held_out.select(F.col("item").alias(item)))
+                counted = holders.thin(counted, spared=F.col("together") >= minimum)
+            hopeful = counted = materialize(counted)
             for side in "ab":
                 item, held = f"item_{side}", f"held_{side}"
-                hopeful = look_up(hopeful, held_out.toDF(item, held), item, _PAIR, "left", counted)
+                of_item = held_out.toDF(item, held)
+                hopeful = look_up(hopeful, of_item, item, _PAIR, "left", counted, sized=True)
                 hopeful = hopeful.where(F.col("together") + or_zero(F.array_size(held)) >= minimum)
             hopeful = materialize(hopeful)
 
@@ -65,17 +77,21 @@ class Baskets:
     def _by_basket_size(self, minimum: int) -> tuple[DataFrame, DataFrame]:
         """The rows of items in at least ``minimum`` baskets: in small baskets, and in large."""
         common = self._item_counts.where(F.col("count") >= minimum).select("item")
-        rows = materialize(look_up(self._rows, common, "item", ["basket"]))
-        sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
+        rows = materialize(look_up(self._rows, common, "item", ["basket"], sized=True))
+        sizes = sum_sparse(rows.withColumn("size", F.lit(1)), ["basket"], [], ["size"])
         large = materialize(sizes.where(F.col("size") > self._block_size))
-        sized = look_up(rows, large, "basket", ["item"], "left")
+        sized = look_up(rows, large, "basket", ["item"], "left", sized=True)
         return sized.where(F.isnull("size")), materialize(sized.where(F.isnotnull("size")))
 
-    def _pairs_of_small(self, rows: DataFrame) -> DataFrame:
-        baskets = rows.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        firsts = baskets.select("items", F.posexplode("items").alias("index", "item_a"))
+    def _pairs_of_small(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Counts pairs within lanes of baskets, so a pair in every basket leaves a row per lane."""
+        lane = F.pmod(F.xxhash64("basket"), F.lit(tasks * _LANES_PER_TASK))
+        baskets = spread(rows.withColumn("lane", lane), ["lane"], tasks).groupBy("lane", "basket")
+        baskets = baskets.agg(F.sort_array(F.collect_list("item")).alias("items"))
+        firsts = baskets.select("lane", "items", F.posexplode("items").alias("index", "item_a"))
         later = F.slice("items", F.col("index") + 2, F.size("items"))
-        return firsts.select("item_a", F.explode(later).alias("item_b"))
+        pairs = firsts.select("lane", "item_a", F.explode(later).alias("item_b"))
+        return pairs.groupBy("lane", *_PAIR).agg(F.count("*").alias("together")).drop("lane")
 
     def _pairs_by_tile(self, rows: DataFrame) -> DataFrame:
         """Hashes each basket into blocks, and pairs every two blocks in a group of their own."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import LiveWarehouse, Refresh, Store, merge_orders
+from tallyhouse.analytics.products import bought_together
 from tallyhouse.model import operational as op
 from tallyhouse.model import star
 from tallyhouse.operators import joins
@@ -155,3 +156,10 @@ def test_saved_dashboards_share_their_passes_over_the_lines(spark, business, tmp
     written = write_saved_dashboards(LiveWarehouse(business), str(tmp_path / "out"), requests)
     assert read and read.isdisjoint(business.read(op.ORDERDETAILS).inputFiles())
     assert tuples(written["productline_sales"].select(F.inline("entries")), "units") == [(500,)] * 4
+
+
+def test_product_pairs_take_more_tasks_for_more_orders(business, session_tasks):
+    with written_shuffles() as shuffles:
+        pairs = bought_together(LiveWarehouse(business))
+    assert min(large(shuffles)) > session_tasks
+    assert tuples(pairs.groupBy("orders_together").count()) == [(30, 600)]
