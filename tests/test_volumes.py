@@ -163,3 +163,9 @@ def test_product_pairs_take_more_tasks_for_more_orders(business, session_tasks):
         pairs = bought_together(LiveWarehouse(business))
     assert min(large(shuffles)) > session_tasks
     assert tuples(pairs.groupBy("orders_together").count()) == [(30, 600)]
+
+
+def test_unchanged_orders_pass_a_change_log_without_a_shuffle(spark, business):
+    lines = after_order_changes(business, scattered_changes(spark)).read(op.ORDERDETAILS)
+    assert not large(shuffles_of(lines), LINES // 10)
+    assert lines.count() == LINES - 4 * 101 + 1
