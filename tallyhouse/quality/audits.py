@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_revenue, or_zero, total
 from tallyhouse.functions.text import order_named_by
-from tallyhouse.operators.joins import look_up, union_all
+from tallyhouse.operators.joins import look_up, sum_sparse, tasks_for, union_all
 
 
 def payment_dates(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -31,14 +31,17 @@ def payment_dates(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .when(days_off < 0, "early")
         .when(days_off > 0, "late")
     )
-    judged = look_up(named, dated, "named", ["customer_number", "check_number"], "left").select(
+    payment = ["customer_number", "check_number"]
+    judged = look_up(named, dated, "named", payment, "left", sized=True).select(
         "order_number",
         F.col("customer_number").alias("payer_number"),
         "check_number",
         finding.alias("finding"),
         days_off.alias("days_off"),
     )
-    unpaid = dated.join(named.select("named").distinct(), "named", "left_anti")
+    paid = named.where(F.isnotnull("named")).withColumn("payments", F.lit(1))
+    paid = sum_sparse(paid, ["named"], [], ["payments"], tasks=tasks_for(orders, payments))
+    unpaid = dated.join(paid, "named", "left_anti")
     unpaid = unpaid.select("order_number", F.lit("unpaid").alias("finding"))
     return union_all([judged.where(F.isnotnull("finding")), unpaid])
 

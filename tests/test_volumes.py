@@ -13,6 +13,7 @@ from tallyhouse.model import star
 from tallyhouse.operators import joins
 from tallyhouse.operators.ranking import number_by_key
 from tallyhouse.plans.changes import after_order_changes
+from tallyhouse.quality.audits import payment_dates
 from tallyhouse.reports.dashboard import write_saved_dashboards
 from tallyhouse.reports.saved import answer_requests
 from tallyhouse.reports.sections import PRODUCT_SALES
@@ -169,3 +170,9 @@ def test_unchanged_orders_pass_a_change_log_without_a_shuffle(spark, business):
     lines = after_order_changes(business, scattered_changes(spark)).read(op.ORDERDETAILS)
     assert not large(shuffles_of(lines), LINES // 10)
     assert lines.count() == LINES - 4 * 101 + 1
+
+
+def test_the_date_audit_takes_more_tasks_for_more_payments(business, session_tasks):
+    audit = payment_dates(business.read(op.ORDER_HEADERS), business.read(op.PAYMENTS))
+    assert min(large(shuffles_of(audit), ORDERS // 2)) > session_tasks
+    assert tuples(audit, "order_number", "finding") == [(ORDERS - 1, "unpaid")]
