@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import QUARTERLY, period_label, period_labels, quarter_start
-from tallyhouse.functions.money import highest_first, line_revenue, ratio, total
+from tallyhouse.functions.money import highest_first, ratio, total
 from tallyhouse.model import star
 from tallyhouse.model.table import TOTAL
 from tallyhouse.operators.joins import sum_by
@@ -20,13 +20,12 @@ def cube(warehouse: Warehouse) -> DataFrame:
     once for all lines, every total is a plain sum, so the cube is formed from quarterly totals
     instead of from sixteen copies of each order line.
     """
-    sales = warehouse.with_product_line(warehouse.lines_with_customer())
-    sales = sales.withColumns({"quarter": quarter_start("date_key"), "revenue": line_revenue()})
+    sales = warehouse.orders_by_line().withColumn("quarter", quarter_start("date_key"))
     cell = ["quarter", "country", "product_line"]
     orders = (
         sales.withColumn("product_line", _and_all("product_line"))
         .groupBy("order_number", *cell)
-        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity_ordered").alias("units"))
+        .agg(F.sum("total_revenue").alias("revenue"), F.sum("units_sold").alias("units"))
     )
     quarters = sum_by(orders.withColumn("orders", F.lit(1)), cell, ["revenue", "units", "orders"])
     return (

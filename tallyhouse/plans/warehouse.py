@@ -12,7 +12,7 @@ from tallyhouse.functions.calendar import DateRange, coarse_date
 from tallyhouse.model import operational, star
 from tallyhouse.model.table import Table
 from tallyhouse.operators.constraints import complete
-from tallyhouse.operators.joins import look_up, sum_by
+from tallyhouse.operators.joins import look_up, sum_by, sum_sparse
 from tallyhouse.plans import dimensions, facts
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.locations import open_source
@@ -68,6 +68,10 @@ class Warehouse(ABC):
         """One row per order with sales: its number, customer, date, revenue and a count of one."""
         return facts.order_totals(self.lines(), "customer_key", "date_key")
 
+    def orders_by_line(self) -> DataFrame:
+        """Revenue and units per order and product line, with the date and known customer."""
+        return self.with_customer(self._sum_by_line(self.lines(), "customer_key", "date_key"))
+
     def customer_days(self) -> DataFrame:
         return facts.customer_days(self.orders())
 
@@ -85,8 +89,14 @@ class Warehouse(ABC):
     def serving_offices(self) -> DataFrame:
         return facts.serving_offices(self.customers(), self.read(star.DIM_OFFICE))
 
+    def _sum_by_line(self, lines: DataFrame, *stamps: str) -> DataFrame:
+        sales = facts.line_sales(self.with_product_line(lines))
+        measures = star.measures_of(star.FACT_PRODUCTLINE_SALES)
+        return sum_sparse(sales, ["order_number"], [*stamps, "product_line"], measures, lines)
+
     def _look_up(self, sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-        return look_up(sales, dimension, key, ["order_number"], usage=self._uses_of(key))
+        usage = self._uses_of(key)
+        return look_up(sales, dimension, key, ["order_number"], usage=usage, sized=True)
 
     def _uses_of(self, key: str) -> DataFrame:
         """A table that shows which values of ``key`` are hot, and takes no shuffle to read."""
@@ -174,6 +184,11 @@ class LiveWarehouse(Warehouse):
         # Summing first sends one row per order, not one per line, into the join.
         return facts.order_totals(self._bare_lines()).join(self._stamps(), "order_number")
 
+    def orders_by_line(self) -> DataFrame:
+        # Joining the orders last leaves the rows partitioned by order for the steps that follow.
+        orders = self.with_customer(self._stamps())
+        return self._sum_by_line(self._bare_lines()).join(orders, "order_number")
+
     def _plan(self, table: Table) -> DataFrame:
         if table is star.FACT_STOCK_HEALTH:
             return facts.stock_health(self.products(), self._product_sales())

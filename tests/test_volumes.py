@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import LiveWarehouse, Refresh, Store, merge_orders
 from tallyhouse.analytics.products import bought_together
+from tallyhouse.analytics.sales import cube
 from tallyhouse.model import operational as op
 from tallyhouse.model import star
 from tallyhouse.operators import joins
@@ -176,3 +177,14 @@ def test_the_date_audit_takes_more_tasks_for_more_payments(business, session_tas
     audit = payment_dates(business.read(op.ORDER_HEADERS), business.read(op.PAYMENTS))
     assert min(large(shuffles_of(audit), ORDERS // 2)) > session_tasks
     assert tuples(audit, "order_number", "finding") == [(ORDERS - 1, "unpaid")]
+
+
+def test_the_cube_shuffles_the_lines_once_by_product_and_once_by_order(business):
+    cells = cube(LiveWarehouse(business))
+    assert [rows for rows, _ in shuffles_of(cells) if rows >= LINES // 2] == [LINES, LINES]
+    everything = cells.where("coalesce(period, country, product_line) IS NULL")
+    assert tuples(everything, "units", "orders") == [(LINES, ORDERS)]
+
+
+def test_a_stored_and_a_live_cube_agree(shop, shop_warehouse):
+    assert tuples(cube(shop_warehouse)) == tuples(cube(LiveWarehouse(shop)))
