@@ -12,6 +12,7 @@ from tallyhouse.analytics.sales import cube
 from tallyhouse.model import operational as op
 from tallyhouse.model import star
 from tallyhouse.operators import joins
+from tallyhouse.operators.constraints import screen_orphans
 from tallyhouse.operators.ranking import number_by_key
 from tallyhouse.plans.changes import after_order_changes
 from tallyhouse.quality.audits import payment_dates
@@ -188,3 +189,9 @@ def test_the_cube_shuffles_the_lines_once_by_product_and_once_by_order(business)
 
 def test_a_stored_and_a_live_cube_agree(shop, shop_warehouse):
     assert tuples(cube(shop_warehouse)) == tuples(cube(LiveWarehouse(shop)))
+
+
+def test_foreign_key_checks_take_more_tasks_for_more_rows(business, session_tasks):
+    lines = screen_orphans(business.read(op.ORDERDETAILS), op.ORDERDETAILS, business)
+    assert min(large(shuffles_of(lines))) > session_tasks
+    assert tuples(lines.groupBy("rejection").count()) == [(None, LINES)]
