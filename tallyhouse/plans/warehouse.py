@@ -207,7 +207,9 @@ class LiveWarehouse(Warehouse):
 
     def _sparse_usage(self, fact: Table, keys: Sequence[str]) -> DataFrame | None:
         """Where to find hot keys, if summing per ``keys`` hardly shrinks the other sales."""
-        return None
+        if "date_key" not in keys:
+            return None
+        return self._uses_of("product_key" if "product_line" in fact.columns else "customer_key")
 
     def _bare_lines(self) -> DataFrame:
         lines = self.source.read(operational.ORDERDETAILS).drop("order_line_number")

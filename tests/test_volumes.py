@@ -195,3 +195,9 @@ def test_foreign_key_checks_take_more_tasks_for_more_rows(business, session_task
     lines = screen_orphans(business.read(op.ORDERDETAILS), op.ORDERDETAILS, business)
     assert min(large(shuffles_of(lines))) > session_tasks
     assert tuples(lines.groupBy("rejection").count()) == [(None, LINES)]
+
+
+def test_live_daily_sales_are_shuffled_once_by_order_and_once_by_product(business):
+    days = LiveWarehouse(business).read(star.FACT_PRODUCTLINE_SALES)
+    assert len(large(shuffles_of(days))) == 2
+    assert tuples(days, "units_sold") == [(50,)] * (LINES // 50)
