@@ -201,3 +201,14 @@ def test_live_daily_sales_are_shuffled_once_by_order_and_once_by_product(busines
     days = LiveWarehouse(business).read(star.FACT_PRODUCTLINE_SALES)
     assert len(large(shuffles_of(days))) == 2
     assert tuples(days, "units_sold") == [(50,)] * (LINES // 50)
+
+
+def test_a_merge_that_empties_a_year_copies_the_rest_and_lists_no_empty_folder(spark, business):
+    table, december = star.DIM_ORDER_DETAILS, 31 * 50
+    store = loaded(business, table).store
+    deleted = [order_change(n, 9, n) for n in (*range(december), ORDERS - 1)]
+    with written_shuffles() as shuffles:
+        merge_orders(store, frame(spark, op.ORDER_CHANGES, deleted))
+    assert not large(shuffles, 4 * len(deleted) + LINES // 20)
+    assert store.current().folder_counts(table).keys() == {2025}
+    assert store.current().read(table).count() == LINES - 4 * len(deleted)
