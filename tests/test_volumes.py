@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse import LiveWarehouse, Refresh, Store, merge_orders
 from tallyhouse.analytics.products import bought_together
 from tallyhouse.analytics.sales import cube
+from tallyhouse.jobs.writes import replace_fact
 from tallyhouse.model import operational as op
 from tallyhouse.model import star
 from tallyhouse.operators import joins
@@ -212,3 +213,10 @@ def test_a_merge_that_empties_a_year_copies_the_rest_and_lists_no_empty_folder(s
     assert not large(shuffles, 4 * len(deleted) + LINES // 20)
     assert store.current().folder_counts(table).keys() == {2025}
     assert store.current().read(table).count() == LINES - 4 * len(deleted)
+
+
+def test_numbering_a_live_fact_repeats_none_of_its_shuffles(business, store):
+    fact = star.FACT_PRODUCT_SALES
+    with written_shuffles() as shuffles:
+        replace_fact(store.draft(), fact, LiveWarehouse(business).read(fact))
+    assert len(large(shuffles)) == 2
