@@ -10,7 +10,7 @@ from tallyhouse.functions.text import too_long
 from tallyhouse.model.operational import OPERATIONAL_TABLES
 from tallyhouse.model.table import TEXT, Table
 from tallyhouse.operators.constraints import any_null
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import sum_sparse, union_all
 from tallyhouse.sources.tables import Tables
 
 Reader = Callable[[Table], DataFrame]
@@ -20,7 +20,7 @@ def key_counts(read: Reader, tables: Iterable[Table]) -> DataFrame:
     """Per table: its rows, those with a null in the key, and those that repeat a whole key."""
 
     def check(table: Table) -> DataFrame:
-        keys = read(table).groupBy(*table.key).agg(F.count("*").alias("copies"))
+        keys = sum_sparse(read(table).withColumn("copies", F.lit(1)), table.key, [], ["copies"])
         has_null = any_null(table.key)
         counts = {
             "row_count": F.col("copies"),

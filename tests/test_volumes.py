@@ -17,6 +17,7 @@ from tallyhouse.operators.constraints import screen_orphans
 from tallyhouse.operators.ranking import number_by_key
 from tallyhouse.plans.changes import after_order_changes
 from tallyhouse.quality.audits import payment_dates
+from tallyhouse.quality.checks import key_counts
 from tallyhouse.reports.dashboard import write_saved_dashboards
 from tallyhouse.reports.saved import answer_requests
 from tallyhouse.reports.sections import PRODUCT_SALES
@@ -220,3 +221,9 @@ def test_numbering_a_live_fact_repeats_none_of_its_shuffles(business, store):
     with written_shuffles() as shuffles:
         replace_fact(store.draft(), fact, LiveWarehouse(business).read(fact))
     assert len(large(shuffles)) == 2
+
+
+def test_the_key_check_takes_more_tasks_for_more_keys(business, session_tasks):
+    counts = key_counts(business.read, [op.ORDERDETAILS])
+    assert min(large(shuffles_of(counts))) > session_tasks
+    assert tuples(counts) == [("orderdetails", LINES, 0, 0)]
