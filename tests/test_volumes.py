@@ -227,3 +227,10 @@ def test_the_key_check_takes_more_tasks_for_more_keys(business, session_tasks):
     counts = key_counts(business.read, [op.ORDERDETAILS])
     assert min(large(shuffles_of(counts))) > session_tasks
     assert tuples(counts) == [("orderdetails", LINES, 0, 0)]
+
+
+def test_loading_the_product_line_fact_shuffles_the_lines_twice(business, store):
+    fact = star.FACT_PRODUCTLINE_SALES
+    with written_shuffles() as shuffles:
+        replace_fact(store.draft(), fact, LiveWarehouse(business).read(fact))
+    assert len(large(shuffles)) == 2
