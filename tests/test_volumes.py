@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse import LiveWarehouse, Refresh, Store, merge_orders
+from tallyhouse import LiveWarehouse, Refresh, Store, merge_orders, refresh_strictly
 from tallyhouse.analytics.products import bought_together
 from tallyhouse.analytics.sales import cube
 from tallyhouse.jobs.writes import replace_fact
@@ -234,3 +234,9 @@ def test_loading_the_product_line_fact_shuffles_the_lines_twice(business, store)
     with written_shuffles() as shuffles:
         replace_fact(store.draft(), fact, LiveWarehouse(business).read(fact))
     assert len(large(shuffles)) == 2
+
+
+def test_a_strict_refresh_shuffles_the_lines_twice(business, store):
+    with written_shuffles() as shuffles:
+        assert refresh_strictly(business, store).published
+    assert len(large(shuffles)) == 2
