@@ -240,3 +240,12 @@ def test_a_strict_refresh_shuffles_the_lines_twice(business, store):
     with written_shuffles() as shuffles:
         assert refresh_strictly(business, store).published
     assert len(large(shuffles)) == 2
+
+
+def test_repeated_products_cost_a_refresh_no_further_shuffle_of_the_lines(business, store):
+    products = business.read(op.PRODUCTS)
+    repeating = Overlay(business, {op.PRODUCTS: products.union(products)})
+    with written_shuffles() as shuffles:
+        stored = Refresh(repeating, store).finish()
+    assert len(large(shuffles)) == 2
+    assert stored.read(star.FACT_PRODUCT_SALES).count() == LINES
