@@ -249,3 +249,9 @@ def test_repeated_products_cost_a_refresh_no_further_shuffle_of_the_lines(busine
         stored = Refresh(repeating, store).finish()
     assert len(large(shuffles)) == 2
     assert stored.read(star.FACT_PRODUCT_SALES).count() == LINES
+
+
+def test_a_refresh_takes_more_tasks_for_more_lines(business, session_tasks):
+    with written_shuffles() as shuffles:
+        loaded(business, star.DIM_PRODUCT, star.DIM_ORDER_DETAILS, star.FACT_PRODUCT_SALES)
+    assert min(large(shuffles)) > session_tasks
