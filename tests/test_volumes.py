@@ -255,3 +255,10 @@ def test_a_refresh_takes_more_tasks_for_more_lines(business, session_tasks):
     with written_shuffles() as shuffles:
         loaded(business, star.DIM_PRODUCT, star.DIM_ORDER_DETAILS, star.FACT_PRODUCT_SALES)
     assert min(large(shuffles)) > session_tasks
+
+
+def test_a_refresh_resumed_after_the_dimensions_shuffles_the_lines_once(business, store):
+    Refresh(business, store, "nightly").load(*star.DIMENSIONS)
+    with written_shuffles() as shuffles:
+        Refresh(business, store, "nightly").finish()
+    assert len(large(shuffles)) == 1
