@@ -112,15 +112,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffles_of(rows: DataFrame) -> list[tuple[int, int]]:
-    """Computes ``rows``, and lists the rows and the partitions of each shuffle that this took."""
+def shuffles_of(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[tuple[int, int]]:
+    """Computes ``rows``, and lists each shuffle's rows, or other ``metric``, and its partitions."""
     rows.toArrow()
     found, nodes = {}, [rows._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         kind = node.nodeName()
         if kind == "Exchange":
-            written = node.metrics().apply("shuffleRecordsWritten").value()
+            written = node.metrics().apply(metric).value()
             found[node.shuffleId()] = written, node.numPartitions()
         if kind == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())

@@ -15,6 +15,7 @@ from tallyhouse.model import star
 from tallyhouse.operators import joins
 from tallyhouse.operators.constraints import screen_orphans
 from tallyhouse.operators.ranking import number_by_key
+from tallyhouse.plans import facts
 from tallyhouse.plans.changes import after_order_changes
 from tallyhouse.quality.audits import payment_dates
 from tallyhouse.quality.checks import key_counts
@@ -36,6 +37,8 @@ from tests.support import (
 
 LINES = 12_000
 ORDERS = LINES // 4
+# All lines in a shuffle, uncompressed: 8 bytes each for null flags, four columns and a short key.
+NARROW_LINES = LINES * 6 * 8
 
 
 @pytest.fixture(autouse=True)
@@ -75,9 +78,9 @@ def session_tasks(spark, monkeypatch):
 
 
 @contextmanager
-def written_shuffles():
+def written_shuffles(metric="shuffleRecordsWritten"):
     shuffles = []
-    with watching_writes(lambda rows: shuffles.extend(shuffles_of(rows))):
+    with watching_writes(lambda rows: shuffles.extend(shuffles_of(rows, metric))):
         yield shuffles
 
 
@@ -262,3 +265,26 @@ def test_a_refresh_resumed_after_the_dimensions_shuffles_the_lines_once(business
     with written_shuffles() as shuffles:
         Refresh(business, store, "nightly").finish()
     assert len(large(shuffles)) == 1
+
+
+def test_the_product_line_fact_shuffles_prices_instead_of_wide_revenues(business, store):
+    fact, draft = star.FACT_PRODUCTLINE_SALES, store.draft()
+    with written_shuffles("dataSize") as shuffles:
+        replace_fact(draft, fact, LiveWarehouse(business).read(fact))
+    assert max(size for size, _ in shuffles) <= NARROW_LINES
+    assert tuples(draft.read(fact), "total_revenue") == [("100.00",)] * (LINES // 50)
+
+
+@pytest.mark.parametrize("product", ["id DIV 2", "if(id % 4 = 0, id DIV 8, 0)"])
+def test_revenue_stays_exact_when_multiplied_after_the_shuffle(spark, product):
+    lines = spark.range(20_000).selectExpr(
+        f"string({product}) AS product_key",
+        "id DIV 5000 AS day",
+        "int(array(2147483647, -2147483648, 0, 3, NULL)[id % 5]) AS quantity_ordered",
+        "CAST(array(99999999.99, -0.01, NULL)[id % 3] AS DECIMAL(10, 2)) AS price_each",
+    )
+    sales, keys = facts.line_sales(lines), ["product_key", "day"]
+    totals = facts.product_totals(sales, lines.select("product_key").distinct(), keys, usage=lines)
+    expected = joins.sum_by(sales, keys, ["total_revenue", "units_sold"])
+    assert totals.dtypes == expected.dtypes
+    assert tuples(totals) == tuples(expected)
