@@ -288,3 +288,17 @@ def test_revenue_stays_exact_when_multiplied_after_the_shuffle(spark, product):
     expected = joins.sum_by(sales, keys, ["total_revenue", "units_sold"])
     assert totals.dtypes == expected.dtypes
     assert tuples(totals) == tuples(expected)
+
+
+def codecs(rows) -> set[str]:
+    """How the files behind ``rows`` are compressed."""
+    return {url.split(".")[-2] for url in rows.inputFiles()}
+
+
+def test_loaded_copied_and_merged_lines_are_all_stored_compactly(spark, business):
+    table = star.DIM_ORDER_DETAILS
+    before = loaded(business, table)
+    merge_orders(before.store, scattered_changes(spark))
+    after = before.store.current()
+    assert codecs(before.read(table)) == codecs(after.read(table)) == {"zstd"}
+    assert after.read(table).count() == LINES - 4 * 101 + 1
