@@ -302,3 +302,11 @@ def test_loaded_copied_and_merged_lines_are_all_stored_compactly(spark, business
     after = before.store.current()
     assert codecs(before.read(table)) == codecs(after.read(table)) == {"zstd"}
     assert after.read(table).count() == LINES - 4 * 101 + 1
+
+
+def test_a_strict_refresh_shuffles_the_orders_once(spark, business, store, session_tasks):
+    homeless = frame(spark, op.OFFICES, [{"office_code": "1"}])
+    with written_shuffles() as shuffles:
+        assert not refresh_strictly(Overlay(business, {op.OFFICES: homeless}), store).published
+    assert sorted(rows for rows, _ in shuffles if rows >= ORDERS // 2) == [ORDERS, LINES]
+    assert min(large(shuffles, ORDERS // 2)) > session_tasks
