@@ -310,3 +310,7 @@ def test_a_strict_refresh_shuffles_the_orders_once(spark, business, store, sessi
         assert not refresh_strictly(Overlay(business, {op.OFFICES: homeless}), store).published
     assert sorted(rows for rows, _ in shuffles if rows >= ORDERS // 2) == [ORDERS, LINES]
     assert min(large(shuffles, ORDERS // 2)) > session_tasks
+
+
+def test_the_facts_behind_a_stored_dashboard_are_stored_compactly(shop_warehouse):
+    assert [codecs(shop_warehouse.read(fact)) for fact in star.FACTS] == [{"zstd"}] * 5
