@@ -314,3 +314,21 @@ def test_a_strict_refresh_shuffles_the_orders_once(spark, business, store, sessi
 
 def test_the_facts_behind_a_stored_dashboard_are_stored_compactly(shop_warehouse):
     assert [codecs(shop_warehouse.read(fact)) for fact in star.FACTS] == [{"zstd"}] * 5
+
+
+def test_repeated_orders_are_collapsed_in_the_shuffle_that_joins_them(business, session_tasks):
+    orders, table = business.read(op.ORDER_HEADERS), star.DIM_ORDER_DETAILS
+    copies = orders.withColumn("customer_number", F.col("customer_number") + 1)
+    with written_shuffles() as shuffles:
+        stored = loaded(Overlay(business, {op.ORDER_HEADERS: copies.union(orders)}), table)
+    assert sorted(rows for rows, _ in shuffles) == [2 * ORDERS, LINES]
+    assert tuples(stored.read(table).groupBy("customer_key").count()) == [(1, LINES)]
+
+
+def test_masses_of_one_order_are_collapsed_before_any_shuffle(business, session_tasks):
+    orders, table = business.read(op.ORDER_HEADERS), star.DIM_ORDER_DETAILS
+    copies = orders.withColumn("order_number", F.lit(0).cast("bigint"))
+    with written_shuffles() as shuffles:
+        stored = loaded(Overlay(business, {op.ORDER_HEADERS: orders.union(copies)}), table)
+    assert len(large(shuffles, ORDERS + 100)) == 1
+    assert stored.read(table).count() == LINES
