@@ -332,3 +332,9 @@ def test_masses_of_one_order_are_collapsed_before_any_shuffle(business, session_
         stored = loaded(Overlay(business, {op.ORDER_HEADERS: orders.union(copies)}), table)
     assert len(large(shuffles, ORDERS + 100)) == 1
     assert stored.read(table).count() == LINES
+
+
+def test_a_refresh_shuffles_only_narrow_lines(business, store):
+    with written_shuffles("dataSize") as shuffles:
+        Refresh(business, store).finish()
+    assert max(size for size, _ in shuffles) <= NARROW_LINES
