@@ -338,3 +338,12 @@ def test_a_refresh_shuffles_only_narrow_lines(business, store):
     with written_shuffles("dataSize") as shuffles:
         Refresh(business, store).finish()
     assert max(size for size, _ in shuffles) <= NARROW_LINES
+
+
+def test_a_resumed_refresh_keeps_snappy_tables_and_compresses_the_rest(shop, store, monkeypatch):
+    with monkeypatch.context() as earlier:
+        earlier.setattr("tallyhouse.sources.store._CODEC", "snappy", raising=False)
+        Refresh(shop, store, "nightly").load(*star.DIMENSIONS)
+    stored = Refresh(shop, store, "nightly").finish()
+    assert codecs(stored.read(star.DIM_ORDER_DETAILS)) == {"snappy"}
+    assert codecs(stored.read(star.FACT_PRODUCT_SALES)) == {"zstd"}
