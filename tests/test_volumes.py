@@ -347,3 +347,12 @@ def test_a_resumed_refresh_keeps_snappy_tables_and_compresses_the_rest(shop, sto
     stored = Refresh(shop, store, "nightly").finish()
     assert codecs(stored.read(star.DIM_ORDER_DETAILS)) == {"snappy"}
     assert codecs(stored.read(star.FACT_PRODUCT_SALES)) == {"zstd"}
+
+
+def test_the_product_fact_is_shuffled_narrow_and_stored_compactly(business, store):
+    fact, draft = star.FACT_PRODUCT_SALES, store.draft()
+    with written_shuffles("dataSize") as shuffles:
+        replace_fact(draft, fact, LiveWarehouse(business).read(fact))
+    assert max(size for size, _ in shuffles) <= NARROW_LINES
+    assert codecs(draft.read(fact)) == {"zstd"}
+    assert tuples(draft.read(fact).groupBy("total_revenue").count()) == [("2.00", LINES)]
