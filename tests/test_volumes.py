@@ -356,3 +356,34 @@ def test_the_product_fact_is_shuffled_narrow_and_stored_compactly(business, stor
     assert max(size for size, _ in shuffles) <= NARROW_LINES
     assert codecs(draft.read(fact)) == {"zstd"}
     assert tuples(draft.read(fact).groupBy("total_revenue").count()) == [("2.00", LINES)]
+
+
+def with_a_customer_per_order(business) -> Overlay:
+    """The business with as many customers as orders, all served by the rep of its first one."""
+    orders = business.read(op.ORDER_HEADERS).withColumn("customer_number", F.col("order_number"))
+    first = business.read(op.CUSTOMERS).where("customer_number = 1").drop("customer_number")
+    customers = op.CUSTOMERS.conform(orders.select("customer_number").crossJoin(first))
+    return Overlay(business, {op.ORDER_HEADERS: orders, op.CUSTOMERS: materialize(customers)})
+
+
+def test_the_totals_of_repeated_orders_reach_their_customers_narrow(business, store):
+    source, fact = with_a_customer_per_order(business), star.FACT_CITY_SALES
+    orders = source.read(op.ORDER_HEADERS)
+    run = Refresh(Overlay(source, {op.ORDER_HEADERS: orders.union(orders)}), store)
+    run.load(star.DIM_CUSTOMER, star.DIM_ORDER_DETAILS)
+    with written_shuffles("dataSize") as shuffles:
+        run.load(fact)
+    # Only the customers themselves and each order's partial sums may take over 40 bytes a row.
+    assert len([size for size, _ in shuffles if size > ORDERS * 5 * 8]) == 2
+    assert tuples(run.draft.read(fact).groupBy("total_revenue").count()) == [("8.00", ORDERS)]
+
+
+@pytest.mark.parametrize("key", ["id DIV 2", "if(id % 4 = 0, id DIV 8, NULL)"])
+def test_sparse_sums_are_exact_for_amounts_of_any_width(spark, key):
+    amounts = ["9" * 16 + ".99", "1" + "0" * 16, "-" + "9" * 30 + ".01", "-0.01", "0", None, None]
+    amount = F.get(F.lit(amounts), (F.col("id") % 7).cast("int")).cast("decimal(38, 2)")
+    rows = spark.range(20_000).select(F.expr(key).alias("key"), amount.alias("amount"))
+    totals = joins.sum_sparse(rows, ["key"], [], ["amount"])
+    expected = joins.sum_by(rows, ["key"], ["amount"])
+    assert totals.dtypes == expected.dtypes
+    assert tuples(totals) == tuples(expected)
