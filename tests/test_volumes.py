@@ -387,3 +387,22 @@ def test_sparse_sums_are_exact_for_amounts_of_any_width(spark, key):
     expected = joins.sum_by(rows, ["key"], ["amount"])
     assert totals.dtypes == expected.dtypes
     assert tuples(totals) == tuples(expected)
+
+
+def test_the_stock_shuffle_does_not_grow_with_the_files(spark, business, store, session_tasks):
+    run, fact = Refresh(business, store), star.FACT_STOCK_HEALTH
+    run.load(star.DIM_PRODUCT, star.DIM_ORDER_DETAILS, star.FACT_PRODUCT_SALES)
+    a_task_per_file = {"spark.sql.files.openCostInBytes": "128m"}
+    with settings(spark, a_task_per_file), written_shuffles() as shuffles:
+        run.load(fact)
+    product_years = 2 * 400
+    assert max(rows for rows, _ in shuffles) <= product_years
+    assert tuples(run.draft.read(fact)) == tuples(LiveWarehouse(business).read(fact))
+
+
+def test_stock_that_is_loaded_alone_ignores_an_earlier_product_fact(business):
+    earlier = loaded(business, star.DIM_PRODUCT, star.DIM_ORDER_DETAILS, star.FACT_PRODUCT_SALES)
+    doubled = business.read(op.ORDERDETAILS).withColumn("quantity_ordered", F.lit(2))
+    run = Refresh(Overlay(business, {op.ORDERDETAILS: doubled}), earlier.store)
+    run.load(star.DIM_ORDER_DETAILS, star.FACT_STOCK_HEALTH)
+    assert tuples(run.draft.read(star.FACT_STOCK_HEALTH), "total_ordered") == [(60,)] * 400
