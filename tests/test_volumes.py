@@ -406,3 +406,18 @@ def test_stock_that_is_loaded_alone_ignores_an_earlier_product_fact(business):
     run = Refresh(Overlay(business, {op.ORDERDETAILS: doubled}), earlier.store)
     run.load(star.DIM_ORDER_DETAILS, star.FACT_STOCK_HEALTH)
     assert tuples(run.draft.read(star.FACT_STOCK_HEALTH), "total_ordered") == [(60,)] * 400
+
+
+def test_a_resumed_refresh_shuffles_no_office_city_per_customer(spark, business):
+    source, fact, sizes = with_a_customer_per_order(business), star.FACT_OFFICE_SALES, []
+    for city in ("x", "x" * 50):
+        offices = source.read(op.OFFICES).withColumn("city", F.lit(city))
+        moved, store = Overlay(source, {op.OFFICES: offices}), Store.in_scratch(spark)
+        Refresh(moved, store, "nightly").load(*star.DIMENSIONS, star.FACT_CITY_SALES)
+        resumed = Refresh(moved, store, "nightly")
+        with written_shuffles("dataSize") as shuffles:
+            resumed.load(fact)
+        sizes.append(sum(size for size, _ in shuffles))
+        days = tuples(resumed.draft.read(fact), "city", *star.measures_of(fact))
+        assert days == [(city, "400.00", 50, 50)] * (ORDERS // 50)
+    assert sizes[1] - sizes[0] < 2 * ORDERS
