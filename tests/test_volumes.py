@@ -421,3 +421,21 @@ def test_a_resumed_refresh_shuffles_no_office_city_per_customer(spark, business)
         days = tuples(resumed.draft.read(fact), "city", *star.measures_of(fact))
         assert days == [(city, "400.00", 50, 50)] * (ORDERS // 50)
     assert sizes[1] - sizes[0] < 2 * ORDERS
+
+
+@pytest.mark.parametrize("task_bytes", [1000, 2**30], ids=["sized", "unsized"])
+def test_a_best_seller_does_not_widen_the_other_lines(business, store, monkeypatch, task_bytes):
+    monkeypatch.setattr(joins, "_TASK_BYTES", task_bytes)
+    fact, draft = star.FACT_PRODUCT_SALES, store.draft()
+    product = F.expr("if(int(product_code) % 4 = 0, '0', product_code)")
+    lines = materialize(business.read(op.ORDERDETAILS).withColumn("product_code", product))
+    sales = LiveWarehouse(Overlay(business, {op.ORDERDETAILS: lines})).read(fact)
+    with written_shuffles("dataSize") as shuffles:
+        replace_fact(draft, fact, sales)
+    other_lines = NARROW_LINES * 3 // 4
+    sizes = [size for size, _ in shuffles if size > other_lines // 2]
+    assert len(sizes) == 2 and max(sizes) <= other_lines
+    revenues = tuples(draft.read(fact).groupBy("total_revenue").count())
+    assert revenues == [("100.00", ORDERS // 50), ("2.00", 3 * ORDERS)]
+    ids = tuples(draft.read(fact), star.FACT_ID)
+    assert ids == [(n + 1,) for n in range(len(ids))]
